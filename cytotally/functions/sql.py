@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from numbers import Integral
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# What a string literal must escape, including the brace that would make Spark fill in a ${variable}.
+_SPECIAL = re.compile(r"[\\']|(?<=\$)\{")
+
 
 def literal(value: str | float | None) -> str:
     """A Python value as a SQL literal: a string, bigint, double, boolean or null."""
     if value is None:
         return "NULL"
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        return "'" + _SPECIAL.sub(r"\\\g<0>", value) + "'"
     if isinstance(value, bool):
         return str(value).lower()
     if isinstance(value, Integral):

@@ -2,12 +2,52 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
+
+from cytotally.plans.definitions import definition
+from cytotally.schema import INPUT_SCHEMAS, POPULATIONS, STUDY_SCHEMAS
+
+
+@contextmanager
+def settings(spark: SparkSession, overrides: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a while."""
+    before = {name: spark.conf.get(name, None) for name in overrides}
+    for name, value in overrides.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+    """The rows as sorted tuples, nulls first."""
+    rows = (frame.select(*columns) if columns else frame).collect()
+    return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
+
+
+def defined_frame(name: str, data_dir: str) -> pd.DataFrame:
+    """The result of a SQL definition in pandas, as input for a brute-force computation."""
+    return run_definition(definition(name), data_dir).to_pandas()
+
 
-from cytotally.schema import INPUT_SCHEMAS, STUDY_SCHEMAS
+def complete_samples(view: pd.DataFrame, values: str = "percentage") -> pd.DataFrame:
+    """The complete samples of an analysis view, with one column of ``values`` per population."""
+    view = view[(view["n_counts"] == len(POPULATIONS)) & (view["total_count"] > 0)]
+    wide = view.pivot(index="sample", columns="population", values=values)[list(POPULATIONS)]
+    return wide.dropna().join(view.drop_duplicates("sample").set_index("sample"))
 
 
 def run_definition(sql: str, data_dir: str) -> pa.Table:
@@ -15,7 +55,7 @@ def run_definition(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in STUDY_SCHEMAS | INPUT_SCHEMAS:
             database.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
-        return database.execute(sql).to_arrow_table()
+        return database.sql(sql).to_arrow_table()
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
