@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from cytotally.functions.sql import literal, one_of
 
 # The spellings of "no value" that spreadsheets and statistics packages export.
@@ -27,7 +29,7 @@ MISSING_TOKENS = (
     "-1.#QNAN",
 )
 
-_PLAIN_DIGITS = r"\A[0-9]{1,18}\z"
+_PLAIN_NUMBER = r"[0-9]{1,18}+(?:\.[0-9]*+)?+"
 _NUMBER = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 _BELOW_ZERO = r"\A *+-[0.]*+[1-9]"
 _NUMBER_FROM_ZERO = rf"\A(?!{_BELOW_ZERO}){_NUMBER}"
@@ -62,10 +64,24 @@ def number(text: str, signed: bool = True) -> str:
         if(abs(double({text})) < 1e-20, 0, try_cast({capped} AS decimal(38, 20))) END"""
 
 
-def whole_number(text: str, signed: bool = True) -> str:
-    """Like ``number``, but cut toward zero to a bigint. Plain digits take a short cut."""
-    return f"""if({text} RLIKE {literal(_PLAIN_DIGITS)},
-        bigint({text}), bigint({number(text, signed)}))"""
+def whole_number(text: str, signed: bool = True, is_plain: str = "false") -> str:
+    """Like ``number``, but cut toward zero to a bigint.
+
+    Where the condition ``is_plain`` holds, the digits before the point are simply taken.
+    """
+    digits = f"bigint(substring_index({text}, '.', 1))"
+    return f"if({is_plain}, {digits}, bigint({number(text, signed)}))"
+
+
+def all_plain(signed: Mapping[str, bool]) -> str:
+    """Whether all these fields are plain decimals, with a minus only in the ``signed`` ones.
+
+    Nearly all rows are, and one match per row costs far less than one per field.
+    """
+    pattern = ",".join("-?+" * minus + _PLAIN_NUMBER for minus in signed.values())
+    whole_text = literal(rf"\A{pattern}\z")
+    joined = ", ',', ".join(signed)
+    return f"(concat({joined}) RLIKE {whole_text})"
 
 
 def by_value(text: str) -> str:

@@ -9,7 +9,7 @@ from numbers import Integral
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# What a string literal must escape, including the brace that would make Spark fill in a ${variable}.
+# What a string literal must escape, including the brace at which Spark fills in a ${variable}.
 _SPECIAL = re.compile(r"[\\']|(?<=\$)\{")
 
 
@@ -80,6 +80,16 @@ def extend(frame: DataFrame, /, **columns: str) -> DataFrame:
     return frame.withColumns({name: F.expr(value) for name, value in columns.items()})
 
 
+def extend_once(frame: DataFrame, /, **columns: str) -> DataFrame:
+    """Add new columns that are costly to compute, as a step of their own.
+
+    They come out of a generator, so the optimizer cannot copy them into every filter that uses
+    them, nor merge them with the next step into a method too large for the JVM to compile.
+    """
+    fields = ", ".join(f"{value} AS {quoted(name)}" for name, value in columns.items())
+    return frame.selectExpr("*", f"inline(array(struct({fields})))")
+
+
 def aggregate(frame: DataFrame, groups: Sequence[str], /, **measures: str) -> DataFrame:
     """``groupBy(...).agg(...)`` for SQL expressions."""
     return frame.groupBy(*map(quoted, groups)).agg(

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cytotally.functions.sql import aggregate, extend
+from cytotally.operators.frequencies import SampleCounts
+from cytotally.session import shuffle_partitions
 from cytotally.sources import filesystem
-from cytotally.sources.scratch import checkpoint
 from cytotally.sources.tables import small_table
 
 _COLUMNS = ("project", "sample", "population", "count")
@@ -31,22 +32,30 @@ class ProjectCounts:
             return small_table(self.spark, [], _SCHEMA).select(*_COLUMNS)
         return self.spark.read.schema(_SCHEMA).parquet(self.path).select(*_COLUMNS)
 
-    def replace_projects(self, counts: DataFrame) -> None:
-        """Put ``counts`` in place of all rows of the projects they mention.
+    def replace_projects(self, samples: SampleCounts) -> None:
+        """Put the counts of ``samples`` in place of all rows of their projects.
 
-        Rebalancing gives a small project one file and splits a large one over several tasks.
+        Samples are divided into ranges, so a small project gets one file and a large one is
+        written by several tasks.
         """
-        filed = extend(counts.select(*_COLUMNS), folder=_FOLDER).hint("rebalance", "folder")
-        writer = filed.write.option("partitionOverwriteMode", "dynamic").partitionBy("folder")
+        needed = samples.only("project").rows
+        ranges = needed.repartitionByRange(shuffle_partitions(self.spark), "project", "sample")
+        filed = extend(ranges, folder=_FOLDER)
+        counts = SampleCounts(filed, samples.columns).frequencies().select(*_COLUMNS, "folder")
+        writer = counts.write.option("partitionOverwriteMode", "dynamic").partitionBy("folder")
         writer.parquet(self.path, mode="overwrite")
 
-    def refresh(self, counts: DataFrame) -> DataFrame:
+    def refresh(self, samples: SampleCounts) -> DataFrame:
         """``replace_projects``, then report each stored project's size and what happened to it."""
-        before = self.read().selectExpr("project", "true AS was_stored")
-        offered = counts.selectExpr("project", "false AS was_stored")
-        action = "if(bool_and(was_stored), 'kept', if(bool_or(was_stored), 'replaced', 'added'))"
-        actions = checkpoint(aggregate(before.union(offered), ["project"], action=action))
-        self.replace_projects(counts)
+        names = filesystem.list_names(self.spark, self.path)
+        before = small_table(
+            self.spark,
+            [(name.removeprefix("folder="), "replaced") for name in names],
+            "folder string, action string",
+        )
+        self.replace_projects(samples)
+        offered = extend(samples.rows.select("project").distinct(), folder=_FOLDER)
+        actions = offered.join(before, "folder", "left").fillna({"action": "added"}).drop("folder")
         sizes = aggregate(
             self.read(),
             ["project"],
@@ -54,4 +63,4 @@ class ProjectCounts:
             n_counts="count(*)",
             total_cells="sum(count)",
         )
-        return actions.join(sizes, "project")
+        return actions.join(sizes, "project", "right").fillna({"action": "kept"})

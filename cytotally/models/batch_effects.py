@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -12,88 +11,104 @@ from cytotally.functions.numbers import percent
 from cytotally.functions.sql import aggregate, extend
 from cytotally.operators.histograms import MEDIAN, accumulate, quantile
 from cytotally.operators.skew import join_summary
-from cytotally.sources.scratch import checkpoint
+from cytotally.sources.scratch import as_table, checkpoint
 
-_KIND = ("population", "condition", "sample_type")
 _PROJECT = ("population", "project")
 
-# Up to this many distinct residuals in a group, its median is taken in one aggregate.
-_MOST_VALUES = 1_000_000
+# Up to this many rows in the largest group, a group's residuals are simply sorted: 8 MB each.
+_MOST_SORTED = 1_000_000
 
 # Up to this many groups, their medians are broadcast.
 _MOST_GROUPS = 100_000
 
+# The width, in parts per million, of the bands in which a larger group's residuals are counted.
+_BAND = 64
+
 
 @dataclass(frozen=True)
 class _Grouping:
     """One direction of the polish, with the sizes that decide how its medians are computed."""
 
-    keys: Sequence[str]
+    key: str
     few_groups: bool
-    few_values: bool
+    small_groups: bool
+
+    @classmethod
+    def measure(cls, rows: DataFrame, key: str, most_sorted: int) -> _Grouping:
+        sizes = aggregate(rows, [key], n="count(*)")
+        n_groups, largest = aggregate(sizes, [], n_groups="count(*)", largest="max(n)").first()
+        return cls(key, n_groups <= _MOST_GROUPS, (largest or 0) <= most_sorted)
 
     def attach(self, rows: DataFrame, per_group: DataFrame) -> DataFrame:
         """Join a table with one row per group to ``rows``."""
         if self.few_groups:
-            return rows.join(F.broadcast(per_group), list(self.keys))
-        return join_summary(rows, per_group, self.keys, spread_by="*")
+            return rows.join(F.broadcast(per_group), self.key)
+        return join_summary(rows, per_group, [self.key], spread_by="sample_code")
 
     def medians(self, rows: DataFrame, value: str, name: str) -> DataFrame:
-        """Each group's exact median of ``value``, where a row stands for ``n`` samples.
-
-        Residuals are not whole numbers, so nothing bounds how many differ. Where there may be too
-        many, they are first counted by their whole part, and only those that share it with one of
-        the two middle values are then ranked.
-        """
-        if self.few_values:
-            return aggregate(rows, self.keys, **{name: f"percentile({value}, 0.5, n)"})
-        values = checkpoint(rows.selectExpr(*self.keys, "n", f"double({value}) AS value"))
-        coarse = aggregate(extend(values, whole="floor(value)"), [*self.keys, "whole"], n="sum(n)")
-        central = accumulate(coarse, self.keys, "whole").where(
-            "n_through > (n_total - 1) div 2 AND n_through - n <= n_total div 2"
-        )
-        spans = aggregate(
-            central,
-            self.keys,
-            low="min(whole)",
-            high="max(whole)",
+        """Each group's exact median of ``value``."""
+        values = extend(rows, value=f"coalesce(double({value}), 0D)")
+        medians = self._by_sorting(values) if self.small_groups else self._by_narrowing(values)
+        return checkpoint(medians.toDF(self.key, name))
+
+    def _by_sorting(self, values: DataFrame) -> DataFrame:
+        groups = aggregate(values, [self.key], n="count(*)", xs="sort_array(collect_list(value))")
+        return groups.selectExpr(self.key, "(xs[(n - 1) div 2] + xs[n div 2]) / 2")
+
+    def _by_narrowing(self, values: DataFrame) -> DataFrame:
+        """Count the values in bands, then rank only those in the bands of the two middle ones."""
+        group = [self.key]
+        banded = extend(values, band=f"floor(value / {_BAND})")
+        bands = accumulate(aggregate(banded, [*group, "band"], n="count(*)"), group, "band")
+        middles = aggregate(
+            bands.where("n_through > (n_total - 1) div 2 AND n_through - n <= n_total div 2"),
+            group,
+            low="min(band)",
+            high="max(band)",
             n_below="min(n_through - n)",
             n_all="max(n_total)",
         )
-        near = self.attach(values, spans).where("floor(value) BETWEEN low AND high")
-        fine = aggregate(near, [*self.keys, "n_below", "n_all", "value"], n="sum(n)")
+        near = self.attach(banded, middles).where("band BETWEEN low AND high")
+        counted = aggregate(near, [*group, "n_below", "n_all", "value"], n="count(*)")
         ranked = extend(
-            accumulate(fine, self.keys, "value"), n_through="n_below + n_through", n_total="n_all"
+            accumulate(counted, group, "value"), n_through="n_below + n_through", n_total="n_all"
         )
-        return aggregate(ranked, self.keys, **{name: quantile(MEDIAN, "value")})
-
+        return aggregate(ranked, group, median=quantile(MEDIAN, "value"))
 
-def _measure(cells: DataFrame, keys: Sequence[str], most_values: int) -> _Grouping:
-    sizes = aggregate(cells, keys, n="count(*)")
-    n_groups, largest = aggregate(sizes, [], n_groups="count(*)", largest="max(n)").first()
-    return _Grouping(keys, n_groups <= _MOST_GROUPS, (largest or 0) <= most_values)
 
-
-def project_effects(view: DataFrame, sweeps: int = 5, most_values: int = _MOST_VALUES) -> DataFrame:
+def project_effects(view: DataFrame, sweeps: int = 5, most_sorted: int = _MOST_SORTED) -> DataFrame:
     """Per project and population: its ``effect`` and the median absolute residual that remains.
 
     Each sweep removes the medians of every condition and sample type, then those of every project.
     What has been removed from a group so far equals the median of its shares less the other
     direction's effects. Only the effects are therefore carried along, and no row is ever rewritten.
+    Groups go by a 64-bit hash meanwhile, so that the many passes read nothing but numbers.
     """
-    shares = view.where("ppm IS NOT NULL")
-    cells = checkpoint(aggregate(shares, [*_KIND, "project", "ppm"], n="count(*)"))
-    kinds, projects = (_measure(cells, keys, most_values) for keys in (_KIND, _PROJECT))
-    shifted = extend(cells, shift="0D")
+    rows = as_table(
+        view.where("ppm IS NOT NULL").selectExpr(
+            *_PROJECT,
+            "xxhash64(population, condition, sample_type) AS kind_code",
+            "xxhash64(population, project) AS project_code",
+            "hash(sample) AS sample_code",
+            "ppm",
+        )
+    )
+    kinds = _Grouping.measure(rows, "kind_code", most_sorted)
+    projects = _Grouping.measure(rows, "project_code", most_sorted)
+    shifted = extend(rows, shift="0D")
     for _ in range(sweeps):
-        levelled = kinds.attach(cells, checkpoint(kinds.medians(shifted, "ppm - shift", "level")))
-        shifts = checkpoint(projects.medians(levelled, "ppm - level", "shift"))
-        shifted = projects.attach(cells, shifts)
+        levelled = kinds.attach(rows, kinds.medians(shifted, "ppm - shift", "level"))
+        shifts = projects.medians(levelled, "ppm - level", "shift")
+        shifted = projects.attach(rows, shifts)
     residuals = projects.attach(levelled, shifts)
     spreads = projects.medians(residuals, "abs(ppm - level - shift)", "spread")
-    sizes = aggregate(shifted, _PROJECT, n_samples="sum(n)", effect=percent("max(shift)"))
-    return sizes.join(spreads, list(_PROJECT)).selectExpr(
-        "project", "population", "n_samples", "effect", f"{percent('spread')} AS residual_mad"
+    sizes = aggregate(rows, [*_PROJECT, "project_code"], n_samples="count(*)")
+    return projects.attach(projects.attach(sizes, shifts), spreads).selectExpr(
+        "project",
+        "population",
+        "n_samples",
+        f"{percent('shift')} AS effect",
+        f"{percent('spread')} AS residual_mad",
     )
 
 

@@ -83,7 +83,7 @@ def mahalanobis_scores(
         [group],
         usable=f"count(*) >= {min_samples}",
         **{f"mean{i}": f"avg(x{i})" for i in axes},
-        **{f"floor{i}": f"{_NOISE} + {_DEPENDENT} * var_samp(x{i})" for i in axes},
+        **{f"floor{i}": f"{_NOISE} + {_DEPENDENT} * covar_samp(x{i}, x{i})" for i in axes},
         **{f"c{i}_{j}": f"covar_samp(x{i}, x{j})" for i, j in pairs},
     )
     # Gaussian elimination: each step removes one axis from the covariances of the later ones.

@@ -23,6 +23,7 @@ from cytotally.operators.comparison import ALPHA, population_rows
 from cytotally.operators.frequencies import as_shares
 from cytotally.operators.rank_tests import arm_histogram, mann_whitney, with_empty_groups
 from cytotally.schema import POPULATIONS, TIME
+from cytotally.session import shuffle_partitions
 from cytotally.sources.scratch import checkpoint
 
 # The times of the visits that the protocol asks of every subject.
@@ -82,8 +83,12 @@ def compare_with_imputation(
 
     shape = (len(schedule), len(populations))
     models = _fit_models(subjects, shape, n_imputations) if gaps.both_arms else []
-    filled = extend(_fill_in(subjects, models, shape), population=f"{array_of(populations)}[place]")
-    groups = extend(population_rows(complete.sparkSession, populations), imputation=f"{_OBSERVED}L")
+    # Each subject turns into a hundred rows, so tasks are sized by that rather than by their input.
+    spark = complete.sparkSession
+    n_tasks = min(gaps.n_subjects // 1_000 + 1, shuffle_partitions(spark))
+    dealt = subjects.repartition(n_tasks, "key")
+    filled = extend(_fill_in(dealt, models, shape), population=f"{array_of(populations)}[place]")
+    groups = extend(population_rows(spark, populations), imputation=f"{_OBSERVED}L")
     histogram = arm_histogram(filled, groups.columns, "responder", labels=(True, False))
     tests = mann_whitney(with_empty_groups(histogram, groups), groups.columns)
     pooled, level = _pool(tests, n_imputations), literal(alpha)

@@ -12,6 +12,7 @@ import numpy as np
 
 _SUBJECT = -1
 _POINTS_PER_LEAF = 128
+_SEEKERS_AT_ONCE = 100_000
 
 # The squared distance of a neighbour that does not exist.
 UNREACHED = np.iinfo(np.int64).max
@@ -113,6 +114,12 @@ class NearestPoints:
         Ties go to the lower index. Where fewer lie within a seeker's limit, the distance is
         ``UNREACHED``.
         """
+        if len(seekers) > _SEEKERS_AT_ONCE:
+            halves = zip(np.array_split(seekers, 2), np.array_split(limits, 2), strict=True)
+            squared, found = zip(*(self.search(half, k, own) for half, own in halves), strict=True)
+            return np.vstack(squared), np.vstack(found)
+
+        # A candidate's rank is its squared distance and then its index, packed into one integer.
         base = max(len(self._points), 1)
         best = np.full((len(seekers), k), UNREACHED)
         reach = limits.copy()

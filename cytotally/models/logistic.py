@@ -46,7 +46,7 @@ class _Model:
 
     @classmethod
     def begin(cls, sums: np.ndarray) -> _Model | None:
-        """Start from the sums at zero, which hold the features' moments. None for a single label."""
+        """Start from the sums at zero, which hold the features' moments. None for one label."""
         moments, n_subjects = 4 * sums[:-2], round(4 * sums[0, 0])
         if round(2 * abs(sums[-2, 0])) == n_subjects:
             return None

@@ -18,6 +18,7 @@ from cytotally.functions.numbers import percent
 from cytotally.functions.sql import aggregate, extend, over, quoted
 from cytotally.models.kd_tree import UNREACHED, KdTree, NearestPoints
 from cytotally.operators.frequencies import as_shares
+from cytotally.operators.ordering import first_by
 from cytotally.schema import POPULATIONS
 from cytotally.sources.scratch import checkpoint
 
@@ -26,6 +27,9 @@ _DRAWN_PER_CELL = 128
 # This bounds the draw, which every task receives, at 25 MB.
 _MOST_CELLS = 4_096
 
+# The least and greatest number of seekers, and of residents, at which a cell is divided.
+_TASK_SIZES = (50_000, 2_000_000)
+
 _FINDS_SCHEMA = "sample string, neighbour string, neighbour_response string, squared bigint"
 
 
@@ -33,7 +37,7 @@ def nearest_samples(
     complete: DataFrame,
     k: int = 5,
     cell_size: int = 2_048,
-    task_size: int = 50_000,
+    task_size: int | None = None,
     populations: Sequence[str] = POPULATIONS,
 ) -> DataFrame:
     """Each sample's ``k`` nearest samples of other subjects, by distance between their percentages.
@@ -52,26 +56,16 @@ def nearest_samples(
         )
     )
     # Of equal profiles, k per subject and 2 k in all include the k lowest ids for any seeker.
-    residents = checkpoint(_lowest_ids(_lowest_ids(samples, point, k), axes, 2 * k))
+    residents = checkpoint(first_by(first_by(samples, point, "sample", k), axes, "sample", 2 * k))
     roles = extend(samples, seeks="true").union(extend(residents, seeks="false"))
-    placed = checkpoint(_place_in_cells(roles, _draw(residents, point, cell_size), point, k))
-
-    def search(task: pd.DataFrame) -> pd.DataFrame:
-        seekers, locals_ = task[task["seeks"]], task[~task["seeks"]].sort_values("sample")
-        index = NearestPoints(locals_[point].to_numpy())
-        squared, found = index.search(seekers[point].to_numpy(), k, seekers["reach"].to_numpy())
-        hits = squared != UNREACHED
-        return pd.DataFrame(
-            {
-                "sample": seekers["sample"].to_numpy()[hits.nonzero()[0]],
-                "neighbour": locals_["sample"].to_numpy()[found[hits]],
-                "neighbour_response": locals_["response"].to_numpy()[found[hits]],
-                "squared": squared[hits],
-            }
-        )
+    n_residents = residents.count()
+    n_cells = min(n_residents // cell_size + 1, _MOST_CELLS)
+    drawn = _draw(residents, point, n_cells * _DRAWN_PER_CELL, n_residents)
+    placed = checkpoint(_place_in_cells(roles, drawn, point, k))
 
+    task_size = task_size or int(np.clip(8 * n_residents // n_cells, *_TASK_SIZES))
     tasks = _divide_cells(placed, task_size).groupBy("cell", "seeker_part", "resident_part")
-    finds = tasks.applyInPandas(search, _FINDS_SCHEMA)
+    finds = tasks.applyInPandas(lambda task: _search(task, point, k), _FINDS_SCHEMA)
     ranked = extend(finds, turn=f"row_number() {over(['sample'], 'squared, neighbour')}")
     return ranked.where(f"turn <= {k}").selectExpr(
         "sample",
@@ -82,15 +76,10 @@ def nearest_samples(
     )
 
 
-def _lowest_ids(samples: DataFrame, keys: Sequence[str], n: int) -> DataFrame:
-    ranked = extend(samples, turn=f"row_number() {over(keys, 'sample')}")
-    return ranked.where(f"turn <= {n}").drop("turn")
-
-
-def _draw(residents: DataFrame, point: Sequence[str], cell_size: int) -> np.ndarray:
-    n_cells = min(residents.count() // cell_size + 1, _MOST_CELLS)
-    drawn = residents.orderBy(F.xxhash64("sample")).limit(n_cells * _DRAWN_PER_CELL)
-    return np.column_stack([column.to_numpy() for column in drawn.select(*point).toArrow().columns])
+def _draw(residents: DataFrame, point: Sequence[str], size: int, n_residents: int) -> np.ndarray:
+    """About ``size`` of the points, and never more. Which ones only affects the search's speed."""
+    drawn = residents.select(*point).sample(size / max(n_residents, size), seed=0).limit(size)
+    return np.column_stack([column.to_numpy() for column in drawn.toArrow().columns])
 
 
 def _place_in_cells(roles: DataFrame, drawn: np.ndarray, point: list[str], k: int) -> DataFrame:
@@ -133,3 +122,19 @@ def _divide_cells(placed: DataFrame, task_size: int) -> DataFrame:
         extend(sized, seeker_part=part("seeks", "seeker_parts")),
         resident_part=part("NOT seeks", "resident_parts"),
     )
+
+
+def _search(task: pd.DataFrame, point: list[str], k: int) -> pd.DataFrame:
+    """The nearest residents of one task for each of its seekers."""
+    seekers, residents = task[task["seeks"]], task[~task["seeks"]].sort_values("sample")
+    index = NearestPoints(residents[point].to_numpy())
+    squared, found = index.search(seekers[point].to_numpy(), k, seekers["reach"].to_numpy())
+    hits = squared != UNREACHED
+    return pd.DataFrame(
+        {
+            "sample": seekers["sample"].to_numpy()[hits.nonzero()[0]],
+            "neighbour": residents["sample"].to_numpy()[found[hits]],
+            "neighbour_response": residents["response"].to_numpy()[found[hits]],
+            "squared": squared[hits],
+        }
+    )

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from cytotally.functions.numbers import PPM_PER_PERCENT
 from cytotally.functions.sql import aggregate, extend, quoted
 from cytotally.schema import POPULATIONS, RESPONSES
+from cytotally.session import shuffle_partitions
 from cytotally.sources.scratch import checkpoint
 from cytotally.sources.tables import small_table
 
@@ -149,8 +150,11 @@ def replicate_sums(
         sums = np.ravel([np.bincount(chosen, minlength=len(matrix)) @ matrix for chosen in picks])
         return pd.DataFrame({"place": number * len(sums) + np.arange(len(sums)), "total": sums})
 
-    buckets = extend(hashed, bucket=f"bucket div {merged}").groupBy("stratum", "bucket")
-    parts = buckets.applyInPandas(draw_from_bucket, "place bigint, total double")
+    # The work is far more than the bytes suggest, so the number of tasks is not left to Spark.
+    n_tasks = min(int(sizes.sum()) // bucket_size + 1, shuffle_partitions(subjects.sparkSession))
+    keys = ["stratum", "bucket"]
+    buckets = extend(hashed, bucket=f"bucket div {merged}").repartition(n_tasks, *keys)
+    parts = buckets.groupBy(*keys).applyInPandas(draw_from_bucket, "place bigint, total double")
     totals = aggregate(parts, ["place"], total=_steady_sum("total")).toArrow().sort_by("place")
     shape = (len(strata), n_replicates, len(values))
     return dict(zip(strata, totals["total"].to_numpy().reshape(shape), strict=True))

@@ -90,7 +90,8 @@ def subject_conflicts(sheet: DataFrame) -> DataFrame:
         aggregate(named, ["subject", *SUBJECT_FIELDS], n_rows="count(*)", row_id="min(row_id)")
     )
     varying = aggregate(variants, ["subject"], n="count(*)").where("n > 1").select("subject")
-    cells = stack({name: (subject_value(name), name) for name in SUBJECT_FIELDS}, "field", "value", "text")
+    compared = {name: (subject_value(name), name) for name in SUBJECT_FIELDS}
+    cells = stack(compared, "field", "value", "text")
     suspects = join_summary(variants, varying, ["subject"], spread_by="row_id", how="left_semi")
     key = ["subject", "field"]
     values = aggregate(
@@ -139,7 +140,7 @@ def orphans(study: Study) -> DataFrame:
 
 
 def column_violations(study: Study) -> DataFrame:
-    """One row per stored column: its forbidden nulls and its values outside their range or codes."""
+    """One row per stored column: how many of its values are missing or not allowed."""
 
     def audit(name: str, table: DataFrame) -> DataFrame:
         measures, report = {"n_rows": "count(*)"}, {}

@@ -134,8 +134,9 @@ def screen_superiority(
     if doubtful.isEmpty():
         return settled
     again = join_summary(values, doubtful, groups, spread_by="sample", how="left_semi")
-    exact = rank_sums(arm_histogram(again, groups), groups)
-    return settled.union(extend(exact, superiority="u_statistic / n_pairs").select(*settled.columns))
+    sums = rank_sums(arm_histogram(again, groups), groups)
+    exact = extend(sums, superiority="u_statistic / n_pairs")
+    return settled.union(exact.select(*settled.columns))
 
 
 def correlations(

@@ -54,6 +54,13 @@ class SampleCounts:
     rows: DataFrame
     columns: Mapping[str, str]
 
+    @classmethod
+    def from_wide(cls, wide: DataFrame, populations: Sequence[str] = POPULATIONS) -> SampleCounts:
+        """The counts of typed sheet rows, which are one per sample already and need no shuffle."""
+        columns = {name: f"count_{place}" for place, name in enumerate(populations)}
+        totalled = extend(wide, total_count=total_of(populations))
+        return cls(totalled.withColumnsRenamed(columns), columns)
+
     @property
     def listed_cells(self) -> str:
         """The expression for the sum of a sample's counts of listed populations."""
@@ -67,6 +74,11 @@ class SampleCounts:
         """Apply a step that keeps the count columns, such as a filter, join or checkpoint."""
         return SampleCounts(step(self.rows, *arguments), self.columns)
 
+    def only(self, *attributes: str) -> SampleCounts:
+        """The samples with their ids, counts and totals, and of all else just ``attributes``."""
+        kept = ["sample", *attributes, "total_count", *self.columns.values()]
+        return SampleCounts(self.rows.select(*kept), self.columns)
+
     def frequencies(self, populations: Sequence[str] | None = None) -> DataFrame:
         """One row per count, of all listed populations or the given ones, with its share."""
         chosen = populations or list(self.columns) or POPULATIONS
@@ -74,6 +86,14 @@ class SampleCounts:
         long = self.rows.selectExpr(*self._attributes(), counts).where("count IS NOT NULL")
         return with_shares(long)
 
+    def frequency_table(self) -> DataFrame:
+        """The reported frequencies, in the order of sample id and then population name.
+
+        Samples are sorted before their counts become rows, which then follow in order by name.
+        """
+        ordered = SampleCounts(self.rows.orderBy("sample"), self.columns)
+        return ordered.frequencies(sorted(self.columns)).select(*FREQUENCY_COLUMNS)
+
     def wide(self, populations: Sequence[str] = POPULATIONS) -> DataFrame:
         """The samples that have a count for each of ``populations``, in columns named so."""
         counts = {name: self.count_of(name) for name in populations}
@@ -161,10 +181,8 @@ def as_shares(wide: DataFrame, populations: Sequence[str] = POPULATIONS) -> Data
 
 
 def wide_frequencies(wide: DataFrame, populations: Sequence[str] = POPULATIONS) -> DataFrame:
-    """Frequencies from rows with one count column per population. Needs no shuffle."""
-    kept = [quoted(name) for name in wide.columns if name not in populations]
-    counts = stack({name: quoted(name) for name in populations}, "population", "count")
-    return with_shares(wide.selectExpr(*kept, f"{total_of(populations)} AS total_count", counts))
+    """One row per count of typed sheet rows, with its share."""
+    return SampleCounts.from_wide(wide, populations).frequencies()
 
 
 def subject_means(view: DataFrame, groups: Sequence[str]) -> DataFrame:
@@ -180,7 +198,8 @@ def sample_totals(cell_counts: DataFrame) -> DataFrame:
 
 def closure(samples: SampleCounts) -> DataFrame:
     """Whether each sample's rounded percentages add up to 100.00, and how many it lacks."""
-    shares = [f"coalesce({share_ppm(count, 'total_count')}, 0)" for count in samples.columns.values()]
+    counts = samples.columns.values()
+    shares = [f"coalesce({share_ppm(count, 'total_count')}, 0)" for count in counts]
     hundredths = divide_half_up(f"({' + '.join(shares) or '0'})", "100")
     return extend(samples.rows, hundredths=f"if(total_count > 0, {hundredths}, NULL)").selectExpr(
         "sample",

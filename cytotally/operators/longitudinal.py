@@ -38,8 +38,7 @@ def time_course(view: DataFrame, groups: Sequence[str] = _ARM_GROUPS) -> DataFra
 def change_from_baseline(samples: SampleCounts) -> DataFrame:
     """Each frequency after time 0 against the subject's mean at time 0 in the same sample type."""
     series = ["subject", "sample_type"]
-    kept = ["sample", *series, TIME, "total_count", *samples.columns.values()]
-    samples = samples.transform(lambda rows: checkpoint(rows.where(f"{TIME} >= 0").select(*kept)))
+    samples = samples.only(*series, TIME).transform(checkpoint)
     means = ", ".join(
         f"{literal(name)}, avg({share_ppm(count, 'total_count')})"
         for name, count in samples.columns.items()

@@ -1,4 +1,8 @@
-"""From the wide sheet to the five tables, and back."""
+"""From the wide sheet to the five tables, and back.
+
+Where a function takes a ``scope``, those columns tell apart data sets that are normalized side by
+side, and they lead each resulting table.
+"""
 
 from __future__ import annotations
 
@@ -34,8 +38,8 @@ def first_valid_rows(sheet: DataFrame, populations: Sequence[str] = POPULATIONS)
 def subject_records(rows: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """One record per subject of typed rows, with the attributes of its first row.
 
-    A null response in that row stays null. ``contradicts`` tells whether the subject's rows give two
-    different values for an attribute, and ``partly_assessed`` whether only some give a response.
+    A null response in that row stays null. ``contradicts`` tells whether the subject's rows give
+    two values for an attribute, and ``partly_assessed`` whether only some give a response.
     """
     records = aggregate(
         rows,
@@ -56,13 +60,17 @@ def number_projects(rows: DataFrame, after: int = 0) -> DataFrame:
     return numbered.select("project_id", "project_name")
 
 
-def with_project_ids(subjects: DataFrame, projects: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def with_project_ids(
+    subjects: DataFrame, projects: DataFrame, scope: Sequence[str] = ()
+) -> DataFrame:
     """Add to subject records the id of the project that each one names."""
     ids = projects.withColumnRenamed("project_name", "project")
     return join_summary(subjects, ids, [*scope, "project"], spread_by="subject")
 
 
-def subjects_table(subjects: DataFrame, projects: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def subjects_table(
+    subjects: DataFrame, projects: DataFrame, scope: Sequence[str] = ()
+) -> DataFrame:
     """Subject records in the stored layout."""
     return with_project_ids(subjects, projects, scope).selectExpr(
         *scope, "subject AS subject_id", "project_id", "condition", "age", "sex", "response"
@@ -149,7 +157,7 @@ class Screening:
         """All other rows, unchanged, with the ``reason``: invalid, duplicate or conflict."""
         judged = self._judged.select("row_id", "contradicts")
         refused = self.sheet.join(judged, "row_id", "left").where("contradicts IS NOT FALSE")
-        reason = "CASE WHEN contradicts THEN 'conflict' WHEN valid THEN 'duplicate' ELSE 'invalid' END"
+        reason = "if(contradicts, 'conflict', if(valid, 'duplicate', 'invalid'))"
         explained = extend(with_validity(refused, self.populations), reason=reason)
         return explained.drop("contradicts", "valid")
 
@@ -167,7 +175,7 @@ def screen(sheet: DataFrame, populations: Sequence[str] = POPULATIONS) -> Screen
 
 
 def sample_overview(study: Study) -> DataFrame:
-    """Every stored sample with its subject, project and count totals, null where those are absent."""
+    """Every stored sample with its subject, project and count totals, null where absent."""
     totals = sample_totals(study.cell_counts).withColumnRenamed("sample_id", "sample")
     return with_attributes(totals, study, how="right").selectExpr(
         "sample AS sample_id",

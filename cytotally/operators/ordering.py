@@ -9,28 +9,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cytotally.functions.sql import aggregate, array_of, extend, listed, over, running
-from cytotally.operators.skew import hot_key_test
+from cytotally.operators.skew import hot_key_parts, hot_key_test
 from cytotally.sources.scratch import checkpoint
 
 _WHOLE_GROUP = -1
 
 
-def first_by(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """The first row of each key in ``order``, a SQL ordering such as ``"row_id DESC"``.
+def first_by(rows: DataFrame, keys: Sequence[str], order: str, n: int = 1) -> DataFrame:
+    """The first ``n`` rows of each key in ``order``, a SQL ordering such as ``"row_id DESC"``.
 
-    Spark applies this limit before the shuffle too, so a key sends one row per input partition
+    Spark applies this limit before the shuffle too, so a key sends ``n`` rows per input partition
     however often it repeats.
     """
-    return extend(rows, turn=f"row_number() {over(keys, order)}").where("turn = 1").drop("turn")
+    ranked = extend(rows, turn=f"row_number() {over(keys, order)}")
+    return ranked.where(f"turn <= {n}").drop("turn")
 
 
-def in_sorted_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def in_sorted_blocks(
+    rows: DataFrame, order: Sequence[str], n_blocks: int | None = None
+) -> DataFrame:
     """Sort rows into ranges of about equal size: add each one's ``block`` and ``place`` in it.
 
     Range bounds are drawn afresh whenever a plan runs, so the result is checkpointed to give every
     reader the same blocks.
     """
-    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranges = rows.repartitionByRange(*([n_blocks] if n_blocks else []), *order)
+    ranges = ranges.sortWithinPartitions(*order)
     place = "monotonically_increasing_id() - shiftleft(bigint(spark_partition_id()), 33) + 1"
     return checkpoint(extend(ranges, block="spark_partition_id()", place=place))
 
@@ -55,7 +59,8 @@ def split_hot_groups(rows: DataFrame, groups: Sequence[str], order: Sequence[str
     is_hot = hot_key_test(rows, groups)
     if is_hot is None:
         return whole
-    stretches = in_sorted_blocks(rows.where(is_hot), [*groups, *order]).drop("place")
+    n_blocks = hot_key_parts(rows.sparkSession)
+    stretches = in_sorted_blocks(rows.where(is_hot), [*groups, *order], n_blocks).drop("place")
     return whole.where(f"NOT {is_hot}").unionByName(stretches)
 
 

@@ -91,11 +91,12 @@ def mann_whitney(histogram: DataFrame, groups: Sequence[str]) -> DataFrame:
             ELSE 'normal' END""",
         z="try_divide(greatest(abs(u_statistic - n_pairs / 2) - 0.5D, 0), sqrt(u_variance))",
     )
+    exact = rank_sum_two_sided("u_statistic", "n_responders", "n_non_responders")
     return extend(
         tests,
         u_statistic="if(method = 'none', NULL, u_statistic)",
         p_value=f"""CASE method
-            WHEN 'exact' THEN {rank_sum_two_sided("u_statistic", "n_responders", "n_non_responders")}
+            WHEN 'exact' THEN {exact}
             WHEN 'all_tied' THEN 1D
             WHEN 'normal' THEN {normal_two_sided("z")} END""",
     )

@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cytotally.functions.sql import aggregate, extend, listed, one_of
+from cytotally.session import shuffle_partitions
 from cytotally.sources.scratch import as_table
 
 # A key with at least this many rows is spread over several tasks.
@@ -43,6 +44,11 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> str | None:
     return one_of(fingerprint, [row.key for row in hot]) if hot else None
 
 
+def hot_key_parts(spark: SparkSession) -> int:
+    """Into how many parts to cut hot rows: several per task, so that hashing them evens out."""
+    return 4 * shuffle_partitions(spark)
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the planner's size for ``table`` is within the session's broadcast threshold."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -69,7 +75,7 @@ def join_table(
     is_hot = hot_key_test(rows if keys_from is None else keys_from, on)
     if is_hot is None:
         return rows.join(table, list(on), how)
-    salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = hot_key_parts(rows.sparkSession)
     salted = extend(rows, salt=f"if({is_hot}, pmod(hash({spread_by}), {salts}), 0)")
     copied = extend(table, salt=f"explode(sequence(0, if({is_hot}, {salts - 1}, 0)))")
     return salted.join(copied.hint("merge"), [*on, "salt"], how).drop("salt")
@@ -87,10 +93,10 @@ def join_summary(
 
 
 def narrowed_to(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Ahead of a join to ``rows``, drop from a large table the keys that they lack, if that is cheap.
+    """Ahead of a join to ``rows``, drop from a large table the keys that they lack.
 
-    It is when their keys pass the size check for a broadcast. The table is then scanned but hardly
-    shuffled. Otherwise it is returned whole.
+    The table is then scanned but hardly shuffled. If the keys of ``rows`` fail the size check for a
+    broadcast, it is returned whole.
     """
     keys = rows.select(*on)
     return table.join(F.broadcast(keys), list(on), "left_semi") if fits_broadcast(keys) else table

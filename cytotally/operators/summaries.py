@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cytotally.functions.fields import is_missing, utc_date
-from cytotally.functions.numbers import percent, round_half_even
+from cytotally.functions.numbers import percent, round_half_even, share_ppm
 from cytotally.functions.sql import aggregate, extend, literal, one_of, over, stack
 from cytotally.operators.frequencies import SampleCounts, sample_counts, with_attributes
-from cytotally.schema import RESPONSES, Study
+from cytotally.schema import POPULATIONS, RESPONSES, Study
 from cytotally.sources.tables import small_table
 
 ROSTER_COLUMNS = ("sample", "subject", "project", "sex", "response")
@@ -65,16 +65,36 @@ def mean_count(view: DataFrame) -> DataFrame:
     return aggregate(view, [], n_samples="count(*)", mean_count=round_half_even("avg(count)", 2))
 
 
-def group_means(view: DataFrame, groups: DataFrame) -> DataFrame:
-    """Size, mean raw count and mean percentage of each of ``groups``, even an empty one."""
-    rows = view.select(*groups.columns, "subject", "count", "ppm")
+def group_means(
+    samples: SampleCounts, groups: DataFrame, populations: Sequence[str] = POPULATIONS
+) -> DataFrame:
+    """Size, mean raw count and mean percentage per population in each of ``groups``, even if empty.
+
+    Samples are summed per subject with all populations side by side, so counting distinct subjects
+    shuffles each of them once.
+    """
+    measures, unpivoted = {}, {}
+    for place, name in enumerate(populations):
+        count = samples.count_of(name)
+        own = {
+            f"n_{place}": f"count({count})",
+            f"cells_{place}": f"sum(double({count}))",
+            f"n_shares_{place}": f"count_if({count} IS NOT NULL AND total_count > 0)",
+            f"shares_{place}": f"sum({share_ppm(count, 'total_count')})",
+        }
+        measures |= own
+        unpivoted[name] = list(own)
+    rows = samples.rows.unionByName(groups, allowMissingColumns=True)
+    subjects = aggregate(rows, [*groups.columns, "subject"], **measures).selectExpr(
+        *groups.columns, stack(unpivoted, "population", "n", "cells", "n_shares", "shares")
+    )
     return aggregate(
-        rows.unionByName(groups, allowMissingColumns=True),
-        groups.columns,
-        n_samples="count(count)",
-        n_subjects="count(DISTINCT subject)",
-        mean_count=round_half_even("avg(count)", 2),
-        mean_percentage=percent("avg(ppm)"),
+        subjects,
+        [*groups.columns, "population"],
+        n_samples="sum(n)",
+        n_subjects="count_if(n > 0)",
+        mean_count=round_half_even("try_divide(sum(cells), sum(n))", 2),
+        mean_percentage=percent("try_divide(sum(shares), sum(n_shares))"),
     )
 
 

@@ -12,14 +12,16 @@ from pyspark.sql import DataFrame
 
 from cytotally.errors import SheetError
 from cytotally.functions.fields import (
+    all_plain,
     by_value,
     is_below_zero,
     is_missing,
     unless_missing,
     whole_number,
 )
-from cytotally.functions.sql import aggregate, array_of, extend, one_of, quoted, stack
+from cytotally.functions.sql import aggregate, array_of, extend, extend_once, one_of, quoted, stack
 from cytotally.schema import (
+    LABEL_FIELDS,
     POPULATIONS,
     RESPONSES,
     SEXES,
@@ -56,7 +58,7 @@ def as_sheet(rows: DataFrame, populations: Sequence[str] = POPULATIONS) -> DataF
     require_columns(rows, populations)
     types = dict(rows.dtypes)
     typed = [field for field in sheet_fields(populations) if types[field] != "string"]
-    sheet = extend(rows, **{field: f"string({quoted(field)})" for field in typed}) if typed else rows
+    sheet = extend(rows, **{field: f"string({quoted(field)})" for field in typed})
     if "row_id" in types:
         return sheet
     # Generated ids depend on the partitioning, so they are fixed before anything relies on them.
@@ -68,21 +70,18 @@ def _parsed(field: str) -> str:
 
 
 def _parse_numbers(sheet: DataFrame, populations: Sequence[str], signed_counts: bool) -> DataFrame:
-    """Add each numeric field's whole value, null if it is unusable.
-
-    The values come out of a generator, which keeps the optimizer from copying the parsing into
-    every filter that uses them.
-    """
-    values = (
-        f"{whole_number(quoted(field), signed_counts or field not in populations)}"
-        f" AS {_parsed(field)}"
-        for field in numeric_fields(populations)
-    )
-    return sheet.selectExpr("*", f"inline(array(struct({', '.join(values)})))")
+    """Add each numeric field's whole value, null if it is unusable."""
+    fields = numeric_fields(populations)
+    signed = {quoted(field): signed_counts or field not in populations for field in fields}
+    values = {
+        f"{field}_parsed": whole_number(text, signed[text], "is_plain")
+        for field, text in zip(fields, signed, strict=True)
+    }
+    return extend_once(extend(sheet, is_plain=all_plain(signed)), **values)
 
 
 def _has_bad_code(field: str) -> str:
-    return f"(NOT {is_missing(field)} AND NOT {one_of(field, CODES[field])})"
+    return f"(NOT {one_of(field, CODES[field])} AND NOT {is_missing(field)})"
 
 
 def _is_valid(populations: Sequence[str]) -> str:
@@ -108,19 +107,26 @@ def with_validity(sheet: DataFrame, populations: Sequence[str] = POPULATIONS) ->
     return parsed.selectExpr(*map(quoted, sheet.columns), f"{_is_valid(populations)} AS valid")
 
 
+def _typed_columns(
+    sheet: DataFrame, populations: Sequence[str], optional: Sequence[str]
+) -> list[str]:
+    values = {field: unless_missing(field) for field in optional}
+    values |= {field: _parsed(field) for field in numeric_fields(populations)}
+    return [f"{values.get(name, quoted(name))} AS {quoted(name)}" for name in sheet.columns]
+
+
 def typed_rows(sheet: DataFrame, populations: Sequence[str] = POPULATIONS) -> DataFrame:
     """``with_validity`` with typed fields: missing values null and numbers cut toward zero."""
-    values = {field: unless_missing(quoted(field)) for field in sheet_fields(populations)}
-    values |= {field: _parsed(field) for field in numeric_fields(populations)}
     return _parse_numbers(sheet, populations, signed_counts=False).selectExpr(
-        *(f"{values.get(name, quoted(name))} AS {quoted(name)}" for name in sheet.columns),
+        *_typed_columns(sheet, populations, optional=LABEL_FIELDS),
         f"{_is_valid(populations)} AS valid",
     )
 
 
 def valid_rows(sheet: DataFrame, populations: Sequence[str] = POPULATIONS) -> DataFrame:
     """The valid rows, typed."""
-    return typed_rows(sheet, populations).where("valid").drop("valid")
+    parsed = _parse_numbers(sheet, populations, signed_counts=False).where(_is_valid(populations))
+    return parsed.selectExpr(*_typed_columns(sheet, populations, optional=["response"]))
 
 
 def invalid_rows(sheet: DataFrame, populations: Sequence[str] = POPULATIONS) -> DataFrame:
@@ -144,7 +150,7 @@ def row_violations(
         WHEN field = 'age' AND whole < 0 THEN 'negative'
         WHEN {one_of("field", populations)} AND {is_below_zero("raw_value")} THEN 'negative' END"""
     return (
-        extend(cells, whole=f"explode(array({whole_number('raw_value')}))")
+        extend_once(cells, whole=whole_number("raw_value"))
         .selectExpr(*keys, "field", f"{rule} AS rule", "raw_value")
         .where("rule IS NOT NULL")
     )
@@ -195,15 +201,18 @@ def judge_uploads(
     describes_subject = (
         f"NOT {is_missing('condition')} AND NOT {is_missing('sex')} AND {_parsed('age')} >= 0"
     )
-    rows = _parse_numbers(sheet, populations, signed_counts=True).selectExpr(
+    parsed = _parse_numbers(sheet, populations, signed_counts=True)
+    rows = extend_once(parsed, broken=first_broken(_row_tests(populations))).selectExpr(
         *by,
         "subject",
         "row_id",
-        f"{first_broken(_row_tests(populations))} AS broken",
+        "broken",
         f"coalesce({describes_subject}, false) AS describes_subject",
         *(f"{subject_value(field)} AS {field}" for field in SUBJECT_FIELDS),
     )
-    subject_tests = {("subject_conflict", name): f"min({name}) != max({name})" for name in SUBJECT_FIELDS}
+    subject_tests = {
+        ("subject_conflict", name): f"min({name}) != max({name})" for name in SUBJECT_FIELDS
+    }
     subject_tests["constraint", None] = "NOT min_by(describes_subject, row_id)"
     subjects = aggregate(
         rows,
@@ -219,7 +228,8 @@ def judge_uploads(
     ).where("broken IS NOT NULL")
     findings = subjects.drop("subject").unionByName(repeats.drop("sample"))
     names, fields = zip(*rules, strict=True)
-    return aggregate(findings, by, n_rows="coalesce(sum(n_rows), 0)", broken="min(broken)").selectExpr(
+    verdicts = aggregate(findings, by, n_rows="coalesce(sum(n_rows), 0)", broken="min(broken)")
+    return verdicts.selectExpr(
         *by,
         "n_rows",
         "broken IS NULL AS accepted",

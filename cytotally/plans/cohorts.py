@@ -13,14 +13,13 @@ from cytotally.operators.cohorts import (
     TRIAL,
     match_saved_cohorts,
 )
-from cytotally.operators.comparison import each_population
 from cytotally.operators.frequencies import (
     VIEW_COLUMNS,
     SampleCounts,
     analysis_samples,
     analysis_view,
 )
-from cytotally.schema import POPULATIONS, TIME
+from cytotally.schema import TIME
 from cytotally.sources.csv_files import write_csv
 from cytotally.sources.scratch import new_folder
 from cytotally.sources.store import open_study
@@ -46,8 +45,8 @@ def response_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
 def baseline_cohort(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the trial's samples at time 0 as CSV, whether or not the response is known."""
     samples = analysis_samples(open_study(spark, data_dir), BASELINE).rows
-    roster = samples.select(*summaries.ROSTER_COLUMNS)
-    return write_csv(roster, output or new_folder(spark, "report"), "baseline_cohort", ["sample"])
+    roster = samples.select(*summaries.ROSTER_COLUMNS).orderBy("sample")
+    return write_csv(roster, output or new_folder(spark, "report"), "baseline_cohort")
 
 
 def baseline_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +60,7 @@ def baseline_characteristics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cohort_mean_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean B-cell count at time 0 of male melanoma responders, on any treatment and sample type."""
+    """The mean B-cell count of male melanoma responders at time 0, in samples of any kind."""
     view = analysis_view(open_study(spark, data_dir), MALE_RESPONDERS, ["b_cell"])
     return summaries.mean_count(view)
 
@@ -74,9 +73,8 @@ def cohort_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_population_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean count and mean percentage of each population in every saved cohort."""
-    view = saved_cohort_samples(spark, data_dir).frequencies(POPULATIONS)
     names = read_table(spark, data_dir, "cohort_specs").select("cohort_name")
-    return summaries.group_means(view, each_population(names))
+    return summaries.group_means(saved_cohort_samples(spark, data_dir), names)
 
 
 def cohort_attrition(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from cytotally.operators.longitudinal import paired_changes
 from cytotally.operators.summaries import ARM
 from cytotally.plans.cohorts import saved_cohort_samples
 from cytotally.schema import POPULATIONS, TIME
+from cytotally.sources.scratch import checkpoint
 from cytotally.sources.store import open_study
 from cytotally.sources.tables import read_table
 
@@ -31,7 +32,7 @@ def significant_populations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_responders_per_subject(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The comparison on one mean per subject, so that repeated samples are not taken as evidence."""
+    """The comparison on one mean per subject, so that repeated samples add no false evidence."""
     view = analysis_view(open_study(spark, data_dir), ASSESSED, POPULATIONS)
     return comparison.compare_responders(subject_means(view, ["population", "response"]))
 
@@ -97,7 +98,7 @@ def responder_shift_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def response_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well each population's baseline percentage alone predicts response, and at what cutoff."""
+    """How well each population's baseline share alone predicts response, and at what cutoff."""
     return effects.best_cutoffs(analysis_view(open_study(spark, data_dir), ASSESSED_BASELINE))
 
 
@@ -131,6 +132,7 @@ def frequency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def healthy_reference_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The patients' frequencies that lie outside the central 95% of healthy subjects."""
     groups = ["sample_type", "population"]
-    view = analysis_view(open_study(spark, data_dir))
+    samples = analysis_samples(open_study(spark, data_dir))
+    view = samples.only("subject", "condition", "sample_type").transform(checkpoint).frequencies()
     ranges = boxes.normal_ranges(view.where("condition = 'healthy'"), groups)
     return boxes.outside_ranges(view.where("condition != 'healthy'"), ranges, groups)

@@ -22,13 +22,8 @@ def relative_frequencies(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Write each population's percentage of its sample as CSV, by sample and population name."""
-    table = frequencies.sample_counts(open_study(spark, data_dir)).frequencies()
-    return write_csv(
-        table.select(*frequencies.FREQUENCY_COLUMNS),
-        output or new_folder(spark, "report"),
-        "relative_frequencies",
-        order=["sample", "population"],
-    )
+    table = frequencies.sample_counts(open_study(spark, data_dir)).frequency_table()
+    return write_csv(table, output or new_folder(spark, "report"), "relative_frequencies")
 
 
 def frequencies_with_metadata(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,7 +59,7 @@ def response_logistic_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def response_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each baseline subject's chance of responding: cross-validated, or a forecast if unassessed."""
+    """Each baseline subject's chance of responding: cross-validated, or else a forecast."""
     return logistic.predict_response(subject_profiles(_complete_samples(spark, data_dir, BASELINE)))
 
 

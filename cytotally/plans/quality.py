@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cytotally.operators import audits, validation
-from cytotally.operators.changes import appended
+from cytotally.operators.changes import with_appended_keys
 from cytotally.operators.frequencies import closure, sample_counts
 from cytotally.operators.linkage import mixed_up_subjects
 from cytotally.operators.longitudinal import control_chart
 from cytotally.operators.normalize import first_valid_rows
 from cytotally.operators.summaries import distinct_ids_by_month
 from cytotally.sources.csv_text import check_headers
-from cytotally.sources.scratch import as_table
 from cytotally.sources.store import open_study
 from cytotally.sources.tables import read_table
 
@@ -50,12 +49,12 @@ def check_subject_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which keys of the study would break if the valid uploaded rows were just appended."""
-    rows = as_table(validation.valid_rows(read_table(spark, data_dir, "sheet_rows")))
-    return audits.repeated_keys(appended(open_study(spark, data_dir), rows))
+    rows = validation.valid_rows(read_table(spark, data_dir, "sheet_rows"))
+    return audits.repeated_keys(with_appended_keys(open_study(spark, data_dir), rows))
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids that stored rows point to although no such project, subject, sample or population exists."""
+    """The ids that stored rows point to although their parent table lacks them."""
     return audits.orphans(open_study(spark, data_dir))
 
 

@@ -1,5 +1,6 @@
 WITH members AS (
-    SELECT DISTINCT subject, project, sex, age, unnest([coalesce(response, 'unknown'), 'all']) AS arm
+    SELECT DISTINCT subject, project, sex, age,
+        unnest([coalesce(response, 'unknown'), 'all']) AS arm
     FROM (${trial_view})
     WHERE time_from_treatment_start = 0
 )

@@ -3,7 +3,8 @@ WITH headers AS (
     FROM sheet_files
     LEFT JOIN (SELECT * FROM (${csv_records}) WHERE record_no = 0) USING (file_id)
 ), compared AS (
-    SELECT *, list_filter(${required_columns}, lambda name: NOT list_contains(names, name)) AS absent
+    SELECT *,
+        list_filter(${required_columns}, lambda name: NOT list_contains(names, name)) AS absent
     FROM headers
 )
 SELECT file_id, len(absent) = 0 AS passed, len(absent) AS n_missing,

@@ -1,7 +1,8 @@
 WITH uploaded AS (
     SELECT * RENAME (file_id AS upload_id, record_no AS row_id) FROM (${csv_scan})
 ), statuses AS (
-    SELECT file_id, CASE WHEN content IS NULL THEN 'not_found' WHEN NOT passed THEN 'missing_columns'
+    SELECT file_id, CASE WHEN content IS NULL THEN 'not_found'
+        WHEN NOT passed THEN 'missing_columns'
         ELSE coalesce(failed_rule, 'loaded') END AS status
     FROM sheet_files
     JOIN (${check_required_columns}) USING (file_id)

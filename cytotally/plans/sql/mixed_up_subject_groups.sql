@@ -8,8 +8,11 @@ WITH RECURSIVE claims AS (
     SELECT subject, subject FROM claims
     UNION
     SELECT there.subject, label
-    FROM reached
-    JOIN claims AS here USING (subject)
+    FROM (
+        SELECT "sample", min(label) AS label
+        FROM reached JOIN claims USING (subject)
+        GROUP BY "sample"
+    )
     JOIN claims AS there USING ("sample")
     WHERE label < there.subject
 ), members AS (

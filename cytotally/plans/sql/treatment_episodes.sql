@@ -2,7 +2,8 @@ WITH numbered AS (
     SELECT *, row_number() OVER (
             PARTITION BY subject_id ORDER BY time_from_treatment_start, sample_id) AS turn,
         row_number() OVER (
-            PARTITION BY subject_id, treatment ORDER BY time_from_treatment_start, sample_id) AS dose
+            PARTITION BY subject_id, treatment ORDER BY time_from_treatment_start, sample_id
+        ) AS dose
     FROM samples
 )
 SELECT subject_id, row_number() OVER episodes AS episode_no, treatment,

@@ -24,12 +24,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
-def make_folder(spark: SparkSession, folder: str) -> None:
-    """Create a folder and its parents, unless they exist."""
-    system, location = _resolve(spark, folder)
-    system.mkdirs(location)
-
-
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, which appears at once even on an object store. Never overwrites."""
     system, location = _resolve(spark, path)

@@ -112,10 +112,8 @@ class Draft:
     def write(self, tables: Mapping[str, DataFrame]) -> None:
         """Write tables of the study, or companions such as its quarantine."""
         folder = self.store.folder_of(self.version)
-        run_together(
-            self.store.spark,
-            [partial(rows.write.parquet, table_path(folder, name)) for name, rows in tables.items()],
-        )
+        writes = [partial(tables[name].write.parquet, table_path(folder, name)) for name in tables]
+        run_together(self.store.spark, writes)
         self._written.update(tables)
 
     def publish(self) -> Study:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -14,10 +12,9 @@ from cytotally.operators.frequencies import wide_frequencies
 from cytotally.operators.skew import join_table
 from cytotally.operators.validation import valid_rows
 from cytotally.schema import SUBJECT_FIELDS
-from cytotally.session import run_together
-from cytotally.sources.scratch import as_table, checkpoint
+from cytotally.sources.scratch import checkpoint
 from cytotally.streaming.job import StreamJob
-from cytotally.streaming.sinks import BatchTable, KeyedTable
+from cytotally.streaming.sinks import BatchTable
 
 
 class OutlierAlerts(StreamJob):
@@ -63,14 +60,12 @@ class OutlierAlerts(StreamJob):
 class SubjectConflicts(StreamJob):
     """Alert on each valid row that contradicts the first known value of its subject's attributes.
 
-    Rows must arrive in the order of their ``row_id``. Known values live in a table that is joined
-    to each batch, rather than in per-key state, so one subject's rows can be spread over tasks.
+    Rows must arrive in the order of their ``row_id``. Known values are a streaming aggregate that
+    is joined to each batch's rows, so those of one subject never have to meet in one task.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        facts = ", ".join(f"{name} struct<row_id: bigint, value: string>" for name in SUBJECT_FIELDS)
-        self.known = KeyedTable(spark, f"{folder}/known", f"subject string, {facts}", ["subject"])
         self.alerts = BatchTable(
             spark,
             f"{folder}/alerts",
@@ -84,29 +79,24 @@ class SubjectConflicts(StreamJob):
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         stated = (f"string({name}) AS new_{name}" for name in SUBJECT_FIELDS)
         rows = valid_rows(stream).selectExpr("row_id", "subject", *stated)
-        return rows.writeStream.foreachBatch(self._take_batch)
-
-    def _take_batch(self, batch: DataFrame, batch_id: int) -> None:
-        rows = checkpoint(batch)
-        facts = (
-            f"if(new_{name} IS NULL, NULL, struct(row_id, new_{name} AS value)) AS {name}"
+        earliest = {
+            name: f"min(if(new_{name} IS NULL, NULL, struct(row_id, new_{name} AS value)))"
             for name in SUBJECT_FIELDS
-        )
-        claims = self.known.read_for(rows, batch_id).unionByName(rows.selectExpr("subject", *facts))
-        earliest = {name: f"min({name})" for name in SUBJECT_FIELDS}
-        known = as_table(aggregate(claims, ["subject"], **earliest))
-
+        }
+        known = aggregate(rows, ["subject"], **earliest)
+        rows_and_known = rows.unionByName(known, allowMissingColumns=True)
+        return rows_and_known.writeStream.outputMode("update").foreachBatch(self._take_batch)
+
+    def _take_batch(self, rows_and_known: DataFrame, batch_id: int) -> None:
+        batch = checkpoint(rows_and_known)
+        rows = batch.where("row_id IS NOT NULL").drop(*SUBJECT_FIELDS)
+        known = batch.where("row_id IS NULL").select("subject", *SUBJECT_FIELDS)
         compared = {
             name: (f"{name}.value", f"new_{name}", f"{name}.row_id") for name in SUBJECT_FIELDS
         }
-        fields = stack(compared, "field", "known_value", "new_value", "known_row_id")
-        alerts = (
-            join_table(rows, known, ["subject"], spread_by="row_id")
-            .selectExpr("row_id", "subject", fields)
-            .where("new_value != known_value")
+        fields = join_table(rows, known, ["subject"], spread_by="row_id").selectExpr(
+            "row_id",
+            "subject",
+            stack(compared, "field", "known_value", "new_value", "known_row_id"),
         )
-        writes = [
-            partial(self.known.upsert, known, batch_id),
-            partial(self.alerts.append, alerts, batch_id),
-        ]
-        run_together(batch.sparkSession, writes)
+        self.alerts.append(fields.where("new_value != known_value"), batch_id)

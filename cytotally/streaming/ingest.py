@@ -11,8 +11,7 @@ from cytotally.functions.fields import unless_missing
 from cytotally.functions.sql import aggregate, extend, listed, literal, one_of
 from cytotally.operators.changes import shared_panel
 from cytotally.operators.frequencies import wide_frequencies
-from cytotally.operators.normalize import counts_table, declared_panel, first_valid_rows
-from cytotally.operators.skew import narrowed_to
+from cytotally.operators.normalize import counts_table, declared_panel
 from cytotally.operators.validation import valid_rows, with_validity
 from cytotally.schema import (
     INPUT_SCHEMAS,
@@ -24,15 +23,15 @@ from cytotally.schema import (
 )
 from cytotally.session import run_together
 from cytotally.sources.scratch import checkpoint
-from cytotally.streaming.job import StreamJob
+from cytotally.streaming.job import ARRIVAL, StreamJob
 from cytotally.streaming.sinks import BatchTable, KeyedTable
 
 
 class SheetIngest(StreamJob):
     """Accept each sample's first valid sheet row, and quarantine every other row with the reason.
 
-    Rows must arrive in the order of their ``row_id``. The table of accepted samples is itself the
-    memory of what has been seen, so no second copy of the ids is kept as state.
+    "First" is by batch, and within a batch by ``row_id``. Spark's state remembers the sample ids,
+    so a batch costs the same however many came before it.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -54,12 +53,22 @@ class SheetIngest(StreamJob):
         return accepted.select("row_id", "sample", "destination", "total_count").union(refused)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(self._take_batch)
-
-    def _take_batch(self, sheet: DataFrame, batch_id: int) -> None:
-        seen = narrowed_to(self.samples.read(before=batch_id), sheet, ["sample"])
-        accepted = checkpoint(first_valid_rows(sheet).join(seen, "sample", "left_anti"))
-        others = with_validity(sheet.join(accepted, "row_id", "left_anti"))
+        samples = aggregate(
+            extend(valid_rows(stream), arrival=ARRIVAL),
+            ["sample"],
+            first_row_id="min(row_id)",
+            is_new="min(arrival) = max(arrival)",
+        )
+        firsts = samples.where("is_new").select("first_row_id")
+        rows_and_firsts = stream.unionByName(firsts, allowMissingColumns=True)
+        return rows_and_firsts.writeStream.outputMode("update").foreachBatch(self._take_batch)
+
+    def _take_batch(self, rows_and_firsts: DataFrame, batch_id: int) -> None:
+        batch = checkpoint(rows_and_firsts)
+        sheet = batch.where("first_row_id IS NULL").drop("first_row_id")
+        firsts = batch.where("first_row_id IS NOT NULL").selectExpr("first_row_id AS row_id")
+        accepted = checkpoint(valid_rows(sheet.join(firsts, "row_id", "left_semi")))
+        others = with_validity(sheet.join(firsts, "row_id", "left_anti"))
         outputs = {
             self.samples: accepted,
             self.counts: counts_table(accepted, declared_panel()),
@@ -95,7 +104,7 @@ class LatestSamples(StreamJob):
 
 
 class SampleFrequencies(StreamJob):
-    """Emit a sample's frequencies once, in the batch that brings the last of its declared counts."""
+    """Emit a sample's frequencies once, in the batch that completes its declared counts."""
 
     def __init__(self, spark: SparkSession, folder: str, cell_populations: DataFrame):
         super().__init__(spark, folder)
@@ -113,9 +122,8 @@ class SampleFrequencies(StreamJob):
         def least_of(population: str, value: str) -> str:
             return f"min(if(population_id = {literal(self.panel.get(population))}, {value}, NULL))"
 
-        # In a stream the current time is that of the batch, also when the batch is replayed.
         counts = stream.where(one_of("population_id", self.panel.values())).selectExpr(
-            "sample_id AS sample", "population_id", "count", "current_timestamp() AS arrival"
+            "sample_id AS sample", "population_id", "count", f"{ARRIVAL} AS arrival"
         )
         samples = aggregate(
             counts,

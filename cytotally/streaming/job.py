@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from cytotally.session import default_settings
+
+# When a row was taken in. In a stream this is the time of its batch, also if that is replayed.
+ARRIVAL = "current_timestamp()"
+
 # State grows with the study, so it is kept off the heap, and each batch saves only its changes.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -32,7 +36,7 @@ class StreamJob(ABC):
         """Take in ``stream`` at an interval such as ``"1 minute"``, or else what is there now."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self._writer(stream).option("checkpointLocation", f"{self.folder}/progress")
-        with _defaults(self.spark, _STATE_DEFAULTS):
+        with default_settings(self.spark, _STATE_DEFAULTS):
             return writer.trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> None:
@@ -46,16 +50,3 @@ class StreamJob(ABC):
     @abstractmethod
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         """The job's query and its sink."""
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session has no value for; a query copies them as it starts."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -79,7 +79,9 @@ class Enrolment(StreamJob):
             "subject_id string, project string, sex string, response string, n_samples bigint",
             ["subject_id"],
         )
-        self.counts = BatchTable(spark, f"{folder}/counts", "section string, label string, n bigint")
+        self.counts = BatchTable(
+            spark, f"{folder}/counts", "section string, label string, n bigint"
+        )
 
     def result(self) -> DataFrame:
         return self.counts.read()

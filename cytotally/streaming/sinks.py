@@ -37,7 +37,7 @@ class BatchTable:
         self.spark = spark
         self.path = path
         self.columns = StructType.fromDDL(schema).names
-        self._schema = f"{schema}, batch_id bigint"
+        self._schema = f"{schema}, batch string"
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add the rows of a batch."""
@@ -49,7 +49,7 @@ class BatchTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table now, or as it stood ``before`` a batch, which a replay of that batch needs."""
-        return self._scan(before).drop("batch_id")
+        return self._scan(before).drop("batch")
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether a batch has been taken."""
@@ -80,10 +80,13 @@ class BatchTable:
             rows.write.format("noop").mode("append").save()
             return
         name = f"{batch_id:012d}-{kind}-{uuid.uuid4().hex}"
-        stamped = rows.selectExpr(*map(quoted, self.columns), f"{batch_id}L AS batch_id")
-        stamped.write.parquet(f"{self.path}/{name}")
+        self._stamped(rows, batch_id).write.parquet(f"{self.path}/{name}")
         filesystem.create_marker(self.spark, f"{self.path}/committed/{name}")
 
+    def _stamped(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        # Spark compiles a number into its generated code, and would so compile each batch anew.
+        return rows.selectExpr(*map(quoted, self.columns), f"'{batch_id:012d}' AS batch")
+
 
 class KeyedTable(BatchTable):
     """A table with one row per key, in which a batch inserts or replaces rows.
@@ -109,8 +112,8 @@ class KeyedTable(BatchTable):
         if len(self._live_batches(before=batch_id)) < self.compact_every:
             self.append(rows, batch_id)
         else:
-            stamped = rows.selectExpr(*map(quoted, self.columns), f"{batch_id}L AS batch_id")
-            self.replace(self._newest(stamped.union(self._scan(before=batch_id))), batch_id)
+            versions = self._stamped(rows, batch_id).union(self._scan(before=batch_id))
+            self.replace(self._newest(versions), batch_id)
 
     def read(self, before: int | None = None) -> DataFrame:
         return self._newest(self._scan(before))
@@ -120,4 +123,4 @@ class KeyedTable(BatchTable):
         return self._newest(narrowed_to(self._scan(before=batch_id), batch, self.keys))
 
     def _newest(self, stamped: DataFrame) -> DataFrame:
-        return first_by(stamped, self.keys, "batch_id DESC").drop("batch_id")
+        return first_by(stamped, self.keys, "batch DESC").drop("batch")

@@ -104,8 +104,8 @@ def trial_tables(n_subjects: int = 400, seed: int = 1) -> Tables:
         subjects.append((f"u{number}", project + 1, condition, age, sex, response))
         level = np.log([10, 25, 30, 15, 20]) + project_effects[project] + rng.normal(0, 0.2, 5)
         level[2] += np.log(1.25) * responds
-        times = [0] * 150 if number == 0 else [0, *(t for t in (0, 7, 14, 28) if rng.random() < 0.6)]
-        for time in times:
+        further = [0] * 149 if number == 0 else [t for t in (0, 7, 14, 28) if rng.random() < 0.6]
+        for time in [0, *further]:
             sample = f"s{len(samples)}"
             kind = "tumor" if len(samples) % 97 == 96 else "WB" if rng.random() < 0.1 else "PBMC"
             samples.append((sample, f"u{number}", "miraclib", kind, time))
@@ -130,12 +130,12 @@ def awkward_tables(seed: int = 5) -> Tables:
     rows = [_awkward_row(rng, row_id) for row_id in range(1, 1500, 3)]
     picks = [None, [], [None], ["nobody"], ["s1", "s1", None, "s2"], sample_ids]
     picks += [["s1", *rng.sample(sample_ids, 3)] for _ in range(30)]
-    files = [None, "", "﻿", "a;b\n1;2\n", csv_text([]), csv_text(rows)]
+    files = [None, "", "\ufeff", "a;b\n1;2\n", csv_text([]), csv_text(rows)]
     for start in range(0, 120, 2):
         columns = rng.sample([*sheet_fields(), "notes"], rng.choice([15, 16, 16, 16]))
         ending = rng.choice(["\n", "\r\n"])
         text = csv_text(rows[start : start + 2], columns, lineterminator=ending)
-        files.append(rng.choice(["", "﻿", " \n"]) + text + rng.choice(["", "  \r\n\n"]))
+        files.append(rng.choice(["", "\ufeff", " \n"]) + text + rng.choice(["", "  \r\n\n"]))
     return tables | {
         "sheet_rows": rng.sample(rows, len(rows)),
         "sheet_files": [(number, "sheet.csv", START, text) for number, text in enumerate(files)],

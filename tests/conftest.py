@@ -30,7 +30,7 @@ def spark() -> SparkSession:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Make small tables take the ways meant for large ones: no broadcasts, hot keys, many blocks."""
+    """Treat small tables like large ones: no broadcasts, hot keys, many blocks."""
     overrides = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -52,7 +52,7 @@ def complete_samples(view: pd.DataFrame, values: str = "percentage") -> pd.DataF
 
 def run_definition(sql: str, data_dir: str) -> pa.Table:
     """The result of DuckDB ``sql`` over the tables of a data folder."""
-    with duckdb.connect() as database:
+    with duckdb.connect(config={"memory_limit": "8GB", "temp_directory": ""}) as database:
         for name in STUDY_SCHEMAS | INPUT_SCHEMAS:
             database.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
         return database.sql(sql).to_arrow_table()

@@ -38,13 +38,15 @@ def test_screened_cohorts_match_the_exact_superiority(spark, awkward_dir):
         n1, n2 = len(ranks), len(rows) - len(ranks)
         if n1 and n2:
             expected[key] = pytest.approx((n1, n2, (ranks.mean() - (n1 + 1) / 2) / n2), abs=0.01)
-    assert {row[:2]: row[2:] for row in approx_rank_effect(spark, awkward_dir).collect()} == expected
+    screened = approx_rank_effect(spark, awkward_dir).collect()
+    assert {row[:2]: row[2:] for row in screened} == expected
 
 
 def test_distinct_ids_count_once_in_every_total(spark, awkward_dir):
     rows = defined_frame("sheet_text", awkward_dir).dropna(subset=["project", "subject", "sample"])
     rows["month"] = [moment.date().replace(day=1) for moment in rows["received_at"]]
-    totals = [rows, rows.assign(project=""), rows.assign(month=""), rows.assign(project="", month="")]
+    totals = [rows, rows.assign(project="")]
+    totals += [part.assign(month="") for part in totals]
     exact = dict(list(pd.concat(totals).groupby(["project", "month"], sort=False)))
     estimates = approx_distinct_subjects(spark, awkward_dir).collect()
     assert len(estimates) == len(exact)
@@ -73,7 +75,8 @@ def test_a_tenth_of_each_stratum_is_stored_with_all_its_data(spark, trial_dir, t
 
 
 def test_the_draw_is_even_and_does_not_depend_on_the_input_order(spark, as_if_large):
-    subjects = spark.range(30_001).selectExpr("string(id) AS subject_id", "string(NULL) AS response")
+    ids = spark.range(30_001)
+    subjects = ids.selectExpr("string(id) AS subject_id", "string(NULL) AS response")
     drawn = rows_of(draw_subjects(subjects, ["response"]), "subject_id")
     assert len(drawn) == 3_001
     assert sum(int(id_) for (id_,) in drawn) / len(drawn) == pytest.approx(15_000, abs=600)

@@ -38,7 +38,8 @@ def test_from_sheet_to_report_and_on_through_a_merge(tmp_path, capsys):
     frequencies = records(report / "relative_frequencies")
     assert [row["population"] for row in frequencies[:2]] == ["b_cell", "cd4_t_cell"]
     for sample in ("s1", "s2"):
-        assert sum(float(row["percentage"]) for row in frequencies if row["sample"] == sample) == 100
+        shares = [float(row["percentage"]) for row in frequencies if row["sample"] == sample]
+        assert sum(shares) == 100
     assert [float(row["p_value"]) for row in records(report / "compare_responders")] == [1.0] * 5
     assert [row["sample"] for row in records(report / "baseline_cohort")] == ["s1", "s2"]
     assert len(records(report / "box_summary")) == 10

@@ -27,6 +27,11 @@ def evaluate(spark, expression, schema, rows):
     return [row[0] for row in small_table(spark, rows, schema).selectExpr(expression).collect()]
 
 
+def whole_numbers(spark, texts, signed=True):
+    whole = fields.whole_number("x", signed, fields.all_plain({"x": signed}))
+    return evaluate(spark, whole, "x string", zip(texts))
+
+
 @few_examples
 @given(texts=st.lists(st.from_regex(NUMBER, fullmatch=True) | st.text("09.-+ x"), min_size=20))
 def test_numbers_are_cut_toward_zero_exactly(spark, texts):
@@ -34,7 +39,7 @@ def test_numbers_are_cut_toward_zero_exactly(spark, texts):
         usable = re.fullmatch(NUMBER, text) and abs(Fraction(text)) < 10**18
         return int(Fraction(text)) if usable else None
 
-    parsed = evaluate(spark, fields.whole_number("x"), "x string", zip(texts))
+    parsed = whole_numbers(spark, texts)
     assert parsed == [whole(text) for text in texts]
 
 
@@ -49,6 +54,7 @@ def test_extreme_spellings_of_numbers(spark):
         "1e999999999": None,
         "1e99999999999999999999": None,
         "1e18": None,
+        "1" + "0" * 18: None,
         "1.2e+04": 12000,
         "5.": 5,
         "12\n": None,
@@ -58,13 +64,13 @@ def test_extreme_spellings_of_numbers(spark):
         "Infinity": None,
         None: None,
     }
-    parsed = evaluate(spark, fields.whole_number("x"), "x string", zip(expected))
+    parsed = whole_numbers(spark, expected)
     assert dict(zip(expected, parsed)) == expected
 
 
 def test_counts_are_judged_negative_before_truncation(spark):
     texts = ["-0.5", "-1e-400", " -3", "-0", "-0.0e5", "0.5"]
-    parsed = evaluate(spark, fields.whole_number("x", signed=False), "x string", zip(texts))
+    parsed = whole_numbers(spark, texts, signed=False)
     assert parsed == [None, None, None, 0, 0, 0]
 
 

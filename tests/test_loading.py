@@ -12,7 +12,7 @@ from cytotally.jobs.load import ensure_loaded, load_strictly, load_with_quaranti
 from cytotally.jobs.load_files import load_files
 from cytotally.jobs.project_folders import ProjectCounts
 from cytotally.operators import audits
-from cytotally.operators.frequencies import analysis_view
+from cytotally.operators.frequencies import SampleCounts, analysis_view
 from cytotally.plans.loading import export_wide_sheet
 from cytotally.schema import LABEL_FIELDS
 from cytotally.sources.csv_files import read_sheet
@@ -176,8 +176,9 @@ def test_an_exported_sheet_loads_as_the_same_study(spark, trial_dir, store, tmp_
 
 def test_refreshing_a_project_leaves_the_files_of_the_others(spark, tmp_path):
     def counts(projects, count):
-        schema = "project string, sample string, population string, count bigint"
-        return small_table(spark, [(name, "s", "b_cell", count) for name in projects], schema)
+        rows = [(name, "s", count) for name in projects]
+        wide = small_table(spark, rows, "project string, sample string, b_cell bigint")
+        return SampleCounts.from_wide(wide, ["b_cell"])
 
     names = [*PROJECTS, "", "long " * 100]
     table = ProjectCounts(spark, str(tmp_path))

@@ -62,7 +62,7 @@ def ridge_logistic(training, features, penalty):
 
 
 def area_under_curve(scores, is_positive):
-    return (np.subtract.outer(*(np.array(scores[s]) for s in (is_positive, ~is_positive))) > 0).mean()
+    return np.greater.outer(scores[is_positive].values, scores[~is_positive].values).mean()
 
 
 def test_adjusted_effects_equal_the_sandwich_estimator(spark, trial_dir, assessed):
@@ -187,7 +187,7 @@ def test_there_are_no_more_clusters_than_distinct_profiles(spark):
 
 def test_neighbours_equal_an_exhaustive_search(spark, trial_dir, baseline):
     points = (baseline[PANEL] * 10_000).round().to_numpy()
-    ids, subjects, responses = baseline.index, baseline["subject"].values, baseline["response"].values
+    ids, subjects, responses = baseline.reset_index()[["sample", "subject", "response"]].values.T
     expected = []
     for sample, subject, point in zip(ids, subjects, points):
         distances = np.sqrt(((points - point) ** 2).sum(axis=1)) / 10_000
@@ -223,7 +223,7 @@ def test_project_effects_equal_a_plain_median_polish(spark, trial_dir, view, tmp
     both = polished.merge(written[["sample", "population", "corrected"]])
     assert_allclose(both["corrected"], both["percentage"] - both["effect"], atol=1e-9)
 
-    narrowed = project_effects(analysis_view(open_study(spark, trial_dir)), sweeps=1, most_values=0)
+    narrowed = project_effects(analysis_view(open_study(spark, trial_dir)), sweeps=1, most_sorted=0)
     assert_allclose([row[2:] for row in rows_of(narrowed)], polish(1)[1], atol=1e-9)
 
 
@@ -296,9 +296,12 @@ def test_count_model_recovers_the_parameters_of_simulated_counts(spark):
     log_share = truth @ [np.ones(len(subject)), responder, time, responder * time]
     log_share += rng.normal(0, 0.15, 151)[project] + rng.normal(0, 0.25, 3000)[subject]
     count = rng.poisson(total * np.exp(log_share) * rng.gamma(1 / 0.03, 0.03, len(subject)))
-    samples = pd.DataFrame(
-        {"subject": subject, "project_id": project, TIME: time, "count": count, "total_count": total}
-    ).assign(population="b_cell", response=np.where(responder, "yes", "no"))
+    samples = pd.DataFrame({"subject": subject, "project_id": project, TIME: time}).assign(
+        population="b_cell",
+        response=np.where(responder, "yes", "no"),
+        count=count,
+        total_count=total,
+    )
     one_arm = samples[responder == 1].assign(population="nk_cell")
     no_cells = samples.assign(population="monocyte", count=0)
 
@@ -324,7 +327,8 @@ def test_imputation_undoes_a_difference_that_dropout_made_up(spark):
             label = None if pair % 20 == 0 else response
             for time, counts in zip(SCHEDULE[:stays], course.astype(int)):
                 rows.append((f"{response}{pair}", label, time, *counts))
-    samples = spark.createDataFrame(pd.DataFrame(rows, columns=["subject", "response", TIME, *PANEL]))
+    columns = ["subject", "response", TIME, *PANEL]
+    samples = spark.createDataFrame(pd.DataFrame(rows, columns=columns))
 
     found = compare_with_imputation(samples).where("population = 'b_cell'").first()
     assert (found.n_subjects, found.n_unassessed, found.n_missed_visits) == (600, 30, 600)

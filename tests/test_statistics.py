@@ -109,7 +109,8 @@ def test_whiskers_stop_at_observed_values_but_not_inside_the_box(spark):
 def test_shift_estimate_equals_sorting_all_differences(spark):
     arms = random_arms(6, 1_000_001) | {"tied": random_arms(1, 4)["g0"], "tiny": ([10**6], [0, 1])}
     view = view_of(spark, arms | {"lonely": ([5, None], [])})
-    shifts = {row[0]: row[1:] for row in hodges_lehmann(view, [*arms, "lonely", "absent"]).collect()}
+    estimates = hodges_lehmann(view, [*arms, "lonely", "absent"])
+    shifts = {row.population: row[1:] for row in estimates.collect()}
     assert shifts["lonely"] == (1, 0, None, None, None)
     assert shifts["absent"] == (0, 0, None, None, None)
     for name, (xs, ys) in arms.items():
