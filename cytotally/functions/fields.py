@@ -30,6 +30,7 @@ MISSING_TOKENS = (
 )
 
 _PLAIN_NUMBER = r"[0-9]{1,18}+(?:\.[0-9]*+)?+"
+_SHORTEST_FORM = r"\A[1-9][0-9]{0,17}+\z"
 _NUMBER = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 _BELOW_ZERO = r"\A *+-[0.]*+[1-9]"
 _NUMBER_FROM_ZERO = rf"\A(?!{_BELOW_ZERO}){_NUMBER}"
@@ -86,7 +87,9 @@ def all_plain(signed: Mapping[str, bool]) -> str:
 
 def by_value(text: str) -> str:
     """A comparison key under which '61' equals '61.0' and other text equals only itself."""
-    return f"coalesce(string({number(text)}), 'text:' || {unless_missing(text)})"
+    shortest = f"replace(string({number(text)}), '.{'0' * 20}')"
+    return f"""CASE WHEN {text} RLIKE {literal(_SHORTEST_FORM)} THEN {text}
+        ELSE coalesce({shortest}, 'text:' || {unless_missing(text)}) END"""
 
 
 def utc_date(timestamp: str) -> str:

@@ -52,6 +52,16 @@ def position_in(value: str, order: Iterable[str]) -> str:
     return f"array_position({array_of(order)}, {value})"
 
 
+def varies(*values: str) -> str:
+    """An aggregate: whether ``values`` differ between the rows where the first is not null.
+
+    It compares 64-bit hashes. Text would not fit the fixed-width buffers of Spark's hash
+    aggregation, and would have the rows sorted instead.
+    """
+    code = f"if({values[0]} IS NULL, NULL, xxhash64({', '.join(values)}))"
+    return f"(NOT min({code}) <=> max({code}))"
+
+
 def over(groups: Sequence[str], order: str | None = None, frame: str = "") -> str:
     """An ``OVER`` clause."""
     partition = f"PARTITION BY {listed(groups)}" if groups else ""

@@ -7,10 +7,20 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from cytotally.functions.fields import is_missing, unless_missing
-from cytotally.functions.sql import aggregate, extend, listed, literal, one_of, over, quoted, stack
+from cytotally.functions.fields import by_value, is_missing, unless_missing
+from cytotally.functions.sql import (
+    aggregate,
+    extend,
+    listed,
+    literal,
+    one_of,
+    over,
+    quoted,
+    stack,
+    varies,
+)
 from cytotally.operators.skew import join_summary
-from cytotally.operators.validation import CODES, subject_value
+from cytotally.operators.validation import CODES
 from cytotally.schema import RESPONSES, SEXES, SUBJECT_FIELDS, Study, sheet_fields
 from cytotally.sources.scratch import checkpoint
 
@@ -86,20 +96,24 @@ def duplicate_samples(sheet: DataFrame, fields: Sequence[str] = sheet_fields())
 def subject_conflicts(sheet: DataFrame) -> DataFrame:
     """Each subject and field with more than one value, and the first row that disagrees."""
     named = sheet.where(f"NOT {is_missing('subject')}")
-    variants = checkpoint(
-        aggregate(named, ["subject", *SUBJECT_FIELDS], n_rows="count(*)", row_id="min(row_id)")
+    spellings = {f"{name}_varies": varies(unless_missing(name)) for name in SUBJECT_FIELDS}
+    varying = aggregate(named, ["subject"], **spellings).where(" OR ".join(spellings))
+    # Only the fields whose text varies are compared by value.
+    texts = {name: f"if({name}_varies, {name}, NULL)" for name in SUBJECT_FIELDS}
+    cells = (
+        join_summary(named, varying, ["subject"], spread_by="row_id")
+        .selectExpr("subject", "row_id", stack(texts, "field", "text"))
+        .where(f"NOT {is_missing('text')}")
     )
-    varying = aggregate(variants, ["subject"], n="count(*)").where("n > 1").select("subject")
-    compared = {name: (subject_value(name), name) for name in SUBJECT_FIELDS}
-    cells = stack(compared, "field", "value", "text")
-    suspects = join_summary(variants, varying, ["subject"], spread_by="row_id", how="left_semi")
     key = ["subject", "field"]
-    values = aggregate(
-        suspects.selectExpr("subject", "n_rows", "row_id", cells).where("value IS NOT NULL"),
-        [*key, "value"],
-        n_rows="sum(n_rows)",
-        text="min_by(text, row_id)",
-        row_id="min(row_id)",
+    values = checkpoint(
+        aggregate(
+            extend(cells, value=f"if(field = 'age', {by_value('text')}, text)"),
+            [*key, "value"],
+            n_rows="count(*)",
+            text="min_by(text, row_id)",
+            row_id="min(row_id)",
+        )
     )
     conflicts = aggregate(
         values, key, n_values="count(*)", n_rows="sum(n_rows)", first_value="min_by(text, row_id)"

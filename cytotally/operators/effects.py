@@ -147,24 +147,29 @@ def correlations(
     by_place = {str(place): quoted(name) for place, name in enumerate(populations)}
     values = checkpoint(shares).selectExpr(group, "sample", stack(by_place, "place", "ppm"))
     series = [group, "place"]
-    ranks = share_histogram(values, series).selectExpr(*series, "ppm", f"{mid_rank()} AS rank")
+    centred = share_histogram(values, series).selectExpr(
+        *series,
+        "ppm",
+        f"ppm - sum(n * ppm) {over(series)} / n_total AS share",
+        f"{mid_rank()} - (n_total + 1) / 2 AS rank",
+    )
     ranked = aggregate(
-        join_table(values, ranks, [*series, "ppm"], spread_by="sample"),
+        join_table(values, centred, [*series, "ppm"], spread_by="sample"),
         [group, "sample"],
         **{
             f"{measure}_{place}": f"max(if(place = '{place}', {measure}, NULL))"
-            for measure in ("ppm", "rank")
+            for measure in ("share", "rank")
             for place in by_place
         },
     )
 
     def correlation(measure: str, a: int, b: int) -> str:
         x, y = f"{measure}_{a}", f"{measure}_{b}"
-        return f"try_divide(covar_pop({x}, {y}), sqrt(var_pop({x}) * var_pop({y})))"
+        return f"try_divide(sum({x} * {y}), sqrt(sum({x} * {x}) * sum({y} * {y})))"
 
     pairs = ", ".join(
         f"""struct({literal(first)} AS population_a, {literal(second)} AS population_b,
-            count(*) AS n_samples, {correlation("ppm", a, b)} AS pearson,
+            count(*) AS n_samples, {correlation("share", a, b)} AS pearson,
             {correlation("rank", a, b)} AS spearman)"""
         for (a, first), (b, second) in combinations(enumerate(populations), 2)
     )

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from cytotally.functions.numbers import PPM, divide_half_up, percent, share_ppm
-from cytotally.functions.sql import aggregate, extend, one_of, quoted, stack
+from cytotally.functions.sql import aggregate, extend, literal, one_of, quoted, stack
 from cytotally.operators.cohorts import EVERYONE, Cohort
 from cytotally.operators.skew import join_table
 from cytotally.schema import POPULATIONS, SAMPLE_FIELDS, Study
@@ -74,6 +74,10 @@ class SampleCounts:
         """Apply a step that keeps the count columns, such as a filter, join or checkpoint."""
         return SampleCounts(step(self.rows, *arguments), self.columns)
 
+    def where(self, condition: str) -> SampleCounts:
+        """The samples that meet a SQL condition."""
+        return SampleCounts(self.rows.where(condition), self.columns)
+
     def only(self, *attributes: str) -> SampleCounts:
         """The samples with their ids, counts and totals, and of all else just ``attributes``."""
         kept = ["sample", *attributes, "total_count", *self.columns.values()]
@@ -81,7 +85,7 @@ class SampleCounts:
 
     def frequencies(self, populations: Sequence[str] | None = None) -> DataFrame:
         """One row per count, of all listed populations or the given ones, with its share."""
-        chosen = populations or list(self.columns) or POPULATIONS
+        chosen = self._chosen(populations)
         counts = stack({name: self.count_of(name) for name in chosen}, "population", "count")
         long = self.rows.selectExpr(*self._attributes(), counts).where("count IS NOT NULL")
         return with_shares(long)
@@ -94,6 +98,30 @@ class SampleCounts:
         ordered = SampleCounts(self.rows.orderBy("sample"), self.columns)
         return ordered.frequencies(sorted(self.columns)).select(*FREQUENCY_COLUMNS)
 
+    def summarize(
+        self,
+        groups: Sequence[str],
+        measures: Callable[[str, str], Mapping[str, str]],
+        populations: Sequence[str] | None = None,
+    ) -> DataFrame:
+        """One row per group and population, with the aggregates ``measures(count, ppm)``.
+
+        Populations are aggregated side by side, so a group is looked up and shuffled only once. A
+        population that a group lacks gets the aggregates of nulls.
+        """
+        chosen = self._chosen(populations)
+        shares = {
+            f"ppm_{place}": share_ppm(self.count_of(name), "total_count")
+            for place, name in enumerate(chosen)
+        }
+        summaries = []
+        for name, ppm in zip(chosen, shares, strict=True):
+            own = {"population": literal(name), **measures(self.count_of(name), ppm)}
+            summaries.append(f"struct({', '.join(f'{own[field]} AS {field}' for field in own)})")
+        rows = extend(self.rows, **shares)
+        grouped = aggregate(rows, groups, summaries=f"array({', '.join(summaries)})")
+        return grouped.selectExpr(*groups, "inline(summaries)")
+
     def wide(self, populations: Sequence[str] = POPULATIONS) -> DataFrame:
         """The samples that have a count for each of ``populations``, in columns named so."""
         counts = {name: self.count_of(name) for name in populations}
@@ -105,6 +133,9 @@ class SampleCounts:
         """Like ``wide``, for the samples that count some cells and no other population."""
         return self.wide(populations).where(f"n_counts = {len(populations)} AND total_count > 0")
 
+    def _chosen(self, populations: Sequence[str] | None) -> Sequence[str]:
+        return populations or list(self.columns) or POPULATIONS
+
     def _attributes(self) -> list[str]:
         return [name for name in self.rows.columns if name not in self.columns.values()]
 
@@ -185,10 +216,12 @@ def wide_frequencies(wide: DataFrame, populations: Sequence[str] = POPULATIONS)
     return SampleCounts.from_wide(wide, populations).frequencies()
 
 
-def subject_means(view: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Each subject's exact mean share within ``groups``, to the nearest part per million."""
-    mean = divide_half_up("sum(ppm)", "count(*)")
-    return aggregate(view.where("ppm IS NOT NULL"), [*groups, "subject"], ppm=mean)
+def subject_means(samples: SampleCounts, groups: Sequence[str]) -> DataFrame:
+    """Each subject's exact mean share per population within ``groups``, to the nearest ``ppm``."""
+    means = samples.summarize(
+        [*groups, "subject"], lambda _, ppm: {"ppm": divide_half_up(f"sum({ppm})", f"count({ppm})")}
+    )
+    return means.where("ppm IS NOT NULL")
 
 
 def sample_totals(cell_counts: DataFrame) -> DataFrame:

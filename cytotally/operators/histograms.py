@@ -45,17 +45,12 @@ def quantile(level: Fraction, value: str = "ppm", tally: str = "n", window: str
     is exact enough to be compared with them. It is null for a group without values. With an
     ``OVER`` clause as ``window``, it is a window function instead.
     """
-    scaled = f"(({tally}_total - 1) * {level.numerator})"
-    lower, remainder = f"({scaled} div {level.denominator})", f"({scaled} % {level.denominator})"
-
-    def holds(index: str) -> str:
-        return f"int({tally}_through - {tally} <= {index} AND {index} < {tally}_through)"
-
-    weight = (
-        f"{holds(lower)} * ({level.denominator} - {remainder})"
-        f" + {holds(f'{lower} + 1')} * {remainder}"
-    )
-    return f"sum(if({tally} > 0, {value} * ({weight}), NULL)) {window} / {level.denominator}"
+    above, below = level.as_integer_ratio()
+    # In steps of 1 / below, a value weighs as much as its rows overlap the unit after the position.
+    position = f"({tally}_total - 1) * {above}"
+    start = f"greatest(({tally}_through - {tally}) * {below}, {position})"
+    end = f"least({tally}_through * {below}, {position} + {below})"
+    return f"sum(if({start} < {end}, {value} * ({end} - {start}), NULL)) {window} / {below}"
 
 
 def mid_rank(tally: str = "n") -> str:
@@ -65,4 +60,4 @@ def mid_rank(tally: str = "n") -> str:
 
 def tie_term(tally: str = "n") -> str:
     """An aggregate: the sum of t^3 - t over groups of t tied rows, in doubles against overflow."""
-    return f"sum(pow({tally}, 3) - ({tally}))"
+    return f"sum(({tally} - 1D) * ({tally}) * ({tally} + 1))"

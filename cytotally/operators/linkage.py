@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cytotally.functions.fields import is_missing
-from cytotally.functions.sql import aggregate
-from cytotally.operators.skew import fits_broadcast, join_table
+from cytotally.functions.sql import aggregate, varies
+from cytotally.operators.skew import fits_broadcast, join_summary, join_table
 from cytotally.sources.scratch import as_table, checkpoint
 
 
@@ -52,10 +52,12 @@ def mixed_up_subjects(sheet: DataFrame) -> DataFrame:
     Each subject of a shared sample is linked to the sample's lowest subject only, so a sample id
     that many subjects use does not pair them all.
     """
-    claims = sheet.where(f"NOT {is_missing('subject')} AND NOT {is_missing('sample')}")
-    owners = aggregate(claims, ["sample"], low="min(subject)", highest="max(subject)")
-    shared = as_table(owners.where("low < highest").drop("highest"))
-    rivals = join_table(claims, shared, ["sample"], spread_by="row_id").where("subject > low")
+    named = sheet.where(f"NOT {is_missing('subject')} AND NOT {is_missing('sample')}")
+    contested = aggregate(named, ["sample"], is_shared=varies("subject")).where("is_shared")
+    rows = join_summary(named, contested, ["sample"], spread_by="row_id", how="left_semi")
+    claims = as_table(rows.select("sample", "subject").distinct())
+    shared = aggregate(claims, ["sample"], low="min(subject)")
+    rivals = join_table(claims, shared, ["sample"], spread_by="subject").where("subject > low")
     members = connected_groups(rivals.selectExpr("subject AS high", "low"))
     owned = aggregate(shared.withColumnRenamed("low", "node"), ["node"], n_owned="count(*)")
     groups = aggregate(

@@ -60,10 +60,10 @@ def change_from_baseline(samples: SampleCounts) -> DataFrame:
     )
 
 
-def paired_changes(view: DataFrame, groups: Sequence[str] = _ARM_GROUPS) -> DataFrame:
+def paired_changes(samples: SampleCounts, groups: Sequence[str] = ("response",)) -> DataFrame:
     """Each subject's mean share at a later time minus that at time 0, as ``change`` in ppm."""
-    series = [*groups, "subject"]
-    visits = checkpoint(subject_means(view.where(f"{TIME} >= 0"), [*groups, TIME]))
+    series = ["population", *groups, "subject"]
+    visits = checkpoint(subject_means(samples.where(f"{TIME} >= 0"), [*groups, TIME]))
     baselines = visits.where(f"{TIME} = 0").selectExpr(*series, "ppm AS baseline")
     pairs = join_table(visits.where(f"{TIME} > 0"), baselines, series, spread_by=TIME)
     return pairs.selectExpr(*series, TIME, "ppm - baseline AS change")

@@ -8,14 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cytotally.functions.sql import aggregate, extend, listed, literal, quoted, stack
+from cytotally.functions.sql import aggregate, extend, listed, literal, quoted, stack, varies
 from cytotally.operators.frequencies import sample_totals, with_attributes
 from cytotally.operators.ordering import first_by, with_position
-from cytotally.operators.skew import join_summary
+from cytotally.operators.skew import join_summary, join_table
 from cytotally.operators.validation import valid_rows, with_validity
 from cytotally.schema import (
     POPULATIONS,
@@ -25,7 +24,7 @@ from cytotally.schema import (
     Study,
     sheet_fields,
 )
-from cytotally.sources.scratch import checkpoint
+from cytotally.sources.scratch import as_table, checkpoint
 from cytotally.sources.tables import small_table
 
 
@@ -36,19 +35,13 @@ def first_valid_rows(sheet: DataFrame, populations: Sequence[str] = POPULATIONS)
 
 
 def subject_records(rows: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """One record per subject of typed rows, with the attributes of its first row.
-
-    A null response in that row stays null. ``contradicts`` tells whether the subject's rows give
-    two values for an attribute, and ``partly_assessed`` whether only some give a response.
-    """
+    """One record per subject of typed rows, from its first row even if that has no response."""
     records = aggregate(
         rows,
         [*scope, "subject"],
         first=f"min_by(struct({listed(SUBJECT_FIELDS)}), row_id)",
         first_row_id="min(row_id)",
         n_rows="count(*)",
-        contradicts=" OR ".join(f"NOT min({name}) <=> max({name})" for name in SUBJECT_FIELDS),
-        partly_assessed="count(response) NOT IN (0, count(*))",
     )
     return records.select("*", "first.*").drop("first")
 
@@ -107,13 +100,10 @@ def counts_table(rows: DataFrame, panel: Mapping[str, int], scope: Sequence[str]
 
 
 def to_study(
-    rows: DataFrame, populations: Sequence[str] = POPULATIONS, subjects: DataFrame | None = None
+    rows: DataFrame, subjects: DataFrame, populations: Sequence[str] = POPULATIONS
 ) -> Study:
-    """Split typed rows, one per sample, into the five tables.
-
-    ``subjects`` are their ``subject_records``, if those are at hand already.
-    """
-    subjects = checkpoint(subject_records(rows)) if subjects is None else subjects
+    """The five tables of typed ``rows``, one per sample, and the records of their ``subjects``."""
+    subjects = checkpoint(subjects)
     projects = number_projects(subjects)
     panel = declared_panel(populations)
     return Study(
@@ -135,43 +125,48 @@ class Screening:
 
     sheet: DataFrame
     firsts: DataFrame
-    subjects: DataFrame
     populations: Sequence[str]
 
     def loadable_rows(self) -> DataFrame:
         """The loadable rows, typed, each with the response of its subject's first one."""
-        # Most subjects say the same in every row and need no lookup.
-        exceptions = self.subjects.where("contradicts OR partly_assessed").selectExpr(
-            "subject", "contradicts", "response AS first_response"
-        )
-        rows = join_summary(self.firsts, exceptions, ["subject"], spread_by="sample", how="left")
-        rows = extend(rows, response="if(contradicts IS NULL, response, first_response)")
-        return rows.where("contradicts IS NOT TRUE").drop("contradicts", "first_response")
+        return self.firsts.where("NOT contradicts").drop("contradicts")
 
     def study(self) -> Study:
         """The loadable rows as five tables."""
-        consistent = self.subjects.where("NOT contradicts")
-        return to_study(self._judged.where("NOT contradicts"), self.populations, consistent)
+        rows = self.loadable_rows()
+        return to_study(rows, rows.select("subject", *SUBJECT_FIELDS).distinct(), self.populations)
 
     def quarantine(self) -> DataFrame:
-        """All other rows, unchanged, with the ``reason``: invalid, duplicate or conflict."""
-        judged = self._judged.select("row_id", "contradicts")
-        refused = self.sheet.join(judged, "row_id", "left").where("contradicts IS NOT FALSE")
-        reason = "if(contradicts, 'conflict', if(valid, 'duplicate', 'invalid'))"
-        explained = extend(with_validity(refused, self.populations), reason=reason)
-        return explained.drop("contradicts", "valid")
+        """All other rows, unchanged, with the ``reason``: invalid, duplicate or conflict.
 
-    @cached_property
-    def _judged(self) -> DataFrame:
-        contradicting = self.subjects.where("contradicts").select("subject", "contradicts")
-        rows = join_summary(self.firsts, contradicting, ["subject"], spread_by="sample", how="left")
-        return extend(rows, contradicts="contradicts IS TRUE")
+        They are found by id first. If they prove to be few, the sheet's text is not shuffled.
+        """
+        ids = self.sheet.select("row_id").join(self.firsts, "row_id", "left")
+        set_aside = as_table(ids.where("contradicts IS NOT FALSE").select("row_id", "contradicts"))
+        rows = with_validity(self.sheet.join(set_aside, "row_id"), self.populations)
+        reason = "if(contradicts, 'conflict', if(valid, 'duplicate', 'invalid'))"
+        return extend(rows, reason=reason).drop("contradicts", "valid")
 
 
 def screen(sheet: DataFrame, populations: Sequence[str] = POPULATIONS) -> Screening:
     """Find the loadable rows of a sheet whose ``row_id`` is unique."""
     firsts = checkpoint(first_valid_rows(sheet, populations))
-    return Screening(sheet, firsts, checkpoint(subject_records(firsts)), populations)
+    subjects = aggregate(
+        firsts,
+        ["subject"],
+        contradicts=f"{varies('project', 'condition', 'age', 'sex')} OR {varies('response')}",
+        partly_assessed="count(response) NOT IN (0, count(*))",
+        responds="min_by(response = 'yes', row_id)",
+    )
+    # Most subjects say the same in every row and need no lookup.
+    exceptions = subjects.where("contradicts OR partly_assessed").drop("partly_assessed")
+    judged = extend(
+        join_table(firsts, as_table(exceptions), ["subject"], spread_by="sample", how="left"),
+        response="""CASE WHEN contradicts IS NULL THEN response
+            WHEN responds THEN 'yes' WHEN NOT responds THEN 'no' END""",
+        contradicts="contradicts IS TRUE",
+    )
+    return Screening(sheet, judged.drop("responds"), populations)
 
 
 def sample_overview(study: Study) -> DataFrame:

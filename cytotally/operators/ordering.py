@@ -19,10 +19,11 @@ def first_by(rows: DataFrame, keys: Sequence[str], order: str, n: int = 1) -> Da
     """The first ``n`` rows of each key in ``order``, a SQL ordering such as ``"row_id DESC"``.
 
     Spark applies this limit before the shuffle too, so a key sends ``n`` rows per input partition
-    however often it repeats.
+    however often it repeats. Keys are sorted by their hash, as ids often share a long prefix.
     """
-    ranked = extend(rows, turn=f"row_number() {over(keys, order)}")
-    return ranked.where(f"turn <= {n}").drop("turn")
+    hashed = extend(rows, key_hash=f"xxhash64({listed(keys)})")
+    ranked = extend(hashed, turn=f"row_number() {over(['key_hash', *keys], order)}")
+    return ranked.where(f"turn <= {n}").drop("key_hash", "turn")
 
 
 def in_sorted_blocks(

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cytotally.functions.fields import is_missing, utc_date
-from cytotally.functions.numbers import percent, round_half_even, share_ppm
+from cytotally.functions.numbers import percent, round_half_even
 from cytotally.functions.sql import aggregate, extend, literal, one_of, over, stack
 from cytotally.operators.frequencies import SampleCounts, sample_counts, with_attributes
 from cytotally.schema import POPULATIONS, RESPONSES, Study
@@ -68,25 +68,17 @@ def mean_count(view: DataFrame) -> DataFrame:
 def group_means(
     samples: SampleCounts, groups: DataFrame, populations: Sequence[str] = POPULATIONS
 ) -> DataFrame:
-    """Size, mean raw count and mean percentage per population in each of ``groups``, even if empty.
-
-    Samples are summed per subject with all populations side by side, so counting distinct subjects
-    shuffles each of them once.
-    """
-    measures, unpivoted = {}, {}
-    for place, name in enumerate(populations):
-        count = samples.count_of(name)
-        own = {
-            f"n_{place}": f"count({count})",
-            f"cells_{place}": f"sum(double({count}))",
-            f"n_shares_{place}": f"count_if({count} IS NOT NULL AND total_count > 0)",
-            f"shares_{place}": f"sum({share_ppm(count, 'total_count')})",
-        }
-        measures |= own
-        unpivoted[name] = list(own)
-    rows = samples.rows.unionByName(groups, allowMissingColumns=True)
-    subjects = aggregate(rows, [*groups.columns, "subject"], **measures).selectExpr(
-        *groups.columns, stack(unpivoted, "population", "n", "cells", "n_shares", "shares")
+    """Size, mean count and mean percentage per population in each of ``groups``, even if empty."""
+    padded = samples.transform(lambda rows: rows.unionByName(groups, allowMissingColumns=True))
+    subjects = padded.summarize(
+        [*groups.columns, "subject"],
+        lambda count, ppm: {
+            "n": f"count({count})",
+            "cells": f"sum(double({count}))",
+            "n_shares": f"count({ppm})",
+            "shares": f"sum({ppm})",
+        },
+        populations,
     )
     return aggregate(
         subjects,

@@ -19,7 +19,16 @@ from cytotally.functions.fields import (
     unless_missing,
     whole_number,
 )
-from cytotally.functions.sql import aggregate, array_of, extend, extend_once, one_of, quoted, stack
+from cytotally.functions.sql import (
+    aggregate,
+    array_of,
+    extend,
+    extend_once,
+    one_of,
+    quoted,
+    stack,
+    varies,
+)
 from cytotally.schema import (
     LABEL_FIELDS,
     POPULATIONS,
@@ -208,11 +217,10 @@ def judge_uploads(
         "row_id",
         "broken",
         f"coalesce({describes_subject}, false) AS describes_subject",
-        *(f"{subject_value(field)} AS {field}" for field in SUBJECT_FIELDS),
+        f"{by_value('age')} AS age",
+        *(f"{unless_missing(field)} AS {field}" for field in SUBJECT_FIELDS if field != "age"),
     )
-    subject_tests = {
-        ("subject_conflict", name): f"min({name}) != max({name})" for name in SUBJECT_FIELDS
-    }
+    subject_tests = {("subject_conflict", name): varies(name) for name in SUBJECT_FIELDS}
     subject_tests["constraint", None] = "NOT min_by(describes_subject, row_id)"
     subjects = aggregate(
         rows,
@@ -238,11 +246,6 @@ def judge_uploads(
     )
 
 
-def subject_value(field: str) -> str:
-    """What the rows of a subject must agree on: ages by value, other fields by exact text."""
-    return by_value(field) if field == "age" else unless_missing(field)
-
-
 def require_acceptable(sheet: DataFrame, populations: Sequence[str] = POPULATIONS) -> None:
     """Raise ``SheetError`` for the first rule that the sheet, taken as one upload, breaks."""
     verdict = judge_uploads(as_sheet(sheet, populations), [], populations).first()

@@ -13,7 +13,6 @@ from cytotally.operators.longitudinal import paired_changes
 from cytotally.operators.summaries import ARM
 from cytotally.plans.cohorts import saved_cohort_samples
 from cytotally.schema import POPULATIONS, TIME
-from cytotally.sources.scratch import checkpoint
 from cytotally.sources.store import open_study
 from cytotally.sources.tables import read_table
 
@@ -33,8 +32,8 @@ def significant_populations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_responders_per_subject(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comparison on one mean per subject, so that repeated samples add no false evidence."""
-    view = analysis_view(open_study(spark, data_dir), ASSESSED, POPULATIONS)
-    return comparison.compare_responders(subject_means(view, ["population", "response"]))
+    samples = analysis_samples(open_study(spark, data_dir), ASSESSED)
+    return comparison.compare_responders(subject_means(samples, ["response"]))
 
 
 def compare_responders_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +76,7 @@ def strata_screen_fdr(spark: SparkSession, data_dir: str) -> DataFrame:
 def paired_change_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether subjects' percentages have moved from their own baseline, per arm and time."""
     groups = ["population", "response", TIME]
-    changes = paired_changes(analysis_view(open_study(spark, data_dir), ASSESSED))
+    changes = paired_changes(analysis_samples(open_study(spark, data_dir), ASSESSED))
     return rank_tests.signed_rank(changes, groups).selectExpr(
         *groups, "n_pairs", "n_nonzero", "median_change", "w_plus", _REPORTED_P
     )
@@ -119,9 +118,9 @@ def box_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_box_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quartiles for every arm of the whole study, for browsing box plots."""
-    view = extend(analysis_view(open_study(spark, data_dir)), arm=ARM)
-    groups = ["condition", "treatment", "sample_type", "arm", "population"]
-    return boxes.approximate_boxes(view, groups)
+    samples = analysis_samples(open_study(spark, data_dir))
+    arms = samples.transform(lambda rows: extend(rows, arm=ARM))
+    return boxes.approximate_boxes(arms, ["condition", "treatment", "sample_type", "arm"])
 
 
 def frequency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,8 +130,4 @@ def frequency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def healthy_reference_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The patients' frequencies that lie outside the central 95% of healthy subjects."""
-    groups = ["sample_type", "population"]
-    samples = analysis_samples(open_study(spark, data_dir))
-    view = samples.only("subject", "condition", "sample_type").transform(checkpoint).frequencies()
-    ranges = boxes.normal_ranges(view.where("condition = 'healthy'"), groups)
-    return boxes.outside_ranges(view.where("condition != 'healthy'"), ranges, groups)
+    return boxes.outside_normal_range(analysis_samples(open_study(spark, data_dir)))
