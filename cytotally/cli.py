@@ -6,6 +6,7 @@ import inspect
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,31 +39,38 @@ _STREAMS: dict[str, tuple[type[StreamJob], str, Callable[[Study], list[DataFrame
     "enrolment": (Enrolment, "samples", lambda study: [study.subjects, study.projects]),
 }
 
-_LOCATIONS = {
-    "sheets": "a CSV file, a folder of them, or a glob",
-    "store": "the folder of the stored study",
-    "output": "the folder for the report",
-    "data": "a store, or a folder of <table>.parquet",
-    "inbox": "the folder in which Parquet files arrive",
-    "folder": "the folder for the job's progress and output",
+_ARGUMENTS = {
+    "sheets": {"help": "a CSV file, a folder of them, or a glob"},
+    "store": {"help": "the folder of the stored study"},
+    "output": {"help": "the folder for the report"},
+    "name": {"choices": list(all_queries()), "metavar": "name", "help": "one of %(choices)s"},
+    "data": {"help": "a store, or a folder of <table>.parquet"},
+    "job": {"choices": list(_STREAMS)},
+    "inbox": {"help": "the folder in which Parquet files arrive"},
+    "folder": {"help": "the folder for the job's progress and output"},
+    "--populations": {"nargs": "+", "default": POPULATIONS, "help": "the columns with counts"},
+    "--order-by": {"help": "a column of unique numbers that gives the order of the rows"},
+    "--quarantine": {"action": "store_true", "help": "set faulty rows aside and load the rest"},
+    "--if-empty": {"action": "store_true", "help": "leave a store that has counts as it is"},
+    "--output": {"help": "a folder for the result as CSV, and for what the query writes"},
+    "--store": {"help": "the folder of the stored study, for the jobs that need one"},
+    "--every": {"help": 'keep running at this interval, such as "1 minute"'},
 }
 
 
+def _read_sheets(spark: SparkSession, args: Namespace) -> DataFrame:
+    return read_sheet(spark, args.sheets, sheet_fields(args.populations), args.order_by)
+
+
 def _load(spark: SparkSession, args: Namespace) -> DataFrame:
     """Validate CSV sheets and store them as a study, in place of the previous one."""
     store = StudyStore(spark, args.store)
     loader = load_with_quarantine if args.quarantine else load_strictly
-
-    def read() -> DataFrame:
-        return read_sheet(spark, args.sheets, sheet_fields(args.populations))
-
-    def load(sheet: DataFrame, into: StudyStore) -> Study:
-        return loader(sheet, into, args.populations)
-
+    load = partial(loader, populations=args.populations)
     if args.if_empty:
-        ensure_loaded(store, read, load)
+        ensure_loaded(store, partial(_read_sheets, spark, args), load)
     else:
-        load(read(), store)
+        load(_read_sheets(spark, args), store)
     return row_counts(store.read().tables())
 
 
@@ -75,8 +83,8 @@ def _load_files(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _merge(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge new and corrected samples into the stored study."""
-    sheet = read_sheet(spark, args.sheets, sheet_fields(args.populations))
-    actions = merge_sheet(sheet, StudyStore(spark, args.store), args.populations)
+    store = StudyStore(spark, args.store)
+    actions = merge_sheet(_read_sheets(spark, args), store, args.populations)
     return actions.groupBy("action").count()
 
 
@@ -90,7 +98,8 @@ def _run(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load and then report."""
     settings = ReportSettings(args.populations)
     locations = args.sheets, args.store, args.output
-    return load_and_report(spark, *locations, settings, args.quarantine).orderBy("section", "label")
+    summary = load_and_report(spark, *locations, settings, args.quarantine, args.order_by)
+    return summary.orderBy("section", "label")
 
 
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -111,37 +120,26 @@ def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
     return job.result()
 
 
+_COMMANDS = {
+    "load": (_load, "sheets", "store", "--populations", "--order-by", "--quarantine", "--if-empty"),
+    "report": (_report, "store", "output", "--populations"),
+    "run": (_run, "sheets", "store", "output", "--populations", "--order-by", "--quarantine"),
+    "merge": (_merge, "sheets", "store", "--populations", "--order-by"),
+    "load-files": (_load_files, "sheets", "store", "--populations"),
+    "query": (_query, "name", "data", "--output"),
+    "stream": (_stream, "job", "inbox", "folder", "--store", "--every"),
+}
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="cytotally", description=__doc__)
     parser.add_argument("--show", type=int, default=250, help="how many result rows to print")
     commands = parser.add_subparsers(required=True, metavar="command")
-
-    def add(name: str, action: Callable, /, *locations: str, **choices: Sequence[str]):
+    for name, (action, *arguments) in _COMMANDS.items():
         command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         command.set_defaults(action=action)
-        for argument, names in choices.items():
-            command.add_argument(argument, choices=names, metavar=argument, help=", ".join(names))
-        for location in locations:
-            command.add_argument(location, help=_LOCATIONS[location])
-        if "store" in locations:
-            command.add_argument("--populations", nargs="+", default=POPULATIONS, metavar="COLUMN")
-        return command
-
-    load = add("load", _load, "sheets", "store")
-    load.add_argument("--if-empty", action="store_true", help="leave a store with counts as it is")
-    add("report", _report, "store", "output")
-    run = add("run", _run, "sheets", "store", "output")
-    for command in (load, run):
-        command.add_argument(
-            "--quarantine", action="store_true", help="set bad rows aside instead of refusing all"
-        )
-    add("merge", _merge, "sheets", "store")
-    add("load-files", _load_files, "sheets", "store")
-    query = add("query", _query, "data", name=list(all_queries()))
-    query.add_argument("--output", help="a folder for the result as CSV and for what it writes")
-    stream = add("stream", _stream, "inbox", "folder", job=list(_STREAMS))
-    stream.add_argument("--store", help=_LOCATIONS["store"])
-    stream.add_argument("--every", help='keep running at this interval, such as "1 minute"')
+        for argument in arguments:
+            command.add_argument(argument, **_ARGUMENTS[argument])
     return parser
 
 

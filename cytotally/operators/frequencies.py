@@ -137,7 +137,7 @@ class SampleCounts:
         return populations or list(self.columns) or POPULATIONS
 
     def _attributes(self) -> list[str]:
-        return [name for name in self.rows.columns if name not in self.columns.values()]
+        return [quoted(name) for name in self.rows.columns if name not in self.columns.values()]
 
 
 def sample_counts(study: Study) -> SampleCounts:

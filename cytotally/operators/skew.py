@@ -78,7 +78,7 @@ def join_table(
     salts = hot_key_parts(rows.sparkSession)
     salted = extend(rows, salt=f"if({is_hot}, pmod(hash({spread_by}), {salts}), 0)")
     copied = extend(table, salt=f"explode(sequence(0, if({is_hot}, {salts - 1}, 0)))")
-    return salted.join(copied.hint("merge"), [*on, "salt"], how).drop("salt")
+    return salted.join(copied, [*on, "salt"], how).drop("salt")
 
 
 def join_summary(
