@@ -8,6 +8,7 @@ stratum, yet no row is copied per replicate, and a retried task repeats its draw
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
@@ -21,7 +22,6 @@ from cytotally.session import shuffle_partitions
 from cytotally.sources.scratch import checkpoint
 from cytotally.sources.tables import small_table
 
-_MOST_BUCKETS = 4_096
 _SUBJECTS_PER_BUCKET = 2_048
 
 # NumPy draws hypergeometric numbers only from fewer items than this.
@@ -127,17 +127,17 @@ def replicate_sums(
     seed: int,
     bucket_size: int = _SUBJECTS_PER_BUCKET,
 ) -> dict[str, np.ndarray]:
-    """Per ``stratum``, a replicates by ``values`` array of sums over ``draws`` random subjects."""
-    hashed = extend(subjects, bucket=f"pmod(xxhash64(subject), {_MOST_BUCKETS})")
-    strata = sorted(draws)
-    finest = np.zeros((len(strata), _MOST_BUCKETS), dtype=np.int64)
-    for row in aggregate(hashed, ["stratum", "bucket"], n="count(*)").toArrow().to_pylist():
-        finest[strata.index(row["stratum"]), row["bucket"]] = row["n"]
-    n_buckets, largest = 1, finest.sum(axis=1).max(initial=0)
-    while n_buckets < _MOST_BUCKETS and n_buckets * bucket_size < largest:
-        n_buckets *= 2
-    merged = _MOST_BUCKETS // n_buckets
-    sizes = finest.reshape(len(strata), n_buckets, merged).sum(axis=2)
+    """Per ``stratum``, a replicates by ``values`` array of sums over ``draws`` random subjects.
+
+    In a very large study, the number of buckets and their size both grow as its square root.
+    """
+    strata, n_rows = sorted(draws), subjects.count()
+    n_buckets = min(n_rows // (bucket_size * max(len(strata), 1)), math.isqrt(n_rows)) + 1
+    keys = ["stratum", "bucket"]
+    hashed = extend(subjects, bucket=f"pmod(xxhash64(subject), {n_buckets})")
+    sizes = np.zeros((len(strata), n_buckets), dtype=np.int64)
+    for stratum, bucket, size in aggregate(hashed, keys, n="count(*)").collect():
+        sizes[strata.index(stratum), bucket] = size
 
     def draw_from_bucket(key: tuple, members: pd.DataFrame) -> pd.DataFrame:
         stratum, bucket = key
@@ -151,10 +151,9 @@ def replicate_sums(
         return pd.DataFrame({"place": number * len(sums) + np.arange(len(sums)), "total": sums})
 
     # The work is far more than the bytes suggest, so the number of tasks is not left to Spark.
-    n_tasks = min(int(sizes.sum()) // bucket_size + 1, shuffle_partitions(subjects.sparkSession))
-    keys = ["stratum", "bucket"]
-    buckets = extend(hashed, bucket=f"bucket div {merged}").repartition(n_tasks, *keys)
-    parts = buckets.groupBy(*keys).applyInPandas(draw_from_bucket, "place bigint, total double")
+    n_tasks = min(n_rows // bucket_size + 1, shuffle_partitions(subjects.sparkSession))
+    buckets = hashed.repartition(n_tasks, *keys).groupBy(*keys)
+    parts = buckets.applyInPandas(draw_from_bucket, "place bigint, total double")
     totals = aggregate(parts, ["place"], total=_steady_sum("total")).toArrow().sort_by("place")
     shape = (len(strata), n_replicates, len(values))
     return dict(zip(strata, totals["total"].to_numpy().reshape(shape), strict=True))

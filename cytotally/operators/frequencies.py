@@ -134,6 +134,7 @@ class SampleCounts:
         return self.wide(populations).where(f"n_counts = {len(populations)} AND total_count > 0")
 
     def _chosen(self, populations: Sequence[str] | None) -> Sequence[str]:
+        """The populations asked for, else those listed; never none, as a stack needs one."""
         return populations or list(self.columns) or POPULATIONS
 
     def _attributes(self) -> list[str]:

@@ -72,7 +72,8 @@ def paired_changes(samples: SampleCounts, groups: Sequence[str] = ("response",))
 def retention(samples: DataFrame) -> DataFrame:
     """Of the subjects sampled at time 0: those sampled, absent but back later, or gone, by time.
 
-    Dropouts are a running total of last visits, so subjects are never paired with all times.
+    Dropouts are a running total of last visits, so subjects are never paired with all times. The
+    only window is over the result itself, which has one row per arm and day of the trial.
     """
     attended = samples.where(f"{TIME} >= 0").selectExpr("subject", f"{ARM} AS arm", TIME)
     visits = checkpoint(attended.distinct())

@@ -89,8 +89,11 @@ def populations_table(spark: SparkSession, panel: Mapping[str, int]) -> DataFram
 def long_counts(rows: DataFrame, panel: Mapping[str, int], scope: Sequence[str] = ()) -> DataFrame:
     """One row per typed row and population of ``panel``, with its id and name. Zeros are kept."""
     counts = {name: (literal(number), quoted(name)) for name, number in panel.items()}
-    cells = stack(counts or {"": ("0L", "0L")}, "population_name", "population_id", "count")
-    long = rows.where(literal(bool(counts))).selectExpr(*scope, "sample AS sample_id", cells)
+    if not counts:
+        # A stack cannot be empty, so a placeholder gives the empty result its columns.
+        rows, counts = rows.where("false"), {"": ("0L", "0L")}
+    cells = stack(counts, "population_name", "population_id", "count")
+    long = rows.selectExpr(*scope, "sample AS sample_id", cells)
     return long.select(*scope, "sample_id", "population_id", "population_name", "count")
 
 

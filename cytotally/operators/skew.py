@@ -15,6 +15,11 @@ from cytotally.functions.sql import aggregate, extend, listed, one_of
 from cytotally.session import shuffle_partitions
 from cytotally.sources.scratch import as_table
 
+# A table of at most this many bytes is broadcast. The default is Spark's own threshold, except that
+# a tiny list, such as the projects, is broadcast even where that threshold is switched off.
+BROADCAST_SETTING = "spark.cytotally.broadcastBytes"
+_TINY_BYTES = 16 * 1024
+
 # A key with at least this many rows is spread over several tasks.
 HOT_ROWS_SETTING = "spark.cytotally.hotKeyRows"
 _DEFAULT_HOT_ROWS = 50_000
@@ -50,8 +55,10 @@ def hot_key_parts(spark: SparkSession) -> int:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the planner's size for ``table`` is within the session's broadcast threshold."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    """Whether the planner's size for ``table`` is within the limit for a broadcast."""
+    spark = table.sparkSession
+    threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    limit = int(spark.conf.get(BROADCAST_SETTING, str(max(threshold, _TINY_BYTES))))
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 

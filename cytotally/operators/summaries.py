@@ -91,7 +91,10 @@ def group_means(
 
 
 def characteristics(samples: DataFrame) -> DataFrame:
-    """Size, sex and age of a cohort's subjects per response arm, and of all of them."""
+    """Size, sex and age of a cohort's subjects per response arm, and of all of them.
+
+    Spark's exact median keeps one count per distinct age, not the subjects themselves.
+    """
     subjects = samples.select("subject", "project", "sex", "age", "response").distinct()
     labels = [(label,) for label in (*RESPONSES, "unknown", "all")]
     arms = extend(subjects, arm=f"explode(array({ARM}, 'all'))").unionByName(

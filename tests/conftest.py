@@ -8,7 +8,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from cytotally.operators.skew import HOT_ROWS_SETTING
+from cytotally.operators.skew import BROADCAST_SETTING, HOT_ROWS_SETTING
 from cytotally.session import start_session
 from tests.builders import awkward_tables, trial_tables, write_tables
 from tests.support import settings
@@ -37,6 +37,7 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
     overrides = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        BROADCAST_SETTING: "-1",
         HOT_ROWS_SETTING: "25",
     }
     with settings(spark, overrides):
