@@ -46,3 +46,9 @@ def with_thousands(count: str) -> str:
 def with_decimals(value: str, decimals: int) -> str:
     """A double with exactly so many decimals and no grouping, in any locale; null stays null."""
     return f"string(cast({value} AS decimal(38, {decimals})))"
+
+
+def without_exponent(value: str) -> str:
+    """A double as text that reads back the same, with 0.0002 where Java would print 2.0E-4."""
+    plain = f"rtrim('0', string(cast({value} AS decimal(38, 30))))"
+    return f"if(abs({value}) BETWEEN 1e-6 AND 1e-3, {plain}, string({value}))"

@@ -37,26 +37,27 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
-def enrolment_counts(subjects: DataFrame) -> DataFrame:
+def enrolment_counts(entries: DataFrame) -> DataFrame:
     """Samples per project, and subjects by response and by sex.
 
-    ``subjects`` has one row per subject with its ``n_samples``. Subjects without a response count
-    by sex only.
+    Each of ``entries`` has a subject's attributes and adds ``n_samples`` and ``n_subjects``.
+    Subjects without a response count by sex only.
     """
     sections = {
         "samples_per_project": ("project", "n_samples"),
-        "subjects_by_response": ("response", "1L"),
-        "subjects_by_sex": ("sex", "1L"),
+        "subjects_by_response": ("response", "n_subjects"),
+        "subjects_by_sex": ("sex", "n_subjects"),
     }
-    entries = subjects.selectExpr(stack(sections, "section", "label", "n"))
-    return aggregate(entries.where("label IS NOT NULL"), ["section", "label"], n="sum(n)")
+    labelled = entries.selectExpr(stack(sections, "section", "label", "n"))
+    return aggregate(labelled.where("label IS NOT NULL"), ["section", "label"], n="sum(n)")
 
 
 def cohort_summary(samples: DataFrame) -> DataFrame:
     """``enrolment_counts`` in display order: projects by name, other labels by falling count."""
     order = "if(section = 'samples_per_project', 0, n) DESC, label"
     position = f"bigint(row_number() {over(['section'], order)})"
-    subjects = aggregate(samples, ["subject", "project", "sex", "response"], n_samples="count(*)")
+    described = ["subject", "project", "sex", "response"]
+    subjects = aggregate(samples, described, n_samples="count(*)", n_subjects="1L")
     return extend(enrolment_counts(subjects), sort_position=position)
 
 

@@ -19,7 +19,7 @@ from cytotally.operators.validation import typed_rows
 from cytotally.schema import POPULATIONS, typed_schema
 from cytotally.session import run_together
 from cytotally.sources.scratch import checkpoint
-from cytotally.streaming.job import StreamJob
+from cytotally.streaming.job import ARRIVAL, StreamJob
 from cytotally.streaming.sinks import BatchTable, KeyedTable
 
 
@@ -57,8 +57,8 @@ class DailyIntake(StreamJob):
 class Enrolment(StreamJob):
     """Keep a cohort's samples per project and subjects by response and sex as samples register.
 
-    Samples are counted per subject before they meet the static tables, so a subject counts once
-    however its samples are spread over batches, and a much-sampled one is a single row in the join.
+    Each batch adds its samples, and the subjects that Spark's state has not seen before, to the
+    previous counts.
     """
 
     def __init__(
@@ -73,12 +73,6 @@ class Enrolment(StreamJob):
         self.cohort = cohort
         self.subjects = cohort.preselect(subjects)
         self.projects = cohort.preselect(projects.withColumnRenamed("project_name", "project"))
-        self.enrolled = KeyedTable(
-            spark,
-            f"{folder}/subjects",
-            "subject_id string, project string, sex string, response string, n_samples bigint",
-            ["subject_id"],
-        )
         self.counts = BatchTable(
             spark, f"{folder}/counts", "section string, label string, n bigint"
         )
@@ -88,15 +82,22 @@ class Enrolment(StreamJob):
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         samples = self.cohort.preselect(stream.withColumnRenamed("sample_id", "sample"))
-        sampled = aggregate(samples, ["subject_id"], n_samples="count(*)")
-        return sampled.writeStream.outputMode("update").foreachBatch(self._take_batch)
+        subjects = aggregate(
+            extend(samples, arrival=ARRIVAL), ["subject_id"], is_new="min(arrival) = max(arrival)"
+        )
+        entries = samples.selectExpr("subject_id", "1L AS n_samples", "0L AS n_subjects").union(
+            subjects.where("is_new").selectExpr("subject_id", "0L", "1L")
+        )
+        return entries.writeStream.outputMode("update").foreachBatch(self._take_batch)
 
-    def _take_batch(self, sampled: DataFrame, batch_id: int) -> None:
+    def _take_batch(self, entries: DataFrame, batch_id: int) -> None:
+        sums = {name: f"sum({name})" for name in ("n_samples", "n_subjects")}
         # Spark saves its state only if the batch is read to the end, which a join may not do.
-        subjects = checkpoint(sampled).join(self.subjects, "subject_id")
-        enrolled = join_table(subjects, self.projects, ["project_id"], spread_by="subject_id")
-        self.enrolled.upsert(enrolled, batch_id)
-        self.counts.replace(enrolment_counts(self.enrolled.read()), batch_id)
+        per_subject = checkpoint(aggregate(entries, ["subject_id"], **sums))
+        subjects = per_subject.join(self.subjects, "subject_id")
+        added = enrolment_counts(join_table(subjects, self.projects, ["project_id"], "subject_id"))
+        counts = self.counts.read(before=batch_id).unionByName(added)
+        self.counts.replace(aggregate(counts, ["section", "label"], n="sum(n)"), batch_id)
 
 
 class LiveComparison(StreamJob):

@@ -90,8 +90,8 @@ def csv_text(rows: Iterable[Mapping], columns: Sequence[str] = sheet_fields(), *
 def trial_tables(n_subjects: int = 400, seed: int = 1) -> Tables:
     """A stored study with known effects: responders have a quarter more CD4 cells.
 
-    Projects and subjects vary around that. It also has a much-sampled subject, equal profiles, a
-    sample without cells, one that lacks a population and one with an unlisted population.
+    Projects and subjects vary around that. It also has a much-sampled subject, equal profiles, and
+    a few samples without cells, without one population, or with an unlisted one.
     """
     rng = np.random.default_rng(seed)
     project_effects = rng.normal(0, 0.08, (len(PROJECTS), 5))

@@ -108,6 +108,13 @@ def test_display_formats(spark):
     assert shown == ["0.00", "10206.10", None]
 
 
+def test_small_doubles_are_spelled_out_and_read_back_the_same(spark):
+    values = [0.0002, 0.001, 0.0, -1 / 30_000, 1e-300, 12.5]
+    texts = evaluate(spark, numbers.without_exponent("x"), "x double", zip(values))
+    assert texts[:3] == ["0.0002", "0.001", "0.0"]
+    assert list(map(float, texts)) == values
+
+
 def test_any_text_survives_as_a_literal(spark):
     texts = ["it's", "back\\slash\\n", "${env:HOME}", "line\nbreak", "100%_", "\U0001f9ea", "`"]
     assert list(spark.range(1).selectExpr(*map(literal, texts)).first()) == texts

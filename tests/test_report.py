@@ -39,7 +39,7 @@ def test_a_sample_without_cells_leaves_its_cohort_without_findings(spark, trial_
 def test_settings_choose_cohorts_populations_and_significance_level(spark, trial_dir):
     settings = ReportSettings(
         populations=["nk_cell", "cd4_t_cell"],
-        compared=Cohort(time_from_treatment_start=[7, 14, 28]),
+        compared=Cohort(time_from_treatment_start=[7, 14]),
         averaged=Cohort(sex="?"),
         alpha=1e-10,
     )
