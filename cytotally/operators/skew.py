@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cytotally.functions.sql import aggregate, extend, listed, one_of
+from cytotally.functions.sql import extend, listed, one_of
 from cytotally.session import shuffle_partitions
 from cytotally.sources.scratch import as_table
 
@@ -20,9 +20,9 @@ from cytotally.sources.scratch import as_table
 BROADCAST_SETTING = "spark.cytotally.broadcastBytes"
 _TINY_BYTES = 16 * 1024
 
-# A key with at least this many rows is spread over several tasks.
+# A key is hot if it has at least this many rows and would fill a quarter of a shuffle partition.
 HOT_ROWS_SETTING = "spark.cytotally.hotKeyRows"
-_DEFAULT_HOT_ROWS = 50_000
+_DEFAULT_HOT_ROWS = 10_000
 
 # Any key outside the most frequent thousand holds less than a thousandth of the rows.
 _MOST_HOT_KEYS = 1_000
@@ -40,13 +40,13 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> str | None:
     fraction = min(1.0, _SIGHTINGS / hot_rows)
     fingerprint = f"xxhash64({listed(keys)})"
     seen = rows.selectExpr(f"{fingerprint} AS key").sample(fraction, seed=0)
-    hot = (
-        aggregate(seen, ["key"], n="count(*)")
-        .where(f"n >= {min(_SIGHTINGS, hot_rows)}")
-        .orderBy(F.desc("n"))
-        .take(_MOST_HOT_KEYS)
-    )
-    return one_of(fingerprint, [row.key for row in hot]) if hot else None
+    # The first row of the rollup is the total.
+    tallies = seen.rollup("key").count().orderBy(F.desc("count")).take(1 + _MOST_HOT_KEYS)
+    if not tallies:
+        return None
+    least = max(hot_rows * fraction, tallies[0]["count"] / hot_key_parts(rows.sparkSession))
+    hot = [key for key, count in tallies if key is not None and count >= least]
+    return one_of(fingerprint, hot) if hot else None
 
 
 def hot_key_parts(spark: SparkSession) -> int:

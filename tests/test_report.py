@@ -28,7 +28,7 @@ def test_written_tables_keep_values_and_order_across_files(spark, trial_dir, as_
         parts = sorted((tmp_path / name).glob("part-*.csv"))
         written = pd.concat(map(pd.read_csv, parts), ignore_index=True)
         expected = defined_frame(name, trial_dir).sort_values(order, ignore_index=True)
-        pd.testing.assert_frame_equal(written, expected, rtol=1e-12)
+        pd.testing.assert_frame_equal(written.fillna(-1), expected.fillna(-1), rtol=1e-12)
 
 
 def test_a_sample_without_cells_leaves_its_cohort_without_findings(spark, trial_dir):

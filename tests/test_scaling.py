@@ -8,7 +8,7 @@ import pytest
 
 from cytotally.operators.linkage import connected_groups
 from cytotally.operators.ordering import first_by, label_runs, with_position, with_trailing
-from cytotally.operators.skew import join_table
+from cytotally.operators.skew import hot_key_test, join_table
 from cytotally.sources.scratch import shared_folder
 from cytotally.sources.tables import small_table
 from tests.support import rows_of, settings
@@ -26,6 +26,15 @@ def test_a_salted_join_equals_the_plain_one(spark, skewed, as_if_large, how):
     assert rows_of(salted) == rows_of(skewed.join(table, "key", how))
 
 
+def test_a_key_is_hot_only_if_it_is_large_and_outweighs_the_others(spark):
+    def hot_keys(key):
+        rows = spark.range(3_000_000).selectExpr(f"{key} AS key")
+        return rows_of(rows.where(hot_key_test(rows, ["key"]) or "false").distinct())
+
+    assert hot_keys("if(id % 3 = 0, -1, id)") == [(-1,)]
+    assert hot_keys("id % 100") == []
+
+
 def test_a_hot_key_is_spread_over_tasks(spark, skewed, as_if_large):
     joined = join_table(skewed, spark.range(600).toDF("key"), ["key"], spread_by="id")
     tasks = [task for key, task in joined.selectExpr("key", "spark_partition_id()").collect()]
