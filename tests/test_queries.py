@@ -1,5 +1,6 @@
 """Every query that has a SQL definition returns what that definition returns."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import resources
 
 import pytest
@@ -47,9 +48,20 @@ def assert_matches_definition(spark, name, data_dir):
     assert_same_rows(result.toArrow(), run_definition(definition(name), data_dir))
 
 
+@pytest.fixture(scope="module")
+def awkward_outcomes(request, spark, awkward_dir):
+    """The selected comparisons, run a few at a time because tiny queries leave most cores idle."""
+    selected = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {
+            name: pool.submit(assert_matches_definition, spark, name, awkward_dir)
+            for name in (test.callspec.params["name"] for test in selected)
+        }
+
+
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_awkward_tables(spark, awkward_dir, name):
-    assert_matches_definition(spark, name, awkward_dir)
+def test_on_awkward_tables(awkward_outcomes, name):
+    awkward_outcomes[name].result()
 
 
 @pytest.mark.parametrize("name", SKEW_SENSITIVE)
