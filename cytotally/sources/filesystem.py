@@ -24,6 +24,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder, and return the full URI by which any process can find it."""
+    system, location = _resolve(spark, path)
+    system.mkdirs(location)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, which appears at once even on an object store. Never overwrites."""
     system, location = _resolve(spark, path)
