@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from xxhash import xxh3_64_intdigest
 
-from cytotally.functions.sql import aggregate, extend, listed, literal, over, running
+from cytotally.functions.sql import aggregate, extend, listed, literal, over, quoted, running
 from cytotally.operators.skew import hot_key_parts
 from cytotally.sources.scratch import as_table
 
@@ -38,6 +38,14 @@ def keyed(docs: DataFrame) -> DataFrame:
     return docs.selectExpr(f"{DOC_KEY} AS doc_key", "struct(*) AS row")
 
 
+def with_new_text(rows: DataFrame) -> DataFrame:
+    """Unpack each ``row`` with the ``text`` beside it; any ``n_chars`` follows a changed text."""
+    names = rows.schema["row"].dataType.names
+    values = {name: f"row.{quoted(name)}" for name in names}
+    values |= {"text": "text", "n_chars": "if(text <=> row.text, row.n_chars, length(text))"}
+    return rows.selectExpr(*(f"{values[name]} AS {quoted(name)}" for name in names))
+
+
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents whose ``doc_key`` is not in ``unwanted``, with all their columns.
 
@@ -73,6 +81,13 @@ def merge_spans(spans: DataFrame, groups: Sequence[str]) -> DataFrame:
     return aggregate(runs, [*groups, "run"], start="min(start)", stop="max(stop)").drop("run")
 
 
+def portions(batches: Iterator[pa.RecordBatch], n_rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """Arrow batches in smaller pieces, for work that needs many times a text's size in memory."""
+    for batch in batches:
+        for first in range(0, len(batch), n_rows):
+            yield batch.slice(first, n_rows)
+
+
 def utf8_texts(column: pa.Array) -> Iterator[bytes]:
     """The texts of an Arrow column, one at a time. ``bytes.split`` finds the words of ``WORD``."""
     return (text.as_buffer().to_pybytes() if text.is_valid else b"" for text in column)

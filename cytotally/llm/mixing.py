@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from cytotally.functions.sql import aggregate, array_of, extend, extend_once, literal, quoted
+from cytotally.functions.sql import aggregate, array_of, extend, extend_once, literal
 from cytotally.llm.corpus import (
     DOC_KEY,
     TEXT,
@@ -23,6 +23,7 @@ from cytotally.llm.corpus import (
     merge_spans,
     scramble,
     spaced_words_of,
+    with_new_text,
     with_offset,
     words_of,
 )
@@ -67,10 +68,7 @@ class Mixture:
         if there is such a column, its length.
         """
         runs = merge_spans(self.pieces, ["doc_key", "source_no", "offset", "epoch"])
-        changed = {"text": "text", "n_chars": "if(text = row.text, row.n_chars, length(text))"}
-        return _with_text(runs, docs).selectExpr(
-            *(f"{changed.get(name, f'row.{quoted(name)}')} AS {quoted(name)}" for name in docs.columns)
-        )
+        return with_new_text(_with_text(runs, docs))
 
     def blocks(self, docs: DataFrame) -> DataFrame:
         """The mix as training rows: the ``texts`` in each slot of each shard, one per document."""

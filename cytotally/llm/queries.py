@@ -4,8 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cytotally.llm import decontamination, mixing, quality, sharding, simhash
+from cytotally.llm import (
+    chat,
+    decontamination,
+    html_extraction,
+    mixing,
+    quality,
+    scoring,
+    sharding,
+    simhash,
+    suffix_dedup,
+    warc,
+)
 from cytotally.llm.corpus import TEXT
+from cytotally.sources.scratch import as_table, new_folder
 from cytotally.sources.tables import table_path
 
 SHARD_TREE = sharding.balanced_tree(regions=2, racks=3, shards=4)
@@ -17,6 +29,35 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, table))
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, without its host's template."""
+    return html_extraction.extract_main_text(read(spark, data_dir, "pages")).selectExpr(
+        "page_id",
+        "url",
+        "text",
+        "bigint(length(text)) AS n_chars",
+        "n_template_blocks",
+        "n_other_blocks",
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's passages of 50 words or more that recur, and those of them to remove."""
+
+    def words_in(spans: str) -> str:
+        return f"aggregate({spans}, 0L, (total, span) -> total + span.stop - span.start)"
+
+    return suffix_dedup.find_repeats(read(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        "n_words",
+        f"{words_in('repeated')} AS n_repeated_words",
+        f"{words_in('copied')} AS n_removed_words",
+        "size(repeated) > 0 AS has_repeat",
+        "repeated AS repeated_spans",
+        "copied AS removed_spans",
+    )
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document come from the benchmark, and from which items."""
     found = decontamination.find_contamination(
@@ -55,6 +96,47 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.mix_sources(read(spark, data_dir, "documents"), **MIX).usage()
 
 
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations, and digest the turns and the loss text read back from the result."""
+    spelled = r"transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n'))"
+    return chat.read_back(chat.format_conversations(turns)).selectExpr(
+        "conv_id",
+        "bigint(size(turns)) AS n_turns",
+        f"sha2(array_join({spelled}, ''), 256) AS turns_sha256",
+        "bigint(length(loss_text)) AS loss_chars",
+        "sha2(loss_text, 256) AS loss_sha256",
+        "bigint(length(formatted)) AS formatted_chars",
+        "n_escaped",
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's pseudo-likelihood under a model trained on all documents."""
+    docs = read(spark, data_dir, "documents")
+    return scoring.score_documents(docs, scoring.train_model(docs))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages as indexed WARC files, and describe each record as it is read back."""
+    streams, archives = new_folder(spark, "warc-streams"), new_folder(spark, "warc")
+    warc.write_archives(read(spark, data_dir, "pages"), streams)
+    if damaged := warc.normalise_archives(spark, streams, archives).dropna(subset="error").first():
+        raise warc.DamagedArchive(f"{damaged.source}: {damaged.error}")
+    records = warc.page_records(spark, archives).selectExpr(
+        "* EXCEPT (url, payload)",
+        "bigint(length(payload)) AS payload_bytes",
+        "sha1(payload) AS payload_digest",
+    )
+    resolved = warc.resolve_revisits(as_table(records), ["page_id", "payload_bytes", "payload_digest"])
+    return resolved.selectExpr(
+        "page_id",
+        "original.payload_bytes",
+        "original.payload_digest",
+        "record_type",
+        "if(record_type = 'revisit', original.page_id, NULL) AS refers_to",
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text statistics, and whether it is kept."""
     return quality.judge_quality(read(spark, data_dir, "documents")).select(
