@@ -35,6 +35,7 @@ _FURNITURE_WORDS = frozenset(
 )
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
 
+_MARKUP = re.compile("<[A-Za-z/!?]")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -108,7 +109,9 @@ class _BlockReader(HTMLParser):
         return self.parse_bogus_comment(i)
 
     def close(self) -> None:
-        super().close()
+        # A tag or comment that the end of the page cuts short would be passed on as text.
+        if not _MARKUP.match(self.rawdata):
+            super().close()
         self._end_block()
         while len(self._open) > 1:
             self._close(self._open[-1].tag)

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
-from cytotally.functions.sql import aggregate, extend, extend_once
+from cytotally.functions.sql import aggregate, extend
 from cytotally.llm.corpus import (
     DOC_KEY,
     DOC_KEY_TYPE,
@@ -98,11 +98,11 @@ def find_repeats(docs: DataFrame, min_words: int = 50, head_words: int = 20) ->
 def remove_repeats(docs: DataFrame, min_words: int = 50, head_words: int = 20) -> DataFrame:
     """All documents without their ``copied`` runs. A text that is all copy becomes empty."""
     rows = keyed(docs).join(_repeats(docs, min_words, head_words), "doc_key", "left")
-    split = extend_once(rows, words=f"if(size(copied) > 0, {spaced_words_of('row.text')}, NULL)")
-    between = """zip_with(array_prepend(copied.stop, 0), array_append(copied.start, size(words)),
+    between = """zip_with(array(0) || copied.stop, copied.start || array(size(words)),
         (start, stop) -> slice(words, start + 1, stop - start))"""
-    text = f"if(words IS NULL, row.text, array_join(flatten({between}), ''))"
-    return with_new_text(extend_once(split, text=text))
+    words = spaced_words_of("row.text")
+    rest = f"transform(array({words}), words -> array_join(flatten({between}), ''))[0]"
+    return with_new_text(extend(rows, text=f"if(size(copied) > 0, {rest}, row.text)"))
 
 
 def _repeats(docs: DataFrame, min_words: int, head_words: int) -> DataFrame:

@@ -18,7 +18,9 @@ import uuid
 import zlib
 from collections.abc import Iterator, Sequence
 from itertools import groupby
+from string import punctuation
 from typing import BinaryIO
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -127,9 +129,14 @@ def normalise_archives(spark: SparkSession, source: str, target: str) -> DataFra
     return as_table(files.mapInArrow(normalise, from_arrow_schema(_REPORT)))
 
 
+def _resolve(uri: str) -> tuple[FileSystem, str]:
+    """Spark leaves characters beyond ASCII in a URI as they are, which PyArrow does not accept."""
+    return FileSystem.from_uri(quote(uri, safe=punctuation))
+
+
 def _normalise_file(source: str, folder: str) -> dict:
     archive = f"{folder}/{posixpath.basename(source).replace('.txt.gz', '.warc.gz')}"
-    (reader, source_path), (writer, path) = FileSystem.from_uri(source), FileSystem.from_uri(archive)
+    (reader, source_path), (writer, path) = _resolve(source), _resolve(archive)
     draft = f"{posixpath.dirname(path)}/_draft-{uuid.uuid4().hex}"
     try:
         with (
@@ -207,7 +214,7 @@ def read_records(index: DataFrame) -> DataFrame:
         entries = (entry for batch in batches for entry in batch.to_pylist())
         records, size = [], 0
         for archive, members in groupby(entries, lambda entry: entry["archive"]):
-            system, path = FileSystem.from_uri(archive)
+            system, path = _resolve(archive)
             with system.open_input_file(path) as file:
                 for member in members:
                     record = zlib.decompress(file.read_at(member["length"], member["offset"]), 31)
