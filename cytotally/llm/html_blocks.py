@@ -6,7 +6,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
-from itertools import accumulate
+from itertools import accumulate, chain
 from zlib import crc32
 
 # The elements of HTML that end a block, that have no content, and whose content is never prose.
@@ -15,7 +15,7 @@ _BLOCK_TAGS = frozenset(
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol p
     pre search section summary table tbody td tfoot th thead tr ul""".split()
 )
-_VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _MUTE_TAGS = frozenset(
     """audio button canvas iframe noscript object script select style svg template textarea title
     video""".split()
@@ -36,6 +36,7 @@ _FURNITURE_WORDS = frozenset(
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
 
 _MARKUP = re.compile("<[A-Za-z/!?]")
+_MODIFIER = re.compile(r"(?<!\S)(?:has|with|without|no|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -79,7 +80,7 @@ class _BlockReader(HTMLParser):
         parent, given = self._open[-1], {} if tag in ("html", "body") else dict(attrs)
         classes, names = [], {tag}
         if given:
-            classes = _NAME_WORD.findall(given.get("class") or "")
+            classes = _NAME_WORD.findall(_MODIFIER.sub("", given.get("class") or ""))
             others = _NAME_WORD.findall(f"{given.get('id') or ''} {given.get('role') or ''}")
             names.update(map(str.lower, classes + others))
         in_content = parent.in_content or not names.isdisjoint(_CONTENT_WORDS)
@@ -135,6 +136,59 @@ class _BlockReader(HTMLParser):
         self._pieces, self._linked = [], 0
 
 
+class _Layout:
+    """Where a page has its ``article`` and ``headline``, if any, and the ``kinds`` of its blocks."""
+
+    def __init__(self, page: _BlockReader):
+        self._elements = page.elements
+        self._ends = [0, *accumulate(map(len, page.texts))]
+        self.kinds = [UNMARKED] * len(page.texts)
+        self._mark_furniture()
+
+        headlines = self._visible("h1") or self._visible("h2")
+        self.article = max(
+            self._visible("article"),
+            key=lambda article: (any(map(article.holds, headlines)), self._size(article)),
+            default=None,
+        )
+        whole_page = _Element("", stop=len(self.kinds))
+        frame = self.article or max(self._visible("main"), key=self._size, default=whole_page)
+        just_before = (headline for headline in headlines if headline.stop == frame.first)
+        self.headline = next(chain(filter(frame.holds, headlines), just_before), None)
+        for block, kind in enumerate(self.kinds):
+            inside = frame.first <= block < frame.stop
+            is_headline = self.headline and block == self.headline.first
+            if kind == UNMARKED and inside and self.article:
+                self.kinds[block] = ARTICLE
+            elif (not inside or page.is_link[block]) and not is_headline:
+                self.kinds[block] = FURNITURE
+
+    def rings(self) -> list[int]:
+        """How many of the elements round the headline each block is outside of."""
+        steps = [0] * (len(self.kinds) + 1)
+        for element in self._elements if self.headline and not self.article else []:
+            if element.holds(self.headline) and not self.headline.holds(element):
+                steps[0] += 1
+                steps[element.first] -= 1
+                steps[element.stop] += 1
+        return list(accumulate(steps[:-1]))
+
+    def _mark_furniture(self) -> None:
+        """A form or other marked element is only a wrapper if most of the page and an h1 are in it."""
+        landmarks = [element for element in self._elements if element.tag in ("h1", "main")]
+        for element in (element for element in self._elements if element.furniture):
+            if 2 * self._size(element) <= self._ends[-1] or not any(map(element.holds, landmarks)):
+                blocks = slice(element.first, element.stop)
+                self.kinds[blocks] = [FURNITURE] * (element.stop - element.first)
+
+    def _visible(self, tag: str) -> list[_Element]:
+        tagged = (element for element in self._elements if element.tag == tag)
+        return [own for own in tagged if UNMARKED in self.kinds[own.first : own.stop]]
+
+    def _size(self, element: _Element) -> int:
+        return self._ends[element.stop] - self._ends[element.first]
+
+
 def read_blocks(html: str) -> dict:
     """The page's ``text``, a line per block, and for each block its path, kind and ring.
 
@@ -146,50 +200,14 @@ def read_blocks(html: str) -> dict:
     page = _BlockReader()
     page.feed(html)
     page.close()
-    ends = [0, *accumulate(map(len, page.texts))]
-    kinds = [UNMARKED] * len(page.texts)
-
-    def size(element: _Element) -> int:
-        return ends[element.stop] - ends[element.first]
-
-    def found(tag: str) -> list[_Element]:
-        tagged = (element for element in page.elements if element.tag == tag)
-        return [e for e in tagged if any(kinds[block] for block in range(e.first, e.stop))]
-
-    landmarks = [element for element in page.elements if element.tag in ("h1", "main")]
-    for element in page.elements:
-        # A form or a "has-sidebar" wrapper round most of the page and its headline is not furniture.
-        if element.furniture and not (
-            2 * size(element) > ends[-1] and any(map(element.holds, landmarks))
-        ):
-            kinds[element.first : element.stop] = [FURNITURE] * (element.stop - element.first)
-
-    articles, headlines = found("article"), found("h1") or found("h2")
-    article = max(articles, key=lambda e: (any(map(e.holds, headlines)), size(e)), default=None)
-    frame = article or max(found("main"), key=size, default=_Element("", stop=len(kinds)))
-    headline = next(filter(frame.holds, headlines), None)
-    if headline is None:
-        before = [e for e in headlines if e.stop == frame.first]
-        headline = before[0] if before else None
-    for block, kind in enumerate(kinds):
-        inside = frame.first <= block < frame.stop
-        if kind and inside and article:
-            kinds[block] = ARTICLE
-        elif not (inside and not page.is_link[block] or headline and block == headline.first):
-            kinds[block] = FURNITURE
-
-    steps = [0] * (len(kinds) + 1)
-    if headline and not article:
-        for element in page.elements:
-            if element.holds(headline) and size(element) > size(headline):
-                steps[0] += 1
-                steps[element.first] -= 1
-                steps[element.stop] += 1
-    longest = max((t for t, kind in zip(page.texts, kinds, strict=True) if kind), key=len, default="")
+    layout = _Layout(page)
+    prose = (text for text, kind in zip(page.texts, layout.kinds, strict=True) if kind != FURNITURE)
+    heading = layout.headline and page.texts[layout.headline.first]
+    signature = [page.title, heading, max(prose, key=len, default="")[:30]]
     return {
         "text": "\n".join(page.texts),
         "paths": page.paths,
-        "kinds": kinds,
-        "rings": list(accumulate(steps[:-1])),
-        "identity": crc32(ascii([page.title, headline and page.texts[headline.first], longest[:30]]).encode()),
+        "kinds": layout.kinds,
+        "rings": layout.rings(),
+        "identity": crc32(ascii(signature).encode()),
     }

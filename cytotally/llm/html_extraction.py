@@ -8,14 +8,15 @@ page, so what the markup itself marks as such is removed as well.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
-from itertools import compress
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from cytotally.functions.sql import aggregate, extend, literal
+from cytotally.functions.sql import aggregate, literal
 from cytotally.llm.corpus import portions, scramble, utf8_texts, word_hashes
 from cytotally.llm.html_blocks import ARTICLE, FURNITURE, read_blocks
 from cytotally.operators.skew import join_summary
@@ -41,6 +42,13 @@ _PARSED = (
 _EXTRACTED = "page_id long, url string, text string, n_template_blocks long, n_other_blocks long"
 
 
+class _Block(NamedTuple):
+    text: bytes
+    kind: int
+    ring: int
+    path: int
+
+
 def extract_main_text(
     pages: DataFrame, min_tokens: int = 8, part_pages: int = 256, part_bytes: int = 16_000_000
 ) -> DataFrame:
@@ -64,9 +72,9 @@ def extract_main_text(
     )
     needed = f"greatest(count(*) / {part_pages}, sum(octet_length(html)) / {part_bytes})"
     large = aggregate(located, ["host"], n_parts=f"ceil({needed})").where("n_parts > 1")
-    dealt = join_summary(located, large, ["host"], spread_by="page_id", how="left").selectExpr(
-        "page_id", "url", "host", "pmod(xxhash64(page_id, url), coalesce(n_parts, 1)) AS part", "html"
-    )
+    part = "pmod(xxhash64(page_id, url), coalesce(n_parts, 1)) AS part"
+    dealt = join_summary(located, large, ["host"], spread_by="page_id", how="left")
+    dealt = dealt.selectExpr("page_id", "url", "host", part, "html")
 
     def extract(part: pa.Table) -> pa.Table:
         return _extract_part(part, min_tokens)
@@ -115,68 +123,74 @@ def pages_repeating(tokens: np.ndarray, owners: np.ndarray, min_tokens: int) ->
     return most[: len(tokens)]
 
 
-def _template_blocks(part: pa.Table, blocks: list[list[bytes]], min_tokens: int) -> np.ndarray:
-    """Which blocks are boilerplate, and not passages that a few articles happen to share.
-
-    Repeats must cover most of the block. And either most pages have them, or the block's path is a
-    place in the template, like an advert's, where most of all words are covered.
-    """
-    lengths = np.array([block.count(b" ") + 1 for page in blocks for block in page], np.int64)
-    if not len(lengths):
-        return np.zeros(0, bool)
-    kinds, paths = (part[name].combine_chunks().flatten().to_numpy() for name in ("kinds", "paths"))
-    identities, owners = np.unique(part["identity"].to_numpy(), return_inverse=True)
-    separators = scramble(np.arange(len(blocks), dtype=np.uint64))
-    # Splitting at single spaces makes an empty word, the boundary, before each block.
+def _pages_per_word(pages: list[list[_Block]], owners: np.ndarray, min_tokens: int) -> np.ndarray:
+    """Concatenate the pages, with a boundary before each block and a token of its own after each."""
+    separators = scramble(np.arange(len(pages), dtype=np.uint64))
+    # Splitting at single spaces makes an empty word of each boundary.
     streams = [
-        np.append(word_hashes(b" ".join(b" " + block for block in page).split(b" ")), separator)
-        for page, separator in zip(blocks, separators, strict=True)
-        if page
+        np.append(word_hashes(b" ".join(b" " + block.text for block in page).split(b" ")), separator)
+        for page, separator in zip(pages, separators, strict=True)
     ]
     tokens, sizes = np.concatenate(streams), [len(stream) for stream in streams]
     is_word = tokens != word_hashes([b""])
     is_word[np.cumsum(sizes) - 1] = False
-    owners = np.repeat(owners[[bool(page) for page in blocks]], sizes)
-    n_pages = pages_repeating(tokens, owners, min_tokens)[is_word]
+    return pages_repeating(tokens, np.repeat(owners, sizes), min_tokens)[is_word]
+
+
+def _template_blocks(pages: list[list[_Block]], owners: np.ndarray, min_tokens: int) -> list[bool]:
+    """Which blocks are boilerplate, and not passages that a few articles happen to share.
 
-    starts = np.cumsum(lengths) - lengths
-    repeated = n_pages >= np.repeat(np.where(kinds == ARTICLE, _PAGES_TO_OVERRULE_MARKUP, 2), lengths)
+    Repeats must cover most of the block. And either most pages have them, or the block's path is a
+    place in the template, like an advert's, where most of all words are covered. The path with the
+    most unique words is the articles' own, and is never such a place.
+    """
+    blocks = [(b.text.count(b" ") + 1, b.kind, b.path) for page in pages for b in page]
+    if not blocks:
+        return []
+    lengths, kinds, paths = np.transpose(blocks)
+    n_pages, starts = _pages_per_word(pages, owners, min_tokens), np.cumsum(lengths) - lengths
+    enough = np.where(kinds == ARTICLE, _PAGES_TO_OVERRULE_MARKUP, 2)
+    repeated = n_pages >= np.repeat(enough, lengths)
     covered = np.add.reduceat(repeated, starts)
-    widespread = np.add.reduceat(repeated & (2 * n_pages > len(identities)), starts)
+    widespread = np.add.reduceat(repeated & (2 * n_pages > owners.max() + 1), starts)
+
     places = np.unique(paths, return_inverse=True)[1]
     n_unique = np.bincount(places, lengths - covered)
     in_template = np.bincount(places, covered) > n_unique
     in_template[np.argmax(n_unique)] &= not n_unique.any()
-    return (2 * widespread > lengths) | (2 * covered > lengths) & in_template[places]
+    return ((2 * widespread > lengths) | (2 * covered > lengths) & in_template[places]).tolist()
+
+
+def _paths_round_headlines(pages: list[list[_Block]]) -> set[int]:
+    """The paths that most pages have within the innermost rings that hold most of their text."""
+    votes = Counter()
+    for page in filter(None, pages):
+        sizes = np.bincount([block.ring for block in page], [len(block.text) for block in page])
+        last_ring = np.argmax(2 * sizes.cumsum() > sizes.sum())
+        inner = {block.path for block in page if block.ring <= last_ring}
+        votes.update({block.path: 1 if block.path in inner else -1 for block in page})
+    return {path for path, balance in votes.items() if balance >= 0}
 
 
 def _extract_part(part: pa.Table, min_tokens: int) -> pa.Table:
-    blocks = [text.split(b"\n") if text else [] for text in utf8_texts(part["text"])]
-    template = np.split(_template_blocks(part, blocks, min_tokens), np.cumsum([*map(len, blocks)]))
     marks = (part[name].to_pylist() for name in ("kinds", "rings", "paths"))
-    texts, n_template, n_other = [], [], []
-    for page, repeats, kinds, rings, paths in zip(blocks, template[:-1], *marks, strict=True):
-        unique = [not repeat and kind != FURNITURE for repeat, kind in zip(repeats, kinds, strict=True)]
-        kept = _round_headline(list(compress(zip(rings, paths, page, strict=True), unique)))
-        texts.append(b"\n".join(kept))
-        n_template.append(int(repeats.sum()))
-        n_other.append(len(page) - len(kept) - n_template[-1])
+    pages = [
+        list(map(_Block, text.split(b"\n"), *own))
+        for text, *own in zip(utf8_texts(part["text"]), *marks, strict=True)
+    ]
+    owners = np.unique(part["identity"], return_inverse=True)[1]
+    is_template = iter(_template_blocks(pages, owners, min_tokens))
+    unique = [[block for block in page if not next(is_template)] for page in pages]
+    unmarked = [[block for block in page if block.kind != FURNITURE] for page in unique]
+    paths = _paths_round_headlines(unmarked)
+    kept = [[b.text for b in page if b.ring == 0 or b.path in paths] for page in unmarked]
+    n_blocks, n_unique, n_kept = (np.array([*map(len, step)]) for step in (pages, unique, kept))
     return pa.table(
         {
             "page_id": part["page_id"],
             "url": part["url"],
-            "text": pa.array(texts, pa.string()),
-            "n_template_blocks": n_template,
-            "n_other_blocks": n_other,
+            "text": pa.array([b"\n".join(texts) for texts in kept], pa.string()),
+            "n_template_blocks": n_blocks - n_unique,
+            "n_other_blocks": n_unique - n_kept,
         }
     )
-
-
-def _round_headline(blocks: list[tuple[int, int, bytes]]) -> list[bytes]:
-    """The innermost rings that hold most of the text, and outer blocks that are set like them."""
-    missing, last_ring = sum(len(text) for _, _, text in blocks) / 2, 0
-    for last_ring, _, text in sorted(blocks, key=lambda block: block[0]):
-        if (missing := missing - len(text)) < 0:
-            break
-    paths = {path for ring, path, _ in blocks if ring <= last_ring}
-    return [text for _, path, text in blocks if path in paths]

@@ -26,6 +26,7 @@ SINGLE_PAGES = {
     "<p>out<article><header><h1>t</h1></header><p>x<footer>f</footer></article>out": "t\nx",
     "<h1>t</h1><article>x</article><div class=comments><article>a long comment</article>": "t\nx",
     "<form><div class=has-sidebar><h1>title</h1><p>x</p><div class=sidebar>s</div>": "title\nx",
+    "<article class='post has-comments'>x</article><div class=comments>a long comment</div>": "x",
     "<div>out</div><main><p>see <a>a</a> link</p><p><a>only a link</a></p></main>": "see a link",
     "<div class=a><h1>t</h1><p>the long story</p></div><div class=b><p>reply</p>": "t\nthe long story",
     "<section><h1>t</h1><p>the long story</p></section><section><p>end": "t\nthe long story\nend",
@@ -77,6 +78,18 @@ def test_repeats_alone_remove_a_template_that_no_markup_gives_away(spark, as_if_
     assert rows_of(found.drop("url")) == expected
 
 
+def test_unlabelled_comments_go_even_where_they_outweigh_the_article(spark):
+    rng = random.Random(2)
+    articles = [(prose(rng, 5), prose(rng, 80)) for _ in range(5)]
+    rows = [
+        (n, "http://a.example/", f"<div class=u><h1>{title}</h1>{text}</div><div class=v>{reply}")
+        for n, (title, text) in enumerate(articles)
+        for reply in [prose(rng, 20 if n else 500)]
+    ]
+    found = rows_of(extract_main_text(pages(spark, rows)), "page_id", "text")
+    assert found == list(enumerate(map("\n".join, articles)))
+
+
 def test_copies_of_a_page_keep_their_article(spark):
     rng = random.Random(1)
     first, second = prose(rng, 60), prose(rng, 40)
