@@ -10,7 +10,6 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -24,7 +23,9 @@ def _code(character: str) -> str:
 
 
 def _replaced(text: str, changes: Iterable[tuple[str, str]]) -> str:
-    return reduce(lambda done, c: f"replace({done}, {literal(c[0])}, {literal(c[1])})", changes, text)
+    for old, new in changes:
+        text = f"replace({text}, {literal(old)}, {literal(new)})"
+    return text
 
 
 @dataclass(frozen=True)

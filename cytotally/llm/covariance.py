@@ -99,7 +99,7 @@ def _with_covariance(sums: DataFrame, size: int) -> DataFrame:
 
 
 def _with_precision(estimates: DataFrame, size: int) -> DataFrame:
-    """Invert ``covariance`` plus the identity by Gauss-Jordan steps; the pivots give ``log_det``."""
+    """Invert ``covariance`` plus the identity by Gauss-Jordan steps, and add its ``log_det``."""
     row, column = f"int(at div {size})", f"at % {size}"
     pivot = f"m.cells[k * {size + 1}]"
     beside, above = f"m.cells[{row} * {size} + k]", f"m.cells[k * {size} + {column}]"

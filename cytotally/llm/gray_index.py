@@ -148,7 +148,7 @@ def _levels(codes: np.ndarray, height: int) -> list[tuple[np.ndarray, np.ndarray
 def close_pairs(
     ours: np.ndarray, theirs: np.ndarray, max_distance: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Descend the trees of two blocks together, and yield the indexes of close codes in portions."""
+    """Descend two blocks' trees together, and yield the indexes of close codes in portions."""
     height = (max(len(ours), len(theirs)) - 1).bit_length()
     our_levels, their_levels = _levels(ours, height), _levels(theirs, height)
     same_block = ours[0] == theirs[0]

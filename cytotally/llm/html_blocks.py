@@ -137,7 +137,7 @@ class _BlockReader(HTMLParser):
 
 
 class _Layout:
-    """Where a page has its ``article`` and ``headline``, if any, and the ``kinds`` of its blocks."""
+    """A page's ``article`` and ``headline``, if any, and the ``kinds`` of its blocks."""
 
     def __init__(self, page: _BlockReader):
         self._elements = page.elements
@@ -174,7 +174,7 @@ class _Layout:
         return list(accumulate(steps[:-1]))
 
     def _mark_furniture(self) -> None:
-        """A form or other marked element is only a wrapper if most of the page and an h1 are in it."""
+        """A form or other marked element round an h1 and most of the page is only a wrapper."""
         landmarks = [element for element in self._elements if element.tag in ("h1", "main")]
         for element in (element for element in self._elements if element.furniture):
             if 2 * self._size(element) <= self._ends[-1] or not any(map(element.holds, landmarks)):

@@ -124,13 +124,11 @@ def pages_repeating(tokens: np.ndarray, owners: np.ndarray, min_tokens: int) ->
 
 
 def _pages_per_word(pages: list[list[_Block]], owners: np.ndarray, min_tokens: int) -> np.ndarray:
-    """Concatenate the pages, with a boundary before each block and a token of its own after each."""
+    """Concatenate the pages, with a boundary before each block and a unique token after each."""
     separators = scramble(np.arange(len(pages), dtype=np.uint64))
     # Splitting at single spaces makes an empty word of each boundary.
-    streams = [
-        np.append(word_hashes(b" ".join(b" " + block.text for block in page).split(b" ")), separator)
-        for page, separator in zip(pages, separators, strict=True)
-    ]
+    texts = (b" ".join(b" " + block.text for block in page) for page in pages)
+    streams = list(map(np.append, (word_hashes(text.split(b" ")) for text in texts), separators))
     tokens, sizes = np.concatenate(streams), [len(stream) for stream in streams]
     is_word = tokens != word_hashes([b""])
     is_word[np.cumsum(sizes) - 1] = False

@@ -131,7 +131,8 @@ def _source_targets(sized: DataFrame, weights: Weights, volume: float, epochs: i
     totals = aggregate(sized, ["origin"], source_size="sum(size)")
     totals = extend(totals, unnamed="origin.source IS NULL")
     if isinstance(weights, Mapping):
-        cases = (f"WHEN origin.source <=> {literal(s)} THEN {literal(w)}" for s, w in weights.items())
+        named = (map(literal, pair) for pair in weights.items())
+        cases = (f"WHEN origin.source <=> {source} THEN {weight}" for source, weight in named)
         weight = f"CASE {' '.join(cases)} ELSE 0 END"
     else:
         weight = f"{array_of(weights)}[int(source_no % {len(weights)})]"
@@ -163,7 +164,8 @@ def _draw_slots(sources: DataFrame, block_words: int, shard_blocks: int, seed: i
         phase = f"pmod(xxhash64({seed}L, source_no), {n_shards})"
         return f"(cast(quota AS decimal(19)) * {shard} + {phase}) div {n_shards}"
 
-    lots = extend(quotas, lot=f"explode(sequence(0L, {n_shards - 1}, {_SHARDS_PER_LOT}))").selectExpr(
+    first_shards = f"explode(sequence(0L, {n_shards - 1}, {_SHARDS_PER_LOT}))"
+    lots = extend(quotas, lot=first_shards).selectExpr(
         "lot",
         "source_no",
         "source_size",

@@ -110,8 +110,8 @@ def judge_quality(
         f"rint({feature} / {literal(unit)} * {_GRID}) / {_GRID}"
         for feature, unit in _FEATURES.items()
     )
-    too_repetitive = f"100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
-    counted = extend(text_statistics(docs), base_failed=f"n_words < {MIN_WORDS} OR {too_repetitive}")
+    failed = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
+    counted = extend(text_statistics(docs), base_failed=failed)
     measured = as_table(
         extend(
             counted,

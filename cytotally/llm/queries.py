@@ -127,8 +127,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         "bigint(length(payload)) AS payload_bytes",
         "sha1(payload) AS payload_digest",
     )
-    resolved = warc.resolve_revisits(as_table(records), ["page_id", "payload_bytes", "payload_digest"])
-    return resolved.selectExpr(
+    inherited = ["page_id", "payload_bytes", "payload_digest"]
+    return warc.resolve_revisits(as_table(records), inherited).selectExpr(
         "page_id",
         "original.payload_bytes",
         "original.payload_digest",

@@ -169,7 +169,8 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches):
             n_words, sums = MaskedModel(**arrays.value).score(list(utf8_texts(batch["text"])))
-            yield pa.record_batch([batch["doc_id"], n_words, sums], ["doc_id", "n_words", "log_likelihood"])
+            columns = {"doc_id": batch["doc_id"], "n_words": n_words, "log_likelihood": sums}
+            yield pa.record_batch(columns)
 
     scored = docs.selectExpr("bigint(doc_id) AS doc_id", "text").mapInArrow(
         score, "doc_id long, n_words long, log_likelihood double"

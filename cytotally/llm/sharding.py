@@ -35,8 +35,8 @@ class Shard:
 
 def balanced_tree(regions: int, racks: int, shards: int) -> list[Shard]:
     """Equal shards numbered from 0: ``shards`` in each of the ``racks`` of each region."""
-    places = product(range(regions), range(racks), range(shards))
-    return [Shard(n, f"region-{region}", f"rack-{rack}") for n, (region, rack, _) in enumerate(places)]
+    places = enumerate(product(range(regions), range(racks), range(shards)))
+    return [Shard(n, f"region-{region}", f"rack-{rack}") for n, (region, rack, _) in places]
 
 
 def with_extra_shard(tree: Sequence[Shard], weight: float = 1.0) -> list[Shard]:
@@ -55,7 +55,8 @@ def locate(rows: DataFrame, tree: Sequence[Shard], name: str, seed: int = 0) ->
     if not all(0 <= shard.weight < math.inf for shard in tree) or not any(s.weight for s in tree):
         raise ValueError("Weights must be finite and not negative, and one must be positive.")
     paths = [(shard.region, shard.rack, shard.number) for shard in tree]
-    uniform = f"(shiftrightunsigned(xxhash64({seed}L, child.name, bigint(doc_id)), 12) + 0.5d) / {2**52}"
+    draw = f"xxhash64({seed}L, child.name, bigint(doc_id))"
+    uniform = f"(shiftrightunsigned({draw}, 12) + 0.5D) / {2**52}"
     levels = _constant(
         _children_by_level(paths, [shard.weight for shard in tree]),
         "array<array<array<struct<node: int, name: string, weight: double>>>>",

@@ -45,7 +45,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             codes = [fingerprint(text, shingle_words) for text in utf8_texts(batch["text"])]
-            yield batch.select(["doc_key"]).append_column("fingerprint", pa.array(codes, pa.int64()))
+            yield pa.record_batch({"doc_key": batch["doc_key"], "fingerprint": codes})
 
     texts = docs.selectExpr(f"{DOC_KEY} AS doc_key", "text")
     return texts.mapInArrow(compute, f"doc_key {DOC_KEY_TYPE}, fingerprint long")

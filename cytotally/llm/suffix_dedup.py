@@ -143,9 +143,10 @@ def _shared_suffixes(texts: DataFrame, windows: _Windows) -> DataFrame:
         for docs in portions(batches):
             heads = (windows.minimisers(text)[2] for text in utf8_texts(docs["text"]))
             heads, counts = zip(*(np.unique_counts(found) for found in heads), strict=True)
+            owners = np.repeat(range(len(docs)), [len(found) for found in heads])
             yield pa.record_batch(
                 {
-                    "doc_key": docs["doc_key"].take(np.repeat(range(len(docs)), [*map(len, heads)])),
+                    "doc_key": docs["doc_key"].take(owners),
                     "head": np.concatenate(heads),
                     "n": np.concatenate(counts).astype(np.int32),
                 }

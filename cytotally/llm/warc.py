@@ -27,14 +27,16 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from cytotally.functions.sql import aggregate, extend, extend_once, literal
+from cytotally.functions.sql import aggregate, extend, extend_once, listed, literal
 from cytotally.operators.skew import join_summary, join_table
 from cytotally.sources import filesystem
 from cytotally.sources.scratch import as_table
 
 _CRLF = "\r\n"
 _RECORD_END = b"\r\n\r\n"
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = _CRLF.join(
+    ["HTTP/1.1 200 OK", "Content-Type: text/html; charset=utf-8", "Content-Length: %d", "", ""]
+)
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 _INDEX_SUFFIX = ".idx"
@@ -125,8 +127,9 @@ def normalise_archives(spark: SparkSession, source: str, target: str) -> DataFra
             reports = [_normalise_file(uri, folder) for uri in batch["file_path"].to_pylist()]
             yield pa.RecordBatch.from_pylist(reports, _REPORT)
 
-    files = spark.read.load(source, "binaryFile", pathGlobFilter="*.gz").select("_metadata.file_path")
-    return as_table(files.mapInArrow(normalise, from_arrow_schema(_REPORT)))
+    files = spark.read.load(source, "binaryFile", pathGlobFilter="*.gz")
+    paths = files.select("_metadata.file_path")
+    return as_table(paths.mapInArrow(normalise, from_arrow_schema(_REPORT)))
 
 
 def _resolve(uri: str) -> tuple[FileSystem, str]:
@@ -224,7 +227,8 @@ def read_records(index: DataFrame) -> DataFrame:
                         records, size = [], 0
         yield pa.RecordBatch.from_pylist(records, _RECORDS)
 
-    return index.select("archive", "offset", "length").mapInArrow(fetch, from_arrow_schema(_RECORDS))
+    ranges = index.select("archive", "offset", "length")
+    return ranges.mapInArrow(fetch, from_arrow_schema(_RECORDS))
 
 
 def _split_record(record: bytes) -> dict:
@@ -244,9 +248,11 @@ def resolve_revisits(records: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     A response is its own original. A revisit whose response is absent has none.
     """
-    responses = extend(records.where("record_type = 'response'"), original=f"struct({', '.join(columns)})")
+    own = f"struct({listed(columns)})"
+    responses = extend(records.where("record_type = 'response'"), original=own)
+    distinct = responses.dropDuplicates(["record_id"])
+    originals = distinct.selectExpr("record_id AS refers_to", "original")
     revisits = records.where("record_type = 'revisit'")
-    originals = responses.selectExpr("record_id AS refers_to", "original").dropDuplicates(["refers_to"])
     resolved = join_table(revisits, originals, ["refers_to"], spread_by="record_id", how="left")
     return responses.unionByName(resolved)
 
@@ -264,6 +270,6 @@ def page_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """The pages (page_id, url, html) of a normalised folder, revisits with their original's HTML."""
+    """The pages (page_id, url, html) of a normalised folder, with the HTML of revisits too."""
     pages = resolve_revisits(as_table(page_records(spark, folder)), ["payload"])
     return pages.selectExpr("page_id", "url", "string(original.payload) AS html")

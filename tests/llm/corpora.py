@@ -38,7 +38,8 @@ def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
 
 def pages(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
     """Rows of (page_id, url, html), plus extras."""
-    return with_clashing_columns(small_table(spark, rows, "page_id bigint, url string, html string"))
+    table = small_table(spark, rows, "page_id bigint, url string, html string")
+    return with_clashing_columns(table)
 
 
 def in_order(rows: Iterable[Sequence]) -> list[tuple]:

@@ -41,7 +41,8 @@ def test_hits_equal_a_scan_of_every_position(spark, request, large):
         return "".join(rng.choices(["a ", "a ", "A,", "b_", "b\n", "é ", "É-", "7 "], k=n_words))
 
     items = [(n, text(rng.randrange(3, 14))) for n in range(14)]
-    items += [(20, None), (21, "?!"), (22, "solo"), (23, "x y"), (None, "z"), (3, text(9)), items[0]]
+    items += [(20, None), (21, "?!"), (22, "solo"), (23, "x y")]
+    items += [(None, "z"), (3, text(9)), items[0]]
     rows = [(n, text(rng.randrange(90))) for n in range(60)]
     rows += [(70, None), (71, ""), (72, "Solo x, Y z"), (None, items[1][1]), rows[4], (4, text(50))]
     rows += [(73, "a " * 3000)]

@@ -28,7 +28,7 @@ SINGLE_PAGES = {
     "<form><div class=has-sidebar><h1>title</h1><p>x</p><div class=sidebar>s</div>": "title\nx",
     "<article class='post has-comments'>x</article><div class=comments>a long comment</div>": "x",
     "<div>out</div><main><p>see <a>a</a> link</p><p><a>only a link</a></p></main>": "see a link",
-    "<div class=a><h1>t</h1><p>the long story</p></div><div class=b><p>reply</p>": "t\nthe long story",
+    "<div class=a><h1>t</h1><p>the long story</p></div><div class=b>reply": "t\nthe long story",
     "<section><h1>t</h1><p>the long story</p></section><section><p>end": "t\nthe long story\nend",
     "</div></p><table><tr><td>a<td>b<tr><td>c</table><![if x]><![oops": "a\nb\nc",
     "<div>" * 20_000 + "deep": "deep",

@@ -88,5 +88,6 @@ def test_the_plan_depends_on_rows_and_seed_alone(spark, mixture, rows, as_if_lar
 def test_named_weights_and_repeated_rows(spark):
     docs = documents(spark, [(1, "a b", None, None)] * 2 + [(2, "c " * 50_000, None, "unnamed")])
     mixture = mix_sources(docs, {None: 1, "absent": 5}, **OPTIONS)
-    assert rows_of(mixture.usage(), "doc_id", "target", "taken") == [(1, 8, 4), (1, 8, 4), (2, 0, 0)]
+    usage = rows_of(mixture.usage(), "doc_id", "target", "taken")
+    assert usage == [(1, 8, 4), (1, 8, 4), (2, 0, 0)]
     assert rows_of(mixture.excerpts(docs), "text") == [("a b",)] * 4

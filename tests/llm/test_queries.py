@@ -71,8 +71,8 @@ def test_shard_placement_describes_every_document(spark, data_dir):
 
 
 def test_chat_digests_equal_those_of_the_source(spark, data_dir):
-    rows, turns = sorted(stored(data_dir, "conversations")), queries.read(spark, data_dir, "conversations")
-    expected = []
+    turns = queries.read(spark, data_dir, "conversations")
+    rows, expected = sorted(stored(data_dir, "conversations")), []
     for conv_id, n_turns in Counter(row[0] for row in rows).items():
         own = [row[2:] for row in rows if row[0] == conv_id]
         loss = "".join(text for role, text in own if role == "assistant")

@@ -32,8 +32,8 @@ def test_every_record_becomes_a_member_that_inflates_alone():
 def test_sound_files_are_normalised_and_damaged_ones_reported(spark, tmp_path):
     source, target = tmp_path / "in é", tmp_path / "out 100%"
     source.mkdir()
-    whole = gzip.compress(b"".join(RECORDS))
-    sound = {"a b.warc.gz": whole, "b.gz": gzip.compress(RECORDS[0]) * 2, "c.gz": gzip.compress(b"")}
+    whole, first = gzip.compress(b"".join(RECORDS)), gzip.compress(RECORDS[0])
+    sound = {"a b.warc.gz": whole, "b.gz": first * 2, "c.gz": gzip.compress(b"")}
     damaged = {
         "cut.gz": whole[:-100],
         "length.gz": gzip.compress(RECORDS[1].replace(b"Length: ", b"Length: -", 1)),
