@@ -10,5 +10,9 @@ class SheetError(ValueError):
         self.field = field
 
 
+class NotConverged(RuntimeError):
+    """An iterative fit used up its passes. No unfinished estimate is ever returned."""
+
+
 class StoreNotLoaded(FileNotFoundError):
     """A location holds no complete study."""

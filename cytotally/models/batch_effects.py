@@ -15,29 +15,23 @@ from cytotally.sources.scratch import as_table, checkpoint
 
 _PROJECT = ("population", "project")
 
-# Up to this many rows in the largest group, a group's residuals are simply sorted: 8 MB each.
-_MOST_SORTED = 1_000_000
-
 # Up to this many groups, their medians are broadcast.
 _MOST_GROUPS = 100_000
 
-# The width, in parts per million, of the bands in which a larger group's residuals are counted.
+# The width, in parts per million, of the bands in which a group's residuals are counted.
 _BAND = 64
 
 
 @dataclass(frozen=True)
 class _Grouping:
-    """One direction of the polish, with the sizes that decide how its medians are computed."""
+    """One direction of the polish, and whether its medians are few enough to broadcast."""
 
     key: str
     few_groups: bool
-    small_groups: bool
 
     @classmethod
-    def measure(cls, rows: DataFrame, key: str, most_sorted: int) -> _Grouping:
-        sizes = aggregate(rows, [key], n="count(*)")
-        n_groups, largest = aggregate(sizes, [], n_groups="count(*)", largest="max(n)").first()
-        return cls(key, n_groups <= _MOST_GROUPS, (largest or 0) <= most_sorted)
+    def measure(cls, rows: DataFrame, key: str) -> _Grouping:
+        return cls(key, rows.select(key).distinct().count() <= _MOST_GROUPS)
 
     def attach(self, rows: DataFrame, per_group: DataFrame) -> DataFrame:
         """Join a table with one row per group to ``rows``."""
@@ -46,18 +40,12 @@ class _Grouping:
         return join_summary(rows, per_group, [self.key], spread_by="sample_code")
 
     def medians(self, rows: DataFrame, value: str, name: str) -> DataFrame:
-        """Each group's exact median of ``value``."""
-        values = extend(rows, value=f"coalesce(double({value}), 0D)")
-        medians = self._by_sorting(values) if self.small_groups else self._by_narrowing(values)
-        return checkpoint(medians.toDF(self.key, name))
+        """Each group's exact median of ``value``.
 
-    def _by_sorting(self, values: DataFrame) -> DataFrame:
-        groups = aggregate(values, [self.key], n="count(*)", xs="sort_array(collect_list(value))")
-        return groups.selectExpr(self.key, "(xs[(n - 1) div 2] + xs[n div 2]) / 2")
-
-    def _by_narrowing(self, values: DataFrame) -> DataFrame:
-        """Count the values in bands, then rank only those in the bands of the two middle ones."""
+        Values are counted in bands, and only those in the bands of the two middle ones are ranked.
+        """
         group = [self.key]
+        values = extend(rows, value=f"coalesce(double({value}), 0D)")
         banded = extend(values, band=f"floor(value / {_BAND})")
         bands = accumulate(aggregate(banded, [*group, "band"], n="count(*)"), group, "band")
         middles = aggregate(
@@ -73,10 +61,10 @@ class _Grouping:
         ranked = extend(
             accumulate(counted, group, "value"), n_through="n_below + n_through", n_total="n_all"
         )
-        return aggregate(ranked, group, median=quantile(MEDIAN, "value"))
+        return checkpoint(aggregate(ranked, group, **{name: quantile(MEDIAN, "value")}))
 
 
-def project_effects(view: DataFrame, sweeps: int = 5, most_sorted: int = _MOST_SORTED) -> DataFrame:
+def project_effects(view: DataFrame, sweeps: int = 5) -> DataFrame:
     """Per project and population: its ``effect`` and the median absolute residual that remains.
 
     Each sweep removes the medians of every condition and sample type, then those of every project.
@@ -93,8 +81,8 @@ def project_effects(view: DataFrame, sweeps: int = 5, most_sorted: int = _MOST_S
             "ppm",
         )
     )
-    kinds = _Grouping.measure(rows, "kind_code", most_sorted)
-    projects = _Grouping.measure(rows, "project_code", most_sorted)
+    kinds = _Grouping.measure(rows, "kind_code")
+    projects = _Grouping.measure(rows, "project_code")
     shifted = extend(rows, shift="0D")
     for _ in range(sweeps):
         levelled = kinds.attach(rows, kinds.medians(shifted, "ppm - shift", "level"))

@@ -1,27 +1,27 @@
 """Grouping subjects into immune profiles with k-means.
 
 A single run of k-means can end far from the best clustering, so several starts are refined side by
-side in the same passes over the subjects. The starts come from a small, repeatable draw.
+side in the same passes over the subjects. The starts are found by k-means|| (Bahmani et al.,
+"Scalable K-Means++", 2012), which looks at every profile and so cannot overlook a distant group.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from cytotally.functions.sql import aggregate, extend, listed, literal, quoted
+from cytotally.errors import NotConverged
+from cytotally.functions.sql import aggregate, extend, literal, quoted
 from cytotally.models.features import as_matrix, sum_over_batches
 from cytotally.schema import POPULATIONS
 from cytotally.sources.scratch import checkpoint
 
-_SEED_PROFILES = 1_024
+_CANDIDATES_PER_DRAW = 200
 _STARTS_TRIED = 48
 _STARTS_KEPT = 6
-_MAX_PASSES = 300
 
 # A clustering is settled once no more than this share of the subjects would still change cluster.
 _UNSETTLED_SHARE = 0.005
@@ -32,15 +32,17 @@ def immune_profiles(
     n_clusters: int = 4,
     seed: int = 0,
     populations: Sequence[str] = POPULATIONS,
+    max_passes: int = 300,
 ) -> DataFrame:
     """Add each subject's ``cluster_no``, largest cluster first, and its ``distance`` to the mean.
 
-    There are fewer clusters only if there are fewer distinct profiles.
+    There are fewer clusters only if there are fewer distinct profiles. Raises ``NotConverged`` if
+    subjects still change cluster after ``max_passes``.
     """
     profiles = checkpoint(profiles)
     axes = [quoted(name) for name in populations]
     points = profiles.select(*axes)
-    starts = _starting_centres(points, n_clusters, seed)
+    starts = _starting_centres(profiles, axes, n_clusters, seed)
     if not len(starts):
         return extend(profiles, cluster_no="bigint(NULL)", distance="double(NULL)")
 
@@ -48,7 +50,8 @@ def immune_profiles(
         gaps = zip(axes, map(literal, centre), strict=True)
         return " + ".join(f"pow({axis} - {position}, 2)" for axis, position in gaps)
 
-    distances = f"array({', '.join(map(squared_distance, _refine(points, starts)))})"
+    centres = _refine(points, starts, max_passes)
+    distances = f"array({', '.join(map(squared_distance, centres))})"
     assigned = extend(profiles, cluster=f"array_position({distances}, array_min({distances}))")
     clusters = aggregate(
         assigned,
@@ -71,19 +74,44 @@ def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.column_stack([((points - centre) ** 2).sum(axis=1) for centre in centres])
 
 
-def _starting_centres(points: DataFrame, n_clusters: int, seed: int) -> np.ndarray:
-    """The best few k-means++ runs on a priority sample of the distinct profiles."""
-    distinct = aggregate(points, points.columns, weight="count(*)")
-    ticket = f"xxhash64({seed}L, {listed(points.columns)})"
-    priority = f"weight * pow(2, 53) / (shiftrightunsigned({ticket}, 11) + 1)"
-    drawn = extend(distinct, priority=priority).orderBy(F.desc("priority"))
-    draw = np.array(drawn.take(_SEED_PROFILES), dtype=float)
-    if not len(draw):
-        return draw
-    sample, weights = draw[:, :-2], draw[:, -2]
-    if len(draw) == _SEED_PROFILES:
-        weights = np.maximum(weights, draw[-1, -1])
+def _draw_candidates(points: DataFrame, candidates: np.ndarray) -> np.ndarray:
+    """Draw points in proportion to their squared distance from the nearest of ``candidates``.
 
+    The last column of ``points`` is an exponential waiting time. It is divided by that distance,
+    and the shortest waits win, first within each batch and then among the batches' winners.
+    """
+
+    def winners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for matrix in map(as_matrix, batches):
+            odds = np.ones(len(matrix))
+            if len(candidates):
+                odds = _squared_distances(matrix[:, :-1], candidates).min(axis=1)
+            matrix, waits = matrix[odds > 0, :-1], matrix[odds > 0, -1] / odds[odds > 0]
+            first = np.argsort(waits)[:_CANDIDATES_PER_DRAW]
+            found = pa.array(matrix[first].tolist(), pa.list_(pa.float64()))
+            yield pa.record_batch({"wait": waits[first], "point": found})
+
+    drawn = points.mapInArrow(winners, "wait double, point array<double>").orderBy("wait")
+    found = [row.point for row in drawn.take(_CANDIDATES_PER_DRAW)]
+    return np.unique(np.vstack([candidates, *found]), axis=0)
+
+
+def _starting_centres(
+    profiles: DataFrame, axes: Sequence[str], n_clusters: int, seed: int
+) -> np.ndarray:
+    """The best few k-means++ runs on the candidates, weighted by the profiles nearest to each."""
+    sample = np.empty((0, len(axes)))
+    for draw in range(n_clusters + 1):
+        uniform = f"(shiftrightunsigned(xxhash64({seed}L, {draw}, subject), 12) + 0.5D) / {2**52}"
+        sample = _draw_candidates(profiles.selectExpr(*axes, f"-ln({uniform}) AS wait"), sample)
+    if not len(sample):
+        return sample
+
+    def count_nearest(batch: pa.RecordBatch) -> np.ndarray:
+        nearest = _squared_distances(as_matrix(batch), sample).argmin(axis=1)
+        return np.bincount(nearest, minlength=len(sample))
+
+    weights = sum_over_batches(profiles.select(*axes), count_nearest, (len(sample),))
     random = np.random.default_rng(seed)
     size = min(n_clusters, len(sample))
     runs = dict(_local_run(sample, weights, size, random) for _ in range(_STARTS_TRIED))
@@ -99,29 +127,29 @@ def _local_run(
         centres = np.vstack([centres, random.choice(points, p=odds / odds.sum())])
         odds = weights * _squared_distances(points, centres).min(axis=1)
     distances = _squared_distances(points, centres)
-    for _ in range(_MAX_PASSES):
+    while True:
         members = np.eye(size)[distances.argmin(axis=1)].T * weights
         means = members @ points / members.sum(axis=1, keepdims=True)
         to_means = _squared_distances(points, means)
-        if np.array_equal(means, centres) or len(np.unique(to_means.argmin(axis=1))) < size:
-            break
+        cost, lowered = weights @ distances.min(axis=1), weights @ to_means.min(axis=1)
+        if lowered >= cost or len(np.unique(to_means.argmin(axis=1))) < size:
+            return cost, centres
         centres, distances = means, to_means
-    return weights @ distances.min(axis=1), centres
 
 
-def _refine(points: DataFrame, centres: np.ndarray) -> np.ndarray:
+def _refine(points: DataFrame, centres: np.ndarray, max_passes: int) -> np.ndarray:
     """Run Lloyd's algorithm from all starts at once until the cheapest one has settled."""
     previous = None
-    for _ in range(_MAX_PASSES):
+    for _ in range(max_passes):
         sums = _lloyd_pass(points, centres, centres if previous is None else previous)
         totals, sizes, costs, moved = sums[..., :-3], sums[..., -3], sums[..., -2], sums[..., -1]
         emptied = (sizes == 0).any(axis=1)
         best = np.lexsort([costs.sum(axis=1), emptied])[0]
         if previous is not None and moved[best].sum() <= _UNSETTLED_SHARE * sizes[best].sum():
-            break
+            return previous[best]
         means = totals / np.maximum(sizes, 1)[..., None]
         previous, centres = centres, np.where(sizes[..., None] > 0, means, centres)
-    return previous[best]
+    raise NotConverged(f"The clusters did not settle in {max_passes} passes.")
 
 
 def _lloyd_pass(points: DataFrame, centres: np.ndarray, previous: np.ndarray) -> np.ndarray:

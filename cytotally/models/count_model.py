@@ -5,108 +5,120 @@ For each population, a sample's count has the mean
     total_count * exp(intercept + responder + time + responder_time + project + subject)
 
 and the variance ``mean + dispersion * mean ** 2``, where the project and subject terms are normal.
-The fit is by penalized quasi-likelihood (Breslow and Clayton, 1993). In each pass, tasks solve for
-their own subjects' terms and eliminate them, leaving a few sums per project. The subjects' terms
-are never stored or collected.
+The fit is by penalized quasi-likelihood (Breslow and Clayton, 1993). Each pass sums all samples,
+each at its own time, per subject; eliminates the subjects' terms and sums per project; and
+eliminates the projects' terms and sums per population. Only those last sums are collected. The
+terms of subjects and projects stay in tables, and catch up with the step in the next pass.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from itertools import product
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
+from cytotally.errors import NotConverged
 from cytotally.functions.distributions import normal_two_sided
-from cytotally.functions.sql import aggregate, extend, position_in
-from cytotally.models.features import sum_over_batches
+from cytotally.functions.sql import aggregate, array_of, extend, position_in
+from cytotally.operators.skew import join_table
 from cytotally.schema import POPULATIONS, TIME
-from cytotally.sources.scratch import checkpoint
+from cytotally.sources.scratch import as_table
 from cytotally.sources.tables import small_table
 
-TERMS = ("intercept", "responder", "time", "responder_time")
+# Each term with the powers of the responder indicator and of time that it multiplies.
+TERMS = {"intercept": (0, 0), "responder": (1, 0), "time": (0, 1), "responder_time": (1, 1)}
 
-# Project terms are parameters that every task receives.
-_MOST_PROJECTS = 20_000
-_MAX_PASSES = 40
 _LEAST_VARIANCE = 1e-10
 
 # The fit ends when no parameter moves by more than this share of its standard error.
 _SETTLED = 0.05
 
-# One pass gives these sums per project: the information matrix and score of the four terms, then
-# those of the subject variance and the dispersion.
-_SUMS_SHAPE = (8, len(TERMS))
+_PROJECT = ["population_no", "project_id"]
+_SUBJECT = [*_PROJECT, "subject", "responder"]
+_TERM_NUMBERS = range(len(TERMS))
+
+# What each subject adds to the information and score of the subject variance and the dispersion,
+# and how far its own term still is from its optimum.
+_VARIANCE_SUMS = {
+    "about_subjects": "pow(weight_0 * kept, 2)",
+    "about_both": "weight_squares * kept * kept",
+    "about_dispersion": (
+        "weight_squares - 2 * leeway * weight_cubes + pow(leeway * weight_squares, 2)"
+    ),
+    "for_subjects": "pow(pull_0 - own_step * weight_0, 2) - weight_0 * kept",
+    "for_dispersion": (
+        "pull_squares - 2 * own_step * pull_weights - weight_0"
+        " + (own_step * own_step + leeway) * weight_squares"
+    ),
+    "unrest": "own_step * own_step / leeway",
+}
 
 _SCHEMA = (
-    "population string, term string, log_ratio double, std_error double, dispersion double, "
-    "subject_variance double, project_variance double, n_samples bigint, n_subjects bigint, "
+    "population string, term string, log_ratio double, std_error double, subject_variance double, "
+    "dispersion double, project_variance double, n_samples bigint, n_subjects bigint, "
     "n_projects bigint, converged boolean"
 )
 
 
 @dataclass
 class _Fit:
-    """The current parameters of one population."""
+    """The current parameters of one population, with time counted from the middle of the data."""
 
+    sizes: Row
     coefficients: np.ndarray
-    projects: np.ndarray
-    errors: np.ndarray
-    dispersion: float = 0.05
-    subject_variance: float = 0.05
-    project_variance: float = 0.05
+    step: np.ndarray = field(default_factory=lambda: np.zeros(len(TERMS)))
+    covariance: np.ndarray | None = None
+    # Of the subjects, the dispersion and the projects; and how each last moved.
+    variances: np.ndarray = field(default_factory=lambda: np.full(3, 0.05))
+    moves: np.ndarray = field(default_factory=lambda: np.zeros(3))
     converged: bool = False
 
 
-def differential_abundance(view: DataFrame, populations: Sequence[str] = POPULATIONS) -> DataFrame:
+def differential_abundance(
+    view: DataFrame, populations: Sequence[str] = POPULATIONS, max_passes: int = 100
+) -> DataFrame:
     """Per population and term: its ``log_ratio``, the ``ratio`` itself and a Wald p-value.
 
     ``responder`` compares the arms at time 0 and ``responder_time`` their trends per unit of time.
     A term that the data cannot tell from the earlier ones is null. A population without any cells
-    gives no rows.
+    gives no rows. Raises ``NotConverged`` if ``max_passes`` do not settle every population.
     """
-    subjects = checkpoint(_visits_by_subject(view, populations))
-    sizes = aggregate(
-        subjects,
-        ["population_no", "project_id"],
-        n_subjects="count(*)",
-        n_samples="sum(n_samples)",
-        share="sum(share)",
-    )
-    projects = sizes.limit(len(populations) * _MOST_PROJECTS + 1).toArrow().to_pandas()
-    project_ids = np.unique(projects["project_id"])
-    if len(project_ids) > _MOST_PROJECTS:
-        raise ValueError(f"The count model takes at most {_MOST_PROJECTS:,} projects.")
-
-    by_population = {int(number): rows for number, rows in projects.groupby("population_no")}
-    fits = {
-        number: _Fit(
-            np.array([np.log(rows["share"].sum() / rows["n_subjects"].sum()).round(3), 0, 0, 0]),
-            np.zeros(len(project_ids)),
-            np.full(len(TERMS), np.nan),
+    samples = as_table(
+        extend(
+            view.where("total_count > 0 AND response IS NOT NULL"),
+            population_no=f"int({position_in('population', populations)}) - 1",
+            responder="int(response = 'yes')",
         )
-        for number, rows in by_population.items()
-        if rows["share"].sum() > 0
-    }
-    for _ in range(_MAX_PASSES):
+        .where("population_no >= 0")
+        .selectExpr(*_SUBJECT, f"{TIME} AS time", "double(count)", "double(total_count) AS total")
+    )
+    middle, span = samples.selectExpr("rint(avg(time))", "double(max(time)) - min(time)").first()
+    samples = extend(samples, time=f"time - {middle or 0}D")
+    subjects, projects, fits = _start(samples)
+    for _ in range(max_passes):
         moving = {number: fit for number, fit in fits.items() if not fit.converged}
         if not moving:
             break
-        sums = _one_pass(subjects, moving, project_ids, len(populations))
-        for number, fit in moving.items():
-            moves = _update_effects(fit, sums[number]), _update_variances(fit, sums[number])
-            fit.converged = bool(max(moves) < _SETTLED)
+        subjects = as_table(_sum_subjects(samples, subjects, projects, moving))
+        projects = as_table(_sum_projects(subjects, moving))
+        for sums in _sum_populations(projects).collect():
+            _update(moving[sums.population_no], sums, span)
+    if not all(fit.converged for fit in fits.values()):
+        raise NotConverged(f"The count model did not converge in {max_passes} passes.")
 
     report = []
-    for number, fit in fits.items():
-        rows = by_population[number]
-        used = int(rows["n_samples"].sum()), int(rows["n_subjects"].sum()), len(rows)
-        variances = fit.dispersion, fit.subject_variance, fit.project_variance
-        for term, value, error in zip(TERMS, fit.coefficients, fit.errors, strict=True):
-            estimate = (None, None) if np.isnan(error) else (value, error)
-            report.append((populations[number], term, *estimate, *variances, *used, fit.converged))
+    for number, fit in sorted(fits.items()):
+        to_time_zero = np.eye(len(TERMS)) - middle * np.eye(len(TERMS), k=2)
+        values = to_time_zero @ fit.coefficients
+        errors = np.sqrt(np.diag(to_time_zero @ fit.covariance @ to_time_zero.T))
+        sizes = fit.sizes.n_samples, fit.sizes.n_subjects, fit.sizes.n_projects
+        for place, term in enumerate(TERMS):
+            known = fit.covariance[place, place] > 0
+            estimate = (values[place], errors[place]) if known else (None, None)
+            report.append((populations[number], term, *estimate, *fit.variances, *sizes, True))
     estimates = small_table(view.sparkSession, report, _SCHEMA)
     return estimates.selectExpr(
         *estimates.columns[:4],
@@ -116,99 +128,127 @@ def differential_abundance(view: DataFrame, populations: Sequence[str] = POPULAT
     )
 
 
-def _visits_by_subject(view: DataFrame, populations: Sequence[str]) -> DataFrame:
-    """One row per population and subject, with the list of its visits.
+def _start(samples: DataFrame) -> tuple[DataFrame, DataFrame, dict[int, _Fit]]:
+    """Every subject at the ``level`` of its own pooled share, and no project effects."""
+    subjects = aggregate(
+        samples,
+        _SUBJECT,
+        n_samples="count(*)",
+        has_cells="sum(count) > 0",
+        level="ln((sum(count) + 0.5) / (sum(total) + 1))",
+        **dict.fromkeys(["own_step", "leeway", "weight_0", "weight_1"], "0D"),
+    )
+    subjects = as_table(subjects)
+    zeros = ["project_term", "project_pull", "project_leeway"]
+    zeros += [f"information_0_{term}" for term in _TERM_NUMBERS]
+    projects = as_table(extend(subjects.select(*_PROJECT).distinct(), **dict.fromkeys(zeros, "0D")))
+    sizes = aggregate(
+        subjects,
+        ["population_no"],
+        n_samples="sum(n_samples)",
+        n_subjects="count(*)",
+        n_projects="count(DISTINCT project_id)",
+        level="round(avg(level), 3)",
+        has_cells="any(has_cells)",
+    ).where("has_cells")
+    fits = {row.population_no: _Fit(row, np.array([row.level, 0, 0, 0])) for row in sizes.collect()}
+    return subjects, projects, fits
+
+
+def _parameters(fits: dict[int, _Fit], name: str) -> list[str]:
+    """An expression for each element of a vector of the row's own population."""
+    table = np.zeros((max(fits) + 1, len(getattr(next(iter(fits.values())), name))))
+    table[list(fits)] = [getattr(fit, name) for fit in fits.values()]
+    return [f"{array_of(column)}[population_no]" for column in table.T]
+
 
-    Samples whose times agree to three significant digits are pooled into a visit, which bounds the
-    list however often a subject was sampled. ``dilution`` is the factor by which pooling lessens
-    the dispersion.
+def _sum_subjects(
+    samples: DataFrame, subjects: DataFrame, projects: DataFrame, fits: dict[int, _Fit]
+) -> DataFrame:
+    """Let the terms of projects and subjects follow the last step, and weigh all samples anew.
+
+    A subject's ``level`` is its whole log share at the middle time, fixed terms included.
     """
-    subject = ["population_no", "project_id", "subject", "responder"]
-    samples = extend(
-        view.where("total_count > 0 AND response IS NOT NULL"),
-        population_no=f"{position_in('population', populations)} - 1",
-        responder="int(response = 'yes')",
-        visit=f"""if({TIME} BETWEEN -999 AND 999,
-            {TIME}, double(format_string('%.2e', double({TIME}))))""",
+    step, coefficient = _parameters(fits, "step"), _parameters(fits, "coefficients")
+    subject_variance, dispersion, _ = _parameters(fits, "variances")
+    absorbed = " + ".join(f"information_0_{term} * {step[term]}" for term in _TERM_NUMBERS)
+    moved = projects.where(f"array_contains({array_of(fits)}, population_no)").selectExpr(
+        *_PROJECT, "project_term", f"project_leeway * (project_pull - ({absorbed})) AS project_step"
     )
-    visits = aggregate(
-        samples.where("population_no >= 0"),
-        [*subject, "visit"],
-        n_samples="count(*)",
-        time=f"avg({TIME})",
-        count="sum(double(count))",
-        total="sum(double(total_count))",
-        dilution="sum(pow(total_count, 2)) / pow(sum(double(total_count)), 2)",
+    lines = subjects.select(*_SUBJECT, "level", "own_step", "leeway", "weight_0", "weight_1")
+    joined = join_table(samples, lines, _SUBJECT, spread_by="time, count, total")
+    joined = join_table(joined, moved, _PROJECT, "subject, time, count", keys_from=samples)
+    shift = f"({step[0]} + responder * {step[1]} + project_step)"
+    tilt = f"({step[2]} + responder * {step[3]})"
+    rise = f"own_step + {shift} - leeway * (weight_0 * {shift} + weight_1 * {tilt})"
+    levelled = extend(
+        joined,
+        level=f"level + greatest(-1, least(1, {rise}))",
+        project_term="project_term + project_step",
+    )
+    log_share = f"level + time * ({coefficient[2]} + responder * {coefficient[3]})"
+    weighed = extend(
+        extend(levelled, mean=f"total * exp(greatest(-40, least(40, {log_share})))"),
+        weight=f"mean / (1 + {dispersion} * mean)",
+        pull=f"(count - mean) / (1 + {dispersion} * mean)",
+    )
+    sums = aggregate(
+        weighed,
+        [*_SUBJECT, "level", "project_term"],
+        **{f"weight_{power}": f"sum(weight * pow(time, {power}))" for power in range(3)},
+        **{f"pull_{power}": f"sum(pull * pow(time, {power}))" for power in range(2)},
+        weight_squares="sum(weight * weight)",
+        weight_cubes="sum(weight * weight * weight)",
+        pull_squares="sum(pull * pull)",
+        pull_weights="sum(pull * weight)",
+    )
+    own_term = f"(level - {coefficient[0]} - responder * {coefficient[1]} - project_term)"
+    return extend(
+        extend(sums, leeway=f"1 / (weight_0 + 1 / {subject_variance})"),
+        kept=f"leeway / {subject_variance}",
+        own_step=f"leeway * (pull_0 - {own_term} / {subject_variance})",
+    )
+
+
+def _sum_projects(subjects: DataFrame, fits: dict[int, _Fit]) -> DataFrame:
+    """Each project's information and score for the terms, with its subjects' terms eliminated."""
+    sums = dict(_VARIANCE_SUMS)
+    for i, (arm, power) in enumerate(TERMS.values()):
+        sums[f"score_{i}"] = f"pow(responder, {arm}) * (pull_{power} - own_step * weight_{power})"
+        for j, (other_arm, other) in list(enumerate(TERMS.values()))[i:]:
+            left = "weight_2 - leeway * pow(weight_1, 2)" if power else f"kept * weight_{other}"
+            sums[f"information_{i}_{j}"] = f"pow(responder, {arm + other_arm}) * ({left})"
+    totals = {name: f"sum({value})" for name, value in sums.items()}
+    variance = _parameters(fits, "variances")[2]
+    # A project's term enters its samples just as the intercept does.
+    return extend(
+        aggregate(subjects, [*_PROJECT, "project_term"], **totals),
+        project_leeway=f"1 / (information_0_0 + 1 / {variance})",
+        project_kept=f"1 / (information_0_0 * {variance} + 1)",
+        project_pull=f"score_0 - project_term / {variance}",
     )
+
+
+def _sum_populations(projects: DataFrame) -> DataFrame:
+    """The same sums with the projects' terms eliminated, and ``products`` for their variance."""
+    links = [f"information_0_{term}" for term in _TERM_NUMBERS]
+    evidence = ["(score_0 + information_0_0 * project_term)", *links]
+    arrays = {
+        "score": [f"score_{i} - project_leeway * {links[i]} * project_pull" for i in _TERM_NUMBERS],
+        "information": [
+            f"information_{i}_{j} - project_leeway * {links[i]} * {links[j]}"
+            for i, j in map(sorted, product(_TERM_NUMBERS, repeat=2))
+        ],
+        "products": [
+            f"pow(project_kept, 2) * {a} * {b}" for a, b in map(sorted, product(evidence, repeat=2))
+        ],
+    }
     return aggregate(
-        visits,
-        subject,
-        n_samples="sum(n_samples)",
-        share="sum(count) / sum(total)",
-        visits="sort_array(collect_list(struct(time, count, total, dilution)))",
-    ).drop("subject")
-
-
-def _one_pass(
-    subjects: DataFrame, fits: dict[int, _Fit], project_ids: np.ndarray, n_populations: int
-) -> np.ndarray:
-    shape = (n_populations, len(project_ids), *_SUMS_SHAPE)
-
-    def measure(batch: pa.RecordBatch) -> np.ndarray:
-        sums = np.zeros(shape)
-        for number, fit in fits.items():
-            own = batch.filter(batch["population_no"].to_numpy() == number)
-            if own.num_rows:
-                project = np.searchsorted(project_ids, own["project_id"].to_numpy())
-                np.add.at(sums[number], project, _subject_sums(own, fit, fit.projects[project]))
-        return sums
-
-    return sum_over_batches(subjects, measure, shape)
-
-
-def _subject_sums(subjects: pa.RecordBatch, fit: _Fit, project_terms: np.ndarray) -> np.ndarray:
-    """Each subject's information and scores, with its own term solved for and eliminated."""
-    visits = subjects["visits"]
-    n_visits = visits.value_lengths().to_numpy()
-    time, count, total, dilution = (part.to_numpy() for part in visits.flatten().flatten())
-    owner = np.repeat(np.arange(len(n_visits)), n_visits)
-    responder = subjects["responder"].to_numpy()[owner]
-    design = np.column_stack([np.ones_like(time), responder, time, responder * time])
-    expected_log_share = design @ fit.coefficients + project_terms[owner]
-
-    def by_subject(values: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(values, np.cumsum(n_visits) - n_visits)
-
-    extra, precision = fit.dispersion * dilution, 1 / fit.subject_variance
-    own_terms = np.zeros(len(n_visits))
-    for attempt in range(1, 101):
-        mean = total * np.exp(np.clip(expected_log_share + own_terms[owner], -40, 40))
-        pull = (count - mean) / (1 + extra * mean)
-        bend = mean * (1 + extra * count) / (1 + extra * mean) ** 2
-        step = (by_subject(pull) - precision * own_terms) / (by_subject(bend) + precision)
-        if np.abs(step).max() < 1e-9:
-            break
-        own_terms += np.clip(step, -(attempt**-0.5), attempt**-0.5)
-
-    weight = mean / (1 + extra * mean)
-    total_weight = by_subject(weight)
-    leeway = 1 / (total_weight + precision)
-    kept = precision * leeway
-    weighted = design * weight[:, None]
-    along = by_subject(weighted)
-    diluted = by_subject(dilution * weight**2)
-
-    sums = np.zeros((len(n_visits), *_SUMS_SHAPE))
-    sums[:, :4] = by_subject(weighted[:, :, None] * design[:, None])
-    sums[:, :4] -= leeway[:, None, None] * along[:, :, None] * along[:, None]
-    sums[:, 4] = by_subject(design * pull[:, None])
-    sums[:, 5, 0] = (total_weight * kept) ** 2
-    sums[:, 5, 1] = sums[:, 6, 0] = diluted * kept**2
-    sums[:, 6, 1] = by_subject((dilution * weight) ** 2 * (1 - 2 * leeway[owner] * weight))
-    sums[:, 6, 1] += (leeway * diluted) ** 2
-    sums[:, 7, 0] = by_subject(pull) ** 2 - total_weight * kept
-    sums[:, 7, 1] = by_subject(dilution * (pull**2 - weight)) + leeway * diluted
-    return sums
+        projects,
+        ["population_no"],
+        **{name: f"sum({name})" for name in _VARIANCE_SUMS},
+        **{name: f"array({', '.join(f'sum({x})' for x in xs)})" for name, xs in arrays.items()},
+    )
 
 
 def _newton_step(information: np.ndarray, score: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -228,40 +268,36 @@ def _newton_step(information: np.ndarray, score: np.ndarray) -> tuple[np.ndarray
     return covariance @ score, covariance
 
 
-def _update_effects(fit: _Fit, sums: np.ndarray) -> float:
-    """Move the terms, the project effects and their variance; tell by how many standard errors."""
-    information, score = sums[:, :4], sums[:, 4]
-    # A project's effect enters its rows just as the intercept does.
-    link, own_weight = information[:, 0], information[:, 0, 0]
-    variance = max(fit.project_variance, 1e-4)
-    for _ in range(50):
-        leeway = 1 / (own_weight + 1 / variance)
-        pull = score[:, 0] - fit.projects / variance
-        step, covariance = _newton_step(
-            information.sum(axis=0) - (link.T * leeway) @ link,
-            score.sum(axis=0) - link.T @ (leeway * pull),
-        )
-        project_step = leeway * (pull - link @ step)
-        uncertainty = leeway + leeway**2 * ((link @ covariance) * link).sum(axis=1)
-        freedom = (1 - uncertainty / variance).sum()
-        squares = ((fit.projects + project_step) ** 2).sum()
-        variance = max(squares / freedom if freedom > 1e-6 else 0, _LEAST_VARIANCE)
-
-    damping = max(1, np.abs(step[:2]).max(), np.abs(project_step).max())
-    fit.coefficients += step / damping
-    fit.projects += project_step / damping
-    fit.project_variance = float(variance)
-    fit.errors = np.sqrt(np.where(np.diag(covariance) > 0, np.diag(covariance), np.nan))
-    return np.nanmax(np.abs(step) / fit.errors, initial=0)
-
-
-def _update_variances(fit: _Fit, sums: np.ndarray) -> float:
-    """Take a scoring step for the subject variance and the dispersion; tell how large it was."""
-    total = sums.sum(axis=0) / 2
-    information, score = total[5:7, :2], total[7, :2]
-    old = np.array([fit.subject_variance, fit.dispersion])
-    free = (old > _LEAST_VARIANCE) | (score > 0)
-    step, _ = _newton_step(information * np.outer(free, free), score)
-    new = np.maximum(np.clip(old + step, old / 10, old * 10), _LEAST_VARIANCE)
-    fit.subject_variance, fit.dispersion = new.tolist()
-    return (np.abs(new - old) * np.sqrt(np.abs(np.diag(information)))).max()
+def _update(fit: _Fit, sums: Row, span: float) -> None:
+    """Take a scoring step for the terms and the variances, and see whether they have settled."""
+    size = len(TERMS)
+    step, fit.covariance = _newton_step(np.reshape(sums.information, (size, size)), sums.score)
+    fit.step = step / max(1, np.abs(step[2:]).max() * span / 4)
+    fit.coefficients += fit.step
+
+    products, residual = np.reshape(sums.products, (size + 1, size + 1)), np.r_[1, -step]
+    freedom = sums.information[0] - np.sum(products[1:, 1:] * fit.covariance)
+    for_projects = residual @ products @ residual - freedom
+    score = np.array([sums.for_subjects, sums.for_dispersion, for_projects])
+    information = np.diag([sums.about_subjects, sums.about_dispersion, products[1, 1]])
+    information[0, 1] = information[1, 0] = sums.about_both
+    moves = _bounded_step(fit.variances, information, score)
+    distances = [
+        *np.abs(step[step != 0]) / np.sqrt(np.diag(fit.covariance)[step != 0]),
+        *np.abs(moves) * np.sqrt(np.abs(np.diag(information)) / 2),
+        np.sqrt(sums.unrest / fit.sizes.n_subjects),
+    ]
+    fit.converged = bool(np.max(distances) < _SETTLED)
+    # A variance that turns back has overshot, and goes only half the way.
+    fit.moves = np.where(moves * fit.moves < 0, moves / 2, moves)
+    fit.variances += fit.moves
+
+
+def _bounded_step(variances: np.ndarray, information: np.ndarray, score: np.ndarray) -> np.ndarray:
+    """The scoring step, by coordinate descent, with no variance changing more than tenfold."""
+    lowest, highest = np.maximum(variances / 10, _LEAST_VARIANCE) - variances, 9 * variances
+    step = np.zeros(len(variances))
+    for place in np.tile(np.flatnonzero(np.diag(information) > 0), 200):
+        change = (score[place] - information[place] @ step) / information[place, place]
+        step[place] = min(max(step[place] + change, lowest[place]), highest[place])
+    return step

@@ -1,9 +1,10 @@
 """Whether dropout changes the responder comparison, by multiple imputation.
 
-A subject's shares at the scheduled visits are taken as jointly normal, with a mean per arm and a
-common covariance, and as missing at random. For each imputation the model is fitted by EM to a
-Bayesian bootstrap of the assessed subjects, from sums per pattern of missed visits. Tasks then draw
-every missing response and visit, the rank test is repeated, and Rubin's rules pool the results.
+A subject's shares at a visit are taken as its arm's course over time, plus a lasting term of its
+own, plus noise; both are normal, and visits are missing at random. For each imputation the model is
+fitted by EM to a Bayesian bootstrap of the assessed subjects, from sums per number of attended
+visits. Tasks then draw every missing response and visit, the rank test is repeated, and Rubin's
+rules pool the results.
 """
 
 from __future__ import annotations
@@ -15,92 +16,156 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from cytotally.errors import NotConverged
 from cytotally.functions.distributions import normal_two_sided
 from cytotally.functions.numbers import PPM_PER_PERCENT, percent
-from cytotally.functions.sql import aggregate, array_of, extend, literal, one_of, quoted
-from cytotally.models.features import as_matrix, sum_over_batches
+from cytotally.functions.sql import aggregate, array_of, extend, literal, quoted
+from cytotally.models.features import sum_over_batches
 from cytotally.operators.comparison import ALPHA, population_rows
 from cytotally.operators.frequencies import as_shares
 from cytotally.operators.rank_tests import arm_histogram, mann_whitney, with_empty_groups
+from cytotally.operators.visits import assign_visits, missed_visits
 from cytotally.schema import POPULATIONS, TIME
 from cytotally.session import shuffle_partitions
 from cytotally.sources.scratch import checkpoint
 
-# The times of the visits that the protocol asks of every subject.
-SCHEDULE = (0, 7, 14, 28)
-
 # The imputation number that stands for the data as observed.
 _OBSERVED = 0
 
-# Each fit is steadied by as much uncorrelated noise as this many subjects would bring.
+# An arm's course is a broken line, with a knot at each of this many best attended planned times.
+_KNOTS = 8
+
+# Each fit is steadied by as much uncorrelated noise as this many subjects would bring, and by a
+# slight pull between neighbouring knots, which decides those that an arm never attended.
 _PRIOR_SUBJECTS = 1.0
-_EM_STEPS = 200
+_SMOOTHING = 1e-4
 
 
 class _Model(NamedTuple):
-    """The chance of responding, the mean shares of either arm, and their covariance."""
+    """A fit, in ``axes`` along which noise has variance 1 and a subject's term ``lasting``."""
 
     response_rate: float
-    means: np.ndarray
-    covariance: np.ndarray
+    axes: np.ndarray
+    lasting: np.ndarray
+    courses: np.ndarray
+
+
+class _Subjects:
+    """A batch of subjects. Per attended visit: the ``owner``, knot ``weights`` and ``shares``."""
+
+    def __init__(self, batch: pa.RecordBatch, knots: Sequence[int]):
+        self.keys = batch["key"].to_numpy()
+        self.responder = batch["responder"].to_numpy(zero_copy_only=False)
+        self.owner = batch["attended"].value_parent_indices().to_numpy()
+        times, shares = batch["attended"].flatten().flatten()
+        self.weights = _knot_weights(times, knots)
+        # The last share is left out, since the others determine it.
+        self.shares = shares.flatten().to_numpy().reshape(len(times), -1)[:, :-1]
+        self.n_attended = np.bincount(self.owner)[:, None]
+        self.n_missed = batch["missed"].value_lengths().to_numpy()[:, None]
+        self.mean_weights = self._totals(self.owner, self.weights) / self.n_attended
+        self.mean_shares = self._totals(self.owner, self.shares) / self.n_attended
+        self.missed_weights = self._totals(
+            batch["missed"].value_parent_indices().to_numpy(),
+            _knot_weights(batch["missed"].flatten(), knots),
+        )
+
+    def _totals(self, owner: np.ndarray, values: np.ndarray) -> np.ndarray:
+        totals = np.zeros((len(self.keys), values.shape[1]))
+        np.add.at(totals, owner, values)
+        return totals
+
+
+def _knot_weights(times: pa.Array, knots: Sequence[int]) -> np.ndarray:
+    return np.column_stack([np.interp(times, knots, unit) for unit in np.eye(len(knots))])
 
 
 def compare_with_imputation(
     complete: DataFrame,
-    schedule: Sequence[int] = SCHEDULE,
+    schedules: DataFrame,
     n_imputations: int = 20,
     alpha: float = ALPHA,
     seed: int = 0,
     populations: Sequence[str] = POPULATIONS,
+    max_steps: int = 20_000,
 ) -> DataFrame:
-    """Compare the arms' mean shares over the ``schedule``, as observed and with the gaps filled.
+    """Compare the arms' mean shares over all planned visits, as observed and with the gaps filled.
 
-    ``superiority`` is the chance that a responder's mean exceeds a non-responder's.
+    Each sample counts for the visit of its project's schedule in whose window it was taken. Those
+    outside every window are counted as ``n_samples_unused``, and a subject takes part if it has any
+    other. ``superiority`` is the chance that a responder's mean exceeds a non-responder's.
     ``missing_information`` is the part of the pooled variance that is due to the gaps, and
-    ``conclusion_changed`` tells whether filling them moves p across ``alpha``. A subject takes part
-    if it attended at least one scheduled visit.
+    ``conclusion_changed`` tells whether filling them moves p across ``alpha``. Raises
+    ``NotConverged`` if a fit needs more than ``max_steps``.
     """
-    shares = {
-        f"share_{visit}_{place}": percent(f"avg(if({TIME} = {time}, {quoted(name)}, NULL))")
-        for visit, time in enumerate(schedule)
-        for place, name in enumerate(populations)
-    }
-    attended = as_shares(complete.where(one_of(TIME, schedule)), populations)
-    subjects = checkpoint(
-        aggregate(attended, ["subject", "response"], **shares).selectExpr(
-            f"xxhash64({seed}L, subject) AS key", "double(response = 'yes') AS responder", *shares
-        )
-    )
-    missed = " + ".join(f"count_if(share_{visit}_0 IS NULL)" for visit in range(len(schedule)))
+    described = ["sample", "subject", "project_id", "response", TIME, *map(quoted, populations)]
+    shares = as_shares(complete, populations).select(described)
+    samples = checkpoint(assign_visits(shares, schedules))
+    used = samples.where("planned_time IS NOT NULL")
+    subjects = checkpoint(_visits_by_subject(samples, seed, populations))
     gaps = aggregate(
         subjects,
         [],
         n_subjects="count(*)",
         n_unassessed="count_if(responder IS NULL)",
-        n_missed_visits=missed,
+        n_missed_visits="coalesce(sum(size(missed)), 0)",
+        n_samples_used="coalesce(sum(n_samples), 0)",
+        n_samples_unused=f"{samples.count()} - coalesce(sum(n_samples), 0)",
+        most_visits="max(size(attended))",
         both_arms="min(responder) < max(responder)",
     ).first()
+    attendance = aggregate(used, ["planned_time"], rank="-count(*)").orderBy("rank", "planned_time")
+    knots = sorted(visit.planned_time for visit in attendance.take(_KNOTS))
 
-    shape = (len(schedule), len(populations))
-    models = _fit_models(subjects, shape, n_imputations) if gaps.both_arms else []
+    models = []
+    if gaps.both_arms:
+        sums = _bootstrap_sums(subjects, knots, len(populations), gaps.most_visits, n_imputations)
+        models = [_expectation_maximization(own, len(knots), max_steps) for own in sums]
     # Each subject turns into a hundred rows, so tasks are sized by that rather than by their input.
     spark = complete.sparkSession
     n_tasks = min(gaps.n_subjects // 1_000 + 1, shuffle_partitions(spark))
     dealt = subjects.repartition(n_tasks, "key")
-    filled = extend(_fill_in(dealt, models, shape), population=f"{array_of(populations)}[place]")
+    filled = extend(_fill_in(dealt, models, knots), population=f"{array_of(populations)}[place]")
     groups = extend(population_rows(spark, populations), imputation=f"{_OBSERVED}L")
     histogram = arm_histogram(filled, groups.columns, "responder", labels=(True, False))
     tests = mann_whitney(with_empty_groups(histogram, groups), groups.columns)
     pooled, level = _pool(tests, n_imputations), literal(alpha)
     return pooled.selectExpr(
         "population",
-        *(f"{gaps[name]}L AS {name}" for name in ("n_subjects", "n_unassessed", "n_missed_visits")),
+        *(f"{gaps[name]}L AS {name}" for name in gaps.asDict() if name.startswith("n_")),
         f"{len(models)}L AS n_imputations",
         *pooled.columns[1:],
         f"(observed_p_value < {level}) != (pooled_p_value < {level}) AS conclusion_changed",
     )
 
 
+def _visits_by_subject(samples: DataFrame, seed: int, populations: Sequence[str]) -> DataFrame:
+    """Each subject's mean shares at the visits it ``attended``, and the times it ``missed``."""
+    shares = ", ".join(percent(f"avg({quoted(name)})") for name in populations)
+    visits = aggregate(
+        samples.where("planned_time IS NOT NULL"),
+        ["subject", "response", "planned_time"],
+        n_samples="count(*)",
+        shares=f"array({shares})",
+    )
+    attended = aggregate(
+        visits,
+        ["subject", "response"],
+        n_samples="sum(n_samples)",
+        attended="sort_array(collect_list(struct(planned_time, shares)))",
+    )
+    missed = aggregate(
+        missed_visits(samples, "subject"), ["subject"], missed="collect_list(planned_time)"
+    )
+    return attended.join(missed, "subject", "left").selectExpr(
+        f"xxhash64({seed}L, subject) AS key",
+        "double(response = 'yes') AS responder",
+        "n_samples",
+        "attended",
+        "coalesce(sort_array(missed), array()) AS missed",
+    )
+
+
 def _pool(tests: DataFrame, n_imputations: int) -> DataFrame:
     """Rubin's rules on the superiority of each imputation, beside the observed result."""
     superiority = "try_divide(u_statistic, n_pairs)"
@@ -133,124 +198,114 @@ def _uniforms(keys: np.ndarray, stream: int, width: int) -> np.ndarray:
     return (((state ^ (state >> np.uint64(31))) >> np.uint64(12)) + 0.5) / 2.0**52
 
 
-def _unpack(batch: pa.RecordBatch, shape: tuple[int, int]) -> tuple[np.ndarray, ...]:
-    """Keys, responses, shares by visit and population, and the attended visits as a bit pattern."""
-    matrix = as_matrix(batch)
-    shares = matrix[:, 2:].reshape(len(matrix), *shape)
-    patterns = ~np.isnan(shares[:, :, 0]) @ (1 << np.arange(shape[0]))
-    return batch["key"].to_numpy(), matrix[:, 1], shares, patterns
-
-
-def _free_shares(shares: np.ndarray) -> np.ndarray:
-    """One row per subject without each visit's last share, which the others determine."""
-    return shares[:, :, :-1].reshape(len(shares), -1).copy()
+def _bootstrap_sums(
+    subjects: DataFrame, knots: Sequence[int], n_shares: int, most_visits: int, n_imputations: int
+) -> np.ndarray:
+    """Weighted products of the rows (knot weights in either arm, shares), per imputation.
 
-
-def _seen(pattern: int, shape: tuple[int, int]) -> np.ndarray:
-    """Which of the free shares a pattern of attended visits includes."""
-    return np.repeat((pattern >> np.arange(shape[0])) % 2 == 1, shape[1] - 1)
-
-
-def _fit_models(subjects: DataFrame, shape: tuple[int, int], n_imputations: int) -> list[_Model]:
-    width = 2 + shape[0] * (shape[1] - 1)
-    sums_shape = (2 ** shape[0], n_imputations, width, width)
+    Entry 0 has those of the visits about their subject's mean, and entry ``n`` those of the means
+    of the subjects that attended ``n`` visits.
+    """
+    width = 2 * len(knots) + n_shares - 1
+    shape = (n_imputations, most_visits + 1, width, width)
 
     def measure(batch: pa.RecordBatch) -> np.ndarray:
-        keys, responder, shares, patterns = _unpack(batch, shape)
-        rows = np.column_stack([1 - responder, responder, np.nan_to_num(_free_shares(shares))])
-        weights = -np.log(_uniforms(keys, _OBSERVED, n_imputations))
-        sums = np.zeros(sums_shape)
-        for pattern in np.unique(patterns):
-            own = patterns == pattern
-            sums[pattern] = (weights[own].T[:, None] * rows[own].T) @ rows[own]
+        own = _Subjects(batch, knots)
+
+        def rows_of(arm: np.ndarray, weights: np.ndarray, shares: np.ndarray) -> np.ndarray:
+            return np.hstack([weights * (1 - arm[:, None]), weights * arm[:, None], shares])
+
+        means = rows_of(own.responder, own.mean_weights, own.mean_shares)
+        about_means = rows_of(own.responder[own.owner], own.weights, own.shares) - means[own.owner]
+        rows = np.vstack([about_means, means])
+        entries = np.r_[np.zeros_like(own.owner), own.n_attended[:, 0]]
+        draws = -np.log(_uniforms(own.keys, _OBSERVED, n_imputations))
+        draws, sums = np.vstack([draws[own.owner], draws]), np.zeros(shape)
+        for entry in np.unique(entries):
+            chosen = rows[entries == entry]
+            sums[:, entry] = [(chosen.T * draw) @ chosen for draw in draws[entries == entry].T]
         return sums
 
-    sums = sum_over_batches(subjects.where("responder IS NOT NULL"), measure, sums_shape)
-    return _expectation_maximization(sums, shape)
-
-
-def _expectation_maximization(sums: np.ndarray, shape: tuple[int, int]) -> list[_Model]:
-    """Fit all imputations' models from the products of arm indicators and shares per pattern."""
-    seen = np.array([_seen(pattern, shape) for pattern in range(len(sums))])
-    pattern_weights = sums[..., :2, :2].sum(axis=(2, 3))
-    everyone = sums.sum(axis=0)
-    arm_weights = np.diagonal(everyone[:, :2, :2], axis1=1, axis2=2)
-    seen_weights = np.maximum(pattern_weights.T @ seen, 1e-12)
-    centres = everyone[:, :2, 2:].sum(axis=1) / seen_weights
-    spreads = np.diagonal(everyone[:, 2:, 2:], axis1=1, axis2=2) / seen_weights - centres**2
-    prior = np.maximum(spreads, 1e-6)[:, None] * np.eye(seen.shape[1])
-
-    means, covariance = np.stack([centres, centres], axis=1), prior
-    for _ in range(_EM_STEPS):
-        expected = np.zeros_like(everyone)
-        for pattern in np.flatnonzero(pattern_weights.any(axis=1)):
-            gain, residual = _conditional(covariance, seen[pattern])
-            completion = np.zeros_like(everyone)
-            completion[:, :2, :2] = np.eye(2)
-            completion[:, :2, 2:], completion[:, 2:, 2:] = means - means @ gain, gain
-            expected += completion.mT @ sums[pattern] @ completion
-            expected[:, 2:, 2:] += pattern_weights[pattern, :, None, None] * residual
-        before, means = means, expected[:, :2, 2:] / arm_weights[..., None]
-        scatter = expected[:, 2:, 2:] - means.mT @ expected[:, :2, 2:] + _PRIOR_SUBJECTS * prior
-        covariance = scatter / (arm_weights.sum(axis=1) + _PRIOR_SUBJECTS)[:, None, None]
-        if np.abs(means - before).max() < 1e-4:
-            break
-    rates = arm_weights[:, 1] / arm_weights.sum(axis=1)
-    return [_Model(*parts) for parts in zip(rates, means, covariance, strict=True)]
-
-
-def _conditional(covariance: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The regression of all shares on the ``seen`` ones, and the covariance that it leaves."""
-    gain, with_seen = np.zeros_like(covariance), covariance[..., seen, :]
-    gain[..., seen, :] = np.linalg.solve(with_seen[..., seen], with_seen)
-    return gain, covariance - covariance @ gain
-
-
-def _draw(
-    model: _Model, responder: np.ndarray, free: np.ndarray, seen: np.ndarray, uniforms: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Responses and free shares of subjects with one pattern, drawn wherever they are missing."""
-    no, yes = model.means[:, seen]
-    contrast = np.linalg.solve(model.covariance[seen][:, seen], yes - no)
-    evidence = (free[:, seen] - (yes + no) / 2) @ contrast
-    log_odds = np.log(model.response_rate / (1 - model.response_rate)) + evidence
+    return sum_over_batches(subjects.where("responder IS NOT NULL"), measure, shape)
+
+
+def _expectation_maximization(sums: np.ndarray, n_knots: int, max_steps: int) -> _Model:
+    """Alternate least squares for the courses with an EM step for the two covariances."""
+    split, visits = 2 * n_knots, np.arange(len(sums))[:, None]
+    # Knot weights add up to 1, so their products add up to the weight of the subjects.
+    n_subjects = sums[:, :split, :split].sum(axis=(1, 2)) * (visits[:, 0] > 0)
+    n_visits = n_subjects @ visits[:, 0]
+    overall = np.tensordot(np.maximum(visits[:, 0], 1), sums, 1) / n_visits
+    variances = np.diag(overall)[split:] - overall[:split, split:].sum(axis=0) ** 2
+    prior = np.diag(np.maximum(variances, 1e-6) / 2)
+    slopes = np.kron(np.eye(2), np.diff(np.eye(n_knots), axis=0))
+
+    noise = between = prior
+    for _ in range(max_steps):
+        whitening = np.linalg.inv(np.linalg.cholesky(noise)).T
+        lasting, rotation = np.linalg.eigh(whitening.T @ between @ whitening)
+        axes = whitening @ rotation
+        left = 1 / (1 + visits * lasting)
+        products = np.tensordot((np.maximum(visits, 1) * left).T, sums[:, :split], 1)
+        design = products[..., :split] + _SMOOTHING * slopes.T @ slopes
+        courses = np.linalg.solve(design, products[..., split:] @ axes.T[..., None])[..., 0].T
+
+        residual = np.vstack([-courses, axes])
+        squares, doubt = residual.T @ sums @ residual, n_subjects[:, None] * lasting * left
+        own = np.einsum("ni,nij,nj->ij", 1 - left, squares, 1 - left) + np.diag(doubt.sum(axis=0))
+        rest = np.einsum("ni,nij,nj->ij", np.maximum(visits, 1) * left, squares, left)
+        rest += np.diag((visits * doubt).sum(axis=0))
+        back, before = np.linalg.inv(axes), np.stack([between, noise])
+        between, noise = (
+            (back.T @ total @ back + _PRIOR_SUBJECTS * prior) / (n + _PRIOR_SUBJECTS)
+            for total, n in ((own, n_subjects.sum()), (rest, n_visits))
+        )
+        if np.abs(before - [between, noise]).max() < 1e-5 * prior.max():
+            rate = sums[1:, n_knots:split, n_knots:split].sum() / n_subjects.sum()
+            return _Model(rate, axes, lasting, courses.reshape(2, n_knots, -1))
+    raise NotConverged(f"An imputation model did not converge in {max_steps} steps.")
+
+
+def _draw(model: _Model, subjects: _Subjects, imputation: int) -> tuple[np.ndarray, np.ndarray]:
+    """Responses, and mean shares over all planned visits, drawn wherever they are missing."""
+    n_attended, n_missed = subjects.n_attended, subjects.n_missed
+    uniforms = _uniforms(subjects.keys, imputation, 1 + 2 * len(model.lasting))
+    left = 1 / (1 + n_attended * model.lasting)
+    gaps = subjects.shares @ model.axes - subjects.weights @ model.courses
+    mean_gaps = subjects.mean_shares @ model.axes - subjects.mean_weights @ model.courses
+    misfit = np.array([np.bincount(subjects.owner, (own**2).sum(axis=1)) for own in gaps])
+    misfit -= (n_attended * (1 - left) * mean_gaps**2).sum(axis=2)
+    log_odds = np.log(model.response_rate / (1 - model.response_rate)) + (misfit[0] - misfit[1]) / 2
     drawn = uniforms[:, 0] < np.exp(-np.logaddexp(0, -log_odds))
-    arm = np.where(np.isnan(responder), drawn, responder).astype(int)
+    arm = np.where(np.isnan(subjects.responder), drawn, subjects.responder).astype(int)
 
-    gain, residual = _conditional(model.covariance, seen)
-    variances, axes = np.linalg.eigh(residual)
+    expected = subjects.missed_weights @ model.courses + n_missed * (1 - left) * mean_gaps
     radius, angle = np.split(uniforms[:, 1:], 2, axis=1)
     normal = np.sqrt(-2 * np.log(radius)) * np.cos(2 * np.pi * angle)
-    noise = normal @ (axes * np.sqrt(np.maximum(variances, 0))) @ axes.T
-    guess = model.means[arm] + np.nan_to_num(free - model.means[arm]) @ gain + noise
-    return arm, np.where(seen, free, guess)
+    spread = np.sqrt(n_missed + n_missed**2 * model.lasting * left)
+    missed = (expected[arm, np.arange(len(arm))] + spread * normal) @ np.linalg.inv(model.axes)
+    return arm, (n_attended * subjects.mean_shares + missed) / (n_attended + n_missed)
 
 
-def _fill_in(subjects: DataFrame, models: list[_Model], shape: tuple[int, int]) -> DataFrame:
+def _fill_in(subjects: DataFrame, models: list[_Model], knots: Sequence[int]) -> DataFrame:
     """Each subject's response and mean shares, as observed and under every imputation."""
 
-    def as_batch(imputation: int, responder: np.ndarray, means: np.ndarray) -> pa.RecordBatch:
+    def as_batch(imputation: int, responder: np.ndarray, free: np.ndarray) -> pa.RecordBatch:
+        means = np.column_stack([free, 100 - free.sum(axis=1)])
         return pa.record_batch(
             {
                 "imputation": np.full(means.size, imputation),
-                "responder": np.repeat(responder == 1, shape[1]),
-                "place": np.tile(np.arange(shape[1], dtype=np.int32), len(means)),
+                "responder": np.repeat(responder == 1, means.shape[1]),
+                "place": np.tile(np.arange(means.shape[1], dtype=np.int32), len(means)),
                 "ppm": np.rint(np.clip(means, 0, 100).ravel() * PPM_PER_PERCENT).astype(np.int64),
             }
         )
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys, responder, shares, patterns = _unpack(batch, shape)
-            assessed = ~np.isnan(responder)
-            yield as_batch(_OBSERVED, responder[assessed], np.nanmean(shares, axis=1)[assessed])
+        for own in (_Subjects(batch, knots) for batch in batches):
+            assessed = ~np.isnan(own.responder)
+            yield as_batch(_OBSERVED, own.responder[assessed], own.mean_shares[assessed])
             for imputation, model in enumerate(models, start=1):
-                arm, free = responder.copy(), _free_shares(shares)
-                uniforms = _uniforms(keys, imputation, 1 + 2 * free.shape[1])
-                for pattern in np.unique(patterns):
-                    own, seen = patterns == pattern, _seen(pattern, shape)
-                    arm[own], free[own] = _draw(model, arm[own], free[own], seen, uniforms[own])
-                means = free.reshape(len(free), shape[0], -1).mean(axis=1)
-                yield as_batch(imputation, arm, np.column_stack([means, 100 - means.sum(axis=1)]))
+                yield as_batch(imputation, *_draw(model, own, imputation))
 
     return subjects.mapInArrow(fill, "imputation bigint, responder boolean, place int, ppm bigint")

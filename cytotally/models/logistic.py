@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from cytotally.errors import NotConverged
 from cytotally.functions.sql import extend, one_of, quoted
 from cytotally.models.features import as_matrix, sum_over_batches, weighted_sum
 from cytotally.operators.ordering import with_position
@@ -118,7 +119,7 @@ def _fit(
         if all(model.converged for model in models if model):
             return models
         sums = one_pass([model.raw_coefficients if model else zeros for model in models])
-    raise RuntimeError(f"The logistic model did not converge in {_MAX_PASSES} passes.")
+    raise NotConverged(f"The logistic model did not converge in {_MAX_PASSES} passes.")
 
 
 def response_coefficients(

@@ -24,9 +24,6 @@ from cytotally.sources.tables import small_table
 
 _SUBJECTS_PER_BUCKET = 2_048
 
-# NumPy draws hypergeometric numbers only from fewer items than this.
-_HYPERGEOMETRIC_LIMIT = 10**9
-
 
 def bootstrap_difference(
     view: DataFrame, n_replicates: int = 1_000, confidence: float = 0.95, seed: int = 0
@@ -159,6 +156,24 @@ def replicate_sums(
     return dict(zip(strata, totals["total"].to_numpy().reshape(shape), strict=True))
 
 
+def hypergeometric(
+    random: np.random.Generator, n_marked: int, n_items: int, draws: np.ndarray
+) -> np.ndarray:
+    """How many marked items each of ``draws`` takes without replacement, exactly and at any size.
+
+    Every item tosses a coin that picks about as many as are wanted. If it picks too many, the draw
+    goes on among those picked. Otherwise they are all taken, and it goes on among the others.
+    """
+    pool = np.outer([n_marked, n_items - n_marked], np.ones_like(draws))
+    taken = np.zeros_like(draws)
+    while draws.any():
+        picked = random.binomial(pool, draws / np.maximum(pool.sum(axis=0), 1))
+        fits = picked.sum(axis=0) <= draws
+        taken, draws = taken + fits * picked[0], draws - fits * picked.sum(axis=0)
+        pool = np.where(fits, pool - picked, picked)
+    return taken
+
+
 def _allot(
     sizes: np.ndarray, bucket: int, draws: np.ndarray, replace: bool, seed: list[int]
 ) -> np.ndarray:
@@ -170,13 +185,8 @@ def _allot(
         random = np.random.default_rng([*seed, start, end])
         if replace:
             to_lower = random.binomial(draws, lower / both)
-        elif both < _HYPERGEOMETRIC_LIMIT:
-            to_lower = random.hypergeometric(lower, both - lower, draws)
         else:
-            mean = draws * (lower / both)
-            spread = np.sqrt(mean * (1 - lower / both) * (1 - draws / both))
-            possible = np.maximum(draws - (both - lower), 0), np.minimum(draws, lower)
-            to_lower = np.clip(np.rint(random.normal(mean, spread)).astype(np.int64), *possible)
+            to_lower = hypergeometric(random, lower, both, draws)
         if bucket < middle:
             end, draws = middle, to_lower
         else:

@@ -19,6 +19,8 @@ from cytotally.operators.frequencies import (
     analysis_samples,
     analysis_view,
 )
+from cytotally.operators.skew import join_table
+from cytotally.operators.visits import visit_log
 from cytotally.schema import TIME
 from cytotally.sources.csv_files import write_csv
 from cytotally.sources.scratch import new_folder
@@ -100,6 +102,18 @@ def visit_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return longitudinal.retention(analysis_samples(open_study(spark, data_dir), TRIAL).rows)
 
 
+def assign_visit_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sample's planned visit and how far off it was taken, and every visit that was missed."""
+    study = open_study(spark, data_dir)
+    enrolled = study.subjects.select("subject_id", "project_id")
+    samples = join_table(study.samples, enrolled, ["subject_id"], spread_by="sample_id")
+    log = visit_log(
+        samples.withColumnsRenamed({"subject_id": "subject", "sample_id": "sample"}),
+        read_table(spark, data_dir, "visit_schedules"),
+    )
+    return log.withColumnsRenamed({"subject": "subject_id", "sample": "sample_id"})
+
+
 def treatment_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subject's periods on one treatment, which show who switched and when."""
     return longitudinal.treatment_episodes(open_study(spark, data_dir).samples)

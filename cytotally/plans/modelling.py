@@ -14,7 +14,7 @@ from cytotally.operators.cohorts import ASSESSED, BASELINE, EVERYONE, TRIAL, Coh
 from cytotally.operators.frequencies import analysis_samples, analysis_view
 from cytotally.sources.scratch import as_table, new_folder
 from cytotally.sources.store import open_study
-from cytotally.sources.tables import table_path
+from cytotally.sources.tables import read_table, table_path
 
 
 def _complete_samples(spark: SparkSession, data_dir: str, cohort: Cohort) -> DataFrame:
@@ -49,7 +49,8 @@ def permutation_test_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_missed_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the comparison still holds once missed visits and unknown responses are imputed."""
-    return compare_with_imputation(_complete_samples(spark, data_dir, TRIAL))
+    schedules = read_table(spark, data_dir, "visit_schedules")
+    return compare_with_imputation(_complete_samples(spark, data_dir, TRIAL), schedules)
 
 
 def response_logistic_model(spark: SparkSession, data_dir: str) -> DataFrame:

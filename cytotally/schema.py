@@ -74,6 +74,9 @@ INPUT_SCHEMAS = {
         "sexes array<string>, responses array<string>, treatments array<string>, "
         "sample_types array<string>, times array<bigint>"
     ),
+    "visit_schedules": (
+        "project_id bigint, planned_time bigint, earliest_time bigint, latest_time bigint"
+    ),
 }
 
 

@@ -119,6 +119,7 @@ def trial_tables(n_subjects: int = 400, seed: int = 1) -> Tables:
         "samples": samples,
         "cell_populations": list(enumerate(POPULATIONS, start=1)),
         "cell_counts": counts,
+        "visit_schedules": [(p, t, t - 3, t + 3) for p in range(1, 9) for t in (0, 7, 14, 28)],
     }
 
 
@@ -140,6 +141,10 @@ def awkward_tables(seed: int = 5) -> Tables:
         "sheet_rows": rng.sample(rows, len(rows)),
         "sheet_files": [(number, "sheet.csv", START, text) for number, text in enumerate(files)],
         "sample_picks": list(enumerate(picks)),
+        "visit_schedules": [
+            *((project, t, t - 1, t + 1) for project in (1, 2, 77) for t in (0, 14, 56)),
+            *[(3, 0, None, 7), (3, 14, 7, None), (4, 3, None, None), (4, 7, 7, 7), (99, 0, 0, 0)],
+        ],
         "cohort_specs": [
             {"cohort_name": "everyone", "conditions": []},
             {"cohort_name": "nobody", "conditions": [None]},

@@ -7,19 +7,18 @@ import pandas as pd
 import pytest
 from numpy.testing import assert_allclose
 
-from cytotally import POPULATIONS
-from cytotally.models.batch_effects import project_effects
+from cytotally import POPULATIONS, NotConverged
 from cytotally.models.clustering import immune_profiles
 from cytotally.models.count_model import differential_abundance
-from cytotally.models.imputation import SCHEDULE, compare_with_imputation
+from cytotally.models.imputation import compare_with_imputation
 from cytotally.models.neighbours import nearest_samples
-from cytotally.models.resampling import permutation_test, replicate_sums
+from cytotally.models.resampling import hypergeometric, permutation_test, replicate_sums
 from cytotally.operators.cohorts import BASELINE
-from cytotally.operators.frequencies import analysis_samples, analysis_view
+from cytotally.operators.frequencies import analysis_samples
 from cytotally.plans import modelling
 from cytotally.schema import TIME
 from cytotally.sources.store import open_study
-from tests.builders import trial_tables, write_tables
+from tests.builders import arrow_table, trial_tables, write_tables
 from tests.support import complete_samples, defined_frame, rows_of
 
 PANEL = list(POPULATIONS)
@@ -185,6 +184,18 @@ def test_there_are_no_more_clusters_than_distinct_profiles(spark):
     ]
 
 
+def test_a_tiny_distant_group_gets_a_cluster_of_its_own(spark):
+    rng = np.random.default_rng(3)
+    points = 20 + np.eye(5)[rng.integers(3, size=100_000)] + rng.normal(0, 0.05, (100_000, 5))
+    points[:3] = [96, 1, 1, 1, 1]
+    numbered = pd.DataFrame(points, columns=PANEL).reset_index(names="subject")
+    profiles = spark.createDataFrame(numbered)
+    smallest = immune_profiles(profiles).where("cluster_no = 4")
+    assert rows_of(smallest, "subject") == [(0,), (1,), (2,)]
+    with pytest.raises(NotConverged):
+        immune_profiles(profiles.where("subject < 10"), n_clusters=1, max_passes=1)
+
+
 def test_neighbours_equal_an_exhaustive_search(spark, trial_dir, baseline):
     points = (baseline[PANEL] * 10_000).round().to_numpy()
     ids, subjects, responses = baseline.reset_index()[["sample", "subject", "response"]].values.T
@@ -223,9 +234,6 @@ def test_project_effects_equal_a_plain_median_polish(spark, trial_dir, view, tmp
     both = polished.merge(written[["sample", "population", "corrected"]])
     assert_allclose(both["corrected"], both["percentage"] - both["effect"], atol=1e-9)
 
-    narrowed = project_effects(analysis_view(open_study(spark, trial_dir)), sweeps=1, most_sorted=0)
-    assert_allclose([row[2:] for row in rows_of(narrowed)], polish(1)[1], atol=1e-9)
-
 
 def test_bootstrap_interval_is_close_to_the_normal_one(spark, trial_dir, assessed):
     means = assessed.groupby(["population", "response", "subject"])["percentage"].mean()
@@ -256,6 +264,16 @@ def test_replicates_over_many_buckets_are_true_and_repeatable_draws(spark, repla
     assert np.array_equal(draw(subjects.repartition(3)), sums)
 
 
+def test_hypergeometric_draws_are_exact_for_few_items_and_for_a_trillion():
+    rng = np.random.default_rng(0)
+    shares = np.bincount(hypergeometric(rng, 3, 7, np.full(200_000, 4))) / 200_000
+    assert_allclose(shares, np.array([1, 12, 18, 4]) / 35, atol=0.004)
+    many = hypergeometric(rng, 4 * 10**11, 10**12, np.full(20_000, 5 * 10**11))
+    assert many.mean() == pytest.approx(2e11, abs=6000)
+    assert many.var() == pytest.approx(5e11 * 0.4 * 0.6 * 0.5, rel=0.04)
+    assert hypergeometric(rng, 2, 5, np.array([0, 5])).tolist() == [0, 2]
+
+
 def test_permutation_p_values_are_close_to_full_enumeration(spark):
     values = np.random.default_rng(4).normal(20, 3, (10, 5)).round(1)
     values[:4, 0] += 5
@@ -316,27 +334,68 @@ def test_count_model_recovers_the_parameters_of_simulated_counts(spark):
     assert fit["project_variance"].iloc[0] == pytest.approx(0.15**2, rel=0.3)
 
 
+def test_count_model_uses_true_times_and_any_number_of_projects(spark):
+    rng = np.random.default_rng(5)
+    subject, time = np.repeat(np.arange(21_000), 3), rng.choice([0, 7, 14, 28], 63_000)
+    log_share = -2 + 0.01 * time + rng.normal(0, 0.2, 21_000)[subject]
+    early = pd.DataFrame({"subject": subject, "project_id": subject % 20_500, TIME: time}).assign(
+        population="b_cell",
+        response=np.where(subject % 2, "yes", "no"),
+        count=rng.poisson(5000 * np.exp(log_share) * rng.gamma(50, 0.02, 63_000)),
+        total_count=5000,
+    )
+    views = map(spark.createDataFrame, [early, early.assign(**{TIME: time + 10_000})])
+    fits = [differential_abundance(view).toPandas() for view in views]
+    slopes = [fit.loc[2:, ["log_ratio", "std_error"]] for fit in fits]
+    assert_allclose(*slopes, rtol=1e-6)
+    assert_allclose(slopes[0]["log_ratio"], [0.01, 0], atol=5e-4)
+    assert tuple(fits[1].loc[0, ["n_samples", "n_projects"]]) == (63_000, 20_500)
+    with pytest.raises(NotConverged):
+        differential_abundance(spark.createDataFrame(early[:300]), max_passes=1)
+
+
+def visits_of(spark, rows, planned_times):
+    """Samples from (subject, response, time, *counts), and a schedule with three days' leeway."""
+    samples = pd.DataFrame(rows, columns=["subject", "response", TIME, *PANEL])
+    schedule = [(1, time, time - 3, time + 3) for time in planned_times]
+    return (
+        spark.createDataFrame(samples.assign(project_id=1).reset_index(names="sample")),
+        spark.createDataFrame(arrow_table("visit_schedules", schedule)),
+    )
+
+
 def test_imputation_undoes_a_difference_that_dropout_made_up(spark):
     """The arms are alike and B cells rise over time, but non-responders tend to leave early."""
-    rng, rows = np.random.default_rng(6), []
+    rng, rows, times = np.random.default_rng(6), [], (0, 7, 14, 28)
     for pair in range(300):
-        course = 2000 + rng.normal(0, 200, 5) + rng.normal(0, 80, (len(SCHEDULE), 5))
-        course[:, 0] += 30 * np.array(SCHEDULE)
+        course = 2000 + rng.normal(0, 200, 5) + rng.normal(0, 80, (len(times), 5))
+        course[:, 0] += 30 * np.array(times)
         for response in ("yes", "no"):
-            stays = len(SCHEDULE) if response == "yes" or pair % 3 == 0 else 1
+            stays = len(times) if response == "yes" or pair % 3 == 0 else 1
             label = None if pair % 20 == 0 else response
-            for time, counts in zip(SCHEDULE[:stays], course.astype(int)):
+            for time, counts in zip(times[:stays], course.astype(int)):
                 rows.append((f"{response}{pair}", label, time, *counts))
-    columns = ["subject", "response", TIME, *PANEL]
-    samples = spark.createDataFrame(pd.DataFrame(rows, columns=columns))
+    samples, schedule = visits_of(spark, rows, times)
 
-    found = compare_with_imputation(samples).where("population = 'b_cell'").first()
+    found = compare_with_imputation(samples, schedule).where("population = 'b_cell'").first()
     assert (found.n_subjects, found.n_unassessed, found.n_missed_visits) == (600, 30, 600)
     assert found.observed_superiority > 0.7 and found.conclusion_changed
     assert found.pooled_superiority == pytest.approx(0.5, abs=0.02)
     assert 0 < found.missing_information < 0.5
-    again = compare_with_imputation(samples.repartition(3)).where("population = 'b_cell'").first()
-    assert again == pytest.approx(found)
+    again = compare_with_imputation(samples.repartition(3), schedule)
+    assert again.where("population = 'b_cell'").first() == pytest.approx(found)
+
+
+def test_imputation_uses_late_visits_and_those_a_day_off(spark):
+    """Each responder ends above the non-responder only through its day-8 or day-56 sample."""
+    b_cells = [("a", "yes", 0, 10), ("a", "yes", 8, 90), ("b", "yes", 0, 10), ("b", "yes", 56, 80)]
+    b_cells += [("c", "no", 0, 20), ("c", "no", 30, 999), ("d", "no", 99, 999)]
+    samples, schedule = visits_of(spark, [(*row, 50, 50, 50, 50) for row in b_cells], (0, 7, 56))
+    found = compare_with_imputation(samples, schedule).where("population = 'b_cell'").first()
+    assert (found.n_subjects, found.n_missed_visits, found.observed_superiority) == (3, 4, 1)
+    assert (found.n_samples_used, found.n_samples_unused) == (5, 2)
+    with pytest.raises(NotConverged):
+        compare_with_imputation(samples, schedule, max_steps=1)
 
 
 def test_models_report_nothing_rather_than_noise_when_nothing_varies(spark, tmp_path):
