@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from cytotally.functions.fields import utc_date
-from cytotally.functions.sql import aggregate, extend, stack
-from cytotally.operators.changes import latest_valid_rows
+from cytotally.functions.sql import aggregate, extend, listed, stack
 from cytotally.operators.cohorts import ASSESSED, BASELINE, Cohort, any_of
 from cytotally.operators.comparison import compare_arms, population_rows
 from cytotally.operators.frequencies import as_shares, total_of
 from cytotally.operators.skew import join_table
 from cytotally.operators.summaries import enrolment_counts
-from cytotally.operators.validation import typed_rows
-from cytotally.schema import POPULATIONS, typed_schema
-from cytotally.session import run_together
-from cytotally.sources.scratch import checkpoint
+from cytotally.operators.validation import typed_rows, valid_rows
+from cytotally.schema import POPULATIONS
+from cytotally.session import shuffle_partitions
+from cytotally.sources.scratch import as_table, checkpoint
 from cytotally.streaming.job import ARRIVAL, StreamJob
 from cytotally.streaming.sinks import BatchTable, KeyedTable
 
@@ -58,7 +59,8 @@ class Enrolment(StreamJob):
     """Keep a cohort's samples per project and subjects by response and sex as samples register.
 
     Each batch adds its samples, and the subjects that Spark's state has not seen before, to the
-    previous counts.
+    previous counts. The cohort's subjects are joined to their projects once per start, and stay
+    cached in partitions by subject, so that only a batch's own rows are shuffled.
     """
 
     def __init__(
@@ -71,8 +73,13 @@ class Enrolment(StreamJob):
     ):
         super().__init__(spark, folder)
         self.cohort = cohort
-        self.subjects = cohort.preselect(subjects)
-        self.projects = cohort.preselect(projects.withColumnRenamed("project_name", "project"))
+        named = cohort.preselect(projects.withColumnRenamed("project_name", "project"))
+        eligible = join_table(cohort.preselect(subjects), named, ["project_id"], "subject_id")
+        self.subjects = (
+            as_table(eligible.select("subject_id", "project", "sex", "response"))
+            .repartition(shuffle_partitions(spark), "subject_id")
+            .sortWithinPartitions("subject_id")
+        )
         self.counts = BatchTable(
             spark, f"{folder}/counts", "section string, label string, n bigint"
         )
@@ -80,7 +87,14 @@ class Enrolment(StreamJob):
     def result(self) -> DataFrame:
         return self.counts.read()
 
+    def catch_up(self, stream: DataFrame) -> None:
+        try:
+            super().catch_up(stream)
+        finally:
+            self.subjects.unpersist()
+
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        self.subjects.persist().count()
         samples = self.cohort.preselect(stream.withColumnRenamed("sample_id", "sample"))
         subjects = aggregate(
             extend(samples, arrival=ARRIVAL), ["subject_id"], is_new="min(arrival) = max(arrival)"
@@ -94,8 +108,7 @@ class Enrolment(StreamJob):
         sums = {name: f"sum({name})" for name in ("n_samples", "n_subjects")}
         # Spark saves its state only if the batch is read to the end, which a join may not do.
         per_subject = checkpoint(aggregate(entries, ["subject_id"], **sums))
-        subjects = per_subject.join(self.subjects, "subject_id")
-        added = enrolment_counts(join_table(subjects, self.projects, ["project_id"], "subject_id"))
+        added = enrolment_counts(per_subject.join(self.subjects, "subject_id"))
         counts = self.counts.read(before=batch_id).unionByName(added)
         self.counts.replace(aggregate(counts, ["section", "label"], n="sum(n)"), batch_id)
 
@@ -104,18 +117,14 @@ class LiveComparison(StreamJob):
     """Keep the responder comparison current as sheet rows add and correct samples.
 
     The test needs only the histogram of shares per arm, whose size is bounded. Each batch adds its
-    new versions to that histogram and withdraws the versions that they replace.
+    new versions to that histogram and withdraws the versions that they replace. Those come from
+    Spark's state, which keeps a sample's versions under its id, so no earlier batch is read again.
+    A task passes on only its last version of a sample, however often the sample is repeated.
     """
 
     def __init__(self, spark: SparkSession, folder: str, cohort: Cohort = ASSESSED):
         super().__init__(spark, folder)
         self.cohort = cohort
-        self.samples = KeyedTable(
-            spark,
-            f"{folder}/samples",
-            f"sample string, row_id bigint, arm string, {typed_schema(POPULATIONS)}",
-            ["sample"],
-        )
         self.histogram = BatchTable(
             spark,
             f"{folder}/histogram",
@@ -133,21 +142,19 @@ class LiveComparison(StreamJob):
         return self.comparison.read()
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(self._take_batch)
-
-    def _take_batch(self, sheet: DataFrame, batch_id: int) -> None:
-        shares = as_shares(latest_valid_rows(sheet))
-        offered = extend(shares, arm=f"if({any_of(self.cohort)}, response, NULL)")
-        new = offered.select(*self.samples.columns).selectExpr("sample", "struct(*) AS new")
-        old = self.samples.read_for(sheet, batch_id).selectExpr("sample", "struct(*) AS old")
-        changes = checkpoint(
-            new.join(old, "sample", "left").where("old IS NULL OR new.row_id > old.row_id")
+        arm = f"if({any_of(self.cohort)}, response, NULL) AS arm"
+        offered = as_shares(valid_rows(stream)).selectExpr("sample", "row_id", arm, *POPULATIONS)
+        samples = aggregate(
+            extend(offered.mapInArrow(_last_versions, offered.schema), arrival=ARRIVAL),
+            ["sample"],
+            versions=f"collect_list(struct(row_id, arrival, arm, {listed(POPULATIONS)}))",
+            now="max(arrival)",
+        )
+        changes = samples.selectExpr(
+            "array_max(versions) AS new",
+            "array_max(filter(versions, version -> version.arrival < now)) AS old",
         )
-        steps = [
-            partial(self.samples.upsert, changes.select("new.*"), batch_id),
-            partial(self._publish, changes, batch_id),
-        ]
-        run_together(sheet.sparkSession, steps)
+        return changes.writeStream.outputMode("update").foreachBatch(self._publish)
 
     def _publish(self, changes: DataFrame, batch_id: int) -> None:
         versions = changes.selectExpr("stack(2, 1L, new, -1L, old) AS (step, version)")
@@ -165,3 +172,11 @@ class LiveComparison(StreamJob):
         self.histogram.replace(histogram.where("responders + non_responders > 0"), batch_id)
         comparison = compare_arms(self.histogram.read(), population_rows(self.spark))
         self.comparison.replace(comparison, batch_id)
+
+
+def _last_versions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each sample's row with the highest id in one task's share of a batch."""
+    if batches := list(batches):
+        rows = pa.Table.from_batches(batches)
+        last = rows.group_by("sample").aggregate([("row_id", "max")])["row_id_max"]
+        yield from rows.filter(pc.is_in(rows["row_id"], last)).to_batches()

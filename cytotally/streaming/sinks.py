@@ -3,13 +3,16 @@
 A batch goes to a new folder and becomes visible through an empty marker file. Spark may replay the
 last batch after a failure: a half-written folder is then ignored, and a marked batch is not
 written again.
+
+Every sixteenth batch also takes in the fifteen before it, every 256th those 255, and so on. A row
+is so rewritten, and a reader opens folders, a number of times that is logarithmic in the batches.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,82 +20,105 @@ from pyspark.sql.types import StructType
 
 from cytotally.functions.sql import quoted
 from cytotally.operators.ordering import first_by
-from cytotally.operators.skew import narrowed_to
 from cytotally.sources import filesystem
 from cytotally.sources.tables import small_table
 
-_MARKER = re.compile(r"([0-9]+)-(part|whole)-[0-9a-f]+")
+_MARKER = re.compile(r"([0-9]+)-from-([0-9]+)-[0-9a-f]+")
+
+# Markers are filed in folders for this many batches each, so that no listing has them all.
+_MARKERS_PER_PAGE = 1_000
 
 
 class _Batch(NamedTuple):
+    """A folder with all that counts of the batches from ``first_id`` to ``batch_id``."""
+
     batch_id: int
-    is_whole: bool
+    first_id: int
     folder: str
 
 
 class BatchTable:
     """A table at ``path`` that each batch adds to or replaces."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, compact_every: int = 16):
+        if compact_every < 2:
+            raise ValueError("Compaction needs at least two batches.")
         self.spark = spark
         self.path = path
         self.columns = StructType.fromDDL(schema).names
+        self.compact_every = compact_every
         self._schema = f"{schema}, batch string"
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add the rows of a batch."""
-        self._commit(rows, batch_id, "part")
+        reach = 1
+        while batch_id and batch_id % (reach * self.compact_every) == 0:
+            reach *= self.compact_every
+        stamped, absorbed = self._stamped(rows, batch_id), []
+        if reach > 1:
+            since = batch_id - reach + 1 if batch_id > reach else 0
+            absorbed = [batch for batch in self._live_batches(batch_id) if batch.batch_id >= since]
+            stamped = self._compacted(stamped.union(self._scan(absorbed)))
+        self._commit(stamped, batch_id, min([batch_id, *(batch.first_id for batch in absorbed)]))
 
     def replace(self, rows: DataFrame, batch_id: int) -> None:
         """Make ``rows`` the whole table as of a batch."""
-        self._commit(rows, batch_id, "whole")
+        self._commit(self._stamped(rows, batch_id), batch_id, first_id=0)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table now, or as it stood ``before`` a batch, which a replay of that batch needs."""
-        return self._scan(before).drop("batch")
+        return self._compacted(self._scan(self._live_batches(before))).drop("batch")
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether a batch has been taken."""
-        return any(batch.batch_id == batch_id for batch in self._batches())
+        return any(batch.batch_id == batch_id for batch in self._batches(_page(batch_id)))
+
+    def _compacted(self, stamped: DataFrame) -> DataFrame:
+        return stamped
 
-    def _scan(self, before: int | None) -> DataFrame:
-        folders = [batch.folder for batch in self._live_batches(before)]
-        if not folders:
+    def _scan(self, batches: Sequence[_Batch]) -> DataFrame:
+        if not batches:
             return small_table(self.spark, [], self._schema)
-        return self.spark.read.schema(self._schema).parquet(*folders)
+        return self.spark.read.schema(self._schema).parquet(*(batch.folder for batch in batches))
 
-    def _batches(self) -> list[_Batch]:
-        names = filesystem.list_names(self.spark, f"{self.path}/committed")
-        return [
-            _Batch(int(found[1]), found[2] == "whole", f"{self.path}/{found[0]}")
-            for found in map(_MARKER.fullmatch, names)
-            if found
-        ]
+    def _batches(self, page: str) -> Iterator[_Batch]:
+        names = filesystem.list_names(self.spark, f"{self.path}/committed/{page}")
+        for found in filter(None, map(_MARKER.fullmatch, reversed(names))):
+            yield _Batch(int(found[1]), int(found[2]), f"{self.path}/{found[0]}")
 
     def _live_batches(self, before: int | None) -> list[_Batch]:
-        batches = [batch for batch in self._batches() if before is None or batch.batch_id < before]
-        start = max((place for place, batch in enumerate(batches) if batch.is_whole), default=0)
-        return batches[start:]
-
-    def _commit(self, rows: DataFrame, batch_id: int, kind: str) -> None:
+        """Go back from the newest batch, skipping those that a later one has taken in."""
+        live = []
+        for page in reversed(filesystem.list_names(self.spark, f"{self.path}/committed")):
+            if before is None or int(page) < before:
+                for batch in self._batches(page):
+                    if before is None or batch.batch_id < before:
+                        live.append(batch)
+                        before = batch.first_id
+        return live
+
+    def _commit(self, stamped: DataFrame, batch_id: int, first_id: int) -> None:
         if self.has_batch(batch_id):
             # A stateful query saves its state only as its output is consumed.
-            rows.write.format("noop").mode("append").save()
+            stamped.write.format("noop").mode("append").save()
             return
-        name = f"{batch_id:012d}-{kind}-{uuid.uuid4().hex}"
-        self._stamped(rows, batch_id).write.parquet(f"{self.path}/{name}")
-        filesystem.create_marker(self.spark, f"{self.path}/committed/{name}")
+        name = f"{batch_id:012d}-from-{first_id}-{uuid.uuid4().hex}"
+        stamped.write.parquet(f"{self.path}/{name}")
+        filesystem.create_marker(self.spark, f"{self.path}/committed/{_page(batch_id)}/{name}")
 
     def _stamped(self, rows: DataFrame, batch_id: int) -> DataFrame:
         # Spark compiles a number into its generated code, and would so compile each batch anew.
         return rows.selectExpr(*map(quoted, self.columns), f"'{batch_id:012d}' AS batch")
 
 
+def _page(batch_id: int) -> str:
+    return f"{batch_id - batch_id % _MARKERS_PER_PAGE:012d}"
+
+
 class KeyedTable(BatchTable):
     """A table with one row per key, in which a batch inserts or replaces rows.
 
-    A batch writes only its own rows and readers take the newest row of each key, so its cost does
-    not grow with the table. Every ``compact_every`` batches, the table is written out whole.
+    A batch writes only its own rows, and readers and compaction take the newest row of each key.
     """
 
     def __init__(
@@ -103,24 +129,12 @@ class KeyedTable(BatchTable):
         keys: Sequence[str],
         compact_every: int = 16,
     ):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, compact_every)
         self.keys = list(keys)
-        self.compact_every = compact_every
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Insert or replace ``rows``, which hold each key at most once."""
-        if len(self._live_batches(before=batch_id)) < self.compact_every:
-            self.append(rows, batch_id)
-        else:
-            versions = self._stamped(rows, batch_id).union(self._scan(before=batch_id))
-            self.replace(self._newest(versions), batch_id)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        return self._newest(self._scan(before))
-
-    def read_for(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The table before a batch, for joining to it: it has at least the batch's keys."""
-        return self._newest(narrowed_to(self._scan(before=batch_id), batch, self.keys))
+        self.append(rows, batch_id)
 
-    def _newest(self, stamped: DataFrame) -> DataFrame:
-        return first_by(stamped, self.keys, "batch DESC").drop("batch")
+    def _compacted(self, stamped: DataFrame) -> DataFrame:
+        return first_by(stamped, self.keys, "batch DESC")
