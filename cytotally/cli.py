@@ -11,15 +11,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from cytotally.errors import SheetError
-from cytotally.jobs.load import ensure_loaded, load_strictly, load_with_quarantine, merge_sheet
-from cytotally.jobs.load_files import load_files
-from cytotally.jobs.report import ReportSettings, load_and_report, write_report
+from cytotally.jobs.load import ensure_loaded, load_csv, merge_sheet
+from cytotally.jobs.load_files import load_folder
+from cytotally.jobs.report import ReportSettings, findings_first, load_and_report, write_report
 from cytotally.operators.frequencies import analysis_view
 from cytotally.operators.summaries import row_counts
 from cytotally.plans.catalog import all_queries
 from cytotally.schema import POPULATIONS, Study, sheet_fields
 from cytotally.session import start_session
-from cytotally.sources.csv_files import read_sheet, read_whole_files, write_csv
+from cytotally.sources.csv_files import read_sheet, write_csv
+from cytotally.sources.csv_records import CsvFiles
 from cytotally.sources.store import StudyStore, open_study
 from cytotally.sources.tables import stream_table
 from cytotally.streaming.alerts import OutlierAlerts, SubjectConflicts
@@ -58,40 +59,38 @@ _ARGUMENTS = {
 }
 
 
-def _read_sheets(spark: SparkSession, args: Namespace) -> DataFrame:
-    return read_sheet(spark, args.sheets, sheet_fields(args.populations), args.order_by)
-
-
 def _load(spark: SparkSession, args: Namespace) -> DataFrame:
     """Validate CSV sheets and store them as a study, in place of the previous one."""
     store = StudyStore(spark, args.store)
-    loader = load_with_quarantine if args.quarantine else load_strictly
-    load = partial(loader, populations=args.populations)
+    read = partial(CsvFiles, spark, args.sheets)
+
+    def load(files: CsvFiles, into: StudyStore) -> Study:
+        return load_csv(files, into, args.populations, args.quarantine, args.order_by)
+
     if args.if_empty:
-        ensure_loaded(store, partial(_read_sheets, spark, args), load)
+        ensure_loaded(store, read, load)
     else:
-        load(_read_sheets(spark, args), store)
+        load(read(), store)
     return row_counts(store.read().tables())
 
 
 def _load_files(spark: SparkSession, args: Namespace) -> DataFrame:
     """Store each valid CSV file as a study of its own, and tell why the others were refused."""
-    files = read_whole_files(spark, args.sheets)
-    report = load_files(files, args.store, args.populations)
-    return files.select("file_id", "file_name").join(report, "file_id").orderBy("file_name")
+    report = load_folder(spark, args.sheets, args.store, args.populations)
+    return report.orderBy(report["status"] == "loaded", "file_name")
 
 
 def _merge(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge new and corrected samples into the stored study."""
-    store = StudyStore(spark, args.store)
-    actions = merge_sheet(_read_sheets(spark, args), store, args.populations)
+    sheet = read_sheet(spark, args.sheets, sheet_fields(args.populations), args.order_by)
+    actions = merge_sheet(sheet, StudyStore(spark, args.store), args.populations)
     return actions.groupBy("action").count()
 
 
 def _report(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Write the frequency, comparison, box plot and baseline tables of the stored study."""
+    """Write the frequency, comparison, box plot, baseline and summary tables of a study."""
     summary = write_report(spark, args.store, args.output, ReportSettings(args.populations))
-    return summary.orderBy("section", "label")
+    return findings_first(summary)
 
 
 def _run(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -99,7 +98,7 @@ def _run(spark: SparkSession, args: Namespace) -> DataFrame:
     settings = ReportSettings(args.populations)
     locations = args.sheets, args.store, args.output
     summary = load_and_report(spark, *locations, settings, args.quarantine, args.order_by)
-    return summary.orderBy("section", "label")
+    return findings_first(summary)
 
 
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -133,7 +132,7 @@ _COMMANDS = {
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="cytotally", description=__doc__)
-    parser.add_argument("--show", type=int, default=250, help="how many result rows to print")
+    parser.add_argument("--show", type=int, default=250, help="rows to print; files hold them all")
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, (action, *arguments) in _COMMANDS.items():
         command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)

@@ -9,9 +9,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from cytotally.functions.sql import aggregate, array_of, over
+from cytotally.functions.fields import whole_number
+from cytotally.functions.sql import aggregate, array_of, extend, literal, one_of, over, quoted
 from cytotally.operators.normalize import (
     counts_table,
     declared_panel,
@@ -20,14 +21,21 @@ from cytotally.operators.normalize import (
     subjects_table,
 )
 from cytotally.operators.skew import join_table
-from cytotally.operators.validation import judge_uploads, typed_rows
+from cytotally.operators.validation import CODES, MESSAGES, judge_uploads, typed_rows
 from cytotally.schema import POPULATIONS, Study, sheet_fields
-from cytotally.sources.csv_text import has_columns, parse_sheets
+from cytotally.sources.csv_files import FAULT_MESSAGES, write_csv
+from cytotally.sources.csv_records import CsvFiles
 from cytotally.sources.scratch import as_table, checkpoint
 from cytotally.sources.store import StudyStore
+from cytotally.sources.uploads import Uploads
 
 _SCOPE = ("file_id",)
 
+_FILE_MESSAGES = {
+    "not_found": "The file was not found.",
+    "missing_columns": "The file lacks required columns.",
+}
+
 # What the load report counts in each written table.
 _TALLIES = {
     "projects": {"n_projects": "count(*)"},
@@ -53,23 +61,94 @@ def load_files(files: DataFrame, root: str, populations: Sequence[str] = POPULAT
     ``files`` has a ``file_id`` and the text ``content``. Returns each file's ``status``, which is
     ``loaded`` or the reason it was refused, and the sizes of its tables as they were written.
     """
-    fields = sheet_fields(populations)
-    records = checkpoint(parse_sheets(files, fields).withColumnRenamed("record_no", "row_id"))
-    opened = files.selectExpr(
-        "file_id",
-        f"""CASE WHEN content IS NULL THEN 'not_found'
-            WHEN NOT {has_columns("content", fields)} THEN 'missing_columns' END AS problem""",
-    )
-    statuses = as_table(
-        opened.join(judge_uploads(records, _SCOPE, populations), "file_id", "left").selectExpr(
-            "file_id", "coalesce(problem, failed_rule, 'loaded') AS status"
+    uploads = Uploads.from_texts(files, sheet_fields(populations))
+    return _store_accepted(uploads, judge_files(uploads, populations), root, populations)
+
+
+def load_folder(
+    spark: SparkSession, path: str, root: str, populations: Sequence[str] = POPULATIONS
+) -> DataFrame:
+    """``load_files`` for the CSV files at ``path``, which may be of any size.
+
+    The result is also written under ``root`` as ``load_report``, beside the ``refused_files``.
+    """
+    uploads = Uploads.from_files(CsvFiles(spark, path), sheet_fields(populations))
+    verdicts = judge_files(uploads, populations)
+    report = _store_accepted(uploads, verdicts, root, populations)
+    write_refusals(uploads, verdicts, root, populations)
+    named = verdicts.select("file_id", "file_name").join(report, "file_id")
+    return write_csv(named.orderBy("file_name"), root, "load_report")
+
+
+def judge_files(uploads: Uploads, populations: Sequence[str] = POPULATIONS) -> DataFrame:
+    """Each file's ``status``, ``loaded`` or the first rule it breaks, and the ``failed_field``."""
+    judged = judge_uploads(uploads.records, _SCOPE, populations)
+    return as_table(
+        uploads.files.join(judged, "file_id", "left").selectExpr(
+            "file_id",
+            "file_name",
+            "absent",
+            "coalesce(problem, failed_rule, 'loaded') AS status",
+            "if(problem IS NULL, failed_field, NULL) AS failed_field",
         )
     )
-    accepted = statuses.where("status = 'loaded'").select("file_id")
-    rows = join_table(records, accepted, _SCOPE, spread_by="row_id", how="left_semi")
+
+
+def write_refusals(
+    uploads: Uploads, verdicts: DataFrame, output: str, populations: Sequence[str] = POPULATIONS
+) -> DataFrame:
+    """Write ``refused_files``, in place of an earlier list: what each site has to correct.
+
+    ``named_values`` are the absent columns, or all codes in a column that has ``bad_codes``, or the
+    first text that stands in place of a number. No list is shortened.
+    """
+    refused = verdicts.where("status != 'loaded'")
+    quoting = refused.where("status IN ('bad_code', 'not_number')")
+    cells = " ".join(f"WHEN {literal(name)} THEN {quoted(name)}" for name in (*CODES, *populations))
+    values = extend(
+        join_table(uploads.records, quoting.select("file_id", "failed_field"), _SCOPE, "row_id"),
+        value=f"CASE failed_field {cells} END",
+        is_code=one_of("failed_field", CODES),
+    ).where(f"value IS NOT NULL AND (is_code OR {whole_number('value')} IS NULL)")
+    found = aggregate(
+        values,
+        _SCOPE,
+        codes="sort_array(collect_set(if(is_code, value, NULL)))",
+        first_text="min_by(value, row_id)",
+    )
+    allowed = " ".join(f"WHEN '{field}' THEN {array_of(codes)}" for field, codes in CODES.items())
+    wordings = (MESSAGES | FAULT_MESSAGES | _FILE_MESSAGES).items()
+    described = extend(
+        refused.join(found, "file_id", "left"),
+        allowed=f"CASE failed_field {allowed} ELSE array() END",
+        named="""CASE status WHEN 'missing_columns' THEN absent WHEN 'bad_code' THEN codes
+            WHEN 'not_number' THEN array(first_text) END""",
+        wording=f"map({', '.join(literal(text) for pair in wordings for text in pair)})[status]",
+    )
+    sentence = """replace(replace(wording, '{field}', coalesce(failed_field, '')),
+        '{codes}', array_join(allowed, ' or '))"""
+    label = "if(status = 'missing_columns', 'Absent: ', 'Found: ')"
+    report = described.selectExpr(
+        "file_id",
+        "file_name",
+        "status AS failed_rule",
+        "failed_field",
+        "array_join(named, ',') AS named_values",
+        "if(status = 'bad_code', array_join(array_except(codes, allowed), ','), NULL) AS bad_codes",
+        f"""concat_ws(' ', {sentence}, {label} || '"' || array_join(named, '", "') || '".')
+            AS message""",
+    )
+    return write_csv(report.orderBy("file_name", "file_id"), output, "refused_files")
+
+
+def _store_accepted(
+    uploads: Uploads, verdicts: DataFrame, root: str, populations: Sequence[str]
+) -> DataFrame:
+    accepted = verdicts.where("status = 'loaded'").select("file_id")
+    rows = join_table(uploads.records, accepted, _SCOPE, spread_by="row_id", how="left_semi")
     studies = _studies_by_file(typed_rows(rows, populations), accepted, populations)
-    stored = StudyStore(files.sparkSession, root, scope="file_id bigint").replace(studies)
-    return _load_report(statuses, stored)
+    stored = StudyStore(verdicts.sparkSession, root, scope="file_id bigint").replace(studies)
+    return _load_report(verdicts.select("file_id", "status"), stored)
 
 
 def _studies_by_file(rows: DataFrame, accepted: DataFrame, populations: Sequence[str]) -> Study:

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cytotally.functions.numbers import PPM, divide_half_up, percent, share_ppm
 from cytotally.functions.sql import aggregate, extend, literal, one_of, quoted, stack
 from cytotally.operators.cohorts import EVERYONE, Cohort
-from cytotally.operators.skew import join_table
+from cytotally.operators.skew import fits_broadcast, join_table, narrowed_to
 from cytotally.schema import POPULATIONS, SAMPLE_FIELDS, Study
+from cytotally.sources.scratch import as_table
 
 FREQUENCY_COLUMNS = ("sample", "total_count", "population", "count", "percentage")
 VIEW_COLUMNS = (
@@ -162,28 +164,42 @@ def sample_counts(study: Study) -> SampleCounts:
     return SampleCounts(rows.where("n_listed > 0"), columns)
 
 
-def with_attributes(
-    rows: DataFrame, study: Study, cohort: Cohort = EVERYONE, how: str = "inner"
-) -> DataFrame:
-    """Join per-sample ``rows`` to the attributes of their sample, subject and project.
+def described_samples(study: Study, cohort: Cohort = EVERYONE, how: str = "inner") -> DataFrame:
+    """The cohort's samples with the attributes of their subject and project, but no counts.
 
     Each of the cohort's criteria is applied to its own table first, so it reaches the scan. With
-    ``how="right"`` every stored sample is kept, with nulls for whatever it lacks.
+    ``how="left"`` every stored sample is kept, with nulls for whatever it lacks.
     """
     samples = cohort.preselect(
         study.samples.withColumnsRenamed({"sample_id": "sample", "subject_id": "subject"})
     )
     subjects = cohort.preselect(study.subjects.withColumnRenamed("subject_id", "subject"))
     projects = cohort.preselect(study.projects.withColumnRenamed("project_name", "project"))
-    upward = "left" if how == "right" else how
-    joined = rows.join(samples, "sample", how)
-    joined = join_table(joined, subjects, ["subject"], "sample", upward, keys_from=samples)
-    return join_table(joined, projects, ["project_id"], "sample", upward)
+    joined = join_table(samples, subjects, ["subject"], "sample", how)
+    return join_table(joined, projects, ["project_id"], "sample", how)
+
+
+def with_attributes(rows: DataFrame, study: Study) -> DataFrame:
+    """Every stored sample with its attributes and its one of ``rows``; null for what it lacks."""
+    return rows.join(described_samples(study, how="left"), "sample", "right")
 
 
 def analysis_samples(study: Study, cohort: Cohort = EVERYONE) -> SampleCounts:
-    """The cohort's samples that have counts, a subject and a project, with all attributes."""
-    return sample_counts(study).transform(with_attributes, study, cohort)
+    """The cohort's samples that have counts, a subject and a project, with all attributes.
+
+    The members are found first, so counts are shuffled once, by sample. If the members' ids are few
+    enough to broadcast, all other counts are dropped as they are scanned. The size of the samples
+    table bounds theirs; where that is too large, they are written and so measured.
+    """
+    members, counts = described_samples(study, cohort), study.cell_counts
+    if cohort.criteria() and fits_broadcast(study.samples):
+        members = F.broadcast(members)
+        counts = counts.join(members.selectExpr("sample AS sample_id"), "sample_id", "left_semi")
+    elif cohort.criteria():
+        members = as_table(members)
+        counts = narrowed_to(counts, members.selectExpr("sample AS sample_id"), ["sample_id"])
+    gathered = sample_counts(replace(study, cell_counts=counts))
+    return gathered.transform(lambda rows: rows.join(members, "sample"))
 
 
 def analysis_view(

@@ -8,14 +8,21 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cytotally.functions.fields import is_missing
 from cytotally.functions.sql import aggregate, extend, listed, literal, quoted, stack, varies
 from cytotally.operators.frequencies import sample_totals, with_attributes
-from cytotally.operators.ordering import first_by, with_position
+from cytotally.operators.ordering import first_by, mark_first, with_position
 from cytotally.operators.skew import join_summary, join_table
-from cytotally.operators.validation import valid_rows, with_validity
+from cytotally.operators.validation import (
+    as_spelled,
+    invalid_rows,
+    valid_rows,
+    valid_rows_with_spelling,
+)
 from cytotally.schema import (
     POPULATIONS,
     SAMPLE_FIELDS,
@@ -118,42 +125,62 @@ def to_study(
     )
 
 
-@dataclass(frozen=True)
-class Screening:
-    """A sheet divided into the rows that can be loaded and those that cannot.
+def loadable_rows(sheet: DataFrame, populations: Sequence[str] = POPULATIONS) -> DataFrame:
+    """The loadable rows, typed, each with the response of its subject's first one.
 
     A row is loadable if it is its sample's first valid row and such rows of its subject do not
-    contradict each other. Made by ``screen``, which reads the sheet once for all uses.
+    contradict each other.
     """
+    judged = _judge_subjects(checkpoint(first_valid_rows(sheet, populations)))
+    return _agreeing(judged)
+
 
-    sheet: DataFrame
+@dataclass(frozen=True)
+class Screening:
+    """A sheet divided into the rows that can be loaded and those that cannot; see ``screen``."""
+
+    invalid: DataFrame
+    repeats: DataFrame
     firsts: DataFrame
     populations: Sequence[str]
 
-    def loadable_rows(self) -> DataFrame:
-        """The loadable rows, typed, each with the response of its subject's first one."""
-        return self.firsts.where("NOT contradicts").drop("contradicts")
-
     def study(self) -> Study:
         """The loadable rows as five tables."""
-        rows = self.loadable_rows()
+        rows = _agreeing(self.firsts)
         return to_study(rows, rows.select("subject", *SUBJECT_FIELDS).distinct(), self.populations)
 
     def quarantine(self) -> DataFrame:
-        """All other rows, unchanged, with the ``reason``: invalid, duplicate or conflict.
-
-        They are found by id first. If they prove to be few, the sheet's text is not shuffled.
-        """
-        ids = self.sheet.select("row_id").join(self.firsts, "row_id", "left")
-        set_aside = as_table(ids.where("contradicts IS NOT FALSE").select("row_id", "contradicts"))
-        rows = with_validity(self.sheet.join(set_aside, "row_id"), self.populations)
-        reason = "if(contradicts, 'conflict', if(valid, 'duplicate', 'invalid'))"
-        return extend(rows, reason=reason).drop("contradicts", "valid")
+        """All other rows, unchanged, with the ``reason``: invalid, duplicate or conflict."""
+        reasons = {
+            "invalid": self.invalid,
+            "duplicate": as_spelled(self.repeats),
+            "conflict": as_spelled(self.firsts.where("contradicts")),
+        }
+        columns = [quoted(name) for name in self.invalid.drop("reason").columns]
+        parts = (rows.selectExpr(*columns, f"'{why}' AS reason") for why, rows in reasons.items())
+        return reduce(DataFrame.union, parts)
 
 
 def screen(sheet: DataFrame, populations: Sequence[str] = POPULATIONS) -> Screening:
-    """Find the loadable rows of a sheet whose ``row_id`` is unique."""
-    firsts = checkpoint(first_valid_rows(sheet, populations))
+    """Divide a sheet whose ``row_id`` is unique, with one shuffle of its valid rows by sample."""
+    valid = valid_rows_with_spelling(sheet, populations)
+    named = sheet.where(f"NOT {is_missing('sample')}")
+    marked = checkpoint(mark_first(valid, ["sample"], "row_id", keys_from=named))
+    firsts = _judge_subjects(marked.where("is_first"))
+    return Screening(
+        invalid_rows(sheet, populations), marked.where("NOT is_first"), firsts, populations
+    )
+
+
+def _agreeing(judged: DataFrame) -> DataFrame:
+    response = """CASE WHEN contradicts IS NULL THEN response
+        WHEN responds THEN 'yes' WHEN NOT responds THEN 'no' END"""
+    agreeing = judged.where("contradicts IS NOT TRUE")
+    return extend(agreeing, response=response).drop("contradicts", "responds")
+
+
+def _judge_subjects(firsts: DataFrame) -> DataFrame:
+    """Where a subject's rows differ, add if it ``contradicts`` itself and first ``responds``."""
     subjects = aggregate(
         firsts,
         ["subject"],
@@ -163,19 +190,13 @@ def screen(sheet: DataFrame, populations: Sequence[str] = POPULATIONS) -> Screen
     )
     # Most subjects say the same in every row and need no lookup.
     exceptions = subjects.where("contradicts OR partly_assessed").drop("partly_assessed")
-    judged = extend(
-        join_table(firsts, as_table(exceptions), ["subject"], spread_by="sample", how="left"),
-        response="""CASE WHEN contradicts IS NULL THEN response
-            WHEN responds THEN 'yes' WHEN NOT responds THEN 'no' END""",
-        contradicts="contradicts IS TRUE",
-    )
-    return Screening(sheet, judged.drop("responds"), populations)
+    return join_table(firsts, as_table(exceptions), ["subject"], spread_by="sample", how="left")
 
 
 def sample_overview(study: Study) -> DataFrame:
     """Every stored sample with its subject, project and count totals, null where absent."""
     totals = sample_totals(study.cell_counts).withColumnRenamed("sample_id", "sample")
-    return with_attributes(totals, study, how="right").selectExpr(
+    return with_attributes(totals, study).selectExpr(
         "sample AS sample_id",
         "subject AS subject_id",
         "project_id",

@@ -127,7 +127,7 @@ def attrition(study: Study, criteria: Mapping[str, str]) -> DataFrame:
     tests = [f"({test})" for test in steps.values()]
     left = [f"left_{step}" for step in range(len(steps))]
     per_subject = aggregate(
-        with_attributes(counted, study, how="right"),
+        with_attributes(counted, study),
         ["subject"],
         **{name: f"count_if({' AND '.join(tests[: step + 1])})" for step, name in enumerate(left)},
     )
@@ -213,8 +213,12 @@ def distinct_ids_by_month(sheet: DataFrame, precision: int = 14) -> DataFrame:
         subjects=f"hll_sketch_agg(subject, {precision})",
         samples=f"hll_sketch_agg(sample, {precision})",
     )
-    return sketches.cube("project", "month_start").agg(
-        F.expr("sum(n_rows) AS n_rows"),
+    measures = [
+        F.expr("coalesce(sum(n_rows), 0) AS n_rows"),
         F.expr("hll_sketch_estimate(hll_union_agg(subjects)) AS approx_subjects"),
         F.expr("hll_sketch_estimate(hll_union_agg(samples)) AS approx_samples"),
-    )
+    ]
+    keys = ["project", "month_start"]
+    parts = sketches.groupingSets([keys, keys[:1], keys[1:]], *keys).agg(*measures)
+    # Unlike a cube, a plain aggregate gives the overall row even if there is nothing to count.
+    return parts.unionByName(sketches.agg(*measures), allowMissingColumns=True)

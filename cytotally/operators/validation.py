@@ -43,7 +43,7 @@ from cytotally.sources.scratch import checkpoint
 
 CODES = {"sex": SEXES, "response": RESPONSES}
 
-_MESSAGES = {
+MESSAGES = {
     "missing_key": "Some rows have no {field} id.",
     "duplicate_sample": "A sample id occurs in more than one row.",
     "bad_code": "Column {field} holds a code other than {codes}.",
@@ -53,6 +53,7 @@ _MESSAGES = {
     "subject_conflict": "The rows of a subject disagree on {field}.",
     "constraint": "A required value is missing, or an age or time is not usable.",
 }
+_CODES_IN_A_MESSAGE = 50
 
 
 def require_columns(sheet: DataFrame, populations: Sequence[str] = POPULATIONS) -> None:
@@ -138,6 +139,28 @@ def valid_rows(sheet: DataFrame, populations: Sequence[str] = POPULATIONS) -> Da
     return parsed.selectExpr(*_typed_columns(sheet, populations, optional=["response"]))
 
 
+def valid_rows_with_spelling(
+    sheet: DataFrame, populations: Sequence[str] = POPULATIONS
+) -> DataFrame:
+    """``valid_rows`` plus a struct ``spelling``, with the few texts that typing would lose."""
+    texts = {
+        field: f"nullif({quoted(field)}, string({_parsed(field)}))"
+        for field in numeric_fields(populations)
+    }
+    texts["response"] = f"if({is_missing('response')}, response, NULL)"
+    spelling = ", ".join(f"{text} AS {quoted(field)}" for field, text in texts.items())
+    parsed = _parse_numbers(sheet, populations, signed_counts=False).where(_is_valid(populations))
+    typed = _typed_columns(sheet, populations, optional=["response"])
+    return parsed.selectExpr(*typed, f"struct({spelling}) AS spelling")
+
+
+def as_spelled(rows: DataFrame) -> DataFrame:
+    """The result of ``valid_rows_with_spelling`` as the text that it was made from."""
+    fields = rows.schema["spelling"].dataType.names
+    texts = {name: f"coalesce(spelling.{quoted(name)}, string({quoted(name)}))" for name in fields}
+    return extend(rows, **texts).drop("spelling")
+
+
 def invalid_rows(sheet: DataFrame, populations: Sequence[str] = POPULATIONS) -> DataFrame:
     """The rows that are not valid, unchanged."""
     return with_validity(sheet, populations).where("NOT valid").drop("valid")
@@ -248,8 +271,15 @@ def judge_uploads(
 
 def require_acceptable(sheet: DataFrame, populations: Sequence[str] = POPULATIONS) -> None:
     """Raise ``SheetError`` for the first rule that the sheet, taken as one upload, breaks."""
-    verdict = judge_uploads(as_sheet(sheet, populations), [], populations).first()
-    if not verdict.accepted:
-        rule, field = verdict.failed_rule, verdict.failed_field
-        codes = " or ".join(CODES.get(field, ()))
-        raise SheetError(_MESSAGES[rule].format(field=field, codes=codes), rule, field)
+    sheet = as_sheet(sheet, populations)
+    verdict = judge_uploads(sheet, [], populations).first()
+    if verdict.accepted:
+        return
+    rule, field = verdict.failed_rule, verdict.failed_field
+    message = MESSAGES[rule].format(field=field, codes=" or ".join(CODES.get(field, ())))
+    if rule == "bad_code":
+        bad = sheet.where(_has_bad_code(field)).select(field).distinct()
+        shown = [code for (code,) in bad.orderBy(field).take(_CODES_IN_A_MESSAGE)]
+        n_more = bad.count() - len(shown) if len(shown) == _CODES_IN_A_MESSAGE else 0
+        message += f" Found: {shown}" + (f" and {n_more:,} more." if n_more else ".")
+    raise SheetError(message, rule, field)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cytotally.jobs.report import Report, write_report
 from cytotally.operators import frequencies, picks
-from cytotally.operators.normalize import screen
+from cytotally.operators.normalize import loadable_rows
 from cytotally.sources.csv_files import write_csv
 from cytotally.sources.scratch import new_folder
 from cytotally.sources.store import open_study
@@ -33,7 +33,7 @@ def frequencies_with_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequencies_from_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     """The analysis view that loading the uploads would give, without storing a study."""
-    rows = screen(read_table(spark, data_dir, "sheet_rows")).loadable_rows()
+    rows = loadable_rows(read_table(spark, data_dir, "sheet_rows"))
     return frequencies.wide_frequencies(rows).select(*frequencies.VIEW_COLUMNS)
 
 

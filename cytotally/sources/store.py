@@ -116,6 +116,10 @@ class Draft:
         run_together(self.store.spark, writes)
         self._written.update(tables)
 
+    def set_aside(self, rows: DataFrame) -> None:
+        """Write the version's quarantine."""
+        self.write({_QUARANTINE: rows})
+
     def publish(self) -> Study:
         """Switch readers to this version, all five tables at once."""
         unwritten = [name for name in STUDY_SCHEMAS if name not in self._written]

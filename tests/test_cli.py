@@ -1,12 +1,14 @@
 """The command line, from a CSV file to the written report."""
 
 import csv
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
 
+from cytotally import POPULATIONS
 from cytotally.cli import main
-from tests.builders import arrow_table, counted, csv_text, sheet_row
+from tests.builders import arrow_table, counted, csv_text, sheet_row, write_tables
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -80,6 +82,38 @@ def test_a_folder_of_files_is_judged_file_by_file(tmp_path, capsys):
     assert "other.csv|missing_columns|" in output and "empty.csv|missing_columns|" in output
 
 
+def test_all_of_300_files_are_in_the_written_load_report(tmp_path):
+    for number in range(300):
+        text = csv_text([sheet_row(number, sex="M" if number % 30 == 0 else f"x{number}")])
+        (tmp_path / f"{number:03}.csv").write_text(text + '"' * (number == 30), newline="")
+    assert run("load-files", tmp_path / "*.csv", tmp_path / "store") == 0
+    assert len(records(tmp_path / "store" / "load_report")) == 300
+    refused = records(tmp_path / "store" / "refused_files")
+    assert len(refused) == 291 and refused[-1]["bad_codes"] == "x299"
+    assert refused[29]["failed_rule"] == "unclosed_quote"
+
+
+def test_the_summary_of_300_projects_is_written_whole(tmp_path, capsys):
+    everyone = range(300)
+    tables = {
+        "projects": [(n, f"p{n}") for n in everyone],
+        "subjects": [(f"u{n}", n, "melanoma", 50, "M", ["no", "yes"][n % 2]) for n in everyone],
+        "samples": [(f"s{n}", f"u{n}", "miraclib", "PBMC", 0) for n in everyone],
+        "cell_populations": list(enumerate(POPULATIONS)),
+        "cell_counts": [(f"s{n}", p, 10 + p * (n % 2)) for n in everyone for p in (0, 1)],
+    }
+    assert run("report", write_tables(tmp_path / "study", tables), tmp_path / "report") == 0
+    assert Counter(row["section"] for row in records(tmp_path / "report" / "summary")) == {
+        "mean_count": 1,
+        "rows_written": 4,
+        "significant": 2,
+        "subjects_by_response": 2,
+        "subjects_by_sex": 1,
+        "samples_per_project": 300,
+    }
+    assert "|significant|b_cell|" in printed(capsys)
+
+
 def test_a_stream_catches_up_and_prints_its_result(tmp_path, capsys):
     (tmp_path / "inbox").mkdir()
     pq.write_table(arrow_table("sheet_rows", ROWS), tmp_path / "inbox" / "upload.parquet")

@@ -11,15 +11,17 @@ from cytotally import POPULATIONS, SheetError, StoreNotLoaded
 from cytotally.jobs.load import ensure_loaded, load_strictly, load_with_quarantine, merge_sheet
 from cytotally.jobs.load_files import load_files
 from cytotally.jobs.project_folders import ProjectCounts
+from cytotally.jobs.repair import repair
 from cytotally.operators import audits
 from cytotally.operators.frequencies import SampleCounts, analysis_view
-from cytotally.plans.loading import export_wide_sheet
+from cytotally.plans.definitions import definition
+from cytotally.plans.loading import explain_refused_files, export_wide_sheet
 from cytotally.schema import LABEL_FIELDS
 from cytotally.sources.csv_files import read_sheet
 from cytotally.sources.store import StudyStore, open_study
-from cytotally.sources.tables import small_table
+from cytotally.sources.tables import read_table, small_table
 from tests.builders import PROJECTS, counted, csv_text, sheet_of, sheet_row
-from tests.support import rows_of
+from tests.support import assert_same_rows, rows_of, run_definition
 
 TWO_SAMPLES = [
     sheet_row(1, project="p2", b_cell="12.7"),
@@ -134,6 +136,45 @@ def test_quarantined_rows_are_kept_unchanged_with_their_reason(spark, store):
     assert audits.orphans(study).isEmpty()
 
 
+@pytest.mark.parametrize("skewed", [False, True])
+def test_loaded_and_quarantined_rows_add_up_to_the_input(spark, store, request, data_root, skewed):
+    if skewed:
+        request.getfixturevalue("as_if_large")
+    data_dir = request.getfixturevalue("awkward_dir") if skewed else f"{data_root}/sf0.01"
+    sheet = read_table(spark, data_dir, "sheet_rows")
+    study = load_with_quarantine(sheet, store)
+    loadable = run_definition(definition("loadable_rows"), data_dir)
+    assert study.samples.count() == loadable.num_rows
+    others = sheet.toArrow().join(loadable.select(["row_id"]), "row_id", join_type="left anti")
+    assert_same_rows(store.quarantine().drop("reason").toArrow(), others)
+
+
+@pytest.mark.parametrize("tables", ["given", "awkward"])
+def test_refusals_name_every_value_at_fault(spark, data_root, awkward_dir, tables):
+    data_dir = f"{data_root}/sf0.01" if tables == "given" else awkward_dir
+    report = explain_refused_files(spark, data_dir).toArrow()
+    expected = run_definition(definition("refused_file_values"), data_dir)
+    assert_same_rows(report.drop_columns("message"), expected)
+    for row in report.to_pylist():
+        named = [row["failed_field"] or "", *(row["named_values"] or "").split(",")]
+        assert all(value in row["message"] for value in named)
+
+
+def test_a_strict_refusal_names_the_bad_codes(spark, store):
+    rows = [sheet_row(number, sex=sex) for number, sex in enumerate(["M", "m", "F ", "m", "NA"])]
+    with pytest.raises(SheetError, match=r"other than M or F\. Found: \['F ', 'm'\]\.$"):
+        load_strictly(sheet_of(spark, rows), store)
+
+
+def test_a_repaired_study_has_no_orphans_and_needs_no_repair(spark, awkward_dir, store):
+    repair(open_study(spark, awkward_dir), store)
+    assert ("only_unlisted", 99, 5, "no_sample") in rows_of(
+        store.quarantine(), "sample_id", "population_id", "count", "reason"
+    )
+    assert audits.orphans(store.read()).isEmpty()
+    assert set(rows_of(repair(store.read(), store), "outcome")) == {("kept",)}
+
+
 def test_merging_keeps_ids_and_a_second_time_changes_nothing(spark, store, two_samples):
     store.replace(two_samples)
     rows = [

@@ -5,8 +5,11 @@ from importlib import resources
 
 import pytest
 
+from cytotally.operators.cohorts import BASELINE, EVERYONE
+from cytotally.operators.frequencies import analysis_samples
 from cytotally.plans.catalog import all_queries
 from cytotally.plans.definitions import definition
+from cytotally.sources.store import open_study
 from tests.support import assert_same_rows, run_definition
 
 QUERIES = all_queries()
@@ -16,6 +19,7 @@ DEFINED = [
 
 # The queries that between them use every way of handling a hot key.
 SKEW_SENSITIVE = [
+    "assign_visit_windows",
     "box_outliers",
     "change_from_baseline",
     "check_duplicate_samples",
@@ -82,3 +86,25 @@ def test_cohort_criteria_reach_the_scans(spark, data_root, capsys):
         assert criterion in pushed
     assert not any("age:" in line for line in lines if line.startswith("ReadSchema"))
     assert not any("Python" in line for line in lines)
+
+
+def nodes_of(plan):
+    yield plan
+    for place in range(plan.children().size()):
+        yield from nodes_of(plan.children().apply(place))
+
+
+def test_counts_are_narrowed_to_the_cohort_before_they_are_gathered(spark, trial_dir):
+    rows = analysis_samples(open_study(spark, trial_dir), BASELINE).rows
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    (gathering,) = (node for node in nodes_of(plan) if node.nodeName() == "Aggregate")
+    assert "Join LeftSemi" in gathering.toString() and "melanoma" in gathering.toString()
+
+
+@pytest.mark.parametrize("cohort", [EVERYONE, BASELINE])
+def test_counts_are_shuffled_only_by_sample(spark, trial_dir, as_if_large, cohort):
+    rows = analysis_samples(open_study(spark, trial_dir), cohort).rows
+    plan = rows._jdf.queryExecution().executedPlan().initialPlan()
+    shuffles = [node for node in nodes_of(plan) if node.nodeName() == "Exchange"]
+    (of_counts,) = (node for node in shuffles if "population_id" in node.toString())
+    assert of_counts.outputPartitioning().toString().startswith("hashpartitioning(sample#")
