@@ -46,6 +46,8 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
 
 @pytest.fixture(scope="session")
 def data_root() -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 
