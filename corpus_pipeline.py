@@ -7,10 +7,13 @@ ids, languages and sources are values like any other, and an empty table stays e
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cytotally.llm import decontamination, mixing, quality, sharding, simhash
 from cytotally.llm.queries import MIX, SHARD_TREE, read
+from cytotally.session import start_session
 from cytotally.sources.scratch import as_table
 
 
@@ -54,3 +57,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = as_table(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Clean, mix and shard a corpus.")
+    parser.add_argument("data", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the shards")
+    arguments = parser.parse_args()
+    sharding.write_shards(run(start_session(), arguments.data), arguments.output)
