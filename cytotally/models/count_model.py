@@ -40,19 +40,24 @@ _PROJECT = ["population_no", "project_id"]
 _SUBJECT = [*_PROJECT, "subject", "responder"]
 _TERM_NUMBERS = range(len(TERMS))
 
-# What each subject adds to the information and score of the subject variance and the dispersion,
-# and how far its own term still is from its optimum.
-_VARIANCE_SUMS = {
-    "about_subjects": "pow(weight_0 * kept, 2)",
-    "about_both": "weight_squares * kept * kept",
-    "about_dispersion": (
-        "weight_squares - 2 * leeway * weight_cubes + pow(leeway * weight_squares, 2)"
-    ),
-    "for_subjects": "pow(pull_0 - own_step * weight_0, 2) - weight_0 * kept",
+# What each subject adds to the score (for) and information (about) of the subject variance and the
+# dispersion; how its project's term bears on those; and how far its own term is from its optimum.
+_SUBJECT_SUMS = {
+    "for_subjects": "pow(pull_0 - own_step * weight_0, 2) - kept * weight_0",
     "for_dispersion": (
         "pull_squares - 2 * own_step * pull_weights - weight_0"
         " + (own_step * own_step + leeway) * weight_squares"
     ),
+    "about_subjects": "pow(kept * weight_0, 2)",
+    "about_both": "kept * kept * weight_squares",
+    "about_dispersion": (
+        "weight_squares - 2 * leeway * weight_cubes + pow(leeway * weight_squares, 2)"
+    ),
+    "on_for_subjects": "kept * weight_0 * (pull_0 - own_step * weight_0)",
+    "on_for_dispersion": "kept * (pull_weights - own_step * weight_squares)",
+    "on_about_subjects": "pow(kept * weight_0, 3)",
+    "on_about_both": "pow(kept, 3) * weight_0 * weight_squares",
+    "on_about_dispersion": "kept * kept * (weight_cubes - leeway * pow(weight_squares, 2))",
     "unrest": "own_step * own_step / leeway",
 }
 
@@ -212,7 +217,7 @@ def _sum_subjects(
 
 def _sum_projects(subjects: DataFrame, fits: dict[int, _Fit]) -> DataFrame:
     """Each project's information and score for the terms, with its subjects' terms eliminated."""
-    sums = dict(_VARIANCE_SUMS)
+    sums = dict(_SUBJECT_SUMS)
     for i, (arm, power) in enumerate(TERMS.values()):
         sums[f"score_{i}"] = f"pow(responder, {arm}) * (pull_{power} - own_step * weight_{power})"
         for j, (other_arm, other) in list(enumerate(TERMS.values()))[i:]:
@@ -233,7 +238,28 @@ def _sum_populations(projects: DataFrame) -> DataFrame:
     """The same sums with the projects' terms eliminated, and ``products`` for their variance."""
     links = [f"information_0_{term}" for term in _TERM_NUMBERS]
     evidence = ["(score_0 + information_0_0 * project_term)", *links]
+    step = "project_leeway * project_pull"
+    loadings = {"subjects": "about_subjects", "dispersion": "about_both"}
+    pairs = {name: f"pow({loading}, 2)" for name, loading in loadings.items()}
+    pairs["both"] = " * ".join(loadings.values())
+    about = {
+        name: f"about_{name} + project_leeway * (project_leeway * {pair} - 2 * on_about_{name})"
+        for name, pair in pairs.items()
+    }
+    with_projects = [
+        f"pow(project_kept, 2) * {loading}"
+        for loading in (*loadings.values(), "pow(information_0_0, 2)")
+    ]
     arrays = {
+        "variance_score": [
+            f"for_{name} - 2 * {step} * on_for_{name} + (pow({step}, 2) + project_leeway) * {load}"
+            for name, load in loadings.items()
+        ],
+        "variance_information": [
+            *(about["subjects"], about["both"], with_projects[0]),
+            *(about["both"], about["dispersion"], with_projects[1]),
+            *with_projects,
+        ],
         "score": [f"score_{i} - project_leeway * {links[i]} * project_pull" for i in _TERM_NUMBERS],
         "information": [
             f"information_{i}_{j} - project_leeway * {links[i]} * {links[j]}"
@@ -246,7 +272,7 @@ def _sum_populations(projects: DataFrame) -> DataFrame:
     return aggregate(
         projects,
         ["population_no"],
-        **{name: f"sum({name})" for name in _VARIANCE_SUMS},
+        unrest="sum(unrest)",
         **{name: f"array({', '.join(f'sum({x})' for x in xs)})" for name, xs in arrays.items()},
     )
 
@@ -277,10 +303,8 @@ def _update(fit: _Fit, sums: Row, span: float) -> None:
 
     products, residual = np.reshape(sums.products, (size + 1, size + 1)), np.r_[1, -step]
     freedom = sums.information[0] - np.sum(products[1:, 1:] * fit.covariance)
-    for_projects = residual @ products @ residual - freedom
-    score = np.array([sums.for_subjects, sums.for_dispersion, for_projects])
-    information = np.diag([sums.about_subjects, sums.about_dispersion, products[1, 1]])
-    information[0, 1] = information[1, 0] = sums.about_both
+    score = np.append(sums.variance_score, residual @ products @ residual - freedom)
+    information = np.reshape(sums.variance_information, (len(score), len(score)))
     moves = _bounded_step(fit.variances, information, score)
     distances = [
         *np.abs(step[step != 0]) / np.sqrt(np.diag(fit.covariance)[step != 0]),
@@ -288,8 +312,8 @@ def _update(fit: _Fit, sums: Row, span: float) -> None:
         np.sqrt(sums.unrest / fit.sizes.n_subjects),
     ]
     fit.converged = bool(np.max(distances) < _SETTLED)
-    # A variance that turns back has overshot, and goes only half the way.
-    fit.moves = np.where(moves * fit.moves < 0, moves / 2, moves)
+    # A variance that would go most of the way back has overshot, and goes only half as far.
+    fit.moves = np.where(-2 * moves * fit.moves > fit.moves**2, moves / 2, moves)
     fit.variances += fit.moves
 
 
