@@ -117,7 +117,8 @@ def mix_sources(
 
     spanned = f"sequence(offset div {block_words}, (offset + size - 1) div {block_words})"
     contents = extend(documents.where("size > 0"), block=f"explode({spanned})")
-    slots = _draw_slots(sources, block_words, shard_blocks, seed)
+    # The planner takes the slots to be as few as the sources, and would broadcast them.
+    slots = _draw_slots(sources, block_words, shard_blocks, seed).hint("merge")
     pieces = extend(
         contents.join(slots, ["source_no", "block"]),
         start=f"int(greatest(0, block * {block_words} - offset))",
