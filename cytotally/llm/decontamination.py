@@ -99,16 +99,18 @@ def _compact(frame: DataFrame) -> DataFrame:
 
 def _plan_lookups(index: PositionalIndex, phrases: DataFrame) -> DataFrame:
     """List the terms of each phrase as ``slots``, rarest first; skip phrases with unseen terms."""
-    frequencies = aggregate(index.postings, ["term"], frequency="count(*)")
+    frequencies = _compact(aggregate(index.postings, ["term"], frequency="count(*)"))
     terms = phrases.select("phrase").distinct()
     terms = terms.selectExpr("phrase", "posexplode(split(phrase, ' ')) AS (offset, term)")
     plans = aggregate(
-        terms.join(frequencies, "term", "left"),
+        join_table(terms, frequencies, ["term"], spread_by="phrase", how="left"),
         ["phrase"],
         slots="sort_array(collect_list(struct(frequency, offset, term)))",
     ).where("slots[0].frequency IS NOT NULL")
     slots = "transform(slots, slot -> struct(slot.term AS term, slot.offset AS offset))"
-    return _compact(extend(plans, slots=slots, phrase_no="monotonically_increasing_id()"))
+    # Numbers are given out by the writing tasks, so that a repeated task cannot hand out one twice.
+    numbered = extend(plans.hint("rebalance"), phrase_no="monotonically_increasing_id()")
+    return as_table(extend(numbered, slots=slots))
 
 
 def _intersect(
@@ -145,7 +147,7 @@ def find_contamination(
     nor are matched. An item without an id hits words but is in no list.
     """
     index = build_index(docs, for_texts=benchmark)
-    windows = benchmark_windows(benchmark, window)
+    windows = _compact(benchmark_windows(benchmark, window))
     matches = find_phrases(index, windows, slop)
     hits = aggregate(
         merge_spans(matches.where("exact"), ["doc_no"]),
