@@ -36,7 +36,7 @@ def robust_estimates(points: DataFrame, size: int, support: float, min_points: i
 
     ``points`` has the columns ``scope``, ``point_id`` and ``x``, an array of ``size`` coordinates
     on a coarse grid, which bounds the value counts behind the medians. Each scope is fitted from
-    two starts, its plain covariance and a ball round its median, and the lower determinant wins.
+    two starts, its plain covariance and a ball about its median, and the lower determinant wins.
     Every step reads all points of the unsettled fits and shuffles only sums. Steps cannot go on
     for ever, because no determinant is below 1.
     """

@@ -60,7 +60,7 @@ class _Element:
 
 
 class _BlockReader(HTMLParser):
-    """Collects blocks and the elements round them. Stray end tags and missing ones do no harm."""
+    """Collects blocks and the elements around them. Stray and missing end tags do no harm."""
 
     def __init__(self) -> None:
         super().__init__()
@@ -164,7 +164,7 @@ class _Layout:
                 self.kinds[block] = FURNITURE
 
     def rings(self) -> list[int]:
-        """How many of the elements round the headline each block is outside of."""
+        """How many of the elements around the headline each block is outside of."""
         steps = [0] * (len(self.kinds) + 1)
         for element in self._elements if self.headline and not self.article else []:
             if element.holds(self.headline) and not self.headline.holds(element):
@@ -174,7 +174,7 @@ class _Layout:
         return list(accumulate(steps[:-1]))
 
     def _mark_furniture(self) -> None:
-        """A form or other marked element round an h1 and most of the page is only a wrapper."""
+        """A form or other marked element around an h1 and most of the page is only a wrapper."""
         landmarks = [element for element in self._elements if element.tag in ("h1", "main")]
         for element in (element for element in self._elements if element.furniture):
             if 2 * self._size(element) <= self._ends[-1] or not any(map(element.holds, landmarks)):

@@ -145,9 +145,11 @@ def _in_chunks(vector: np.ndarray, number: int) -> pa.RecordBatch:
     )
 
 
-def _add_chunks(chunks: pa.Table) -> pa.Table:
-    total = sum(np.frombuffer(chunk.as_buffer(), np.int64) for chunk in chunks["values"])
-    return pa.table({"chunk": chunks["chunk"][:1], "part": [0], "values": [total.tobytes()]})
+def _add_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = 0
+    for batch in batches:
+        total += sum(np.frombuffer(chunk.as_buffer(), np.int64) for chunk in batch["values"])
+    yield pa.record_batch({"chunk": batch["chunk"][:1], "part": [0], "values": [total.tobytes()]})
 
 
 def _sum_vectors(chunks: DataFrame, length: int) -> np.ndarray:
