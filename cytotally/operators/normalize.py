@@ -16,7 +16,7 @@ from cytotally.functions.fields import is_missing
 from cytotally.functions.sql import aggregate, extend, listed, literal, quoted, stack, varies
 from cytotally.operators.frequencies import sample_totals, with_attributes
 from cytotally.operators.ordering import first_by, mark_first, with_position
-from cytotally.operators.skew import join_summary, join_table
+from cytotally.operators.skew import join_summary, join_table, measured
 from cytotally.operators.validation import (
     as_spelled,
     invalid_rows,
@@ -113,16 +113,23 @@ def to_study(
     rows: DataFrame, subjects: DataFrame, populations: Sequence[str] = POPULATIONS
 ) -> Study:
     """The five tables of typed ``rows``, one per sample, and the records of their ``subjects``."""
-    subjects = checkpoint(subjects)
+    return Study(**subject_tables(checkpoint(subjects)), **sample_tables(rows, populations))
+
+
+def subject_tables(subjects: DataFrame) -> dict[str, DataFrame]:
+    """The two tables that are made of subject records."""
     projects = number_projects(subjects)
+    return {"projects": projects, "subjects": subjects_table(subjects, projects)}
+
+
+def sample_tables(rows: DataFrame, populations: Sequence[str]) -> dict[str, DataFrame]:
+    """The three tables that are made of typed rows, and need not wait for any project id."""
     panel = declared_panel(populations)
-    return Study(
-        projects=projects,
-        subjects=subjects_table(subjects, projects),
-        samples=samples_table(rows),
-        cell_populations=populations_table(rows.sparkSession, panel),
-        cell_counts=counts_table(rows, panel),
-    )
+    return {
+        "samples": samples_table(rows),
+        "cell_populations": populations_table(rows.sparkSession, panel),
+        "cell_counts": counts_table(rows, panel),
+    }
 
 
 def loadable_rows(sheet: DataFrame, populations: Sequence[str] = POPULATIONS) -> DataFrame:
@@ -131,34 +138,25 @@ def loadable_rows(sheet: DataFrame, populations: Sequence[str] = POPULATIONS) ->
     A row is loadable if it is its sample's first valid row and such rows of its subject do not
     contradict each other.
     """
-    judged = _judge_subjects(checkpoint(first_valid_rows(sheet, populations)))
-    return _agreeing(judged)
+    firsts = checkpoint(first_valid_rows(sheet, populations))
+    # Most subjects say the same in every row and need no lookup.
+    exceptions = _judge_subjects(firsts).where("n_variants > 1")
+    exceptions = as_table(exceptions.selectExpr("subject", "contradicts", "response AS first_said"))
+    judged = join_table(firsts, exceptions, ["subject"], spread_by="sample", how="left")
+    agreeing = extend(judged, response="if(contradicts IS NULL, response, first_said)")
+    return agreeing.where("contradicts IS NOT TRUE").drop("contradicts", "first_said")
 
 
 @dataclass(frozen=True)
 class Screening:
-    """A sheet divided into the rows that can be loaded and those that cannot; see ``screen``."""
-
-    invalid: DataFrame
-    repeats: DataFrame
-    firsts: DataFrame
-    populations: Sequence[str]
-
-    def study(self) -> Study:
-        """The loadable rows as five tables."""
-        rows = _agreeing(self.firsts)
-        return to_study(rows, rows.select("subject", *SUBJECT_FIELDS).distinct(), self.populations)
-
-    def quarantine(self) -> DataFrame:
-        """All other rows, unchanged, with the ``reason``: invalid, duplicate or conflict."""
-        reasons = {
-            "invalid": self.invalid,
-            "duplicate": as_spelled(self.repeats),
-            "conflict": as_spelled(self.firsts.where("contradicts")),
-        }
-        columns = [quoted(name) for name in self.invalid.drop("reason").columns]
-        parts = (rows.selectExpr(*columns, f"'{why}' AS reason") for why, rows in reasons.items())
-        return reduce(DataFrame.union, parts)
+    """A sheet's loadable ``rows``, the records of their ``subjects``, and the ``quarantine``.
+
+    That has all other rows, unchanged, with the ``reason``: invalid, duplicate or conflict.
+    """
+
+    rows: DataFrame
+    subjects: DataFrame
+    quarantine: DataFrame
 
 
 def screen(sheet: DataFrame, populations: Sequence[str] = POPULATIONS) -> Screening:
@@ -166,31 +164,32 @@ def screen(sheet: DataFrame, populations: Sequence[str] = POPULATIONS) -> Screen
     valid = valid_rows_with_spelling(sheet, populations)
     named = sheet.where(f"NOT {is_missing('sample')}")
     marked = checkpoint(mark_first(valid, ["sample"], "row_id", keys_from=named))
-    firsts = _judge_subjects(marked.where("is_first"))
-    return Screening(
-        invalid_rows(sheet, populations), marked.where("NOT is_first"), firsts, populations
+    firsts = marked.where("is_first")
+    subjects = as_table(_judge_subjects(firsts))
+    torn = measured(subjects.where("contradicts").select("subject"))
+    rows, conflicts = (
+        join_table(firsts, torn, ["subject"], "sample", how) for how in ("left_anti", "left_semi")
     )
-
-
-def _agreeing(judged: DataFrame) -> DataFrame:
-    response = """CASE WHEN contradicts IS NULL THEN response
-        WHEN responds THEN 'yes' WHEN NOT responds THEN 'no' END"""
-    agreeing = judged.where("contradicts IS NOT TRUE")
-    return extend(agreeing, response=response).drop("contradicts", "responds")
-
-
-def _judge_subjects(firsts: DataFrame) -> DataFrame:
-    """Where a subject's rows differ, add if it ``contradicts`` itself and first ``responds``."""
-    subjects = aggregate(
-        firsts,
+    reasons = {
+        "invalid": invalid_rows(sheet, populations),
+        "duplicate": as_spelled(marked.where("NOT is_first")),
+        "conflict": as_spelled(conflicts),
+    }
+    columns = [quoted(name) for name in sheet.drop("reason").columns]
+    parts = (own.selectExpr(*columns, f"'{why}' AS reason") for why, own in reasons.items())
+    return Screening(rows, subjects.where("NOT contradicts"), reduce(DataFrame.union, parts))
+
+
+def _judge_subjects(rows: DataFrame) -> DataFrame:
+    """Each subject as its first row describes it, and whether another ``contradicts`` that."""
+    variants = aggregate(rows, ["subject", *SUBJECT_FIELDS], row_id="min(row_id)")
+    return aggregate(
+        variants,
         ["subject"],
+        n_variants="count(*)",
         contradicts=f"{varies('project', 'condition', 'age', 'sex')} OR {varies('response')}",
-        partly_assessed="count(response) NOT IN (0, count(*))",
-        responds="min_by(response = 'yes', row_id)",
-    )
-    # Most subjects say the same in every row and need no lookup.
-    exceptions = subjects.where("contradicts OR partly_assessed").drop("partly_assessed")
-    return join_table(firsts, as_table(exceptions), ["subject"], spread_by="sample", how="left")
+        first=f"min_by(struct({listed(SUBJECT_FIELDS)}), row_id)",
+    ).select("subject", "n_variants", "contradicts", "first.*")
 
 
 def sample_overview(study: Study) -> DataFrame:

@@ -88,15 +88,16 @@ def join_table(
     return salted.join(copied, [*on, "salt"], how).drop("salt")
 
 
+def measured(table: DataFrame) -> DataFrame:
+    """A table whose size the planner can only bound: unless that bound is small, it is written."""
+    return table if fits_broadcast(table) else as_table(table)
+
+
 def join_summary(
     rows: DataFrame, summary: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
-    """``join_table`` for an aggregate, whose size the planner can only bound by its input.
-
-    Unless that bound is already small, the aggregate is written first and so measured.
-    """
-    measured = summary if fits_broadcast(summary) else as_table(summary)
-    return join_table(rows, measured, on, spread_by, how)
+    """``join_table`` for an aggregate, whose size the planner can only bound by its input."""
+    return join_table(rows, measured(summary), on, spread_by, how)
 
 
 def narrowed_to(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
