@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from itertools import accumulate, pairwise
 
 import numpy as np
 
@@ -20,20 +21,21 @@ N_SYMBOLS = _GROUPS * _MEMBERS
 EDGE = N_SYMBOLS
 
 _EMBEDDING, _HIDDEN = 16, 32
-_NEIGHBOURS = [offset for offset in range(2 * RADIUS + 1) if offset != RADIUS]
+_NEIGHBOURS = np.delete(np.arange(-RADIUS, RADIUS + 1), RADIUS)
 _SHAPES = [
     (N_SYMBOLS + 1, _EMBEDDING),
-    (len(_NEIGHBOURS), _EMBEDDING, _HIDDEN),
+    (len(_NEIGHBOURS) * _EMBEDDING, _HIDDEN),
     (_GROUPS, _HIDDEN),
     (_GROUPS, _MEMBERS, _HIDDEN),
 ]
-_ENDS = np.cumsum([math.prod(shape) for shape in _SHAPES])
+_ENDS = [0, *accumulate(map(math.prod, _SHAPES))]
 
-_BATCH = 4096
+# The symbols of one training step, and of the tiles of it whose arrays fit the processor's cache.
+_BATCH, _TILE = 4096, 464
 
 
 def _layers(weights: np.ndarray) -> list[np.ndarray]:
-    parts = np.split(weights, _ENDS[:-1])
+    parts = (weights[start:stop] for start, stop in pairwise(_ENDS))
     return [part.reshape(shape) for part, shape in zip(parts, _SHAPES, strict=True)]
 
 
@@ -53,92 +55,124 @@ def initial_weights(frequencies: np.ndarray, seed: int) -> np.ndarray:
 
 
 def as_stream(documents: Iterable[np.ndarray]) -> np.ndarray:
-    """Documents end to end, with enough edges round each that no window sees two."""
+    """Documents end to end, with enough edges around each that no window sees two."""
     edge = np.full(RADIUS, EDGE, np.uint16)
     return np.concatenate([edge, *(part for symbols in documents for part in (symbols, edge))])
 
 
-class _Batch:
-    """The forward pass over a stretch of a stream. Targets are sorted by group: see ``places``."""
+class _Tile:
+    """The forward pass for some ``symbols``, in ascending order, given their ``neighbours``."""
 
-    def __init__(self, weights: np.ndarray, stretch: np.ndarray):
-        self.weights, self.stretch = weights, stretch.astype(np.intp)
-        embedding, mixing, to_group, to_member = _layers(weights)
-        inner = stretch[RADIUS:-RADIUS]
-        self.places = np.argsort(inner, kind="stable")[: np.count_nonzero(inner != EDGE)]
-        self.targets = np.divmod(inner[self.places].astype(np.intp), _MEMBERS)
-        bounds = np.searchsorted(self.targets[0], range(_GROUPS + 1)).tolist()
-        self.groups = list(map(slice, bounds[:-1], bounds[1:]))
-
-        self.embedded = embedding.take(self.stretch, axis=0)
-        self.shifts = [slice(offset, offset + len(inner)) for offset in _NEIGHBOURS]
-        summed = sum(self.embedded[shift] @ m for shift, m in zip(self.shifts, mixing, strict=True))
-        self.hidden = np.tanh(summed.take(self.places, axis=0))
+    def __init__(self, layers: list[np.ndarray], symbols: np.ndarray, neighbours: np.ndarray):
+        embedding, mixing, _, _ = self.layers = layers
+        n = len(symbols)
+        self.context = embedding.take(neighbours, axis=0).reshape(n, -1)
+        self.hidden = np.tanh(self.context @ mixing)
         self.hidden[:, -1] = 1
 
-        of_member = np.empty((_MEMBERS, len(self.places)), weights.dtype)
-        for layer, rows in zip(to_member, self.groups, strict=True):
-            np.matmul(layer, self.hidden[rows].T, out=of_member[:, rows])
-        self.shares = [to_group @ self.hidden.T, of_member]
-        self.log_probabilities = np.zeros(len(self.places), weights.dtype)
-        for logits, target in zip(self.shares, self.targets, strict=True):
-            logits -= logits.max(axis=0)
-            chosen = logits[target, np.arange(len(target))]
-            totals = np.exp(logits, out=logits).sum(axis=0)
-            logits *= 1 / totals
-            self.log_probabilities += chosen - np.log(totals)
-
-    def gradient(self) -> np.ndarray:
-        """Of the summed negative log-probabilities. It uses up the forward pass."""
-        gradient = np.zeros_like(self.weights)
-        _, mixing, to_group, to_member = _layers(self.weights)
-        of_embedding, of_mixing, of_group, of_member = _layers(gradient)
-        for errors, target in zip(self.shares, self.targets, strict=True):
-            errors[target, np.arange(len(target))] -= 1
-        group_errors, member_errors = self.shares
-        of_group[:] = group_errors @ self.hidden
-        of_hidden = group_errors.T @ to_group
-        for group, rows in enumerate(self.groups):
-            np.matmul(member_errors[:, rows], self.hidden[rows], out=of_member[group])
-            of_hidden[rows] += member_errors[:, rows].T @ to_member[group]
-
-        of_summed = np.zeros((len(self.stretch) - 2 * RADIUS, _HIDDEN), gradient.dtype)
-        of_summed[self.places] = of_hidden * (1 - self.hidden * self.hidden)
-        of_embedded = np.zeros((_EMBEDDING, len(self.stretch)), gradient.dtype)
-        for neighbour, shift in enumerate(self.shifts):
-            of_mixing[neighbour] = self.embedded[shift].T @ of_summed
-            of_embedded[:, shift] += mixing[neighbour] @ of_summed.T
-        for column, values in enumerate(of_embedded):
-            of_embedding[:, column] = np.bincount(self.stretch, values, len(of_embedding))
-        return gradient
-
-
-def _stretches(stream: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    for first in range(RADIUS, len(stream) - RADIUS, _BATCH):
-        yield first, stream[first - RADIUS : first + _BATCH + RADIUS]
+        group = symbols // _MEMBERS
+        bounds = pairwise(group.searchsorted(range(group[0], group[-1] + 2)).tolist())
+        self.groups = [(number, slice(*rows)) for number, rows in enumerate(bounds, group[0])]
+        self.targets = np.array([group, symbols - group * _MEMBERS + _GROUPS]) * n + np.arange(n)
+
+        with np.errstate(over="ignore", invalid="ignore"):
+            self._exponentiate(self._logits())
+        # Subtracting the largest logit costs two more passes, and only extreme weights need it.
+        if not 1e-20 < self.totals.min() <= self.totals.max() < 1e20:
+            logits = self._logits()
+            self._exponentiate(logits - logits.max(axis=1, keepdims=True))
+
+    def _exponentiate(self, logits: np.ndarray) -> None:
+        self.chosen = logits.take(self.targets) * math.log(2)
+        self.odds = np.exp2(logits, out=logits)
+        self.totals = np.ones(_MEMBERS, logits.dtype) @ self.odds
+
+    def _logits(self) -> np.ndarray:
+        """In bits, for the groups and for the members of each symbol's own group."""
+        to_group, to_member = self.layers[2:]
+        columns = np.multiply(self.hidden.T, 1 / math.log(2), order="C")
+        logits = np.empty((2, _MEMBERS, len(self.hidden)), columns.dtype)
+        np.matmul(to_group, columns, out=logits[0])
+        for number, own in self.groups:
+            np.matmul(to_member[number], columns[:, own], out=logits[1, :, own])
+        return logits
+
+    def log_probabilities(self) -> np.ndarray:
+        return (self.chosen - np.log(self.totals)).sum(axis=0)
+
+    def backward(self, gradients: list[np.ndarray]) -> np.ndarray:
+        """Add to the gradients of the upper layers, and return that of the hidden layer's input."""
+        (to_group, to_member), (of_mixing, of_group, of_member) = self.layers[2:], gradients[1:]
+        errors = np.multiply(self.odds, 1 / self.totals[:, None], out=self.odds)
+        errors.ravel()[self.targets] -= 1
+        of_group += errors[0] @ self.hidden
+        of_hidden = np.empty_like(self.hidden)
+        for number, own in self.groups:
+            member_errors = errors[1, :, own]
+            of_member[number] += member_errors @ self.hidden[own]
+            np.matmul(member_errors.T, to_member[number], out=of_hidden[own])
+        of_hidden += errors[0].T @ to_group
+        of_hidden *= 1 - self.hidden * self.hidden
+        of_mixing += self.context.T @ of_hidden
+        return of_hidden
+
+
+def _tiles(weights: np.ndarray, stretch: np.ndarray) -> Iterator[tuple[np.ndarray, _Tile]]:
+    inner, layers, wide = stretch[RADIUS:-RADIUS], _layers(weights), stretch.astype(np.intp)
+    places = RADIUS + np.argsort(inner, kind="stable")[: np.count_nonzero(inner != EDGE)]
+    symbols, neighbours = wide.take(places), wide.take(_NEIGHBOURS[:, None] + places).T.copy()
+    for first in range(0, len(places), _TILE):
+        own = slice(first, first + _TILE)
+        yield places[own], _Tile(layers, symbols[own], neighbours[own])
+
+
+def _stretches(stream: np.ndarray, length: int) -> Iterator[slice]:
+    """Pieces that overlap by their context, so that each symbol is predicted in exactly one."""
+    for first in range(0, len(stream) - 2 * RADIUS, length):
+        yield slice(first, first + length + 2 * RADIUS)
 
 
 def log_probabilities(weights: np.ndarray, stream: np.ndarray) -> np.ndarray:
     """The log-probability of every symbol of a stream given its neighbours; 0 for edges."""
     found = np.zeros(len(stream))
-    for first, stretch in _stretches(stream):
-        batch = _Batch(weights, stretch)
-        found[first + batch.places] = batch.log_probabilities
+    for stretch in _stretches(stream, 8 * _BATCH):
+        for places, tile in _tiles(weights, stream[stretch]):
+            found[stretch][places] = tile.log_probabilities()
     return found
 
 
 def loss_gradient(weights: np.ndarray, stretch: np.ndarray) -> np.ndarray:
     """The gradient of minus the sum of ``log_probabilities``."""
-    return _Batch(weights, stretch).gradient()
+    gradient = np.zeros_like(weights)
+    gradients = _layers(gradient)
+    of_hidden = np.zeros((len(stretch) + 2 * RADIUS, _HIDDEN), weights.dtype)
+    for places, tile in _tiles(weights, stretch):
+        of_hidden[RADIUS + places] = tile.backward(gradients)
+    backwards = _layers(weights)[1].reshape(-1, _EMBEDDING, _HIDDEN).mT.copy()
+    of_symbols = sum(
+        of_hidden[RADIUS - offset :][: len(stretch)] @ mixing
+        for offset, mixing in zip(_NEIGHBOURS, backwards, strict=True)
+    )
+    cells = stretch.astype(np.intp)[:, None] * _EMBEDDING + np.arange(_EMBEDDING)
+    np.add.at(gradients[0].ravel(), cells.ravel(), of_symbols.ravel())
+    return gradient
 
 
 def train(weights: np.ndarray, stream: np.ndarray, learning_rate: float) -> np.ndarray:
-    """New weights after one pass of Adam over a stream."""
-    weights, mean, square = weights.copy(), np.zeros_like(weights), np.zeros_like(weights)
-    for step, (_, stretch) in enumerate(_stretches(stream), start=1):
-        gradient = loss_gradient(weights, stretch)
-        mean += 0.1 * (gradient - mean)
-        square += 0.01 * (gradient * gradient - square)
-        corrected_rate = learning_rate * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
-        weights -= corrected_rate * mean / (np.sqrt(square) + 0.01)
+    """New weights after one pass of Adam over a stream.
+
+    Its two averages are kept as decaying sums, 10 and 100 times as large, and updated in place.
+    """
+    weights, sums, squares = weights.copy(), np.zeros_like(weights), np.zeros_like(weights)
+    for step, stretch in enumerate(_stretches(stream, _BATCH), start=1):
+        work = loss_gradient(weights, stream[stretch])
+        sums *= 0.9
+        sums += work
+        squares *= 0.99
+        squares += np.square(work, out=work)
+        np.sqrt(squares, out=work)
+        work += 0.1
+        np.divide(sums, work, out=work)
+        work *= learning_rate * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
+        weights -= work
     return weights

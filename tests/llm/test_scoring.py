@@ -23,10 +23,11 @@ def chained(rng, n_words):
     return [f"w{step % 40}" for step in steps]
 
 
-def test_predictions_for_one_context_add_up_to_one(weights):
+@pytest.mark.parametrize("scale", [1, 300])
+def test_predictions_for_one_context_add_up_to_one(weights, scale):
     windows = [np.array([5, 900, symbol, 77, 4000]) for symbol in range(network.N_SYMBOLS)]
     stream = network.as_stream(windows)
-    scores = network.log_probabilities(weights, stream)[stream != network.EDGE]
+    scores = network.log_probabilities(scale * weights, stream)[stream != network.EDGE]
     assert np.exp(scores.reshape(-1, 5)[:, 2]).sum() == pytest.approx(1)
 
 
