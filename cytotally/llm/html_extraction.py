@@ -111,7 +111,7 @@ def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
 
 
 def pages_repeating(tokens: np.ndarray, owners: np.ndarray, min_tokens: int) -> np.ndarray:
-    """For each token, the most distinct ``owners`` that share a long substring round it."""
+    """For each token, the most distinct ``owners`` that share a long substring around it."""
     starts, intervals = suffix_array(tokens, min_tokens)
     repeated = np.bincount(intervals)[intervals] > 1
     starts, intervals = starts[repeated], intervals[repeated]
@@ -159,7 +159,7 @@ def _template_blocks(pages: list[list[_Block]], owners: np.ndarray, min_tokens:
     return ((2 * widespread > lengths) | (2 * covered > lengths) & in_template[places]).tolist()
 
 
-def _paths_round_headlines(pages: list[list[_Block]]) -> set[int]:
+def _paths_near_headlines(pages: list[list[_Block]]) -> set[int]:
     """The paths that most pages have within the innermost rings that hold most of their text."""
     votes = Counter()
     for page in filter(None, pages):
@@ -180,7 +180,7 @@ def _extract_part(part: pa.Table, min_tokens: int) -> pa.Table:
     is_template = iter(_template_blocks(pages, owners, min_tokens))
     unique = [[block for block in page if not next(is_template)] for page in pages]
     unmarked = [[block for block in page if block.kind != FURNITURE] for page in unique]
-    paths = _paths_round_headlines(unmarked)
+    paths = _paths_near_headlines(unmarked)
     kept = [[b.text for b in page if b.ring == 0 or b.path in paths] for page in unmarked]
     n_blocks, n_unique, n_kept = (np.array([*map(len, step)]) for step in (pages, unique, kept))
     return pa.table(
