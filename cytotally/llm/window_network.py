@@ -143,9 +143,10 @@ def log_probabilities(weights: np.ndarray, stream: np.ndarray) -> np.ndarray:
 
 def loss_gradient(weights: np.ndarray, stretch: np.ndarray) -> np.ndarray:
     """The gradient of minus the sum of ``log_probabilities``."""
-    gradient = np.zeros_like(weights)
+    # An unpickled array has a copy of its dtype, with which np.add.at is many times slower.
+    gradient = np.zeros(len(weights), weights.dtype.type)
     gradients = _layers(gradient)
-    of_hidden = np.zeros((len(stretch) + 2 * RADIUS, _HIDDEN), weights.dtype)
+    of_hidden = np.zeros((len(stretch) + 2 * RADIUS, _HIDDEN), gradient.dtype)
     for places, tile in _tiles(weights, stretch):
         of_hidden[RADIUS + places] = tile.backward(gradients)
     backwards = _layers(weights)[1].reshape(-1, _EMBEDDING, _HIDDEN).mT.copy()
@@ -154,7 +155,7 @@ def loss_gradient(weights: np.ndarray, stretch: np.ndarray) -> np.ndarray:
         for offset, mixing in zip(_NEIGHBOURS, backwards, strict=True)
     )
     cells = stretch.astype(np.intp)[:, None] * _EMBEDDING + np.arange(_EMBEDDING)
-    np.add.at(gradients[0].ravel(), cells.ravel(), of_symbols.ravel())
+    np.add.at(gradients[0].ravel(), cells.ravel(), of_symbols.ravel().view(gradient.dtype))
     return gradient
 
 
