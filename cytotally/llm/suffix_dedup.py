@@ -19,6 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cytotally.functions.sql import aggregate, extend
 from cytotally.llm.corpus import (
@@ -110,8 +111,11 @@ def _repeats(docs: DataFrame, min_words: int, head_words: int) -> DataFrame:
         raise ValueError("A head needs at least one word, and at most those of a passage.")
     windows = _Windows(min_words, head_words)
     suffixes = _shared_suffixes(docs.selectExpr(f"{DOC_KEY} AS doc_key", "text"), windows)
-    # The place is part of the sort key, so even equal suffixes spread over many partitions.
-    ordered = suffixes.repartitionByRange(*suffixes.columns).sortWithinPartitions(*suffixes.columns)
+    # Ranges go by short keys, which Spark samples. With the place, even equal suffixes spread out.
+    ranges = suffixes.repartitionByRange(
+        "head", F.hash("after", "before"), F.hash("doc_key", "position")
+    )
+    ordered = ranges.sortWithinPartitions(*suffixes.columns)
     compare = partial(map, partial(_compare_neighbours, windows))
     matches = as_table(ordered.mapInArrow(compare, _MATCHES))
 
