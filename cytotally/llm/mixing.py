@@ -29,6 +29,7 @@ from cytotally.llm.corpus import (
 )
 from cytotally.operators.ordering import with_position
 from cytotally.operators.skew import join_table
+from cytotally.session import shuffle_partitions
 from cytotally.sources.scratch import as_table
 
 Weights = Mapping[str | None, float] | Sequence[float]
@@ -178,7 +179,10 @@ def _draw_slots(sources: DataFrame, block_words: int, shard_blocks: int, seed: i
     def fill(lot: pa.Table) -> pa.Table:
         return _fill_lot(lot.sort_by("source_no"), n_shards, block_words, seed)
 
-    return lots.where("first_draw < stop_draw").groupBy("lot").applyInArrow(fill, _SLOTS)
+    # A lot's few rows turn into thousands of slots, so the number of tasks is not left to Spark.
+    n_tasks = min(n_shards // _SHARDS_PER_LOT + 1, shuffle_partitions(sources.sparkSession))
+    dealt = lots.where("first_draw < stop_draw").repartition(n_tasks, "lot")
+    return dealt.groupBy("lot").applyInArrow(fill, _SLOTS)
 
 
 def _fill_lot(lot: pa.Table, n_shards: int, block_words: int, seed: int) -> pa.Table:
