@@ -33,9 +33,22 @@ def spaced_words_of(text: str) -> str:
     return words_of(text, f"(?:^[{SPACE}]++)?{WORD}[{SPACE}]*")
 
 
-def keyed(docs: DataFrame) -> DataFrame:
+def key_within(*labels: str) -> str:
+    """A ``DOC_KEY`` for results that depend on ``labels`` too, such as the document's source."""
+    content = f"xxhash64(text, to_json(struct({listed(labels)})))"
+    return f"struct(bigint(doc_id) AS doc_id, {content} AS text_hash)"
+
+
+def keyed(docs: DataFrame, key: str = DOC_KEY) -> DataFrame:
     """Each document as a ``doc_key`` and a struct ``row``, where no column name can clash."""
-    return docs.selectExpr(f"{DOC_KEY} AS doc_key", "struct(*) AS row")
+    return docs.selectExpr(f"{key} AS doc_key", "struct(*) AS row")
+
+
+def one_per_key(rows: DataFrame) -> DataFrame:
+    """One ``row`` for each ``doc_key``, chosen by a hash of its other columns and not by order."""
+    names = rows.schema["row"].dataType.names
+    others = ", ".join(f"row.{quoted(name)}" for name in names if name != "text")
+    return aggregate(rows, ["doc_key"], row=f"min_by(row, xxhash64(to_json(struct({others}))))")
 
 
 def with_new_text(rows: DataFrame) -> DataFrame:
@@ -46,13 +59,13 @@ def with_new_text(rows: DataFrame) -> DataFrame:
     return rows.selectExpr(*(f"{values[name]} AS {quoted(name)}" for name in names))
 
 
-def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+def without(docs: DataFrame, unwanted: DataFrame, key: str = DOC_KEY) -> DataFrame:
     """The documents whose ``doc_key`` is not in ``unwanted``, with all their columns.
 
     The keys are written first, so that the planner sees their size and broadcasts only a few.
     """
     keys = as_table(unwanted.select("doc_key"))
-    return keyed(docs).join(keys, "doc_key", "left_anti").select("row.*")
+    return keyed(docs, key).join(keys, "doc_key", "left_anti").select("row.*")
 
 
 def with_offset(

@@ -17,10 +17,11 @@ from pyspark.sql import DataFrame
 
 from cytotally.functions.sql import aggregate, array_of, extend, extend_once, literal
 from cytotally.llm.corpus import (
-    DOC_KEY,
     TEXT,
+    key_within,
     keyed,
     merge_spans,
+    one_per_key,
     scramble,
     spaced_words_of,
     with_new_text,
@@ -37,6 +38,7 @@ Weights = Mapping[str | None, float] | Sequence[float]
 # This many consecutive shards share out a fixed part of every source's blocks, in one task.
 _SHARDS_PER_LOT = 16
 
+_KEY = key_within("source")
 _SLOTS = "shard long, slot long, source_no long, epoch long, block long, length long"
 
 
@@ -66,7 +68,8 @@ class Mixture:
         """The mix as rows of ``docs``: one for each unbroken run of words that an epoch takes.
 
         A document that is taken whole is unchanged. Otherwise ``text`` is the run, and ``n_chars``,
-        if there is such a column, its length.
+        if there is such a column, its length. Rows that agree in id, text and source all get the
+        other columns of one of them.
         """
         runs = merge_spans(self.pieces, ["doc_key", "source_no", "offset", "epoch"])
         return with_new_text(_with_text(runs, docs))
@@ -105,7 +108,7 @@ def mix_sources(
         raise ValueError("Weights and volume must not be negative, and sizes must be positive.")
     sized = as_table(
         docs.selectExpr(
-            f"{DOC_KEY} AS doc_key",
+            f"{_KEY} AS doc_key",
             "struct(source) AS origin",
             f"bigint(size({words_of(TEXT)})) AS size",
         )
@@ -255,7 +258,7 @@ def permute(indexes: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> np.ndar
 def _with_text(spans: DataFrame, docs: DataFrame) -> DataFrame:
     """Each row of ``spans`` as a ``span``, beside its document's ``row`` and its own ``text``."""
     wanted = aggregate(spans, ["doc_key"], spans="collect_list(struct(*))")
-    rows = keyed(docs).dropDuplicates(["doc_key"]).join(wanted, "doc_key")
+    rows = one_per_key(keyed(docs, _KEY)).join(wanted, "doc_key")
     cut = """transform(spans, span -> struct(span,
         array_join(slice(words, span.start + 1, span.stop - span.start), '') AS text))"""
     return extend_once(rows, words=spaced_words_of("row.text")).selectExpr("row", f"inline({cut})")

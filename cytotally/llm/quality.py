@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from cytotally.functions.sql import extend, extend_once, literal
-from cytotally.llm.corpus import DOC_KEY, TEXT, WORD, without, words_of
+from cytotally.llm.corpus import TEXT, WORD, key_within, without, words_of
 from cytotally.llm.covariance import chi_square_quantile, robust_estimates, squared_distance
 from cytotally.operators.skew import join_table
 from cytotally.sources.scratch import as_table
@@ -19,6 +19,8 @@ MAX_REPEAT_PERCENT = 30
 
 _REPEAT_WINDOW = 8
 
+_KEY = key_within("lang", "source")
+
 _CHARACTER_CLASSES = {
     "n_symbols": "[#*$%&|<>]",
     "n_capitals": r"\p{Lu}",
@@ -48,7 +50,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     one. ``n_repeat_words`` counts the words inside eight-word windows that occur more than once in
     the text, as told by 64-bit hashes.
     """
-    texts = docs.selectExpr("doc_id", f"{DOC_KEY} AS doc_key", "lang", "source", f"{TEXT} AS text")
+    texts = docs.selectExpr("doc_id", f"{_KEY} AS doc_key", "lang", "source", f"{TEXT} AS text")
     split = extend_once(
         texts,
         words=words_of("text"),
@@ -138,5 +140,8 @@ def judge_quality(
 
 
 def drop_low_quality(docs: DataFrame, **options: float) -> DataFrame:
-    """The documents that ``judge_quality`` keeps, with all their columns."""
-    return without(docs, judge_quality(docs, **options).where("NOT kept"))
+    """The documents that ``judge_quality`` keeps, with all their columns.
+
+    A document that is listed under several languages or sources stays or goes in each on its own.
+    """
+    return without(docs, judge_quality(docs, **options).where("NOT kept"), _KEY)

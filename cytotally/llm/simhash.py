@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from xxhash import xxh64_intdigest
 
 from cytotally.functions.sql import aggregate, extend
-from cytotally.llm.corpus import DOC_KEY, DOC_KEY_TYPE, keyed, utf8_texts
+from cytotally.llm.corpus import DOC_KEY, DOC_KEY_TYPE, keyed, one_per_key, utf8_texts
 from cytotally.llm.gray_index import BLOCK_SIZE, link_fingerprints
 from cytotally.operators.linkage import connected_groups
 from cytotally.operators.skew import join_table
@@ -84,7 +84,10 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, **options: int) -> DataFrame:
-    """The first document of each group, once even if its row is repeated, with all its columns."""
+    """The first document of each group, with all its columns.
+
+    Of rows that agree in id and text one stays, and it is the same in every run.
+    """
     firsts = near_duplicate_groups(docs, **options).where("is_first").select("doc_key")
     kept = keyed(docs).join(firsts, "doc_key", "left_semi")
-    return kept.dropDuplicates(["doc_key"]).select("row.*")
+    return one_per_key(kept).select("row.*")

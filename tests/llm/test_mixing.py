@@ -91,3 +91,11 @@ def test_named_weights_and_repeated_rows(spark):
     usage = rows_of(mixture.usage(), "doc_id", "target", "taken")
     assert usage == [(1, 8, 4), (1, 8, 4), (2, 0, 0)]
     assert rows_of(mixture.excerpts(docs), "text") == [("a b",)] * 4
+
+
+def test_a_document_in_two_sources_is_taken_from_each_under_its_own_name(spark):
+    docs = documents(spark, [(1, "a b", None, source) for source in ("unnamed", "web", None)])
+    mixture = mix_sources(docs, {"web": 2, None: 1}, max_epochs=2)
+    expected = [(None, "a b"), ("web", "a b"), ("web", "a b")]
+    assert rows_of(mixture.excerpts(docs), "source", "text") == expected
+    assert rows_of(mixture.blocks(docs).selectExpr("source", "texts[0]")) == expected

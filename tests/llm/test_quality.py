@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from cytotally.llm.covariance import chi_square_quantile, robust_estimates
-from cytotally.llm.quality import judge_quality, text_statistics
+from cytotally.llm.quality import drop_low_quality, judge_quality, text_statistics
 from cytotally.sources.tables import small_table
 from tests.llm.corpora import documents, in_order, prose, runs_python
 from tests.support import rows_of
@@ -91,3 +91,11 @@ def test_documents_are_judged_against_their_own_language_and_source(spark, as_if
         *verdicts.values(),
     ]
     assert not runs_python(judged)
+
+
+def test_a_document_in_two_sources_goes_only_where_it_is_an_outlier(spark):
+    rng = random.Random(3)
+    rows = [(n, prose(rng, 200, (1, 2)), "en", "chat") for n in range(40)]
+    rows += [(n, prose(rng, 200, (4, 5, 6)), "en", "law") for n in range(40, 80)]
+    kept = drop_low_quality(documents(spark, [*rows, (*rows[0][:3], "law")]))
+    assert rows_of(kept, "doc_id", "text", "lang", "source") == rows

@@ -101,3 +101,12 @@ def test_one_row_of_each_group_stays(spark, rows):
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert rows_of(kept, "doc_id", "text") == [rows[n] for n in np.unique(lowest)]
+
+
+def test_which_of_tied_rows_stays_does_not_depend_on_their_order(spark):
+    tied = [(1, "one text", lang, source) for lang in ("en", None) for source in ("a", "b", None)]
+    forwards, backwards = (
+        rows_of(drop_near_duplicates(documents(spark, rows)), "doc_id", "text", "lang", "source")
+        for rows in (tied, tied[::-1])
+    )
+    assert forwards == backwards and len(forwards) == 1 and forwards[0] in tied
