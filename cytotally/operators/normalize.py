@@ -31,6 +31,7 @@ from cytotally.schema import (
     Study,
     sheet_fields,
 )
+from cytotally.session import run_together
 from cytotally.sources.scratch import as_table, checkpoint
 from cytotally.sources.tables import small_table
 
@@ -160,10 +161,19 @@ class Screening:
 
 
 def screen(sheet: DataFrame, populations: Sequence[str] = POPULATIONS) -> Screening:
-    """Divide a sheet whose ``row_id`` is unique, with one shuffle of its valid rows by sample."""
+    """Divide a sheet whose ``row_id`` is unique, with one shuffle of its valid rows by sample.
+
+    The invalid rows need no shuffle, and are filtered out while that one runs.
+    """
     valid = valid_rows_with_spelling(sheet, populations)
     named = sheet.where(f"NOT {is_missing('sample')}")
-    marked = checkpoint(mark_first(valid, ["sample"], "row_id", keys_from=named))
+    marked, invalid = run_together(
+        sheet.sparkSession,
+        [
+            lambda: checkpoint(mark_first(valid, ["sample"], "row_id", keys_from=named)),
+            lambda: checkpoint(invalid_rows(sheet, populations)),
+        ],
+    )
     firsts = marked.where("is_first")
     subjects = as_table(_judge_subjects(firsts))
     torn = measured(subjects.where("contradicts").select("subject"))
@@ -171,7 +181,7 @@ def screen(sheet: DataFrame, populations: Sequence[str] = POPULATIONS) -> Screen
         join_table(firsts, torn, ["subject"], "sample", how) for how in ("left_anti", "left_semi")
     )
     reasons = {
-        "invalid": invalid_rows(sheet, populations),
+        "invalid": invalid,
         "duplicate": as_spelled(marked.where("NOT is_first")),
         "conflict": as_spelled(conflicts),
     }
