@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from xxhash import xxh3_64_intdigest
 
@@ -101,6 +103,17 @@ def portions(batches: Iterator[pa.RecordBatch], n_rows: int = 500) -> Iterator[p
             yield batch.slice(first, n_rows)
 
 
+def sized_portions(
+    batches: Iterator[pa.RecordBatch], text: str, n_rows: int, n_bytes: int
+) -> Iterator[pa.RecordBatch]:
+    """``portions`` that also end once their column ``text`` holds about ``n_bytes``."""
+    for batch in portions(batches, n_rows):
+        sizes = pc.binary_length(batch[text]).fill_null(0).to_numpy()
+        firsts = np.unique((np.cumsum(sizes) - sizes) // n_bytes, return_index=True)[1]
+        for first, stop in pairwise([*firsts.tolist(), len(batch)]):
+            yield batch[first:stop]
+
+
 def utf8_texts(column: pa.Array) -> Iterator[bytes]:
     """The texts of an Arrow column, one at a time. ``bytes.split`` finds the words of ``WORD``."""
     return (text.as_buffer().to_pybytes() if text.is_valid else b"" for text in column)

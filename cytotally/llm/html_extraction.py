@@ -1,25 +1,28 @@
 """The main text of web pages: what is left once the template of their host is removed.
 
-The word streams of a host's pages are concatenated, and a suffix array finds the long substrings
-that distinct pages repeat. Blocks covered by them are boilerplate, and the unique runs are kept.
+The word streams of pages are concatenated, and suffix arrays find the long substrings that distinct
+pages of a host repeat. Blocks covered by them are boilerplate, and the unique runs are kept.
 Repetition cannot expose reader comments, one-off adverts or the template of a host with a single
 page, so what the markup itself marks as such is removed as well.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
-from typing import NamedTuple
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from cytotally.functions.sql import aggregate, literal
-from cytotally.llm.corpus import portions, scramble, utf8_texts, word_hashes
+from cytotally.functions.sql import aggregate, extend, extend_once, literal, over
+from cytotally.llm.corpus import scramble, sized_portions, utf8_texts, word_hashes
 from cytotally.llm.html_blocks import ARTICLE, FURNITURE, read_blocks
 from cytotally.operators.skew import join_summary
+from cytotally.session import shuffle_partitions
+from cytotally.sources.scratch import as_compact_table
 
 _HOST = r"^(?:[^/?#]*//)?(?:[^/?#@]*@)?([^/?#:]*)"
 
@@ -36,17 +39,15 @@ _BLOCKS = pa.schema(
     }
 )
 _PARSED = (
-    "page_id long, url string, host string, part long, "
+    "page long, page_id long, url string, host long, part long, "
     "text string, paths array<long>, kinds array<byte>, rings array<int>, identity long"
 )
-_EXTRACTED = "page_id long, url string, text string, n_template_blocks long, n_other_blocks long"
-
-
-class _Block(NamedTuple):
-    text: bytes
-    kind: int
-    ring: int
-    path: int
+_PACKED = "prefixes binary, n_pages binary"
+_MEASURED = (
+    "page long, host long, position long, path long, kind byte, ring int, "
+    "n_bytes long, n_words long, enough long, n_covered long, n_pages long"
+)
+_PLACE = ["host", "path"]
 
 
 def extract_main_text(
@@ -54,10 +55,11 @@ def extract_main_text(
 ) -> DataFrame:
     """The ``text`` of each row of ``pages`` (page_id, url, html), a line per block.
 
-    A repeat has at least ``min_tokens`` words and block boundaries. A host is dealt by hash into
-    parts of about ``part_pages`` pages or ``part_bytes`` of HTML, each with a suffix array of its
-    own, so a task's memory does not grow with the host. ``n_template_blocks`` counts the blocks
-    that the suffix array removed, and ``n_other_blocks`` those removed on markup alone.
+    A repeat has at least ``min_tokens`` words and block boundaries, and its pages are counted over
+    the whole host. Suffixes are sorted in parts of up to ``part_pages`` pages or about
+    ``part_bytes`` of HTML, whose counts are then added up, so these sizes bound a task's memory and
+    have no effect on the result. ``n_template_blocks`` counts the blocks that repeats removed, and
+    ``n_other_blocks`` those removed on markup alone.
 
     Null or empty HTML gives an empty text. Pages without a URL share one host. Copies of a page,
     repeated rows included, count as one page and each keep their text.
@@ -65,29 +67,55 @@ def extract_main_text(
     if min(min_tokens, part_pages, part_bytes) < 1:
         raise ValueError("Sizes must be positive.")
     located = pages.selectExpr(
+        "monotonically_increasing_id() AS page",
         "bigint(page_id) AS page_id",
         "url",
-        f"lower(regexp_extract(coalesce(url, ''), {literal(_HOST)})) AS host",
+        f"xxhash64(lower(regexp_extract(coalesce(url, ''), {literal(_HOST)}))) AS host",
         "coalesce(html, '') AS html",
     )
-    needed = f"greatest(count(*) / {part_pages}, sum(octet_length(html)) / {part_bytes})"
-    large = aggregate(located, ["host"], n_parts=f"ceil({needed})").where("n_parts > 1")
-    part = "pmod(xxhash64(page_id, url), coalesce(n_parts, 1)) AS part"
-    dealt = join_summary(located, large, ["host"], spread_by="page_id", how="left")
-    dealt = dealt.selectExpr("page_id", "url", "host", part, "html")
 
-    def extract(part: pa.Table) -> pa.Table:
-        return _extract_part(part, min_tokens)
-
-    parts = dealt.mapInArrow(_parse, _PARSED).groupBy("host", "part")
-    return parts.applyInArrow(extract, _EXTRACTED)
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = sized_portions(batches, "html", part_pages, part_bytes)
+        for number, part in enumerate(parts, TaskContext.get().partitionId() << 32):
+            yield _parse(part.append_column("part", pa.array(np.full(len(part), number))))
+
+    parsed = extend(located.mapInArrow(parse, _PARSED), content="xxhash64(host, text)")
+    parsed = as_compact_table(extend(parsed, n_bytes="octet_length(text)"))
+    n_bytes = aggregate(parsed, [], n="coalesce(sum(n_bytes), 0)").first().n
+    n_buckets = max(shuffle_partitions(pages.sparkSession), n_bytes // part_bytes)
+    shared = as_compact_table(_repeats_across_parts(parsed, min_tokens, n_buckets))
+
+    def measure(part: pa.Table, repeats: pa.Table) -> pa.Table:
+        return _measure_blocks(part, repeats, min_tokens)
+
+    parts = parsed.drop("page_id", "url").groupBy("part").cogroup(shared.groupBy("part"))
+    blocks = as_compact_table(parts.applyInArrow(measure, _MEASURED))
+    unique = as_compact_table(_without_template(_with_copies_as_one(blocks, parsed)))
+    verdicts = aggregate(
+        _with_distance(unique),
+        ["page"],
+        n_left="count(*)",
+        chosen=f"collect_list(int(position)) FILTER (WHERE kind != {FURNITURE} AND NOT is_far)",
+    )
+    judged = extend_once(
+        parsed.join(verdicts, "page", "left"),
+        lines="split(text, '\\n')",
+        n_unique="coalesce(n_left, 0)",
+        kept="sort_array(coalesce(chosen, array()))",
+    )
+    return judged.selectExpr(
+        "page_id",
+        "url",
+        "array_join(transform(kept, at -> lines[at]), '\\n') AS text",
+        "size(kinds) - n_unique AS n_template_blocks",
+        "n_unique - size(kept) AS n_other_blocks",
+    )
 
 
-def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for pages in portions(batches):
-        parsed = [read_blocks(html.decode(errors="replace")) for html in utf8_texts(pages["html"])]
-        blocks, keys = pa.RecordBatch.from_pylist(parsed, _BLOCKS), pages.drop_columns("html")
-        yield pa.record_batch(keys.columns + blocks.columns, keys.schema.names + _BLOCKS.names)
+def _parse(pages: pa.RecordBatch) -> pa.RecordBatch:
+    parsed = [read_blocks(html.decode(errors="replace")) for html in utf8_texts(pages["html"])]
+    blocks, keys = pa.RecordBatch.from_pylist(parsed, _BLOCKS), pages.drop_columns("html")
+    return pa.record_batch(keys.columns + blocks.columns, keys.schema.names + _BLOCKS.names)
 
 
 def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -110,85 +138,196 @@ def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
         keys[:-step] |= ranks[step:]
 
 
-def pages_repeating(tokens: np.ndarray, owners: np.ndarray, min_tokens: int) -> np.ndarray:
-    """For each token, the most distinct ``owners`` that share a long substring around it."""
+def _count_owners(intervals: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """The distinct owners of the suffixes of each interval. Negative owners do not count."""
+    visits = np.sort((intervals << 32 | owners)[owners >= 0])
+    return np.bincount(visits[np.diff(visits, prepend=-1) != 0] >> 32, minlength=intervals[-1] + 1)
+
+
+def pages_repeating(
+    tokens: np.ndarray, owners: np.ndarray, min_tokens: int, totals: np.ndarray | int = 1
+) -> np.ndarray:
+    """For each token, the most distinct ``owners`` that share a long substring around it.
+
+    ``totals`` has the full count for those suffixes that also have owners elsewhere.
+    """
     starts, intervals = suffix_array(tokens, min_tokens)
-    repeated = np.bincount(intervals)[intervals] > 1
-    starts, intervals = starts[repeated], intervals[repeated]
-    visits = np.sort(intervals << 32 | owners[starts])
-    n_pages = np.bincount(visits[np.diff(visits, prepend=-1) != 0] >> 32)[intervals]
-    most = np.ones(len(tokens) + min_tokens, np.int64)
-    for offset in range(min_tokens):
-        most[starts + offset] = np.maximum(most[starts + offset], n_pages)
-    return most[: len(tokens)]
-
-
-def _pages_per_word(pages: list[list[_Block]], owners: np.ndarray, min_tokens: int) -> np.ndarray:
-    """Concatenate the pages, with a boundary before each block and a unique token after each."""
-    separators = scramble(np.arange(len(pages), dtype=np.uint64))
-    # Splitting at single spaces makes an empty word of each boundary.
-    texts = (b" ".join(b" " + block.text for block in page) for page in pages)
-    streams = list(map(np.append, (word_hashes(text.split(b" ")) for text in texts), separators))
-    tokens, sizes = np.concatenate(streams), [len(stream) for stream in streams]
-    is_word = tokens != word_hashes([b""])
-    is_word[np.cumsum(sizes) - 1] = False
-    return pages_repeating(tokens, np.repeat(owners, sizes), min_tokens)[is_word]
-
-
-def _template_blocks(pages: list[list[_Block]], owners: np.ndarray, min_tokens: int) -> list[bool]:
-    """Which blocks are boilerplate, and not passages that a few articles happen to share.
+    n_pages = np.empty(len(tokens), np.int64)
+    n_pages[starts] = _count_owners(intervals, owners[starts])[intervals]
+    most = np.maximum(n_pages, totals)
+    for _ in range(min_tokens - 1):
+        most[1:] = np.maximum(most[1:], most[:-1])
+    return most
 
-    Repeats must cover most of the block. And either most pages have them, or the block's path is a
-    place in the template, like an advert's, where most of all words are covered. The path with the
-    most unique words is the articles' own, and is never such a place.
+
+class _Stream:
+    """Pages end to end, with a boundary before each block and a token of its own after each page.
+
+    The ``tokens`` of different hosts differ, and pages with equal text are one of the ``owners``.
     """
-    blocks = [(b.text.count(b" ") + 1, b.kind, b.path) for page in pages for b in page]
-    if not blocks:
-        return []
-    lengths, kinds, paths = np.transpose(blocks)
-    n_pages, starts = _pages_per_word(pages, owners, min_tokens), np.cumsum(lengths) - lengths
-    enough = np.where(kinds == ARTICLE, _PAGES_TO_OVERRULE_MARKUP, 2)
-    repeated = n_pages >= np.repeat(enough, lengths)
-    covered = np.add.reduceat(repeated, starts)
-    widespread = np.add.reduceat(repeated & (2 * n_pages > owners.max() + 1), starts)
-
-    places = np.unique(paths, return_inverse=True)[1]
-    n_unique = np.bincount(places, lengths - covered)
-    in_template = np.bincount(places, covered) > n_unique
-    in_template[np.argmax(n_unique)] &= not n_unique.any()
-    return ((2 * widespread > lengths) | (2 * covered > lengths) & in_template[places]).tolist()
-
-
-def _paths_near_headlines(pages: list[list[_Block]]) -> set[int]:
-    """The paths that most pages have within the innermost rings that hold most of their text."""
-    votes = Counter()
-    for page in filter(None, pages):
-        sizes = np.bincount([block.ring for block in page], [len(block.text) for block in page])
-        last_ring = np.argmax(2 * sizes.cumsum() > sizes.sum())
-        inner = {block.path for block in page if block.ring <= last_ring}
-        votes.update({block.path: 1 if block.path in inner else -1 for block in page})
-    return {path for path, balance in votes.items() if balance >= 0}
-
-
-def _extract_part(part: pa.Table, min_tokens: int) -> pa.Table:
-    marks = (part[name].to_pylist() for name in ("kinds", "rings", "paths"))
-    pages = [
-        list(map(_Block, text.split(b"\n"), *own))
-        for text, *own in zip(utf8_texts(part["text"]), *marks, strict=True)
-    ]
-    owners = np.unique(part["identity"], return_inverse=True)[1]
-    is_template = iter(_template_blocks(pages, owners, min_tokens))
-    unique = [[block for block in page if not next(is_template)] for page in pages]
-    unmarked = [[block for block in page if block.kind != FURNITURE] for page in unique]
-    paths = _paths_near_headlines(unmarked)
-    kept = [[b.text for b in page if b.ring == 0 or b.path in paths] for page in unmarked]
-    n_blocks, n_unique, n_kept = (np.array([*map(len, step)]) for step in (pages, unique, kept))
+
+    def __init__(self, pages: pa.Table | pa.RecordBatch):
+        hosts, contents = (pages[name].to_numpy().view(np.uint64) for name in ("host", "content"))
+        # Splitting at single spaces makes an empty word of each boundary, and of the page's end.
+        texts = (b" %b " % text.replace(b"\n", b"  ") for text in utf8_texts(pages["text"]))
+        streams = [word_hashes(text.split(b" ")) for text in texts]
+        words, self.sizes = np.concatenate(streams), [len(stream) for stream in streams]
+        self.is_word = words != word_hashes([b""])
+        self.tokens = words ^ np.repeat(hosts, self.sizes)
+        self.tokens[np.cumsum(self.sizes) - 1] = contents
+        self.owners = np.repeat(np.unique(contents, return_inverse=True)[1], self.sizes)
+
+    def prefixes(self, depth: int) -> np.ndarray:
+        """A 64-bit hash of the first ``depth`` tokens of each suffix."""
+        hashes = self.tokens.copy()
+        for offset in range(1, depth):
+            hashes[:-offset] = scramble(hashes[:-offset]) + self.tokens[offset:]
+        return hashes
+
+
+def _runs(values: np.ndarray) -> list[slice]:
+    """The stretches of equal neighbours."""
+    edges = [0, *(np.flatnonzero(values[1:] != values[:-1]) + 1).tolist(), len(values)]
+    return [slice(start, stop) for start, stop in pairwise(edges) if start < stop]
+
+
+def _pack(by: str, keys: np.ndarray, prefixes: np.ndarray, n_pages: np.ndarray) -> pa.Table:
+    """Counted prefixes as one row per key, which shuffles far faster than a row for each."""
+    order = np.argsort(keys, kind="stable")
+    groups = [order[run] for run in _runs(keys[order])]
     return pa.table(
         {
-            "page_id": part["page_id"],
-            "url": part["url"],
-            "text": pa.array([b"\n".join(texts) for texts in kept], pa.string()),
-            "n_template_blocks": n_blocks - n_unique,
-            "n_other_blocks": n_unique - n_kept,
+            by: pa.array([int(keys[group[0]]) for group in groups], pa.int64()),
+            "prefixes": pa.array([prefixes[group].tobytes() for group in groups], pa.binary()),
+            "n_pages": pa.array([n_pages[group].tobytes() for group in groups], pa.binary()),
         }
     )
+
+
+def _unpack(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    prefixes, n_pages = (b"".join(rows[name].to_pylist()) for name in ("prefixes", "n_pages"))
+    return np.frombuffer(prefixes, np.uint64), np.frombuffer(n_pages, np.int64)
+
+
+def _repeats_across_parts(parsed: DataFrame, min_tokens: int, n_buckets: int) -> DataFrame:
+    """For each part, the ``prefixes`` that it shares with others, and their host's ``n_pages``.
+
+    A part sends one count per interval of its suffix array to the bucket of that interval's prefix,
+    so neither a large host nor a common passage fills a task. Of equal pages only the first counts.
+    """
+    firsts = aggregate(parsed, ["content"], first="min(page)", n="count(*)").where("n > 1")
+    equal = join_summary(parsed.select("part", "page", "content"), firsts, ["content"], "page")
+    surplus = aggregate(equal.where("page != first"), ["part"], surplus="collect_list(page)")
+    flagged = join_summary(parsed, surplus, ["part"], spread_by="page", how="left").selectExpr(
+        "part", "host", "content", "text", "array_contains(surplus, page) IS NOT TRUE AS counts"
+    )
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (batch[run] for batch in batches for run in _runs(batch["part"].to_numpy())):
+            stream = _Stream(part)
+            counts = np.repeat(part["counts"].to_numpy(zero_copy_only=False), stream.sizes)
+            starts, intervals = suffix_array(stream.tokens, min_tokens)
+            n_pages = _count_owners(intervals, np.where(counts, stream.owners, -1)[starts])[1:]
+            prefixes = stream.prefixes(min_tokens)[starts[np.diff(intervals, prepend=0) != 0]]
+            rows = _pack("bucket", prefixes % n_buckets, prefixes, n_pages)
+            sender = pa.repeat(part["part"][0], len(rows))
+            yield from rows.append_column("part", sender).to_batches()
+
+    counted = flagged.mapInArrow(count, f"bucket long, {_PACKED}, part long")
+    return counted.groupBy("bucket").applyInArrow(_add_counts, f"part long, {_PACKED}")
+
+
+def _add_counts(bucket: pa.Table) -> pa.Table:
+    prefixes, n_pages = _unpack(bucket)
+    sizes = pc.binary_length(bucket["prefixes"]).to_numpy() // prefixes.itemsize
+    order, intervals = suffix_array(prefixes, 1)
+    totals = np.bincount(intervals, n_pages[order]).astype(np.int64)
+    shared = ((np.bincount(intervals) > 1) & (totals > 1))[intervals]
+    parts, chosen = np.repeat(bucket["part"].to_numpy(), sizes), order[shared]
+    return _pack("part", parts[chosen], prefixes[chosen], totals[intervals[shared]])
+
+
+def _pages_per_word(part: pa.Table, repeats: pa.Table, min_tokens: int) -> np.ndarray:
+    stream, (prefixes, n_pages) = _Stream(part), _unpack(repeats)
+    found = pc.index_in(stream.prefixes(min_tokens), pa.array(prefixes)).fill_null(-1).to_numpy()
+    totals = np.append(n_pages, 1)[found]
+    return pages_repeating(stream.tokens, stream.owners, min_tokens, totals)[stream.is_word]
+
+
+def _measure_blocks(part: pa.Table, repeats: pa.Table, min_tokens: int) -> pa.Table:
+    """A row per block. ``n_pages`` share most of its words, and ``enough`` share ``n_covered``."""
+    texts = [line for text in utf8_texts(part["text"]) if text for line in text.split(b"\n")]
+    lengths = np.array([text.count(b" ") + 1 for text in texts], np.int64)
+    marks = {name: pc.list_flatten(part[f"{name}s"]) for name in ("path", "kind", "ring")}
+    rows = np.repeat(np.arange(len(part)), pc.list_value_length(part["kinds"]).to_numpy())
+    enough = np.where(marks["kind"].to_numpy() == ARTICLE, _PAGES_TO_OVERRULE_MARKUP, 2)
+
+    n_pages = _pages_per_word(part, repeats, min_tokens)
+    blocks, scale = np.repeat(np.arange(len(texts)), lengths), n_pages.max(initial=0) + 1
+    middles = np.cumsum(lengths) - lengths // 2 - 1
+    return pa.table(
+        {
+            "page": part["page"].take(rows),
+            "host": part["host"].take(rows),
+            "position": np.arange(len(rows)) - rows.searchsorted(rows),
+            **marks,
+            "n_bytes": np.array([len(text) for text in texts], np.int64),
+            "n_words": lengths,
+            "enough": enough,
+            "n_covered": np.bincount(blocks[n_pages >= enough[blocks]], minlength=len(texts)),
+            "n_pages": np.sort(blocks * scale + n_pages)[middles] % scale,
+        }
+    )
+
+
+def _with_copies_as_one(blocks: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Add the host's ``n_distinct`` pages, and count a page's edited copies as the page itself."""
+    versions = ["host", "identity"]
+    edited = aggregate(parsed, versions, n_copies="count(DISTINCT content) - 1")
+    pages = parsed.select("page", *versions)
+    copies = join_summary(pages, edited.where("n_copies > 0"), versions, spread_by="page")
+    copies = copies.select("page", "n_copies")
+
+    hosts = aggregate(parsed, ["host"], n_distinct="count(DISTINCT content)")
+    sized = join_summary(blocks, hosts, ["host"], spread_by="page")
+    return extend(
+        sized.join(copies, "page", "left"),
+        n_distinct="n_distinct - coalesce(n_copies, 0)",
+        n_pages="n_pages - coalesce(n_copies, 0)",
+        n_covered="if(n_pages - n_copies < enough, 0, n_covered)",
+    )
+
+
+def _without_template(blocks: DataFrame) -> DataFrame:
+    """Drop the blocks that are boilerplate, and not passages that a few articles happen to share.
+
+    Repeats must cover most of the block. And either most pages have them, or the block's path is a
+    place in the template, like an advert's, where most of all words are covered. The path with the
+    most unique words is the articles' own, and is never such a place.
+    """
+    blocks = as_compact_table(blocks)
+    places = as_compact_table(
+        aggregate(blocks, _PLACE, n_covered="sum(n_covered)", n_unique="sum(n_words - n_covered)")
+    )
+    most_unique = "min_by(path, struct(-n_unique, path))"
+    articles = aggregate(places.where("n_unique > 0"), ["host"], path=most_unique)
+    template = places.where("n_covered > n_unique").join(articles, _PLACE, "left_anti")
+    template = template.selectExpr(*_PLACE, "true AS in_template")
+    placed = join_summary(blocks, template, _PLACE, spread_by="page", how="left")
+    unique = placed.where("n_pages < enough OR 2 * n_pages <= n_distinct AND in_template IS NULL")
+    return unique.select("page", *_PLACE, "position", "kind", "ring", "n_bytes")
+
+
+def _with_distance(blocks: DataFrame) -> DataFrame:
+    """Add whether a block ``is_far`` from the headline.
+
+    It is if it lies outside the headline's own ring, and most pages of the host have its path
+    beyond the innermost rings that hold most of their text.
+    """
+    within = over(["page"], "ring", "RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
+    is_inner = f"2 * coalesce(sum(n_bytes) {within}, 0) <= sum(n_bytes) OVER (PARTITION BY page)"
+    unmarked = extend(blocks.where(f"kind != {FURNITURE}"), is_inner=is_inner)
+    votes = aggregate(unmarked, ["page", *_PLACE], vote="if(bool_or(is_inner), 1, -1)")
+    outer = aggregate(votes, _PLACE, balance="sum(vote)").where("balance < 0")
+    placed = join_summary(blocks, outer, _PLACE, spread_by="page", how="left")
+    return extend(placed, is_far="ring > 0 AND balance IS NOT NULL")

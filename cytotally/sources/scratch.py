@@ -7,8 +7,15 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cytotally.session import default_settings
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_COMPACT = {
+    "spark.sql.parquet.compression.codec": "zstd",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's own subfolder of ``spark.checkpoint.dir``.
@@ -41,3 +48,9 @@ def as_table(frame: DataFrame) -> DataFrame:
     path = new_folder(spark, "table")
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def as_compact_table(frame: DataFrame) -> DataFrame:
+    """``as_table`` with less disk: it compresses harder, and Spark releases its shuffles."""
+    with default_settings(frame.sparkSession, _COMPACT):
+        return as_table(frame)

@@ -98,3 +98,21 @@ def test_copies_of_a_page_keep_their_article(spark):
     assert rows_of(found, "page_id", "text") == in_order(
         (n, f"{first}\n{texts[n]}") for n in (1, 1, 2, None)
     )
+
+
+def test_rare_boilerplate_goes_however_the_host_is_cut_into_parts(spark):
+    rng, rows, expected = random.Random(3), [], []
+    notice, plug, quote = (prose(rng, 15) for _ in range(3))
+    for n in range(60):
+        story = [prose(rng, 40)] + [quote] * (n < 7)
+        inside = f"<p>{story[0]}</p>" + f"<blockquote>{quote}</blockquote>" * (n < 7)
+        inside += f"<div class=k>{plug}</div>" * (n % 8 == 0)
+        plain = f"<p>{story[0]}</p>" + f"<div class=k>{notice}</div>" * (n % 25 == 0)
+        rows += [(n, "//a.example", f"<article>{inside}"), (100 + n, "//b.example", plain)]
+        expected += [(n, "\n".join(story)), (100 + n, story[0])]
+    # Neither a repeated row nor another host brings the quote to the eight pages that it needs.
+    rows += [rows[0], (200, "//c.example", f"<article><blockquote>{quote}")]
+    expected += [expected[0], (200, quote)]
+    for sizes in ({"part_pages": 2}, {"part_bytes": 3_000}, {}):
+        found = extract_main_text(pages(spark, rows), **sizes)
+        assert rows_of(found, "page_id", "text") == in_order(expected)
