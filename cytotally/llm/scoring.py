@@ -4,9 +4,9 @@ Every word is predicted from the words on both sides of it, and a document's sco
 those conditional log-probabilities (Besag, 1975; Salazar et al., "Masked Language Model Scoring",
 2020).
 
-Words are hashed into a fixed number of cells, so the model has the same size for any corpus. The
-most frequent cells are symbols of the network. The others share one symbol per band of frequency,
-and divide its probability by their counts.
+Every distinct word has its exact count in a table, which is joined and never collected. Each word
+that is frequent enough to learn from is a symbol of the network, so both grow with the corpus.
+Rarer words share one symbol per band of frequency, and divide its probability by their counts.
 """
 
 from __future__ import annotations
@@ -17,16 +17,38 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from cytotally.functions.sql import extend
+from cytotally.functions.sql import aggregate, extend
 from cytotally.llm import window_network as network
-from cytotally.llm.corpus import portions, utf8_texts, word_hashes
+from cytotally.llm.corpus import TEXT, portions, sized_portions
+from cytotally.sources.scratch import as_compact_table
 
-N_CELLS = 1 << 20
 _BANDS = 64
 
+# About two occurrences for each weight that a symbol of its own gives a word.
+_MIN_COUNT = 100
+
+# A half is added to every count, and as much is set aside for each of so many words never seen.
+_PRIOR_COUNT, _UNSEEN_WORDS = 0.5, 1 << 20
+
+# Documents look up their words in parts of this size, each part once per distinct word.
+_PART_ROWS, _PART_BYTES = 10_000, 16_000_000
+_SPLIT = pa.schema(
+    {
+        "part": pa.int64(),
+        "word": pa.binary(),
+        "code": pa.int32(),
+        "n": pa.int64(),
+        "key": pa.int64(),
+        "codes": pa.binary(),
+    }
+)
+_ENCODED = "key long, symbols binary, log_share double"
+
 # Vectors are added as integers, so that sums do not depend on the order of their terms.
 _FIXED_POINT = 2.0**20
 _CHUNKS = 32
@@ -36,59 +58,119 @@ _VECTOR = "chunk long, part long, values binary"
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """Each cell's ``symbol`` and ``log_share`` of it, and the network's ``weights``: 7 MB."""
+    """A table of each word's count and symbol, the symbols' ``totals``, and the network."""
 
-    symbols: np.ndarray
-    log_shares: np.ndarray
+    vocabulary: DataFrame
+    totals: np.ndarray
     weights: np.ndarray
 
     def score(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The number of words and the pseudo-log-likelihood of each text."""
-        cells = [_cells(text) for text in texts]
-        lengths = np.array([len(found) for found in cells])
-        stream = network.as_stream(self.symbols[found] for found in cells)
-        scores = network.log_probabilities(self.weights, stream)[stream != network.EDGE]
-        scores += self.log_shares[np.concatenate(cells)]
-        owners = np.repeat(np.arange(len(texts)), lengths)
-        return lengths, np.bincount(owners, scores, len(texts)).astype(float)
+        """The number of words and the pseudo-log-likelihood of each of a few texts."""
+        table = pa.table({"doc_id": np.arange(len(texts)), "text": pa.array(texts, pa.string())})
+        docs = self.vocabulary.sparkSession.createDataFrame(table).coalesce(1)
+        scored = score_documents(docs, self).toArrow().sort_by("doc_id")
+        return scored["n_words"].to_numpy(), scored["log_likelihood"].to_numpy()
+
+
+def _split_part(docs: pa.RecordBatch) -> Iterator[dict]:
+    pieces = pc.ascii_split_whitespace(docs["text"])
+    words = pieces.flatten().cast(pa.binary())
+    is_word = pc.binary_length(words).to_numpy() > 0
+    lengths = np.bincount(pieces.value_parent_indices().to_numpy()[is_word], minlength=len(docs))
+    coded = words.filter(is_word).dictionary_encode()
+    codes = coded.indices.to_numpy()
+    counts = np.bincount(codes)
+    yield {"word": coded.dictionary, "code": np.arange(len(counts), dtype=np.int32), "n": counts}
+    texts = np.split(codes, np.cumsum(lengths)[:-1])
+    yield {"key": docs["key"], "codes": [text.tobytes() for text in texts]}
+
+
+def _split_words(docs: DataFrame, key: str) -> DataFrame:
+    """Per ``part``, rows of a ``word``, ``code`` and count, and of a text's ``key`` and ``codes``.
+
+    Parts depend on the partitions, so the result must be written before it is read twice.
+    """
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = sized_portions(batches, "text", _PART_ROWS, _PART_BYTES)
+        for number, part in enumerate(parts, TaskContext.get().partitionId() << 32):
+            for columns in _split_part(part):
+                n_rows = len(next(iter(columns.values())))
+                blank = {field.name: pa.nulls(n_rows, field.type) for field in _SPLIT}
+                filled = blank | columns | {"part": np.full(n_rows, number)}
+                yield pa.record_batch(filled, schema=_SPLIT)
 
+    texts = docs.selectExpr(f"{key} AS key", f"{TEXT} AS text")
+    return texts.mapInArrow(split, from_arrow_schema(_SPLIT))
 
-def _cells(text: bytes) -> np.ndarray:
-    return (word_hashes(text.split()) & (N_CELLS - 1)).astype(np.intp)
 
+def _add_counts(split: DataFrame) -> DataFrame:
+    return as_compact_table(aggregate(split.where("word IS NOT NULL"), ["word"], n="sum(n)"))
 
-def count_words(docs: DataFrame) -> np.ndarray:
-    """How many words of all documents fall into each cell."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(N_CELLS, np.int64)
-        for batch in batches:
-            for text in utf8_texts(batch["text"]):
-                np.add.at(counts, _cells(text), 1)
-        yield _in_chunks(counts, TaskContext.get().partitionId())
+def count_words(docs: DataFrame) -> DataFrame:
+    """Each distinct ``word`` of all documents, and its exact count ``n``."""
+    return _add_counts(_split_words(docs, key="0L"))
 
-    return _sum_vectors(docs.select("text").mapInArrow(count, _VECTOR), N_CELLS)
 
+def frequency_model(counts: DataFrame, seed: int = 0, min_count: int = _MIN_COUNT) -> MaskedModel:
+    """The untrained model, which gives a word its frequency, after adding a half to every count.
+
+    The network is made large enough to give a symbol to every word seen ``min_count`` times, and
+    symbols to spare go to the next most frequent. Unseen words join the band of those seen once.
+    """
+    n_frequent = counts.where(f"n >= {min_count}").count()
+    n_symbols = max(network.N_SYMBOLS, math.ceil(math.sqrt(n_frequent + _BANDS)) ** 2)
+    ranking = [("n", "descending"), ("word", "ascending")]
+    own = counts.orderBy(counts["n"].desc(), "word").limit(n_symbols - _BANDS).toArrow()
+    own = own.sort_by(ranking).append_column("rank", pa.array(np.arange(len(own))))
+    width = math.log((pc.min(own["n"]).as_py() or 1) + 1) / _BANDS
+    symbol = f"int(coalesce(rank, {n_symbols - 1} - floor(ln(n) / {width}D))) AS symbol"
+    ranks = counts.sparkSession.createDataFrame(own.drop_columns("n")).hint("broadcast")
+    vocabulary = counts.join(ranks, "word", "left").selectExpr("word", "n", symbol)
+
+    sums = aggregate(vocabulary, ["symbol"], total=f"sum(n + {_PRIOR_COUNT}D)").toArrow()
+    totals = np.full(n_symbols, _PRIOR_COUNT)
+    totals[sums["symbol"].to_numpy()] = sums["total"].to_numpy()
+    totals[-1] += _PRIOR_COUNT * _UNSEEN_WORDS
+    return MaskedModel(vocabulary, totals, network.initial_weights(totals, seed))
+
+
+def _encode(split: DataFrame, vocabulary: DataFrame, totals: np.ndarray) -> DataFrame:
+    """Each text's ``symbols``, and the summed ``log_share`` that its words have of them."""
+
+    def encode(texts: pa.Table, words: pa.Table) -> pa.Table:
+        words = words.sort_by("code")
+        symbols = words["symbol"].fill_null(len(totals) - 1).to_numpy()
+        log_shares = np.log((words["n"].fill_null(0).to_numpy() + _PRIOR_COUNT) / totals[symbols])
+        coded = [np.frombuffer(codes, np.int32) for codes in texts["codes"].to_pylist()]
+        return pa.table(
+            {
+                "key": texts["key"],
+                "symbols": [symbols[codes].tobytes() for codes in coded],
+                "log_share": [log_shares[codes].sum() for codes in coded],
+            }
+        )
 
-def frequency_model(counts: np.ndarray, seed: int = 0) -> MaskedModel:
-    """The untrained model, which gives a word its frequency, after adding a half to every count."""
-    n_own = network.N_SYMBOLS - _BANDS
-    ranks = np.empty(N_CELLS, np.int64)
-    ranks[np.argsort(-counts, kind="stable")] = np.arange(N_CELLS)
-    firsts = np.r_[np.arange(n_own), np.geomspace(n_own, N_CELLS, _BANDS, endpoint=False).round()]
-    symbols = (np.searchsorted(firsts, ranks, side="right") - 1).astype(np.uint16)
-    totals = np.bincount(symbols, counts + 0.5)
-    log_shares = np.log((counts + 0.5) / totals[symbols]).astype(np.float32)
-    return MaskedModel(symbols, log_shares, network.initial_weights(totals, seed))
+    words = split.where("word IS NOT NULL").select("part", "code", "word")
+    found = words.join(vocabulary, "word", "left").drop("word")
+    texts = split.where("codes IS NOT NULL").selectExpr("part AS text_part", "key", "codes")
+    return texts.groupBy("text_part").cogroup(found.groupBy("part")).applyInArrow(encode, _ENCODED)
+
+
+def merges_for(n_words: int, lane_words: int) -> int:
+    """One merge for each doubling of the corpus beyond a single lane, and three at least."""
+    return max(3, (n_words // lane_words).bit_length())
 
 
 def train_model(
     docs: DataFrame,
     epochs: int = 1,
-    merges: int = 3,
+    merges: int | None = None,
     lane_words: int = 500_000,
     learning_rate: float = 0.02,
     seed: int = 0,
+    min_count: int = _MIN_COUNT,
 ) -> MaskedModel:
     """Count all words, and then train on every word of every document once per epoch.
 
@@ -96,29 +178,29 @@ def train_model(
     ``lane_words``. All lanes of a share train in parallel from the same weights, which are then
     averaged (McDonald et al., "Distributed Training Strategies for the Structured Perceptron",
     2010). The model depends on the rows and the seed, and not on how they are partitioned.
+
+    ``merges`` follows the corpus's size unless it is given. Each word seen ``min_count`` times has
+    48 weights of its own, which every lane holds and updates, so a word costs more to train on the
+    larger the corpus is. The model's vocabulary is a table in the session's shared folder.
     """
-    if epochs < 0 or min(merges, lane_words) < 1:
+    if epochs < 0 or min(1 if merges is None else merges, lane_words, min_count) < 1:
         raise ValueError("Epochs must not be negative, and sizes must be positive.")
-    counts = count_words(docs)
-    model = frequency_model(counts, seed)
-    symbols = docs.sparkSession.sparkContext.broadcast(model.symbols)
-    n_lanes = max(1, math.ceil(counts.sum() / merges / lane_words))
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in portions(batches):
-            coded = [symbols.value[_cells(text)].tobytes() for text in utf8_texts(batch["text"])]
-            yield batch.select(["lane", "draw"]).append_column("symbols", pa.array(coded))
+    split = as_compact_table(_split_words(docs, key="xxhash64(doc_id, text)"))
+    counts = _add_counts(split)
+    model = frequency_model(counts, seed, min_count)
+    encoded = as_compact_table(_encode(split, model.vocabulary, model.totals))
+    n_words = aggregate(counts, [], n="coalesce(sum(n), 0)").first().n
+    merges = merges or merges_for(n_words, lane_words)
+    n_lanes = max(1, math.ceil(n_words / merges / lane_words))
 
     for step in range(epochs * merges):
         epoch, share = divmod(step, merges)
-        drawn = docs.selectExpr(f"xxhash64({seed}L, {epoch}, doc_id, text) AS draw", "text")
-        dealt = extend(
+        drawn = encoded.selectExpr(f"xxhash64({seed}L, {epoch}, key) AS draw", "symbols")
+        lanes = extend(
             drawn.where(f"pmod(draw, {merges}) = {share}"), lane=f"pmod(xxhash64(draw), {n_lanes})"
         )
-        lanes = dealt.mapInArrow(encode, "lane long, draw long, symbols binary")
         rate = learning_rate * (1 - step / (epochs * merges))
         model = replace(model, weights=_train_lanes(lanes, model.weights, rate))
-    symbols.unpersist()
     return model
 
 
@@ -127,7 +209,7 @@ def _train_lanes(lanes: DataFrame, weights: np.ndarray, learning_rate: float) ->
 
     def train(lane: pa.Table) -> pa.Table:
         coded = lane.sort_by("draw")["symbols"].to_pylist()
-        stream = network.as_stream(np.frombuffer(symbols, np.uint16) for symbols in coded)
+        stream = network.as_stream(np.frombuffer(symbols, np.int32) for symbols in coded)
         change = np.rint((network.train(weights, stream, learning_rate) - weights) * _FIXED_POINT)
         return pa.table(_in_chunks(np.append(change.astype(np.int64), 1), lane["lane"][0].as_py()))
 
@@ -166,15 +248,20 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     The lower the perplexity, the more the text is like those that the model was trained on. A text
     without words has a likelihood of 0 and no perplexity.
     """
-    arrays = docs.sparkSession.sparkContext.broadcast(vars(model))
+    weights = docs.sparkSession.sparkContext.broadcast(model.weights)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches):
-            n_words, sums = MaskedModel(**arrays.value).score(list(utf8_texts(batch["text"])))
-            columns = {"doc_id": batch["doc_id"], "n_words": n_words, "log_likelihood": sums}
+            coded = [np.frombuffer(symbols, np.int32) for symbols in batch["symbols"].to_pylist()]
+            n_words, stream = np.array([*map(len, coded)]), network.as_stream(coded)
+            scores = network.log_probabilities(weights.value, stream)[stream != network.EDGE]
+            owners = np.repeat(np.arange(len(coded)), n_words)
+            sums = np.bincount(owners, scores, len(coded)) + batch["log_share"].to_numpy()
+            columns = {"doc_id": batch["key"], "n_words": n_words, "log_likelihood": sums}
             yield pa.record_batch(columns)
 
-    scored = docs.selectExpr("bigint(doc_id) AS doc_id", "text").mapInArrow(
+    split = as_compact_table(_split_words(docs, key="bigint(doc_id)"))
+    scored = _encode(split, model.vocabulary, model.totals).mapInArrow(
         score, "doc_id long, n_words long, log_likelihood double"
     )
     return extend(scored, pseudo_perplexity="exp(try_divide(-log_likelihood, n_words))")

@@ -2,7 +2,8 @@
 
 The embeddings of the neighbours feed one tanh layer; the symbol itself is masked. The output is a
 softmax in two steps, first the symbol's group and then its place in the group, so that a prediction
-costs 128 logits and not 4,096. All weights are one flat vector, which is easy to ship and average.
+among 4,096 symbols costs 128 logits. There are as many groups as places in a group, so any square
+number of symbols will do. All weights are one flat vector, which is easy to ship and average.
 """
 
 from __future__ import annotations
@@ -14,29 +15,34 @@ from itertools import accumulate, pairwise
 import numpy as np
 
 RADIUS = 2
-_GROUPS = _MEMBERS = 64
-N_SYMBOLS = _GROUPS * _MEMBERS
 
-# Stands between documents. It is context, and is never predicted.
-EDGE = N_SYMBOLS
+# The symbols of the smallest network.
+N_SYMBOLS = 64 * 64
+
+# Stands between documents. It is context, with the last embedding, and is never predicted.
+EDGE = -1
 
 _EMBEDDING, _HIDDEN = 16, 32
 _NEIGHBOURS = np.delete(np.arange(-RADIUS, RADIUS + 1), RADIUS)
-_SHAPES = [
-    (N_SYMBOLS + 1, _EMBEDDING),
-    (len(_NEIGHBOURS) * _EMBEDDING, _HIDDEN),
-    (_GROUPS, _HIDDEN),
-    (_GROUPS, _MEMBERS, _HIDDEN),
-]
-_ENDS = [0, *accumulate(map(math.prod, _SHAPES))]
 
 # The symbols of one training step, and of the tiles of it whose arrays fit the processor's cache.
 _BATCH, _TILE = 4096, 464
 
 
+def _shapes(n_groups: int) -> list[tuple[int, ...]]:
+    return [
+        (n_groups**2 + 1, _EMBEDDING),
+        (len(_NEIGHBOURS) * _EMBEDDING, _HIDDEN),
+        (n_groups, _HIDDEN),
+        (n_groups, n_groups, _HIDDEN),
+    ]
+
+
 def _layers(weights: np.ndarray) -> list[np.ndarray]:
-    parts = (weights[start:stop] for start, stop in pairwise(_ENDS))
-    return [part.reshape(shape) for part, shape in zip(parts, _SHAPES, strict=True)]
+    mixing = len(_NEIGHBOURS) * _EMBEDDING * _HIDDEN
+    shapes = _shapes(math.isqrt((len(weights) - mixing) // (_EMBEDDING + _HIDDEN)))
+    ends = pairwise([0, *accumulate(map(math.prod, shapes))])
+    return [weights[slice(*own)].reshape(shape) for own, shape in zip(ends, shapes, strict=True)]
 
 
 def initial_weights(frequencies: np.ndarray, seed: int) -> np.ndarray:
@@ -44,19 +50,20 @@ def initial_weights(frequencies: np.ndarray, seed: int) -> np.ndarray:
 
     The last hidden unit is always 1, so its outgoing weights are the biases.
     """
-    weights = np.zeros(_ENDS[-1], np.float32)
+    n_groups = math.isqrt(len(frequencies))
+    weights = np.zeros(sum(map(math.prod, _shapes(n_groups))), np.float32)
     embedding, mixing, to_group, to_member = _layers(weights)
     random = np.random.default_rng(seed)
     embedding[:] = random.normal(0, 0.2, embedding.shape)
     mixing[:] = random.normal(0, 0.2, mixing.shape)
-    by_group = frequencies.reshape(_GROUPS, _MEMBERS) / frequencies.sum()
+    by_group = frequencies.reshape(n_groups, n_groups) / frequencies.sum()
     to_group[:, -1], to_member[:, :, -1] = np.log(by_group.sum(axis=1)), np.log(by_group)
     return weights
 
 
 def as_stream(documents: Iterable[np.ndarray]) -> np.ndarray:
     """Documents end to end, with enough edges around each that no window sees two."""
-    edge = np.full(RADIUS, EDGE, np.uint16)
+    edge = np.full(RADIUS, EDGE, np.int32)
     return np.concatenate([edge, *(part for symbols in documents for part in (symbols, edge))])
 
 
@@ -64,16 +71,16 @@ class _Tile:
     """The forward pass for some ``symbols``, in ascending order, given their ``neighbours``."""
 
     def __init__(self, layers: list[np.ndarray], symbols: np.ndarray, neighbours: np.ndarray):
-        embedding, mixing, _, _ = self.layers = layers
-        n = len(symbols)
+        embedding, mixing, to_group, _ = self.layers = layers
+        n, n_groups = len(symbols), len(to_group)
         self.context = embedding.take(neighbours, axis=0).reshape(n, -1)
         self.hidden = np.tanh(self.context @ mixing)
         self.hidden[:, -1] = 1
 
-        group = symbols // _MEMBERS
+        group = symbols // n_groups
         bounds = pairwise(group.searchsorted(range(group[0], group[-1] + 2)).tolist())
         self.groups = [(number, slice(*rows)) for number, rows in enumerate(bounds, group[0])]
-        self.targets = np.array([group, symbols - group * _MEMBERS + _GROUPS]) * n + np.arange(n)
+        self.targets = np.array([group, symbols - group * n_groups + n_groups]) * n + np.arange(n)
 
         with np.errstate(over="ignore", invalid="ignore"):
             self._exponentiate(self._logits())
@@ -85,13 +92,13 @@ class _Tile:
     def _exponentiate(self, logits: np.ndarray) -> None:
         self.chosen = logits.take(self.targets) * math.log(2)
         self.odds = np.exp2(logits, out=logits)
-        self.totals = np.ones(_MEMBERS, logits.dtype) @ self.odds
+        self.totals = np.ones(logits.shape[1], logits.dtype) @ self.odds
 
     def _logits(self) -> np.ndarray:
         """In bits, for the groups and for the members of each symbol's own group."""
         to_group, to_member = self.layers[2:]
         columns = np.multiply(self.hidden.T, 1 / math.log(2), order="C")
-        logits = np.empty((2, _MEMBERS, len(self.hidden)), columns.dtype)
+        logits = np.empty((2, len(to_group), len(self.hidden)), columns.dtype)
         np.matmul(to_group, columns, out=logits[0])
         for number, own in self.groups:
             np.matmul(to_member[number], columns[:, own], out=logits[1, :, own])
@@ -119,7 +126,7 @@ class _Tile:
 
 def _tiles(weights: np.ndarray, stretch: np.ndarray) -> Iterator[tuple[np.ndarray, _Tile]]:
     inner, layers, wide = stretch[RADIUS:-RADIUS], _layers(weights), stretch.astype(np.intp)
-    places = RADIUS + np.argsort(inner, kind="stable")[: np.count_nonzero(inner != EDGE)]
+    places = RADIUS + np.argsort(inner, kind="stable")[np.count_nonzero(inner == EDGE) :]
     symbols, neighbours = wide.take(places), wide.take(_NEIGHBOURS[:, None] + places).T.copy()
     for first in range(0, len(places), _TILE):
         own = slice(first, first + _TILE)

@@ -6,7 +6,13 @@ import numpy as np
 import pytest
 
 from cytotally.llm import window_network as network
-from cytotally.llm.scoring import count_words, frequency_model, score_documents, train_model
+from cytotally.llm.scoring import (
+    count_words,
+    frequency_model,
+    merges_for,
+    score_documents,
+    train_model,
+)
 from tests.llm.corpora import documents
 from tests.support import rows_of
 
@@ -75,3 +81,24 @@ def test_odd_rows_are_scored_whole_and_partitions_do_not_matter(spark):
     assert found[1][2:] == found[2][2:] == (0, None)
     assert found[3][2] == pytest.approx(model.score([b"a b c"])[1][0], rel=1e-5)
     assert found[5][3] == pytest.approx(np.exp(-found[5][2] / 30_000))
+
+
+def test_no_word_takes_the_count_of_another(spark):
+    counts = {f"w{n}": n % 4 for n in range(20_000)}
+    docs = documents(spark, [(0, " ".join(f"{word} " * n for word, n in counts.items()))])
+    scores = frequency_model(count_words(docs)).score([word.encode() for word in counts])[1]
+    assert np.ptp(scores - np.log(np.array([*counts.values()]) + 0.5)) < 1e-3
+
+
+def test_every_frequent_word_is_a_symbol_and_merges_follow_the_corpus(spark):
+    text = " ".join(f"w{n}" for n in range(5_000))
+    model = train_model(documents(spark, [(n, text) for n in range(3)]), merges=1, min_count=3)
+    assert model.vocabulary.select("symbol").distinct().count() == 5_000
+    assert [merges_for(n_words, 500_000) for n_words in (0, 10**6, 10**8, 10**10)] == [3, 3, 8, 15]
+
+
+def test_predictions_of_a_larger_network_add_up_to_one():
+    size = len(network.initial_weights(np.ones(71**2), seed=0))
+    stream = network.as_stream(np.array([5_000, symbol]) for symbol in range(71**2))
+    scores = network.log_probabilities(np.random.default_rng(0).normal(0, 0.3, size), stream)
+    assert np.exp(scores[stream != network.EDGE][1::2]).sum() == pytest.approx(1)
