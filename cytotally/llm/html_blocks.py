@@ -9,6 +9,8 @@ from html.parser import HTMLParser
 from itertools import accumulate, chain
 from zlib import crc32
 
+from xxhash import xxh3_64_intdigest
+
 # The elements of HTML that end a block, that have no content, and whose content is never prose.
 _BLOCK_TAGS = frozenset(
     """address article aside blockquote body br caption center dd details dialog div dl dt fieldset
@@ -195,19 +197,17 @@ def read_blocks(html: str) -> dict:
     A path stands for the tags and classes above a block. A kind is ``FURNITURE`` for menus,
     footers, lists of links and the like, ``ARTICLE`` inside the page's one article element, and
     else ``UNMARKED``. A ring counts the elements to climb from the headline to reach the block.
-    Copies of a page have the same ``identity``, even after small edits.
+    ``heading`` is a hash of the title and the headline, which edited copies of a page share.
     """
     page = _BlockReader()
     page.feed(html)
     page.close()
     layout = _Layout(page)
-    prose = (text for text, kind in zip(page.texts, layout.kinds, strict=True) if kind != FURNITURE)
-    heading = layout.headline and page.texts[layout.headline.first]
-    signature = [page.title, heading, max(prose, key=len, default="")[:30]]
+    headline = layout.headline and page.texts[layout.headline.first]
     return {
         "text": "\n".join(page.texts),
         "paths": page.paths,
         "kinds": layout.kinds,
         "rings": layout.rings(),
-        "identity": crc32(ascii(signature).encode()),
+        "heading": xxh3_64_intdigest(ascii([page.title, headline]).encode()) >> 1,
     }

@@ -35,12 +35,12 @@ _BLOCKS = pa.schema(
         "paths": pa.list_(pa.int64()),
         "kinds": pa.list_(pa.int8()),
         "rings": pa.list_(pa.int32()),
-        "identity": pa.int64(),
+        "heading": pa.int64(),
     }
 )
 _PARSED = (
     "page long, page_id long, url string, host long, part long, "
-    "text string, paths array<long>, kinds array<byte>, rings array<int>, identity long"
+    "text string, paths array<long>, kinds array<byte>, rings array<int>, heading long"
 )
 _PACKED = "prefixes binary, n_pages binary"
 _MEASURED = (
@@ -90,7 +90,7 @@ def extract_main_text(
 
     parts = parsed.drop("page_id", "url").groupBy("part").cogroup(shared.groupBy("part"))
     blocks = as_compact_table(parts.applyInArrow(measure, _MEASURED))
-    unique = as_compact_table(_without_template(_with_copies_as_one(blocks, parsed)))
+    unique = as_compact_table(_without_template(_with_copies_as_one(blocks, parsed, min_tokens)))
     verdicts = aggregate(
         _with_distance(unique),
         ["page"],
@@ -280,13 +280,19 @@ def _measure_blocks(part: pa.Table, repeats: pa.Table, min_tokens: int) -> pa.Ta
     )
 
 
-def _with_copies_as_one(blocks: DataFrame, parsed: DataFrame) -> DataFrame:
-    """Add the host's ``n_distinct`` pages, and count a page's edited copies as the page itself."""
-    versions = ["host", "identity"]
-    edited = aggregate(parsed, versions, n_copies="count(DISTINCT content) - 1")
-    pages = parsed.select("page", *versions)
-    copies = join_summary(pages, edited.where("n_copies > 0"), versions, spread_by="page")
-    copies = copies.select("page", "n_copies")
+def _with_copies_as_one(blocks: DataFrame, parsed: DataFrame, min_tokens: int) -> DataFrame:
+    """Add the host's ``n_distinct`` pages, and count a page's edited copies as the page itself.
+
+    Edited copies have one heading, and no block of prose of ``min_tokens`` words that is mostly
+    their own. A page has no more of them than there are pages that share its rarest such block.
+    """
+    prose = blocks.where(f"kind != {FURNITURE} AND n_words >= {min_tokens}")
+    borrowed = aggregate(prose, ["page"], n_sharing="min(n_pages)").where("n_sharing > 1")
+    versions = ["host", "heading"]
+    pages = as_compact_table(parsed.select("page", "content", *versions).join(borrowed, "page"))
+    edited = aggregate(pages, versions, n="count(DISTINCT content)").where("n > 1")
+    copies = join_summary(pages, edited, versions, spread_by="page")
+    copies = copies.selectExpr("page", "least(n, n_sharing) - 1 AS n_copies")
 
     hosts = aggregate(parsed, ["host"], n_distinct="count(DISTINCT content)")
     sized = join_summary(blocks, hosts, ["host"], spread_by="page")

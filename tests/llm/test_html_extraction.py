@@ -116,3 +116,18 @@ def test_rare_boilerplate_goes_however_the_host_is_cut_into_parts(spark):
     for sizes in ({"part_pages": 2}, {"part_bytes": 3_000}, {}):
         found = extract_main_text(pages(spark, rows), **sizes)
         assert rows_of(found, "page_id", "text") == in_order(expected)
+
+
+def test_pages_that_only_look_alike_are_not_copies(spark):
+    rng, rows, expected = random.Random(4), [], []
+    disclaimer, opening, footer = prose(rng, 90), prose(rng, 12), prose(rng, 15)
+    for n in range(5):
+        for url, story, template in (
+            ("//a.example", prose(rng, 30), disclaimer),
+            ("//b.example", f"{opening} {prose(rng, 50)}", footer),
+        ):
+            html = f"<title>News</title><h1>Today</h1><p>{story}</p><div>{template}</div>"
+            rows.append((n, url, html))
+            expected.append((n, url, story))
+    found = rows_of(extract_main_text(pages(spark, rows)), "page_id", "url", "text")
+    assert [(n, url, text.removeprefix("Today\n")) for n, url, text in found] == expected
