@@ -32,9 +32,6 @@ from cytotally.sources.scratch import checkpoint
 # The imputation number that stands for the data as observed.
 _OBSERVED = 0
 
-# An arm's course is a broken line, with a knot at each of this many best attended planned times.
-_KNOTS = 8
-
 # Each fit is steadied by as much uncorrelated noise as this many subjects would bring, and by a
 # slight pull between neighbouring knots, which decides those that an arm never attended.
 _PRIOR_SUBJECTS = 1.0
@@ -114,8 +111,8 @@ def compare_with_imputation(
         most_visits="max(size(attended))",
         both_arms="min(responder) < max(responder)",
     ).first()
-    attendance = aggregate(used, ["planned_time"], rank="-count(*)").orderBy("rank", "planned_time")
-    knots = sorted(visit.planned_time for visit in attendance.take(_KNOTS))
+    # An arm's course is a broken line, with a knot at every planned time that anyone attended.
+    knots = sorted(visit.planned_time for visit in used.select("planned_time").distinct().collect())
 
     models = []
     if gaps.both_arms:

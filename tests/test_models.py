@@ -386,6 +386,22 @@ def test_imputation_undoes_a_difference_that_dropout_made_up(spark):
     assert again.where("population = 'b_cell'").first() == pytest.approx(found)
 
 
+def test_imputation_follows_the_course_through_a_long_schedule(spark):
+    """The arms are alike and B cells rise after the eighth visit, when most of one arm has left."""
+    rng, rows, times = np.random.default_rng(7), [], tuple(range(0, 336, 28))
+    for pair in range(150):
+        course = 2000 + rng.normal(0, 200, 5) + rng.normal(0, 80, (len(times), 5))
+        course[8:, 0] += 800 * np.arange(1, 5)
+        for response in ("yes", "no"):
+            stays = len(times) if response == "yes" or pair % 3 == 0 else 8
+            for time, counts in zip(times[:stays], course.astype(int)):
+                rows.append((f"{response}{pair}", response, time, *counts))
+    samples, schedule = visits_of(spark, rows, times)
+    found = compare_with_imputation(samples, schedule).where("population = 'b_cell'").first()
+    assert found.observed_superiority > 0.7
+    assert found.pooled_superiority == pytest.approx(0.5, abs=0.02)
+
+
 def test_imputation_uses_late_visits_and_those_a_day_off(spark):
     """Each responder ends above the non-responder only through its day-8 or day-56 sample."""
     b_cells = [("a", "yes", 0, 10), ("a", "yes", 8, 90), ("b", "yes", 0, 10), ("b", "yes", 56, 80)]
