@@ -4,17 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cytotally.functions.sql import array_of, extend_once, literal, one_of
 from cytotally.llm import (
     chat,
     decontamination,
     html_extraction,
+    importance,
     mixing,
     quality,
     scoring,
+    secret_scan,
     sharding,
     simhash,
     suffix_dedup,
     warc,
+    whitening,
 )
 from cytotally.llm.corpus import TEXT
 from cytotally.sources.scratch import as_table, new_folder
@@ -25,7 +29,7 @@ MIX = {"weights": (3, 1, 2), "volume": 1.5, "max_epochs": 2}
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One of the tables ``documents``, ``pages``, ``benchmark`` and ``conversations``."""
+    """A table of the corpus, such as ``documents``, ``pages`` or ``benchmark``."""
     return spark.read.parquet(table_path(data_dir, table))
 
 
@@ -157,3 +161,60 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return simhash.near_duplicate_groups(read(spark, data_dir, "documents")).selectExpr(
         "doc_id", "lpad(lower(hex(fingerprint)), 16, '0') AS fingerprint", "component_id"
     )
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds secrets, and how many of each kind. No secret is spelled out."""
+
+    def spelled(spans: str) -> str:
+        each = f"transform({spans}, span -> concat_ws(':', span.kind, span.start, span.stop))"
+        return f"array_join({each}, ',')"
+
+    def counted(kind: str) -> str:
+        return f"bigint(size(filter(spans, span -> span.kind = '{kind}'))) AS n_{kind}"
+
+    shaped = f"filter(spans, span -> {one_of('span.kind', secret_scan.SHAPES)})"
+    return secret_scan.find_secrets(read(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        *map(counted, secret_scan.SHAPES),
+        f"sha2({spelled(shaped)}, 256) AS base_sha256",
+        f"{spelled('spans')} AS spans",
+        counted("credential"),
+        "array_max(spans.bits) AS most_guess_bits",
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 16 leading whitened components of every finite embedding, on a grid of 1/64.
+
+    Each grid point is fitted once, so that copies do not turn the components. ``deviation`` is the
+    exact squared distance from their mean, times ``n`` squared; null if no long can hold it.
+    """
+    finite = read(spark, data_dir, "embeddings").where(whitening.is_finite("embedding"))
+    grid = finite.selectExpr("vec_id", "transform(embedding, c -> floor(64D * c) + 1e6D) AS x")
+    points = as_table(grid.select("x").distinct())
+    whitener = whitening.fit_whitener(points, "x", n_components=16)
+
+    n, sums = whitener.moments.n, f"cast({array_of(whitener.moments.sums)} AS array<double>)"
+    gaps = f"""zip_with(x, {sums}, (entry, total) ->
+        try_subtract(try_multiply({n}L, try_cast(entry AS long)), try_cast(total AS long)))"""
+    deviation = f"aggregate({gaps}, 0L, (total, gap) -> try_add(total, try_multiply(gap, gap)))"
+    explained = f"cast({array_of(whitener.explained)} AS array<double>)"
+    measured = whitener.apply(extend_once(grid, deviation=deviation), "x")
+    return measured.selectExpr("*", f"posexplode({explained}) AS (place, explained)").selectExpr(
+        "vec_id",
+        "place + 1 AS component",
+        f"{n}L AS n",
+        "deviation",
+        "whitened[place] AS whitened",
+        "explained",
+        f"{literal(whitener.identity_error(points, 'x'))} AS identity_error",
+    )
+
+
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeness to the benchmark in words, and its rank in the drawn tenth."""
+    docs, target = (read(spark, data_dir, table) for table in ("documents", "benchmark"))
+    words = importance.Features(shortest=1, longest=1, n_buckets=10_000)
+    ranked = importance.rank_documents(docs, target, percent=10, features=words, seed=2024)
+    return ranked.select("doc_id", "n_features", "weight", "score", "rank")
