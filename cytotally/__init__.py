@@ -4,11 +4,20 @@ import sys
 
 from pyspark import cloudpickle
 
-from cytotally.errors import NotConverged, SheetError, StoreNotLoaded
+from cytotally.errors import LoadRefused, NotConverged, SheetError, StoreNotLoaded, VersionExpired
 from cytotally.operators.cohorts import Cohort
 from cytotally.schema import POPULATIONS, Study
 
-__all__ = ["POPULATIONS", "Cohort", "NotConverged", "SheetError", "StoreNotLoaded", "Study"]
+__all__ = [
+    "POPULATIONS",
+    "Cohort",
+    "LoadRefused",
+    "NotConverged",
+    "SheetError",
+    "StoreNotLoaded",
+    "Study",
+    "VersionExpired",
+]
 
 # The few functions that run inside tasks travel with their job, so executors need NumPy, pandas
 # and PyArrow but no copy of this package.

@@ -10,11 +10,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cytotally.errors import SheetError
-from cytotally.jobs.load import ensure_loaded, load_csv, merge_sheet
+from cytotally.errors import SheetError, StoreNotLoaded
+from cytotally.jobs.audit import Limits
+from cytotally.jobs.load import ensure_loaded, load_csv, merge_sheet, refused_files
 from cytotally.jobs.load_files import load_folder
-from cytotally.jobs.report import ReportSettings, findings_first, load_and_report, write_report
+from cytotally.jobs.report import ReportSettings, findings_first, report_folder, write_report
 from cytotally.operators.frequencies import analysis_view
+from cytotally.operators.picks import chosen_frequencies
 from cytotally.operators.summaries import row_counts
 from cytotally.plans.catalog import all_queries
 from cytotally.schema import POPULATIONS, Study, sheet_fields
@@ -22,7 +24,7 @@ from cytotally.session import start_session
 from cytotally.sources.csv_files import read_sheet, write_csv
 from cytotally.sources.csv_records import CsvFiles
 from cytotally.sources.store import StudyStore, open_study
-from cytotally.sources.tables import stream_table
+from cytotally.sources.tables import small_table, stream_table
 from cytotally.streaming.alerts import OutlierAlerts, SubjectConflicts
 from cytotally.streaming.ingest import LatestSamples, SampleFrequencies, SheetIngest
 from cytotally.streaming.job import StreamJob
@@ -49,10 +51,18 @@ _ARGUMENTS = {
     "job": {"choices": list(_STREAMS)},
     "inbox": {"help": "the folder in which Parquet files arrive"},
     "folder": {"help": "the folder for the job's progress and output"},
+    "number": {"type": int, "help": "a version's number, as the versions command shows it"},
+    "keep": {"type": int, "help": "how many of the newest versions stay readable"},
+    "samples": {"nargs": "*", "help": "sample ids; without any, all samples"},
     "--populations": {"nargs": "+", "default": POPULATIONS, "help": "the columns with counts"},
     "--order-by": {"help": "a column of unique numbers that gives the order of the rows"},
     "--quarantine": {"action": "store_true", "help": "set faulty rows aside and load the rest"},
-    "--if-empty": {"action": "store_true", "help": "leave a store that has counts as it is"},
+    "--if-empty": {"action": "store_true", "help": "leave a store that is whole and has counts"},
+    "--allow-empty": {"action": "store_true", "help": "let a load without samples replace a study"},
+    "--max-set-aside": {"type": float, "default": 1.0, "help": "the share of rows that may fail"},
+    "--max-shrinkage": {"type": float, "default": 1.0, "help": "the share of samples that may go"},
+    "--buckets": {"type": int, "help": "the buckets of samples and counts; 0 for none"},
+    "--lengths-only": {"action": "store_true", "help": "compare lengths, and read no data file"},
     "--output": {"help": "a folder for the result as CSV, and for what the query writes"},
     "--store": {"help": "the folder of the stored study, for the jobs that need one"},
     "--every": {"help": 'keep running at this interval, such as "1 minute"'},
@@ -61,17 +71,22 @@ _ARGUMENTS = {
 
 def _load(spark: SparkSession, args: Namespace) -> DataFrame:
     """Validate CSV sheets and store them as a study, in place of the previous one."""
-    store = StudyStore(spark, args.store)
+    store = StudyStore(spark, args.store, buckets=args.buckets)
+    limits = Limits(args.max_set_aside, args.max_shrinkage, args.allow_empty)
     read = partial(CsvFiles, spark, args.sheets)
 
     def load(files: CsvFiles, into: StudyStore) -> Study:
-        return load_csv(files, into, args.populations, args.quarantine, args.order_by)
+        study = load_csv(files, into, args.populations, args.quarantine, args.order_by, limits)
+        if args.quarantine and not (refused := refused_files(into)).isEmpty():
+            refused.select("status", "message").show(args.show, truncate=False)
+        return study
 
     if args.if_empty:
         ensure_loaded(store, read, load)
     else:
         load(read(), store)
-    return row_counts(store.read().tables())
+    set_aside = store.quarantine()
+    return row_counts(store.read().tables() | ({"quarantine": set_aside} if set_aside else {}))
 
 
 def _load_files(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -90,15 +105,46 @@ def _merge(spark: SparkSession, args: Namespace) -> DataFrame:
 def _report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write the frequency, comparison, box plot, baseline and summary tables of a study."""
     summary = write_report(spark, args.store, args.output, ReportSettings(args.populations))
+    print(f"The report is in {report_folder(spark, args.output)}")
     return findings_first(summary)
 
 
 def _run(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load and then report."""
-    settings = ReportSettings(args.populations)
-    locations = args.sheets, args.store, args.output
-    summary = load_and_report(spark, *locations, settings, args.quarantine, args.order_by)
-    return findings_first(summary)
+    _load(spark, args)
+    return _report(spark, args)
+
+
+def _frequencies(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show the frequencies of some samples."""
+    return chosen_frequencies(open_study(spark, args.store), args.samples)
+
+
+def _verify(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Check every data file of the current study, and name those that are lost or damaged."""
+    store, read_bytes = StudyStore(spark, args.store), not args.lengths_only
+    tables = store.verify(read_bytes=read_bytes)
+    if faulty := [row.table_name for row in tables.where("status != 'intact'").collect()]:
+        files = store.check_files(read_bytes=read_bytes).where("status != 'intact'")
+        files.orderBy("table_name", "file").show(args.show, truncate=False)
+        raise StoreNotLoaded(f"{', '.join(faulty)}: not whole. Roll back, or load the study again.")
+    return tables
+
+
+def _versions(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the versions of a store, newest first."""
+    return StudyStore(spark, args.store).history().orderBy("version_no", ascending=False)
+
+
+def _rollback(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Make an earlier version the current one again."""
+    return row_counts(StudyStore(spark, args.store).switch_to(args.number).tables())
+
+
+def _expire(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Expire old versions and unfinished loads, and list the folders that can then be deleted."""
+    cleanup = StudyStore(spark, args.store).expire(args.keep)
+    return small_table(spark, zip(cleanup.left), "expired_folder string")
 
 
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -119,12 +165,27 @@ def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
     return job.result()
 
 
+_LOAD_OPTIONS = (
+    "--populations",
+    "--order-by",
+    "--quarantine",
+    "--if-empty",
+    "--allow-empty",
+    "--max-set-aside",
+    "--max-shrinkage",
+    "--buckets",
+)
 _COMMANDS = {
-    "load": (_load, "sheets", "store", "--populations", "--order-by", "--quarantine", "--if-empty"),
+    "load": (_load, "sheets", "store", *_LOAD_OPTIONS),
     "report": (_report, "store", "output", "--populations"),
-    "run": (_run, "sheets", "store", "output", "--populations", "--order-by", "--quarantine"),
+    "run": (_run, "sheets", "store", "output", *_LOAD_OPTIONS),
     "merge": (_merge, "sheets", "store", "--populations", "--order-by"),
     "load-files": (_load_files, "sheets", "store", "--populations"),
+    "frequencies": (_frequencies, "store", "samples"),
+    "verify": (_verify, "store", "--lengths-only"),
+    "versions": (_versions, "store"),
+    "rollback": (_rollback, "store", "number"),
+    "expire": (_expire, "store", "keep"),
     "query": (_query, "name", "data", "--output"),
     "stream": (_stream, "job", "inbox", "folder", "--store", "--every"),
 }

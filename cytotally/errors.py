@@ -10,9 +10,17 @@ class SheetError(ValueError):
         self.field = field
 
 
+class LoadRefused(SheetError):
+    """A load was refused as a whole, and the study that was published before stays current."""
+
+
 class NotConverged(RuntimeError):
     """An iterative fit used up its passes. No unfinished estimate is ever returned."""
 
 
 class StoreNotLoaded(FileNotFoundError):
     """A location holds no complete study."""
+
+
+class VersionExpired(StoreNotLoaded):
+    """A version was published once but is no longer kept."""

@@ -147,7 +147,9 @@ def _store_accepted(
     accepted = verdicts.where("status = 'loaded'").select("file_id")
     rows = join_table(uploads.records, accepted, _SCOPE, spread_by="row_id", how="left_semi")
     studies = _studies_by_file(typed_rows(rows, populations), accepted, populations)
-    stored = StudyStore(verdicts.sparkSession, root, scope="file_id bigint").replace(studies)
+    # A sample may be in any number of files, so its id is no key to divide these tables by.
+    store = StudyStore(verdicts.sparkSession, root, scope="file_id bigint", buckets=0)
+    stored = store.replace(studies)
     return _load_report(verdicts.select("file_id", "status"), stored)
 
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from cytotally.functions.numbers import PPM, divide_half_up, percent, share_ppm
 from cytotally.functions.sql import aggregate, extend, literal, one_of, quoted, stack
 from cytotally.operators.cohorts import EVERYONE, Cohort
-from cytotally.operators.skew import fits_broadcast, join_table, narrowed_to
+from cytotally.operators.narrowing import sift_by_keys
+from cytotally.operators.skew import fits_broadcast, join_table
 from cytotally.schema import POPULATIONS, SAMPLE_FIELDS, Study
 from cytotally.sources.scratch import as_table
 
@@ -187,17 +188,17 @@ def with_attributes(rows: DataFrame, study: Study) -> DataFrame:
 def analysis_samples(study: Study, cohort: Cohort = EVERYONE) -> SampleCounts:
     """The cohort's samples that have counts, a subject and a project, with all attributes.
 
-    The members are found first, so counts are shuffled once, by sample. If the members' ids are few
-    enough to broadcast, all other counts are dropped as they are scanned. The size of the samples
-    table bounds theirs; where that is too large, they are written and so measured.
+    The members are found first, and other samples' counts are dropped as they are scanned. What is
+    left is shuffled once, by sample, or not at all if it is stored in buckets. The size of the
+    samples table bounds that of the members' ids; where it is too large, they are written.
     """
     members, counts = described_samples(study, cohort), study.cell_counts
-    if cohort.criteria() and fits_broadcast(study.samples):
-        members = F.broadcast(members)
-        counts = counts.join(members.selectExpr("sample AS sample_id"), "sample_id", "left_semi")
+    if cohort.criteria() and not cohort.sample and fits_broadcast(study.samples):
+        ids = F.broadcast(members.selectExpr("sample AS sample_id"))
+        counts = counts.join(ids, "sample_id", "left_semi")
     elif cohort.criteria():
         members = as_table(members)
-        counts = narrowed_to(counts, members.selectExpr("sample AS sample_id"), ["sample_id"])
+        counts = sift_by_keys(counts, members.selectExpr("sample AS sample_id"), "sample_id")
     gathered = sample_counts(replace(study, cell_counts=counts))
     return gathered.transform(lambda rows: rows.join(members, "sample"))
 

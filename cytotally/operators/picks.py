@@ -1,14 +1,19 @@
-"""The dashboard's sample filter, answered for a whole table of choices at once."""
+"""The dashboard's sample filter, for one choice or for a whole table of them at once."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from cytotally.functions.numbers import with_thousands
-from cytotally.functions.sql import aggregate, extend
-from cytotally.operators.frequencies import SampleCounts
+from cytotally.functions.sql import aggregate, extend, one_of
+from cytotally.operators.frequencies import SampleCounts, sample_counts
+from cytotally.operators.narrowing import sift_by_keys
 from cytotally.operators.ordering import with_position
 from cytotally.operators.skew import join_table
+from cytotally.schema import Study
 from cytotally.sources.scratch import checkpoint
 
 _TALLIES = ("n_samples", "n_rows", "total_cells")
@@ -28,9 +33,24 @@ def _choices(picks: DataFrame) -> DataFrame:
     )
 
 
-def picked_frequencies(samples: SampleCounts, picks: DataFrame) -> DataFrame:
-    """The frequencies of the samples that each pick names. Unknown and null ids select nothing."""
+def chosen_frequencies(study: Study, sample_ids: Sequence[str] = ()) -> DataFrame:
+    """The ordered frequency table of one choice of samples; an empty choice shows all.
+
+    The ids reach the scan, so in a store only the pages that hold their counts are read.
+    """
+    if sample_ids:
+        study = replace(study, cell_counts=study.cell_counts.where(one_of("sample_id", sample_ids)))
+    return sample_counts(study).frequency_table()
+
+
+def picked_frequencies(study: Study, picks: DataFrame) -> DataFrame:
+    """The frequencies of the samples that each pick names. Unknown and null ids select nothing.
+
+    The counts of samples that no pick names are dropped before any are gathered.
+    """
     chosen = _choices(picks).drop("shows_all")
+    counts = sift_by_keys(study.cell_counts, chosen.selectExpr("sample AS sample_id"), "sample_id")
+    samples = sample_counts(replace(study, cell_counts=counts))
     picked = samples.transform(lambda rows: join_table(chosen, rows, ["sample"], "pick_id"))
     return picked.frequencies()
 

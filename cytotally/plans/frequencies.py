@@ -51,8 +51,8 @@ def distinct_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frequencies that each explicit pick of samples shows."""
-    samples = frequencies.sample_counts(open_study(spark, data_dir))
-    picked = picks.picked_frequencies(samples, read_table(spark, data_dir, "sample_picks"))
+    choices = read_table(spark, data_dir, "sample_picks")
+    picked = picks.picked_frequencies(open_study(spark, data_dir), choices)
     return picked.select("pick_id", *frequencies.FREQUENCY_COLUMNS)
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -24,6 +27,33 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def full_name(spark: SparkSession, path: str) -> str:
+    """A path from the root of its file system, with the scheme and without any escaping."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def expand(spark: SparkSession, pattern: str) -> list[str]:
+    """The full names of the files and folders that a path or glob stands for."""
+    system, location = _resolve(spark, pattern)
+    matches = system.globStatus(system.makeQualified(location)) or []
+    return [entry.getPath().toString() for entry in matches]
+
+
+def walk(
+    spark: SparkSession, path: str, is_wanted: Callable[[str], bool]
+) -> Iterator[tuple[str, int]]:
+    """The full name and length of each wanted file at ``path`` or in wanted folders below it."""
+    system, location = _resolve(spark, path)
+    for entry in system.listStatus(location):
+        if not is_wanted(name := entry.getPath().toString()):
+            continue
+        if entry.isDirectory():
+            yield from walk(spark, name, is_wanted)
+        else:
+            yield name, entry.getLen()
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
     """Create a folder, and return the full URI by which any process can find it."""
     system, location = _resolve(spark, path)
@@ -35,3 +65,36 @@ def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, which appears at once even on an object store. Never overwrites."""
     system, location = _resolve(spark, path)
     system.create(location, False).close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small UTF-8 file. Never overwrites."""
+    system, location = _resolve(spark, path)
+    stream = system.create(location, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text of a small UTF-8 file; ``ValueError`` if its bytes are damaged."""
+    system, location = _resolve(spark, path)
+    if not system.exists(location):
+        raise FileNotFoundError(f"There is no file {path}.")
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() == "ChecksumException":
+            raise ValueError(f"{path} is damaged.") from error
+        raise
+    finally:
+        stream.close()
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has made, with all that it holds."""
+    system, location = _resolve(spark, path)
+    if not system.delete(location, True) and system.exists(location):
+        raise OSError(f"{path} could not be removed.")

@@ -1,138 +1,233 @@
 """A stored study that readers see wholly or not at all.
 
-Five Parquet writes are not atomic together, so each load goes to a new folder and is then
-published by one empty marker file::
+Each load writes a new version, whose folder holds:
 
-    <root>/versions/<version>/<table>.parquet
-    <root>/published/<sequence>-<version>
+- the five tables, with ``samples`` and ``cell_counts`` in the same buckets by ``sample_id``;
+- any ``quarantine``, with the rows that were set aside;
+- the ``manifest``, with the length, checksum and rows of each file of the five tables;
+- ``summary.json``, with the number of buckets and the figures observed while writing.
 
-Readers follow the marker with the highest sequence number. A load that fails or stops leaves no
-marker, so its files are never read. Earlier versions stay for readers that are still using them.
+Earlier versions stay for readers that are still using them, until they are expired.
 """
 
 from __future__ import annotations
 
-import re
-import uuid
+import json
+import math
 from collections.abc import Mapping
 from functools import partial
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from cytotally.errors import StoreNotLoaded
+from cytotally.functions.sql import quoted
 from cytotally.schema import STUDY_SCHEMAS, Study
-from cytotally.session import run_together
-from cytotally.sources import filesystem
-from cytotally.sources.tables import table_path
+from cytotally.session import run_together, shuffle_partitions
+from cytotally.sources import filesystem, manifest
+from cytotally.sources.buckets import Buckets
+from cytotally.sources.tables import small_table, table_path
+from cytotally.sources.versions import Cleanup, Versions
 
-_MARKER = re.compile(r"([0-9]+)-([0-9a-f]+)")
-_QUARANTINE = "quarantine"
+QUARANTINE = "quarantine"
+
+_SUMMARY = "summary.json"
+_BY_SAMPLE = ("samples", "cell_counts")
+_LEAST_SAMPLES_PER_BUCKET = 25_000
+
+# A file is hashed in one piece, and a filter on a few samples skips whole row groups.
+_FILE_SIZES = {"maxRecordsPerFile": 4_000_000, "parquet.block.size": 8 << 20}
+
+Figures = dict[str, dict[str, int]]
 
 
 class StudyStore:
     """The study kept under ``root``.
 
     ``scope`` declares leading key columns, such as ``"file_id bigint"``, for a store that holds
-    many independent data sets side by side.
+    many independent data sets side by side. A new version gets ``buckets`` buckets, or none if that
+    is 0; by default as many as its size warrants, up to the session's shuffle partitions. With
+    ``keep``, every publication expires all but that many versions.
     """
 
-    def __init__(self, spark: SparkSession, root: str, scope: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        scope: str | None = None,
+        buckets: int | None = None,
+        keep: int | None = None,
+    ):
+        if keep is not None and keep < 1:
+            raise ValueError("The current version must be kept.")
         self.spark = spark
         self.root = root
         self.scope = scope
+        self.buckets = buckets
+        self.keep = keep
+        self._versions = Versions(spark, root)
 
     def versions(self) -> list[str]:
-        """The published versions, oldest first."""
-        return [version for _, version in self._markers()]
-
-    def read(self, version: str | None = None) -> Study:
-        """The newest published version, or the one named. Later loads do not affect the result."""
-        published = self.versions()
-        if not published:
-            raise StoreNotLoaded(f"No study has been loaded into {self.root}; load one first.")
-        if version is not None and version not in published:
-            raise StoreNotLoaded(f"{self.root} has no published version {version}.")
-        return _read_folder(self.spark, self.folder_of(version or published[-1]), self.scope)
-
-    def has_counts(self) -> bool:
-        """Whether counts are published, readable and not empty.
-
-        Failures that say nothing about the files, such as a lost cluster, are raised.
+        """The published versions that have not expired, oldest first."""
+        return self._versions.kept()
+
+    def history(self) -> DataFrame:
+        """Every publication's ``version_no`` and ``version``, and its samples if it is ``kept``."""
+        sizes = {version: self.n_samples(version) for version in self.versions()}
+        rows = [
+            (number, version, version in sizes, sizes.get(version))
+            for number, version in self._versions.history().items()
+        ]
+        schema = "version_no bigint, version string, kept boolean, n_samples bigint"
+        return small_table(self.spark, rows, schema)
+
+    def read(self, version: int | str | None = None) -> Study:
+        """The current version, or that of a number or name. Later loads do not affect the result.
+
+        Raises ``VersionExpired`` for a version that is no longer kept.
         """
+        return _read_folder(self.spark, self._published_folder(version), self.scope)
+
+    def n_samples(self, version: int | str | None = None) -> int:
+        """How many samples a version was published with; 0 if the store has no such record."""
         try:
-            return not self.read().cell_counts.isEmpty()
+            summary = _read_summary(self.spark, self._published_folder(version))
         except StoreNotLoaded:
+            return 0
+        return summary["tables"]["samples"]["n_rows"] if summary else 0
+
+    def check_files(self, version: int | str | None = None, read_bytes: bool = True) -> DataFrame:
+        """The ``status`` of each data file of a version, as its manifest tells."""
+        folder = self._published_folder(version)
+        return manifest.check_files(self.spark, folder, list(STUDY_SCHEMAS), read_bytes)
+
+    def verify(self, version: int | str | None = None, read_bytes: bool = True) -> DataFrame:
+        """Each table's ``status`` at this moment, and the ``n_rows`` read from it if it is intact.
+
+        All files are checked, whatever is found first, and the store is not written to.
+        """
+        version = self._versions.find(version)
+        statuses = manifest.table_statuses(self.check_files(version, read_bytes))
+
+        def describe(name: str) -> tuple[str, str, int | None]:
+            path = table_path(self.folder_of(version), name)
+            if not filesystem.exists(self.spark, path):
+                return name, "missing_file", None
+            if (status := statuses.get(name, "intact")) != "intact":
+                return name, status, None
+            return name, status, self.spark.read.schema(STUDY_SCHEMAS[name]).parquet(path).count()
+
+        rows = run_together(self.spark, [partial(describe, name) for name in STUDY_SCHEMAS])
+        return small_table(self.spark, rows, "table_name string, status string, n_rows bigint")
+
+    def is_usable(self, read_bytes: bool = True) -> bool:
+        """Whether a study is published, all its files are intact, and it has counts."""
+        if not self.versions():
             return False
-        except (PySparkException, Py4JJavaError) as error:
-            if "FAILED_READ_FILE" in str(error):
-                return False
-            raise
+        sizes = {row.table_name: row.n_rows for row in self.verify(None, read_bytes).collect()}
+        return None not in sizes.values() and sizes["cell_counts"] > 0
 
-    def draft(self) -> Draft:
-        """Begin a new version."""
-        return Draft(self)
+    def draft(self, n_samples: int = 0) -> Draft:
+        """Begin a new version for about so many samples."""
+        warranted = math.ceil(n_samples / _LEAST_SAMPLES_PER_BUCKET) or 1
+        n = min(warranted, shuffle_partitions(self.spark)) if self.buckets is None else self.buckets
+        return Draft(self, self._versions.begin(), n)
 
     def replace(self, study: Study, quarantine: DataFrame | None = None) -> Study:
         """Publish ``study``, with any rows that were set aside, and return it as stored."""
-        draft = self.draft()
-        draft.write(study.tables() | ({} if quarantine is None else {_QUARANTINE: quarantine}))
+        draft = self.draft(study.samples.count() if self.buckets is None else 0)
+        draft.write(study.tables() | ({} if quarantine is None else {QUARANTINE: quarantine}))
         return draft.publish()
 
     def quarantine(self) -> DataFrame | None:
         """The rows that the load of the newest version set aside; None if it kept no such table."""
-        path = table_path(study_folder(self.spark, self.root), _QUARANTINE)
+        path = table_path(study_folder(self.spark, self.root), QUARANTINE)
         return self.spark.read.parquet(path) if filesystem.exists(self.spark, path) else None
 
     def folder_of(self, version: str) -> str:
         """The folder that holds the tables of a version."""
-        return f"{self.root}/versions/{version}"
+        return self._versions.folder_of(version)
+
+    def switch_to(self, version: int | str) -> Study:
+        """Roll back: publish an earlier version again, under a new number."""
+        return self._publish(self._versions.find(version))
+
+    def expire(self, keep: int) -> Cleanup:
+        """Expire all but the newest ``keep`` versions, and the leftovers of unfinished loads."""
+        return self._versions.expire(keep)
 
-    def switch_to(self, version: str) -> Study:
-        """Point readers at a version whose tables are complete; also the way to roll back."""
+    def _publish(self, version: str) -> Study:
         study = _read_folder(self.spark, self.folder_of(version), self.scope)
-        sequence = 1 + max((number for number, _ in self._markers()), default=0)
-        filesystem.create_marker(self.spark, f"{self.root}/published/{sequence:010d}-{version}")
+        self._versions.publish(version)
+        if self.keep:
+            self.expire(self.keep)
         return study
 
-    def _markers(self) -> list[tuple[int, str]]:
-        names = filesystem.list_names(self.spark, f"{self.root}/published")
-        return sorted((int(found[1]), found[2]) for found in map(_MARKER.fullmatch, names) if found)
+    def _published_folder(self, version: int | str | None) -> str:
+        return self.folder_of(self._versions.find(version))
 
 
 class Draft:
-    """A version that is being written and that no reader can see yet."""
+    """A version that is being written and that no reader can see yet.
 
-    def __init__(self, store: StudyStore):
+    ``figures`` has what was observed in each table on its way to the files, at no extra pass:
+    ``n_rows``, those that are ``n_incomplete``, and a ``sample_digest`` that no order affects.
+    """
+
+    def __init__(self, store: StudyStore, version: str, n_buckets: int):
         self.store = store
-        self.version = uuid.uuid4().hex
-        self._written: set[str] = set()
+        self.version = version
+        self.n_buckets = n_buckets
+        self.folder = store.folder_of(version)
+        self.figures: Figures = {}
+
+    def deal(self, rows: DataFrame, sample: str) -> DataFrame:
+        """Rows in the partitions of this version's buckets, by their column ``sample``.
+
+        Tables that are made of such rows are written without another shuffle.
+        """
+        return Buckets(sample, self.n_buckets).deal(rows) if self.n_buckets else rows
 
     def write(self, tables: Mapping[str, DataFrame]) -> None:
         """Write tables of the study, or companions such as its quarantine."""
-        folder = self.store.folder_of(self.version)
-        writes = [partial(tables[name].write.parquet, table_path(folder, name)) for name in tables]
+        writes = [partial(self._write_table, name, rows) for name, rows in tables.items()]
         run_together(self.store.spark, writes)
-        self._written.update(tables)
 
     def set_aside(self, rows: DataFrame) -> None:
         """Write the version's quarantine."""
-        self.write({_QUARANTINE: rows})
+        self.write({QUARANTINE: rows})
 
     def publish(self) -> Study:
-        """Switch readers to this version, all five tables at once."""
-        unwritten = [name for name in STUDY_SCHEMAS if name not in self._written]
+        """Record the files, and switch readers to this version, all five tables at once."""
+        unwritten = [name for name in STUDY_SCHEMAS if name not in self.figures]
         if unwritten:
             raise ValueError(f"Cannot publish before these tables are written: {unwritten}")
-        return self.store.switch_to(self.version)
+        spark = self.store.spark
+        manifest.write_manifest(spark, self.folder, list(STUDY_SCHEMAS))
+        summary = {"buckets": self.n_buckets, "tables": self.figures}
+        filesystem.write_text(spark, f"{self.folder}/{_SUMMARY}", json.dumps(summary, indent=2))
+        return self.store._publish(self.version)
+
+    def _write_table(self, name: str, rows: DataFrame) -> None:
+        in_buckets = self.n_buckets and name in _BY_SAMPLE
+        observation, path = Observation(), table_path(self.folder, name)
+        measures = (F.expr(value).alias(figure) for figure, value in _measures(name, rows).items())
+        dealt = self.deal(rows, "sample_id") if in_buckets else rows
+        writer = dealt.observe(observation, *measures).write.options(**_FILE_SIZES)
+        if in_buckets:
+            Buckets("sample_id", self.n_buckets).save(self.store.spark, writer, path)
+        else:
+            writer.parquet(path)
+        self.figures[name] = observation.get
 
 
 def study_folder(spark: SparkSession, location: str) -> str:
     """The folder with the current tables: a store's newest version, or else ``location`` itself."""
-    store = StudyStore(spark, location)
-    published = store.versions()
-    return store.folder_of(published[-1]) if published else location
+    versions = Versions(spark, location)
+    try:
+        return versions.folder_of(versions.find())
+    except StoreNotLoaded:
+        return location
 
 
 def open_study(spark: SparkSession, location: str) -> Study:
@@ -140,12 +235,34 @@ def open_study(spark: SparkSession, location: str) -> Study:
     return _read_folder(spark, study_folder(spark, location))
 
 
+def _measures(name: str, rows: DataFrame) -> dict[str, str]:
+    measures = {"n_rows": "count(*)"}
+    if name in STUDY_SCHEMAS:
+        lacking = (f"{quoted(column)} IS NULL" for column in rows.columns if column != "response")
+        measures["n_incomplete"] = f"count_if({' OR '.join(lacking)})"
+    if name in _BY_SAMPLE:
+        measures["sample_digest"] = "coalesce(sum(hash(sample_id) & 65535), 0)"
+    return measures
+
+
+def _read_summary(spark: SparkSession, folder: str) -> dict | None:
+    """None for a plain folder. The tables can be read without it, so also if it is damaged."""
+    try:
+        return json.loads(filesystem.read_text(spark, f"{folder}/{_SUMMARY}"))
+    except (FileNotFoundError, ValueError):
+        return None
+
+
 def _read_folder(spark: SparkSession, folder: str, scope: str | None = None) -> Study:
     present = {f"{folder}/{name}" for name in filesystem.list_names(spark, folder)}
+    summary = _read_summary(spark, folder) if f"{folder}/{_SUMMARY}" in present else None
     tables = {}
-    for name, schema in STUDY_SCHEMAS.items():
-        path = table_path(folder, name)
+    for name, columns in STUDY_SCHEMAS.items():
+        path, schema = table_path(folder, name), f"{scope}, {columns}" if scope else columns
         if path not in present:
             raise StoreNotLoaded(f"{folder} has no {name} table; load a study first.")
-        tables[name] = spark.read.schema(f"{scope}, {schema}" if scope else schema).parquet(path)
+        if summary and summary["buckets"] and name in _BY_SAMPLE:
+            tables[name] = Buckets("sample_id", summary["buckets"]).read(spark, schema, path)
+        else:
+            tables[name] = spark.read.schema(schema).parquet(path)
     return Study(**tables)

@@ -38,6 +38,15 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
 
 
+def nodes_of(plan) -> Iterator:
+    """All nodes of one of Spark's plans, also those inside the stages that have run."""
+    yield plan
+    if plan.nodeName().endswith("QueryStage"):
+        yield from nodes_of(plan.plan())
+    for place in range(plan.children().size()):
+        yield from nodes_of(plan.children().apply(place))
+
+
 def defined_frame(name: str, data_dir: str) -> pd.DataFrame:
     """The result of a SQL definition in pandas, as input for a brute-force computation."""
     return run_definition(definition(name), data_dir).to_pandas()

@@ -2,12 +2,15 @@
 
 import csv
 from collections import Counter
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import SparkSession
 
 from cytotally import POPULATIONS
 from cytotally.cli import main
+from cytotally.jobs.report import report_folder
 from tests.builders import arrow_table, counted, csv_text, sheet_row, write_tables
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -27,6 +30,10 @@ def records(folder):
     return [record for part in parts for record in csv.DictReader(part.read_text().splitlines())]
 
 
+def reported(output, name):
+    return records(Path(report_folder(SparkSession.active(), str(output))) / name)
+
+
 def printed(capsys):
     return capsys.readouterr().out.replace(" ", "")
 
@@ -37,21 +44,26 @@ def test_from_sheet_to_report_and_on_through_a_merge(tmp_path, capsys):
     assert run("run", sheet, store, report) == 0
     assert "|mean_count|b_cell|25.0|" in printed(capsys)
 
-    frequencies = records(report / "relative_frequencies")
+    frequencies = reported(report, "relative_frequencies")
     assert [row["population"] for row in frequencies[:2]] == ["b_cell", "cd4_t_cell"]
     for sample in ("s1", "s2"):
         shares = [float(row["percentage"]) for row in frequencies if row["sample"] == sample]
         assert sum(shares) == 100
-    assert [float(row["p_value"]) for row in records(report / "compare_responders")] == [1.0] * 5
-    assert [row["sample"] for row in records(report / "baseline_cohort")] == ["s1", "s2"]
-    assert len(records(report / "box_summary")) == 10
+    assert [float(row["p_value"]) for row in reported(report, "compare_responders")] == [1.0] * 5
+    assert [row["sample"] for row in reported(report, "baseline_cohort")] == ["s1", "s2"]
+    assert len(reported(report, "box_summary")) == 10
 
     sheet.write_text(csv_text([sheet_row(3)]))
     assert run("load", sheet, store, "--if-empty") == 0
     assert "|cell_counts|10|" in printed(capsys)
     assert run("merge", sheet, store) == 0
     assert run("report", store, report) == 0
-    assert len(records(report / "relative_frequencies")) == 15
+    assert len(reported(report, "relative_frequencies")) == 15
+
+    assert run("frequencies", store, "s3") == run("verify", store) == run("versions", store) == 0
+    output = printed(capsys)
+    assert "|s3|50|b_cell|10|20.0|" in output and "|s1|" not in output
+    assert "|cell_counts|intact|15|" in output and "|true|3|" in output
 
     assert run("query", "cohort_mean_count", store, "--output", tmp_path / "mean") == 0
     assert records(tmp_path / "mean" / "result") == [{"n_samples": "2", "mean_count": "17.5"}]
@@ -103,7 +115,7 @@ def test_the_summary_of_300_projects_is_written_whole(tmp_path, capsys):
         "cell_counts": [(f"s{n}", p, 10 + p * (n % 2)) for n in everyone for p in (0, 1)],
     }
     assert run("report", write_tables(tmp_path / "study", tables), tmp_path / "report") == 0
-    assert Counter(row["section"] for row in records(tmp_path / "report" / "summary")) == {
+    assert Counter(row["section"] for row in reported(tmp_path / "report", "summary")) == {
         "mean_count": 1,
         "rows_written": 4,
         "significant": 2,

@@ -10,7 +10,7 @@ from cytotally.operators.frequencies import analysis_samples
 from cytotally.plans.catalog import all_queries
 from cytotally.plans.definitions import definition
 from cytotally.sources.store import open_study
-from tests.support import assert_same_rows, run_definition
+from tests.support import assert_same_rows, nodes_of, run_definition
 
 QUERIES = all_queries()
 DEFINED = [
@@ -88,12 +88,6 @@ def test_cohort_criteria_reach_the_scans(spark, data_root, capsys):
     assert not any("Python" in line for line in lines)
 
 
-def nodes_of(plan):
-    yield plan
-    for place in range(plan.children().size()):
-        yield from nodes_of(plan.children().apply(place))
-
-
 def test_counts_are_narrowed_to_the_cohort_before_they_are_gathered(spark, trial_dir):
     rows = analysis_samples(open_study(spark, trial_dir), BASELINE).rows
     plan = rows._jdf.queryExecution().optimizedPlan()

@@ -1,10 +1,12 @@
 """The written report, and cohorts other than the standard ones."""
 
+from pathlib import Path
+
 import pandas as pd
 import pytest
 
 from cytotally import Cohort
-from cytotally.jobs.report import Report, ReportSettings
+from cytotally.jobs.report import Report, ReportSettings, report_folder, write_report
 from cytotally.operators.frequencies import analysis_samples
 from cytotally.schema import TIME
 from cytotally.sources.store import open_study
@@ -31,6 +33,25 @@ def test_written_tables_keep_values_and_order_across_files(spark, trial_dir, as_
         pd.testing.assert_frame_equal(written.fillna(-1), expected.fillna(-1), rtol=1e-12)
 
 
+def test_a_report_that_dies_midway_leaves_the_previous_one_whole(
+    spark, trial_dir, tmp_path, monkeypatch
+):
+    def current():
+        parts = Path(report_folder(spark, str(tmp_path))).glob("*/part-*.csv")
+        return {part: part.read_bytes() for part in parts}
+
+    write_report(spark, trial_dir, str(tmp_path))
+    first, other = current(), ReportSettings(populations=["nk_cell"])
+    assert {part.parent.name for part in first} == {*ORDERS, "summary"}
+    with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
+        patched.setattr(Report, "summary", lambda *_: 1 / 0)
+        write_report(spark, trial_dir, str(tmp_path), other)
+    assert current() == first
+
+    write_report(spark, trial_dir, str(tmp_path), other, keep=1)
+    assert set(tmp_path.rglob("part-*.csv")) == set(current()) and not set(current()) & set(first)
+
+
 def test_a_sample_without_cells_leaves_its_cohort_without_findings(spark, trial_dir):
     headlines = dict(Report(open_study(spark, trial_dir)).headlines().collect())
     assert headlines["significance"] == "No population reached significance at p < 0.05."
