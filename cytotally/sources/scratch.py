@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cytotally.session import default_settings
+from cytotally.session import default_settings, shuffle_partitions
+from cytotally.sources.buckets import Buckets
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -42,15 +44,29 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def as_table(frame: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, but as Parquet: the planner learns the true size and prunes columns."""
+def as_table(frame: DataFrame, folders_by: Sequence[str] = ()) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet: the planner learns the true size and prunes columns.
+
+    A filter on the columns ``folders_by``, which should have few values, opens only their files.
+    """
     spark = frame.sparkSession
     path = new_folder(spark, "table")
-    frame.write.parquet(path)
+    frame.write.parquet(path, partitionBy=list(folders_by) or None)
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def as_compact_table(frame: DataFrame) -> DataFrame:
+def as_compact_table(frame: DataFrame, folders_by: Sequence[str] = ()) -> DataFrame:
     """``as_table`` with less disk: it compresses harder, and Spark releases its shuffles."""
     with default_settings(frame.sparkSession, _COMPACT):
-        return as_table(frame)
+        return as_table(frame, folders_by)
+
+
+def as_grouped_table(frame: DataFrame, key: str) -> DataFrame:
+    """A compact table that can be grouped by ``key`` again and again without a shuffle.
+
+    Each task must hold few values of that key, because it may write a file for each.
+    """
+    spark = frame.sparkSession
+    path, buckets = new_folder(spark, "table"), Buckets(key, shuffle_partitions(spark))
+    buckets.save(spark, frame.write.option("compression", "zstd"), path)
+    return buckets.read(spark, frame.schema.toNullable().toDDL(), path)
