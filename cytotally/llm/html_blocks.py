@@ -9,14 +9,13 @@ from html.parser import HTMLParser
 from itertools import accumulate, chain
 from zlib import crc32
 
-from xxhash import xxh3_64_intdigest
-
-# The elements of HTML that end a block, that have no content, and whose content is never prose.
+# The elements of HTML that end a block, are headings, have no content, and never hold prose.
 _BLOCK_TAGS = frozenset(
     """address article aside blockquote body br caption center dd details dialog div dl dt fieldset
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol p
     pre search section summary table tbody td tfoot th thead tr ul""".split()
 )
+_HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _MUTE_TAGS = frozenset(
     """audio button canvas iframe noscript object script select style svg template textarea title
@@ -36,13 +35,23 @@ _FURNITURE_WORDS = frozenset(
     sponsor sponsored subscribe widget""".split()
 )
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
+_COMMENT_WORDS = frozenset("comment comments replies".split())
+
+# Words that only say where a thing stands or what shape it has, as in top-ad and share-buttons.
+_LAYOUT_WORDS = frozenset(
+    """area article articles bar block body bottom box button buttons container entry form global
+    header icons inline inner item items left link links list main outer page panel post posts
+    primary reader right secondary section signup site slot stories story text thread tools top unit
+    user wrap wrapper""".split()
+)
 
 _MARKUP = re.compile("<[A-Za-z/!?]")
 _MODIFIER = re.compile(r"(?<!\S)(?:has|with|without|no|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
-FURNITURE, UNMARKED, ARTICLE = range(3)
+# The kinds of blocks, from the least to the most likely to belong to the main text.
+FURNITURE, SUSPECT, UNMARKED, CORE, ARTICLE, HEADLINE = range(6)
 
 
 @dataclass
@@ -53,9 +62,11 @@ class _Element:
     path: int = 0
     first: int = 0
     stop: int = 0
-    furniture: bool = False
+    kind: int = UNMARKED
+    about_comments: bool = False
     mute: bool = False
     in_content: bool = False
+    in_label: bool = False
 
     def holds(self, other: _Element) -> bool:
         return self.first <= other.first and other.stop <= self.stop
@@ -66,9 +77,9 @@ class _BlockReader(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__()
-        self.texts, self.paths, self.is_link, self.elements, self.title = [], [], [], [], ""
+        self.texts, self.paths, self.linked, self.elements = [], [], [], []
         self._open, self._n_open = [_Element("")], Counter()
-        self._pieces, self._linked = [], 0
+        self._pieces, self._n_sure, self._linked = [], 0, 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         is_block = tag in _BLOCK_TAGS
@@ -80,32 +91,59 @@ class _BlockReader(HTMLParser):
         if tag in _VOID_TAGS:
             return
         parent, given = self._open[-1], {} if tag in ("html", "body") else dict(attrs)
-        classes, names = [], {tag}
+        element = _Element(
+            tag,
+            crc32(tag.encode(), parent.path) if is_block else parent.path,
+            first=len(self.texts),
+            mute=parent.mute or tag in _MUTE_TAGS,
+            in_content=parent.in_content or tag in _CONTENT_WORDS,
+            in_label=parent.in_label,
+        )
         if given:
-            classes = _NAME_WORD.findall(_MODIFIER.sub("", given.get("class") or ""))
-            others = _NAME_WORD.findall(f"{given.get('id') or ''} {given.get('role') or ''}")
-            names.update(map(str.lower, classes + others))
-        in_content = parent.in_content or not names.isdisjoint(_CONTENT_WORDS)
-        furniture = tag in _FURNITURE_TAGS or not names.isdisjoint(_FURNITURE_WORDS)
-        furniture |= "header" in names and not in_content
-        hidden = "hidden" in given or bool(_HIDING_STYLE.search(given.get("style") or ""))
-        hidden |= furniture and not (is_block or self._n_open["pre"] or self._n_open["code"])
-        path = crc32(" ".join([tag, *classes]).encode(), parent.path) if is_block else parent.path
-        mute = parent.mute or hidden or tag in _MUTE_TAGS
-        self._open.append(_Element(tag, path, len(self.texts), 0, furniture, mute, in_content))
+            self._read_attributes(element, given)
+        if tag in _FURNITURE_TAGS or tag == "header" and not element.in_content:
+            element.kind = FURNITURE
+        self._open.append(element)
         self._n_open[tag] += 1
 
+    def _read_attributes(self, element: _Element, given: dict[str, str | None]) -> None:
+        """A name of only furniture and layout words is a label, and any other with one a hint.
+
+        The id of an article's heading or section is at most a hint, being made from its title.
+        """
+        classes = _MODIFIER.sub("", given.get("class") or "").split()
+        others = [name for name in (given.get("id"), given.get("role")) if name]
+        names = {name: set(map(str.lower, _NAME_WORD.findall(name))) for name in classes + others}
+        element.in_content |= any(words & _CONTENT_WORDS for words in names.values())
+        may_be_anchor = element.in_content and element.tag != "div"
+        for name, words in names.items():
+            if words & _FURNITURE_WORDS or "header" in words and not element.in_content:
+                element.about_comments |= bool(words & _COMMENT_WORDS)
+                is_anchor = may_be_anchor and name == given.get("id") and name not in classes
+                is_hint = is_anchor or words - _FURNITURE_WORDS - _LAYOUT_WORDS
+                element.kind = min(element.kind, SUSPECT if is_hint else FURNITURE)
+
+        element.mute |= "hidden" in given or bool(_HIDING_STYLE.search(given.get("style") or ""))
+        if element.tag in _BLOCK_TAGS:
+            style = " ".join(_NAME_WORD.findall(" ".join(classes)))
+            element.path = crc32(style.encode(), element.path)
+        elif element.kind == FURNITURE and not (self._n_open["pre"] or self._n_open["code"]):
+            element.in_label = True
+
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCK_TAGS:
             self._end_block()
         self._close(tag)
 
     def handle_data(self, data: str) -> None:
-        if not self._open[-1].mute:
-            self._pieces.append(data)
+        """Text under an inline label counts only between other text of its block."""
+        element = self._open[-1]
+        if element.mute or element.in_label and not self._n_sure:
+            return
+        self._pieces.append(data)
+        if not (element.in_label or data.isspace()):
+            self._n_sure = len(self._pieces)
             self._linked += len(data.strip()) if self._n_open["a"] else 0
-        elif self._open[-1].tag == "title":
-            self.title += data
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Browsers read ``<![...>`` as a comment; some versions of the base class raise."""
@@ -131,57 +169,121 @@ class _BlockReader(HTMLParser):
     def _end_block(self) -> None:
         if not self._pieces:
             return
-        if text := " ".join("".join(self._pieces).split()):
+        if text := " ".join("".join(self._pieces[: self._n_sure]).split()):
             self.texts.append(text)
             self.paths.append(self._open[-1].path)
-            self.is_link.append(2 * self._linked > len(text))
-        self._pieces, self._linked = [], 0
+            self.linked.append(self._linked)
+        self._pieces, self._n_sure, self._linked = [], 0, 0
 
 
 class _Layout:
-    """A page's ``article`` and ``headline``, if any, and the ``kinds`` of its blocks."""
+    """The ``kinds`` and ``rings`` of a page's blocks."""
 
     def __init__(self, page: _BlockReader):
         self._elements = page.elements
         self._ends = [0, *accumulate(map(len, page.texts))]
+        self._linked = [0, *accumulate(page.linked)]
         self.kinds = [UNMARKED] * len(page.texts)
         self._mark_furniture()
 
         headlines = self._visible("h1") or self._visible("h2")
-        self.article = max(
+        article = max(
             self._visible("article"),
             key=lambda article: (any(map(article.holds, headlines)), self._size(article)),
             default=None,
         )
         whole_page = _Element("", stop=len(self.kinds))
-        frame = self.article or max(self._visible("main"), key=self._size, default=whole_page)
+        frame = article or max(self._visible("main"), key=self._size, default=whole_page)
         just_before = (headline for headline in headlines if headline.stop == frame.first)
-        self.headline = next(chain(filter(frame.holds, headlines), just_before), None)
-        for block, kind in enumerate(self.kinds):
-            inside = frame.first <= block < frame.stop
-            is_headline = self.headline and block == self.headline.first
-            if kind == UNMARKED and inside and self.article:
-                self.kinds[block] = ARTICLE
-            elif (not inside or page.is_link[block]) and not is_headline:
+        self._headline = next(chain(filter(frame.holds, headlines), just_before), None)
+        self.rings = [0] * len(self.kinds) if article else self._rings()
+        for block, (text, linked) in enumerate(zip(page.texts, page.linked, strict=True)):
+            is_headline = self._headline and block == self._headline.first
+            is_link = 2 * linked > len(text) and not article
+            if (is_link or not frame.first <= block < frame.stop) and not is_headline:
                 self.kinds[block] = FURNITURE
 
-    def rings(self) -> list[int]:
+        self._weigh_hints(frame, is_framed=frame is not whole_page)
+        if article:
+            self._mark_article(article)
+        else:
+            self._mark_core(is_framed=frame is not whole_page)
+
+    def _rings(self) -> list[int]:
         """How many of the elements around the headline each block is outside of."""
         steps = [0] * (len(self.kinds) + 1)
-        for element in self._elements if self.headline and not self.article else []:
-            if element.holds(self.headline) and not self.headline.holds(element):
+        for element in self._elements if self._headline else []:
+            if element.holds(self._headline) and not self._headline.holds(element):
                 steps[0] += 1
                 steps[element.first] -= 1
                 steps[element.stop] += 1
         return list(accumulate(steps[:-1]))
 
     def _mark_furniture(self) -> None:
-        """A form or other marked element around an h1 and most of the page is only a wrapper."""
-        landmarks = [element for element in self._elements if element.tag in ("h1", "main")]
-        for element in (element for element in self._elements if element.furniture):
-            if 2 * self._size(element) <= self._ends[-1] or not any(map(element.holds, landmarks)):
-                blocks = slice(element.first, element.stop)
-                self.kinds[blocks] = [FURNITURE] * (element.stop - element.first)
+        """A form or labelled element around the headline and most of the page is only a wrapper."""
+        labelled = [element for element in self._elements if element.kind == FURNITURE]
+        for element in labelled:
+            if not self._is_large(element):
+                self._mark(element, FURNITURE)
+        for element in filter(self._is_large, labelled):
+            landmarks = [own for own in self._elements if own.tag in ("h1", "main")]
+            if not (element.about_comments or self._visible("h1") or self._visible("main")):
+                landmarks += (self._visible("article") or self._visible("h2"))[:1]
+            if not any(map(element.holds, landmarks)):
+                self._mark(element, FURNITURE)
+
+    def _weigh_hints(self, frame: _Element, is_framed: bool) -> None:
+        """A hint makes furniture only together with many links, or with a place off the story."""
+        hinted = [
+            element
+            for element in self._elements
+            if element.kind == SUSPECT
+            and not element.holds(self._headline or frame)
+            and (element.about_comments or not self._is_large(element))
+        ]
+        for element in hinted:
+            self._mark(element, SUSPECT)
+        plain = [block for block, kind in enumerate(self.kinds) if kind == UNMARKED]
+        body = plain[1:] if self._headline else plain
+        for element in hinted if body else []:
+            before, after = element.stop <= plain[0], element.first > plain[-1]
+            is_apart = before or after and (self.rings[element.first] or not self._headline)
+            n_linked = self._linked[element.stop] - self._linked[element.first]
+            has_links = 3 * n_linked > self._size(element) and element.tag not in _HEADING_TAGS
+            if has_links or after and element.about_comments or is_apart and not is_framed:
+                self._mark(element, FURNITURE)
+
+    def _mark_article(self, article: _Element) -> None:
+        """Articles inside the article, after its own text, are comments on it."""
+        nested = [
+            element
+            for element in self._visible("article")
+            if article.holds(element) and not element.holds(self._headline or article)
+        ]
+        inner = {block for element in nested for block in range(element.first, element.stop)}
+        blocks = [at for at in range(article.first, article.stop) if self.kinds[at] == UNMARKED]
+        own = [block for block in blocks if block not in inner]
+        for block in blocks:
+            self.kinds[block] = ARTICLE
+        if self._headline:
+            self.kinds[self._headline.first] = HEADLINE
+            own = [block for block in own if block >= self._headline.stop]
+        for element in nested:
+            if own and own[0] < element.first:
+                self._mark(element, FURNITURE)
+
+    def _mark_core(self, is_framed: bool) -> None:
+        """The headline's own ring, if it has most of the text but not all; or else any frame."""
+        plain = [block for block, kind in enumerate(self.kinds) if kind == UNMARKED]
+        sizes = {block: self._ends[block + 1] - self._ends[block] for block in plain}
+        inner = [block for block in plain if not self.rings[block]]
+        stands_out = sum(sizes.values()) < 2 * sum(map(sizes.get, inner)) and inner != plain
+        for block in inner if stands_out else plain if is_framed else []:
+            self.kinds[block] = CORE
+
+    def _mark(self, element: _Element, kind: int) -> None:
+        blocks = slice(element.first, element.stop)
+        self.kinds[blocks] = [min(own, kind) for own in self.kinds[blocks]]
 
     def _visible(self, tag: str) -> list[_Element]:
         tagged = (element for element in self._elements if element.tag == tag)
@@ -190,24 +292,25 @@ class _Layout:
     def _size(self, element: _Element) -> int:
         return self._ends[element.stop] - self._ends[element.first]
 
+    def _is_large(self, element: _Element) -> bool:
+        return 2 * self._size(element) > self._ends[-1]
+
 
 def read_blocks(html: str) -> dict:
     """The page's ``text``, a line per block, and for each block its path, kind and ring.
 
-    A path stands for the tags and classes above a block. A kind is ``FURNITURE`` for menus,
-    footers, lists of links and the like, ``ARTICLE`` inside the page's one article element, and
-    else ``UNMARKED``. A ring counts the elements to climb from the headline to reach the block.
-    ``heading`` is a hash of the title and the headline, which edited copies of a page share.
+    A path stands for the tags and classes above a block. A ring counts the elements to climb from
+    the headline to reach the block. The kinds are:
+
+    - ``FURNITURE``: menus, footers, comments, lists of links and the like;
+    - ``SUSPECT``: under a name such as related-work, in which one word suggests furniture;
+    - ``CORE``: in the main element, or beside the headline together with most of the text;
+    - ``ARTICLE`` and ``HEADLINE``: in the page's one article element, and its title;
+    - ``UNMARKED``: all others.
     """
     page = _BlockReader()
     page.feed(html)
     page.close()
     layout = _Layout(page)
-    headline = layout.headline and page.texts[layout.headline.first]
-    return {
-        "text": "\n".join(page.texts),
-        "paths": page.paths,
-        "kinds": layout.kinds,
-        "rings": layout.rings(),
-        "heading": xxh3_64_intdigest(ascii([page.title, headline]).encode()) >> 1,
-    }
+    text = "\n".join(page.texts)
+    return {"text": text, "paths": page.paths, "kinds": layout.kinds, "rings": layout.rings}

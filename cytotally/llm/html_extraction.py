@@ -4,12 +4,17 @@ The word streams of pages are concatenated, and suffix arrays find the long subs
 pages of a host repeat. Blocks covered by them are boilerplate, and the unique runs are kept.
 Repetition cannot expose reader comments, one-off adverts or the template of a host with a single
 page, so what the markup itself marks as such is removed as well.
+
+Pages are parsed once, into a table that is grouped by parts. Counts and verdicts go to those parts,
+and no text is ever shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import pairwise
+from collections import Counter
+from collections.abc import Iterator, Sequence
+from itertools import accumulate, islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,17 +22,20 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from cytotally.functions.sql import aggregate, extend, extend_once, literal, over
-from cytotally.llm.corpus import scramble, sized_portions, utf8_texts, word_hashes
-from cytotally.llm.html_blocks import ARTICLE, FURNITURE, read_blocks
+from cytotally.functions.sql import aggregate, extend, literal, over
+from cytotally.llm.corpus import sized_portions, utf8_texts
+from cytotally.llm.host_repeats import pages_per_word, repeated_prefixes
+from cytotally.llm.html_blocks import ARTICLE, CORE, FURNITURE, HEADLINE, UNMARKED, read_blocks
 from cytotally.operators.skew import join_summary
-from cytotally.session import shuffle_partitions
-from cytotally.sources.scratch import as_compact_table
+from cytotally.sources.scratch import as_compact_table, as_grouped_table
 
 _HOST = r"^(?:[^/?#]*//)?(?:[^/?#@]*@)?([^/?#:]*)"
 
-# Articles quote each other, so text inside an article element needs this many pages to be a repeat.
-_PAGES_TO_OVERRULE_MARKUP = 8
+# Where no markup shows a page's main run, a word weighs one over its pages, but at least a quarter.
+_WEIGHTS = (12, 6, 4, 3)
+
+# A page's vote on its host's template is split among its versions in so many whole parts.
+_VOTE = 1 << 12
 
 _BLOCKS = pa.schema(
     {
@@ -35,37 +43,53 @@ _BLOCKS = pa.schema(
         "paths": pa.list_(pa.int64()),
         "kinds": pa.list_(pa.int8()),
         "rings": pa.list_(pa.int32()),
-        "heading": pa.int64(),
     }
 )
 _PARSED = (
     "page long, page_id long, url string, host long, part long, "
-    "text string, paths array<long>, kinds array<byte>, rings array<int>, heading long"
+    "text string, paths array<long>, kinds array<byte>, rings array<int>"
 )
-_PACKED = "prefixes binary, n_pages binary"
 _MEASURED = (
-    "page long, host long, position long, path long, kind byte, ring int, "
-    "n_bytes long, n_words long, enough long, n_covered long, n_pages long"
+    "part long, page long, host long, block_no long, path long, kind byte, ring int, n_bytes int, "
+    "n_words long, n_pages long, n_versions long, is_main boolean, enough long, n_covered long"
 )
+_EXTRACTED = "page_id long, url string, text string, n_template_blocks long, n_other_blocks long"
 _PLACE = ["host", "path"]
 
 
+class Block(NamedTuple):
+    """A block of ``n_words``, most of which ``n_pages`` distinct pages of its host share."""
+
+    path: int
+    kind: int
+    n_words: int
+    n_pages: int
+
+
 def extract_main_text(
-    pages: DataFrame, min_tokens: int = 8, part_pages: int = 256, part_bytes: int = 16_000_000
+    pages: DataFrame,
+    min_tokens: int = 8,
+    min_quoting_pages: int = 8,
+    part_pages: int = 5_000,
+    part_bytes: int = 6_000_000,
 ) -> DataFrame:
     """The ``text`` of each row of ``pages`` (page_id, url, html), a line per block.
 
     A repeat has at least ``min_tokens`` words and block boundaries, and its pages are counted over
-    the whole host. Suffixes are sorted in parts of up to ``part_pages`` pages or about
-    ``part_bytes`` of HTML, whose counts are then added up, so these sizes bound a task's memory and
-    have no effect on the result. ``n_template_blocks`` counts the blocks that repeats removed, and
-    ``n_other_blocks`` those removed on markup alone.
+    the whole host. Pages that share their main run are versions of one story and count as one,
+    whatever their titles and however many they are. Two stories make a repeat, but inside an
+    article element ``min_quoting_pages`` are needed, since articles quote each other. The headline
+    and main run of an article element are never removed.
+
+    Suffixes are sorted in parts of up to ``part_pages`` pages or about ``part_bytes`` of HTML.
+    These sizes bound a task's memory and have no effect on the result. ``n_template_blocks`` counts
+    the blocks that repeats removed, and ``n_other_blocks`` those removed on markup alone.
 
     Null or empty HTML gives an empty text. Pages without a URL share one host. Copies of a page,
-    repeated rows included, count as one page and each keep their text.
+    repeated rows included, each keep their text.
     """
-    if min(min_tokens, part_pages, part_bytes) < 1:
-        raise ValueError("Sizes must be positive.")
+    if min(min_tokens, min_quoting_pages - 1, part_pages, part_bytes) < 1:
+        raise ValueError("Sizes must be positive, and a repeat needs two pages.")
     located = pages.selectExpr(
         "monotonically_increasing_id() AS page",
         "bigint(page_id) AS page_id",
@@ -79,37 +103,22 @@ def extract_main_text(
         for number, part in enumerate(parts, TaskContext.get().partitionId() << 32):
             yield _parse(part.append_column("part", pa.array(np.full(len(part), number))))
 
-    parsed = extend(located.mapInArrow(parse, _PARSED), content="xxhash64(host, text)")
-    parsed = as_compact_table(extend(parsed, n_bytes="octet_length(text)"))
-    n_bytes = aggregate(parsed, [], n="coalesce(sum(n_bytes), 0)").first().n
-    n_buckets = max(shuffle_partitions(pages.sparkSession), n_bytes // part_bytes)
-    shared = as_compact_table(_repeats_across_parts(parsed, min_tokens, n_buckets))
-
     def measure(part: pa.Table, repeats: pa.Table) -> pa.Table:
-        return _measure_blocks(part, repeats, min_tokens)
+        return _measure_blocks(part.sort_by("page"), repeats, min_tokens, min_quoting_pages)
 
-    parts = parsed.drop("page_id", "url").groupBy("part").cogroup(shared.groupBy("part"))
+    parsed = located.mapInArrow(parse, _PARSED)
+    sized = extend(parsed, content="xxhash64(host, text)", n_bytes="octet_length(text)")
+    parsed = as_grouped_table(sized, "part")
+    repeats = repeated_prefixes(parsed, min_tokens, part_bytes).groupBy("part")
+    parts = parsed.drop("page_id", "url").groupBy("part").cogroup(repeats)
     blocks = as_compact_table(parts.applyInArrow(measure, _MEASURED))
-    unique = as_compact_table(_without_template(_with_copies_as_one(blocks, parsed, min_tokens)))
-    verdicts = aggregate(
-        _with_distance(unique),
-        ["page"],
-        n_left="count(*)",
-        chosen=f"collect_list(int(position)) FILTER (WHERE kind != {FURNITURE} AND NOT is_far)",
-    )
-    judged = extend_once(
-        parsed.join(verdicts, "page", "left"),
-        lines="split(text, '\\n')",
-        n_unique="coalesce(n_left, 0)",
-        kept="sort_array(coalesce(chosen, array()))",
-    )
-    return judged.selectExpr(
-        "page_id",
-        "url",
-        "array_join(transform(kept, at -> lines[at]), '\\n') AS text",
-        "size(kinds) - n_unique AS n_template_blocks",
-        "n_unique - size(kept) AS n_other_blocks",
-    )
+
+    hosts = aggregate(parsed, ["host"], n_distinct="count(DISTINCT content)")
+    judged = _with_distance(as_compact_table(_with_template(blocks, hosts)))
+    removed = judged.where(f"is_template OR kind = {FURNITURE} OR is_far")
+    verdicts = removed.select("part", "block_no", "is_template").groupBy("part")
+    texts = parsed.select("part", "page", "page_id", "url", "text").groupBy("part")
+    return texts.cogroup(verdicts).applyInArrow(_without_blocks, _EXTRACTED)
 
 
 def _parse(pages: pa.RecordBatch) -> pa.RecordBatch:
@@ -118,222 +127,136 @@ def _parse(pages: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch(keys.columns + blocks.columns, keys.schema.names + _BLOCKS.names)
 
 
-def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sort all suffixes by their first ``depth`` tokens, by prefix doubling.
-
-    Returns their starts in order, and the number of each one's interval: the run of neighbours that
-    agree so far. A longer repeat is a chain of repeats of that length, so none is lost.
-    """
-    keys, reach = tokens, 1
-    while True:
-        starts = np.argsort(keys)
-        ordered = keys[starts]
-        intervals = np.cumsum(np.r_[True, ordered[1:] != ordered[:-1]])
-        if reach == depth:
-            return starts, intervals
-        ranks = np.empty_like(intervals)
-        ranks[starts] = intervals
-        step = min(reach, depth - reach)
-        keys, reach = ranks << 32, reach + step
-        keys[:-step] |= ranks[step:]
-
-
-def _count_owners(intervals: np.ndarray, owners: np.ndarray) -> np.ndarray:
-    """The distinct owners of the suffixes of each interval. Negative owners do not count."""
-    visits = np.sort((intervals << 32 | owners)[owners >= 0])
-    return np.bincount(visits[np.diff(visits, prepend=-1) != 0] >> 32, minlength=intervals[-1] + 1)
-
-
-def pages_repeating(
-    tokens: np.ndarray, owners: np.ndarray, min_tokens: int, totals: np.ndarray | int = 1
-) -> np.ndarray:
-    """For each token, the most distinct ``owners`` that share a long substring around it.
-
-    ``totals`` has the full count for those suffixes that also have owners elsewhere.
-    """
-    starts, intervals = suffix_array(tokens, min_tokens)
-    n_pages = np.empty(len(tokens), np.int64)
-    n_pages[starts] = _count_owners(intervals, owners[starts])[intervals]
-    most = np.maximum(n_pages, totals)
-    for _ in range(min_tokens - 1):
-        most[1:] = np.maximum(most[1:], most[:-1])
-    return most
-
-
-class _Stream:
-    """Pages end to end, with a boundary before each block and a token of its own after each page.
-
-    The ``tokens`` of different hosts differ, and pages with equal text are one of the ``owners``.
-    """
-
-    def __init__(self, pages: pa.Table | pa.RecordBatch):
-        hosts, contents = (pages[name].to_numpy().view(np.uint64) for name in ("host", "content"))
-        # Splitting at single spaces makes an empty word of each boundary, and of the page's end.
-        texts = (b" %b " % text.replace(b"\n", b"  ") for text in utf8_texts(pages["text"]))
-        streams = [word_hashes(text.split(b" ")) for text in texts]
-        words, self.sizes = np.concatenate(streams), [len(stream) for stream in streams]
-        self.is_word = words != word_hashes([b""])
-        self.tokens = words ^ np.repeat(hosts, self.sizes)
-        self.tokens[np.cumsum(self.sizes) - 1] = contents
-        self.owners = np.repeat(np.unique(contents, return_inverse=True)[1], self.sizes)
-
-    def prefixes(self, depth: int) -> np.ndarray:
-        """A 64-bit hash of the first ``depth`` tokens of each suffix."""
-        hashes = self.tokens.copy()
-        for offset in range(1, depth):
-            hashes[:-offset] = scramble(hashes[:-offset]) + self.tokens[offset:]
-        return hashes
-
-
-def _runs(values: np.ndarray) -> list[slice]:
-    """The stretches of equal neighbours."""
-    edges = [0, *(np.flatnonzero(values[1:] != values[:-1]) + 1).tolist(), len(values)]
-    return [slice(start, stop) for start, stop in pairwise(edges) if start < stop]
-
-
-def _pack(by: str, keys: np.ndarray, prefixes: np.ndarray, n_pages: np.ndarray) -> pa.Table:
-    """Counted prefixes as one row per key, which shuffles far faster than a row for each."""
-    order = np.argsort(keys, kind="stable")
-    groups = [order[run] for run in _runs(keys[order])]
-    return pa.table(
-        {
-            by: pa.array([int(keys[group[0]]) for group in groups], pa.int64()),
-            "prefixes": pa.array([prefixes[group].tobytes() for group in groups], pa.binary()),
-            "n_pages": pa.array([n_pages[group].tobytes() for group in groups], pa.binary()),
-        }
-    )
-
-
-def _unpack(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    prefixes, n_pages = (b"".join(rows[name].to_pylist()) for name in ("prefixes", "n_pages"))
-    return np.frombuffer(prefixes, np.uint64), np.frombuffer(n_pages, np.int64)
+def main_run(blocks: Sequence[Block], min_tokens: int) -> tuple[int, int]:
+    """The path of a page's main run, and how many pages have a version of it.
 
-
-def _repeats_across_parts(parsed: DataFrame, min_tokens: int, n_buckets: int) -> DataFrame:
-    """For each part, the ``prefixes`` that it shares with others, and their host's ``n_pages``.
-
-    A part sends one count per interval of its suffix array to the bucket of that interval's prefix,
-    so neither a large host nor a common passage fills a task. Of equal pages only the first counts.
+    It is the heaviest path among the page's prose, within the core if the markup shows one. Its
+    level is the weighted median of its blocks' pages. A block on twice as many is no part of it,
+    and the most shared of the others tells the versions.
     """
-    firsts = aggregate(parsed, ["content"], first="min(page)", n="count(*)").where("n > 1")
-    equal = join_summary(parsed.select("part", "page", "content"), firsts, ["content"], "page")
-    surplus = aggregate(equal.where("page != first"), ["part"], surplus="collect_list(page)")
-    flagged = join_summary(parsed, surplus, ["part"], spread_by="page", how="left").selectExpr(
-        "part", "host", "content", "text", "array_contains(surplus, page) IS NOT TRUE AS counts"
-    )
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (batch[run] for batch in batches for run in _runs(batch["part"].to_numpy())):
-            stream = _Stream(part)
-            counts = np.repeat(part["counts"].to_numpy(zero_copy_only=False), stream.sizes)
-            starts, intervals = suffix_array(stream.tokens, min_tokens)
-            n_pages = _count_owners(intervals, np.where(counts, stream.owners, -1)[starts])[1:]
-            prefixes = stream.prefixes(min_tokens)[starts[np.diff(intervals, prepend=0) != 0]]
-            rows = _pack("bucket", prefixes % n_buckets, prefixes, n_pages)
-            sender = pa.repeat(part["part"][0], len(rows))
-            yield from rows.append_column("part", sender).to_batches()
-
-    counted = flagged.mapInArrow(count, f"bucket long, {_PACKED}, part long")
-    return counted.groupBy("bucket").applyInArrow(_add_counts, f"part long, {_PACKED}")
-
-
-def _add_counts(bucket: pa.Table) -> pa.Table:
-    prefixes, n_pages = _unpack(bucket)
-    sizes = pc.binary_length(bucket["prefixes"]).to_numpy() // prefixes.itemsize
-    order, intervals = suffix_array(prefixes, 1)
-    totals = np.bincount(intervals, n_pages[order]).astype(np.int64)
-    shared = ((np.bincount(intervals) > 1) & (totals > 1))[intervals]
-    parts, chosen = np.repeat(bucket["part"].to_numpy(), sizes), order[shared]
-    return _pack("part", parts[chosen], prefixes[chosen], totals[intervals[shared]])
-
-
-def _pages_per_word(part: pa.Table, repeats: pa.Table, min_tokens: int) -> np.ndarray:
-    stream, (prefixes, n_pages) = _Stream(part), _unpack(repeats)
-    found = pc.index_in(stream.prefixes(min_tokens), pa.array(prefixes)).fill_null(-1).to_numpy()
-    totals = np.append(n_pages, 1)[found]
-    return pages_repeating(stream.tokens, stream.owners, min_tokens, totals)[stream.is_word]
-
-
-def _measure_blocks(part: pa.Table, repeats: pa.Table, min_tokens: int) -> pa.Table:
-    """A row per block. ``n_pages`` share most of its words, and ``enough`` share ``n_covered``."""
-    texts = [line for text in utf8_texts(part["text"]) if text for line in text.split(b"\n")]
-    lengths = np.array([text.count(b" ") + 1 for text in texts], np.int64)
-    marks = {name: pc.list_flatten(part[f"{name}s"]) for name in ("path", "kind", "ring")}
-    rows = np.repeat(np.arange(len(part)), pc.list_value_length(part["kinds"]).to_numpy())
-    enough = np.where(marks["kind"].to_numpy() == ARTICLE, _PAGES_TO_OVERRULE_MARKUP, 2)
-
-    n_pages = _pages_per_word(part, repeats, min_tokens)
-    blocks, scale = np.repeat(np.arange(len(texts)), lengths), n_pages.max(initial=0) + 1
-    middles = np.cumsum(lengths) - lengths // 2 - 1
+    core = [block for block in blocks if block.kind >= CORE]
+    plain = core or [block for block in blocks if block.kind == UNMARKED]
+    prose = [block for block in plain if block.n_words >= min_tokens] or plain
+    if not prose:
+        return 0, 1
+
+    def weight(block: Block) -> int:
+        return block.n_words * (1 if core else _WEIGHTS[min(block.n_pages, len(_WEIGHTS)) - 1])
+
+    totals = Counter()
+    for block in prose:
+        totals[block.path] += weight(block)
+    path, total = totals.most_common(1)[0]
+    run = sorted((block for block in prose if block.path == path), key=lambda block: block.n_pages)
+    so_far = zip(run, accumulate(map(weight, run)), strict=True)
+    level = next(block.n_pages for block, reached in so_far if 2 * reached > total)
+    return path, max(block.n_pages for block in run if block.n_pages < 2 * level)
+
+
+def _lines(pages: pa.Table) -> tuple[pa.Array, np.ndarray]:
+    """The texts of all blocks of a part's pages, and the row of each one's page."""
+    lines = pc.split_pattern(pages["text"].combine_chunks(), "\n")
+    is_block = pc.binary_length(lines.flatten()).to_numpy() > 0
+    return lines.flatten().filter(is_block), lines.value_parent_indices().to_numpy()[is_block]
+
+
+def _measure_blocks(
+    part: pa.Table, repeats: pa.Table, min_tokens: int, min_quoting_pages: int
+) -> pa.Table:
+    """A row per block. ``enough`` stories, its own among them, share ``n_covered`` of its words."""
+    texts, rows = _lines(part)
+    n_words = pc.count_substring(texts, " ").to_numpy().astype(np.int64) + 1
+    paths, kinds, rings = (pc.list_flatten(part[name]).to_numpy() for name in _BLOCKS.names[1:])
+
+    sharing = pages_per_word(part, repeats, min_tokens)
+    owners, scale = np.repeat(np.arange(len(rows)), n_words), sharing.max(initial=0) + 1
+    n_pages = np.sort(owners * scale + sharing)[np.cumsum(n_words) - n_words // 2 - 1] % scale
+
+    blocks = map(Block, *(column.tolist() for column in (paths, kinds, n_words, n_pages)))
+    sizes = np.bincount(rows, minlength=len(part)).tolist()
+    runs = np.array([main_run(list(islice(blocks, size)), min_tokens) for size in sizes])
+    main_paths, n_versions = runs[rows].T
+    enough = np.where(kinds >= ARTICLE, min_quoting_pages, 2)
+    is_covered = sharing >= (enough + n_versions - 1)[owners]
     return pa.table(
         {
-            "page": part["page"].take(rows),
-            "host": part["host"].take(rows),
-            "position": np.arange(len(rows)) - rows.searchsorted(rows),
-            **marks,
-            "n_bytes": np.array([len(text) for text in texts], np.int64),
-            "n_words": lengths,
+            **{name: part[name].take(rows) for name in ("part", "page", "host")},
+            "block_no": np.arange(len(rows)),
+            "path": paths,
+            "kind": kinds,
+            "ring": rings,
+            "n_bytes": pc.binary_length(texts),
+            "n_words": n_words,
+            "n_pages": n_pages,
+            "n_versions": n_versions,
+            "is_main": (paths == main_paths) & (kinds >= UNMARKED) | (kinds == HEADLINE),
             "enough": enough,
-            "n_covered": np.bincount(blocks[n_pages >= enough[blocks]], minlength=len(texts)),
-            "n_pages": np.sort(blocks * scale + n_pages)[middles] % scale,
+            "n_covered": np.bincount(owners[is_covered], minlength=len(rows)),
         }
     )
 
 
-def _with_copies_as_one(blocks: DataFrame, parsed: DataFrame, min_tokens: int) -> DataFrame:
-    """Add the host's ``n_distinct`` pages, and count a page's edited copies as the page itself.
-
-    Edited copies have one heading, and no block of prose of ``min_tokens`` words that is mostly
-    their own. A page has no more of them than there are pages that share its rarest such block.
-    """
-    prose = blocks.where(f"kind != {FURNITURE} AND n_words >= {min_tokens}")
-    borrowed = aggregate(prose, ["page"], n_sharing="min(n_pages)").where("n_sharing > 1")
-    versions = ["host", "heading"]
-    pages = as_compact_table(parsed.select("page", "content", *versions).join(borrowed, "page"))
-    edited = aggregate(pages, versions, n="count(DISTINCT content)").where("n > 1")
-    copies = join_summary(pages, edited, versions, spread_by="page")
-    copies = copies.selectExpr("page", "least(n, n_sharing) - 1 AS n_copies")
-
-    hosts = aggregate(parsed, ["host"], n_distinct="count(DISTINCT content)")
-    sized = join_summary(blocks, hosts, ["host"], spread_by="page")
-    return extend(
-        sized.join(copies, "page", "left"),
-        n_distinct="n_distinct - coalesce(n_copies, 0)",
-        n_pages="n_pages - coalesce(n_copies, 0)",
-        n_covered="if(n_pages - n_copies < enough, 0, n_covered)",
-    )
-
-
-def _without_template(blocks: DataFrame) -> DataFrame:
-    """Drop the blocks that are boilerplate, and not passages that a few articles happen to share.
+def _with_template(blocks: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Tell whether a block ``is_template``, and not a passage that a few stories happen to share.
 
-    Repeats must cover most of the block. And either most pages have them, or the block's path is a
-    place in the template, like an advert's, where most of all words are covered. The path with the
-    most unique words is the articles' own, and is never such a place.
+    It is if most of the host's other pages repeat it. Two pages suffice at a place in the template,
+    like an advert's: a path where most of all words are covered. The path with the most unique
+    words is the stories' own, and is never such a place. A page's main run goes only if it is both
+    in such a place and on most pages, as where a page has no story.
     """
-    blocks = as_compact_table(blocks)
-    places = as_compact_table(
-        aggregate(blocks, _PLACE, n_covered="sum(n_covered)", n_unique="sum(n_words - n_covered)")
+    places = aggregate(
+        blocks,
+        _PLACE,
+        covered=f"sum({_VOTE} * n_covered div n_versions)",
+        unique=f"sum({_VOTE} * (n_words - n_covered) div n_versions)",
     )
-    most_unique = "min_by(path, struct(-n_unique, path))"
-    articles = aggregate(places.where("n_unique > 0"), ["host"], path=most_unique)
-    template = places.where("n_covered > n_unique").join(articles, _PLACE, "left_anti")
+    places = as_compact_table(places)
+    stories = aggregate(places, ["host"], path="min_by(path, struct(-unique, path))")
+    template = places.where("covered > unique").join(stories, _PLACE, "left_anti")
     template = template.selectExpr(*_PLACE, "true AS in_template")
-    placed = join_summary(blocks, template, _PLACE, spread_by="page", how="left")
-    unique = placed.where("n_pages < enough OR 2 * n_pages <= n_distinct AND in_template IS NULL")
-    return unique.select("page", *_PLACE, "position", "kind", "ring", "n_bytes")
+    sized = join_summary(blocks, hosts, ["host"], spread_by="page")
+    placed = extend(
+        join_summary(sized, template, _PLACE, spread_by="page", how="left"),
+        n_stories="n_pages - n_versions + 1",
+    )
+    is_template = f"""CASE
+        WHEN n_pages < enough OR is_main AND kind >= {ARTICLE} THEN false
+        WHEN n_stories >= enough THEN in_template OR 2 * n_stories > n_distinct - n_versions + 1
+        ELSE in_template AND (NOT is_main OR 2 * n_pages > n_distinct) END IS TRUE"""
+    kept = ["part", "block_no", "page", *_PLACE, "kind", "ring", "n_bytes"]
+    return placed.selectExpr(*kept, f"{is_template} AS is_template")
 
 
 def _with_distance(blocks: DataFrame) -> DataFrame:
     """Add whether a block ``is_far`` from the headline.
 
     It is if it lies outside the headline's own ring, and most pages of the host have its path
-    beyond the innermost rings that hold most of their text.
+    beyond the innermost rings that hold most of their own text.
     """
+    own = blocks.where(f"kind != {FURNITURE} AND NOT is_template")
+    sizes = aggregate(own, ["page", *_PLACE, "ring"], n_bytes="sum(n_bytes)")
     within = over(["page"], "ring", "RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
     is_inner = f"2 * coalesce(sum(n_bytes) {within}, 0) <= sum(n_bytes) OVER (PARTITION BY page)"
-    unmarked = extend(blocks.where(f"kind != {FURNITURE}"), is_inner=is_inner)
-    votes = aggregate(unmarked, ["page", *_PLACE], vote="if(bool_or(is_inner), 1, -1)")
+    votes = aggregate(
+        extend(sizes, is_inner=is_inner), ["page", *_PLACE], vote="if(bool_or(is_inner), 1, -1)"
+    )
     outer = aggregate(votes, _PLACE, balance="sum(vote)").where("balance < 0")
     placed = join_summary(blocks, outer, _PLACE, spread_by="page", how="left")
     return extend(placed, is_far="ring > 0 AND balance IS NOT NULL")
+
+
+def _without_blocks(part: pa.Table, removed: pa.Table) -> pa.Table:
+    pages = part.sort_by("page")
+    texts, rows = _lines(pages)
+    gone, is_template = (removed[name].to_numpy() for name in ("block_no", "is_template"))
+    kept = np.delete(np.arange(len(rows)), gone)
+    offsets = rows[kept].searchsorted(np.arange(len(pages) + 1)).astype(np.int32)
+    return pa.table(
+        {
+            "page_id": pages["page_id"],
+            "url": pages["url"],
+            "text": pc.binary_join(pa.ListArray.from_arrays(offsets, texts.take(kept)), "\n"),
+            "n_template_blocks": np.bincount(rows[gone[is_template]], minlength=len(pages)),
+            "n_other_blocks": np.bincount(rows[gone[~is_template]], minlength=len(pages)),
+        }
+    )

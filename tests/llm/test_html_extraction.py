@@ -1,14 +1,22 @@
 """Main text of made-up sites, with and without helpful markup."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from cytotally.llm.host_repeats import (
+    count_intervals,
+    most_around,
+    pack_sorted,
+    suffix_array,
+    unpack_sorted,
+)
 from cytotally.llm.html_blocks import read_blocks
-from cytotally.llm.html_extraction import extract_main_text, pages_repeating, suffix_array
+from cytotally.llm.html_extraction import extract_main_text
 from tests.llm.corpora import in_order, pages, prose
 from tests.support import rows_of
 
@@ -30,6 +38,18 @@ SINGLE_PAGES = {
     "<div class=a><h1>t</h1><p>the long story</p></div><div class=b>reply": "t\nthe long story",
     "<section><h1>t</h1><p>the long story</p></section><section><p>end": "t\nthe long story\nend",
     "</div></p><table><tr><td>a<td>b<tr><td>c</table><![if x]><![oops": "a\nb\nc",
+    "<p>closed at <span class=share-price>41.20</span> today": "closed at 41.20 today",
+    "<p><a class=ad>a</a> see <a class=related-link>it</a> too <i class=share>s": "see it too",
+    "<article><p>the story<h2 id=social-security>a</h2><h2 id=cookies>b</h2><p>c<section "
+    "id=related-work>d": "the story\na\nb\nc\nd",
+    "<div class=content-sidebar-wrap><h2>t</h2><p>story</p><aside>s</aside></div>": "t\nstory",
+    "<nav>n</nav><div class=main-sidebar-wrap><h2>t</h2><p>story</p></div>": "t\nstory",
+    "<p>x</p><div class=comments><h2>Comments</h2>a long comment</div>": "x",
+    "<article><h1>t</h1><p>x</p><article>an unlabelled comment</article></article>": "t\nx",
+    "<article><h1>t</h1><article>entry</article><article>entry 2</article>": "t\nentry\nentry 2",
+    "<article><p>a longer story</p><div class=related-reading>see <a>that</a>": "a longer story",
+    "<article><h1>t</h1><p>x</p><div class=vendor-comments>a long comment</div>": "t\nx",
+    "<div class=cookie-law-info>c</div><h1>t</h1><p>the story": "t\nthe story",
     "<div>" * 20_000 + "deep": "deep",
     "<p>" + "long " * 200_000: " ".join(["long"] * 200_000),
 }
@@ -46,7 +66,14 @@ def test_suffixes_are_sorted_and_repeats_count_distinct_pages():
         visitors[prefix].add(owner)
     shared = [len(visitors[prefix]) for prefix in prefixes]
     expected = [max(shared[max(0, at - 4) : at + 1]) for at in range(700)]
-    assert pages_repeating(tokens, owners, 5).tolist() == expected
+    assert most_around(np.array(shared), 5).tolist() == expected
+    found = zip(*count_intervals(tokens, owners, 5), strict=True)
+    assert [(prefixes[at], n) for at, n in found] == sorted(set(zip(prefixes, shared, strict=True)))
+
+
+@given(st.sets(st.integers(0, 2**62)))
+def test_packed_fingerprints_come_back(values):
+    assert unpack_sorted(pack_sorted(np.array(sorted(values), np.int64))).tolist() == sorted(values)
 
 
 @given(st.lists(st.sampled_from("< > </ <! <![ -- & &# x p h1 nav main article a script".split())))
@@ -131,3 +158,95 @@ def test_pages_that_only_look_alike_are_not_copies(spark):
             expected.append((n, url, story))
     found = rows_of(extract_main_text(pages(spark, rows)), "page_id", "url", "text")
     assert [(n, url, text.removeprefix("Today\n")) for n, url, text in found] == expected
+
+
+@pytest.fixture(scope="module")
+def versioned_sites(spark):
+    """For each made-up host, the texts that its pages should have and those that they get."""
+    rng, sites = random.Random(5), defaultdict(list)
+
+    def add(host, frame, blocks):
+        story = "".join(f"<{tag}>{text}</{tag}>" for tag, text in blocks)
+        html = f"<title>{prose(rng, 4)}</title>" + frame.format(story=story, own=prose(rng, 25))
+        sites[host].append((html, "\n".join(text for _, text in blocks)))
+
+    def story():
+        tags = ["p", "p", "blockquote", "p"]
+        return [("h1", prose(rng, 9)), *((tag, prose(rng, rng.randint(30, 50))) for tag in tags)]
+
+    frames = {
+        "article": "<article>{story}</article><div class=comments>{own}</div>",
+        "main": "<div>{own}</div><main>{story}</main>",
+        "div": "<div class=a>{story}</div><div class=b>{own}</div>",
+        "bare": "<nav>{own}</nav>{story}",
+    }
+    for name, frame in frames.items():
+        blocks, extra = story(), [("p", prose(rng, 25)), ("p", prose(rng, 25))]
+        for n_urls in (2, 7, 8, 50):
+            for _ in range(n_urls):
+                add(f"{name}-on-{n_urls}", frame, blocks)
+        for version in (blocks, blocks + extra[:1]):
+            add(f"{name}-updated", frame, version)
+        for version in (blocks, blocks + extra[:1], blocks[:2] + blocks[3:] + extra):
+            add(f"{name}-rewritten", frame, version)
+
+    template = f"<div class=t>{prose(rng, 15)}</div>{{story}}<div class=u>{prose(rng, 20)}</div>"
+    for blocks in [story()] * 20 + [story() for _ in range(3)]:
+        add("among-others", template + "<nav>{own}</nav>", blocks)
+
+    rows = [(n, f"//{host}", html) for host in sites for n, (html, _) in enumerate(sites[host])]
+    found = rows_of(extract_main_text(pages(spark, rows), part_pages=9), "page_id", "url", "text")
+    return {
+        host: ([text for _, text in own], [text for _, url, text in found if url == f"//{host}"])
+        for host, own in sites.items()
+    }
+
+
+@pytest.mark.parametrize("case", ["on-2", "on-7", "on-8", "on-50", "updated", "rewritten"])
+@pytest.mark.parametrize("frame", ["article", "main", "div", "bare"])
+def test_all_versions_of_a_story_keep_it(versioned_sites, frame, case):
+    expected, found = versioned_sites[f"{frame}-{case}"]
+    assert found == expected
+
+
+def test_other_stories_expose_the_template_of_a_much_copied_one(versioned_sites):
+    expected, found = versioned_sites["among-others"]
+    assert found == expected
+
+
+def kept_by_brute_force(site):
+    """The rule for stories without versions, from a plain count of every window's pages."""
+    streams = [[w for _, text in page for w in ["", *text.split()]] for page in site]
+    windows = [[tuple(own[at : at + 8]) for at in range(len(own) - 7)] for own in streams]
+    n_pages = Counter(window for own in windows for window in set(own))
+    blocks, balance = [], Counter()
+    for number, (page, stream, own) in enumerate(zip(site, streams, windows, strict=True)):
+        around = (own[max(0, at - 7) : at + 1] for at, word in enumerate(stream) if word)
+        counts = (max(map(n_pages.get, near)) for near in around)
+        for path, text in page:
+            sharing = sorted(next(counts) for _ in text.split())
+            balance[path] += sum(1 if n > 1 else -1 for n in sharing)
+            blocks.append((number, path, text, sharing[(len(sharing) - 1) // 2]))
+    kept = [[] for _ in site]
+    for number, path, text, n in blocks:
+        if n < 2 or balance[path] <= 0 and 2 * n <= len(site):
+            kept[number].append(text)
+    return ["\n".join(texts) for texts in kept]
+
+
+def test_random_sites_equal_a_plain_count_over_each_whole_host(spark, as_if_large):
+    rng, rows, expected = random.Random(6), [], []
+    for host in range(6):
+        pool = [prose(rng, rng.randint(3, 14)) for _ in range(rng.choice([3, 40]))]
+        site = [[("story", prose(rng, 90))] for _ in range(rng.randint(2, 25))]
+        for page in site:
+            for path in rng.choices(["story", "a", "b", "c"], k=4):
+                text = f"{rng.choice(pool)} {prose(rng, rng.choice([0, 0, 3, 12]))}".strip()
+                page.insert(rng.randint(0, len(page)), (path, text))
+        for page in site:
+            html = "".join(f"<p class={path}>{text}" for path, text in page)
+            rows.append((len(rows), f"//host{host}.example", html))
+        expected += kept_by_brute_force(site)
+    rng.shuffle(rows)
+    found = extract_main_text(pages(spark, rows), part_pages=4)
+    assert rows_of(found, "page_id", "text") == list(enumerate(expected))
