@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from cytotally.functions.sql import aggregate, extend, listed, literal, over, quoted, running
@@ -96,6 +97,18 @@ def merge_spans(spans: DataFrame, groups: Sequence[str]) -> DataFrame:
     return aggregate(runs, [*groups, "run"], start="min(start)", stop="max(stop)").drop("run")
 
 
+def most_frequent(counts: DataFrame, n_words: int) -> list[Row]:
+    """The rows of a table of ``word`` and ``n`` with the highest counts; ties go by spelling.
+
+    A histogram of the counts' logarithms bounds them first, so that not every task sends a list.
+    """
+    levelled = extend(counts, level="int(64 * ln(n))")
+    levels = sorted(aggregate(levelled, ["level"], size="count(*)", least="min(n)").collect())[::-1]
+    reached = zip(levels, accumulate(level.size for level in levels), strict=True)
+    least = next((level.least for level, total in reached if total >= n_words), 0)
+    return counts.where(f"n >= {least}").orderBy(F.desc("n"), "word").take(n_words)
+
+
 def portions(batches: Iterator[pa.RecordBatch], n_rows: int = 500) -> Iterator[pa.RecordBatch]:
     """Arrow batches in smaller pieces, for work that needs many times a text's size in memory."""
     for batch in batches:

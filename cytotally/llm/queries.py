@@ -116,8 +116,7 @@ def chat_digests(turns: DataFrame) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's pseudo-likelihood under a model trained on all documents."""
-    docs = read(spark, data_dir, "documents")
-    return scoring.score_documents(docs, scoring.train_model(docs))
+    return scoring.score_corpus(read(spark, data_dir, "documents"))
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,158 +4,175 @@ Every word is predicted from the words on both sides of it, and a document's sco
 those conditional log-probabilities (Besag, 1975; Salazar et al., "Masked Language Model Scoring",
 2020).
 
-Every distinct word has its exact count in a table, which is joined and never collected. Each word
-that is frequent enough to learn from is a symbol of the network, so both grow with the corpus.
-Rarer words share one symbol per band of frequency, and divide its probability by their counts.
+The model is two tables that grow with the corpus, and are joined and never collected. One has the
+exact count of every distinct word. The other has the learned weights, among them an embedding for
+each word that is frequent enough to learn from. The network predicts a word's class: the most
+frequent words have one each, and the others share one per band of frequency, whose probability they
+divide by their counts.
+
+Documents are dealt into lanes by a hash of their id and text, and are encoded once per lane.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from cytotally.functions.sql import aggregate, extend
+from cytotally.llm import parameter_table as parameters
 from cytotally.llm import window_network as network
-from cytotally.llm.corpus import TEXT, portions, sized_portions
+from cytotally.llm.bundles import bundled, unbundled
+from cytotally.llm.corpus import TEXT, most_frequent
+from cytotally.llm.parameter_table import ParameterTable
+from cytotally.session import shuffle_partitions
 from cytotally.sources.scratch import as_compact_table
+from cytotally.sources.tables import small_table
 
 _BANDS = 64
-
-# About two occurrences for each weight that a symbol of its own gives a word.
 _MIN_COUNT = 100
 
 # A half is added to every count, and as much is set aside for each of so many words never seen.
 _PRIOR_COUNT, _UNSEEN_WORDS = 0.5, 1 << 20
 
-# Documents look up their words in parts of this size, each part once per distinct word.
-_PART_ROWS, _PART_BYTES = 10_000, 16_000_000
+# Lanes are sized before any word is counted, and so many of them fill one bucket of an exchange.
+_LANE_WORDS, _BYTES_PER_WORD, _LANES_PER_BUCKET = 500_000, 6, 4
+
+# A word's symbol is its hash, and a band's is its class. The edge between documents sorts last, and
+# the rows that hold the network's shared layers sort first.
+_EDGE_SYMBOL, _FIRST_LAYER_SYMBOL = 2**63 - 1, -(2**63)
+
+# A lane has a row for each text, and its words in bundles or its symbols in one row.
 _SPLIT = pa.schema(
     {
-        "part": pa.int64(),
-        "word": pa.binary(),
-        "code": pa.int32(),
-        "n": pa.int64(),
-        "key": pa.int64(),
+        "lane": pa.int64(),
+        "doc_id": pa.int64(),
+        "draw": pa.int64(),
+        "codes": pa.binary(),
+        "bucket": pa.int64(),
+        "word": pa.list_(pa.binary()),
+        "code": pa.list_(pa.int32()),
+        "n": pa.list_(pa.int32()),
+    }
+)
+_ENCODED = pa.schema(
+    {
+        "lane": pa.int64(),
+        "doc_id": pa.int64(),
+        "draw": pa.int64(),
         "codes": pa.binary(),
+        "log_share": pa.float64(),
+        "symbols": pa.list_(pa.int64()),
+        "classes": pa.list_(pa.int16()),
     }
 )
-_ENCODED = "key long, symbols binary, log_share double"
+_FOUND = "lane long, code array<int>, symbol array<long>, word_class array<short>, n array<long>"
+_SCORES = "doc_id long, n_words long, log_likelihood double"
+
+
+@dataclass(frozen=True)
+class Training:
+    """How a model is trained.
+
+    An epoch takes the lanes, of about ``lane_words`` each, in ``merges`` shares. All lanes of a
+    share train in parallel from the same weights, and their changes are then averaged (McDonald et
+    al., "Distributed Training Strategies for the Structured Perceptron", 2010). ``merges`` follows
+    the corpus's size unless it is given. A word seen ``min_count`` times gets its own embedding.
+    """
+
+    epochs: int = 1
+    merges: int | None = None
+    lane_words: int = _LANE_WORDS
+    learning_rate: float = 0.02
+    seed: int = 0
+    min_count: int = _MIN_COUNT
 
-# Vectors are added as integers, so that sums do not depend on the order of their terms.
-_FIXED_POINT = 2.0**20
-_CHUNKS = 32
-_VECTORS_PER_SUM = 512
-_VECTOR = "chunk long, part long, values binary"
+    def __post_init__(self) -> None:
+        sizes = (1 if self.merges is None else self.merges, self.lane_words, self.min_count)
+        if self.epochs < 0 or min(sizes) < 1:
+            raise ValueError("Epochs must not be negative, and sizes must be positive.")
 
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """A table of each word's count and symbol, the symbols' ``totals``, and the network."""
+    """Each word's count, symbol and class, the classes' ``totals``, and the ``learned`` changes.
+
+    Those are changes to the first weights, which follow from the totals and the ``seed``.
+    """
 
     vocabulary: DataFrame
     totals: np.ndarray
-    weights: np.ndarray
+    seed: int
+    learned: ParameterTable
 
     def score(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The number of words and the pseudo-log-likelihood of each of a few texts."""
         table = pa.table({"doc_id": np.arange(len(texts)), "text": pa.array(texts, pa.string())})
-        docs = self.vocabulary.sparkSession.createDataFrame(table).coalesce(1)
+        docs = self.vocabulary.sparkSession.createDataFrame(table)
         scored = score_documents(docs, self).toArrow().sort_by("doc_id")
         return scored["n_words"].to_numpy(), scored["log_likelihood"].to_numpy()
 
 
-def _split_part(docs: pa.RecordBatch) -> Iterator[dict]:
-    pieces = pc.ascii_split_whitespace(docs["text"])
-    words = pieces.flatten().cast(pa.binary())
-    is_word = pc.binary_length(words).to_numpy() > 0
-    lengths = np.bincount(pieces.value_parent_indices().to_numpy()[is_word], minlength=len(docs))
-    coded = words.filter(is_word).dictionary_encode()
-    codes = coded.indices.to_numpy()
-    counts = np.bincount(codes)
-    yield {"word": coded.dictionary, "code": np.arange(len(counts), dtype=np.int32), "n": counts}
-    texts = np.split(codes, np.cumsum(lengths)[:-1])
-    yield {"key": docs["key"], "codes": [text.tobytes() for text in texts]}
-
-
-def _split_words(docs: DataFrame, key: str) -> DataFrame:
-    """Per ``part``, rows of a ``word``, ``code`` and count, and of a text's ``key`` and ``codes``.
+def train_model(docs: DataFrame, **training) -> MaskedModel:
+    """Count all words, and then train on every word of every document once per epoch.
 
-    Parts depend on the partitions, so the result must be written before it is read twice.
+    The options are those of ``Training``. The model depends on the rows and the seed, and not on
+    how they are partitioned. Its tables are in the session's shared folder.
     """
+    return _train(docs, Training(**training))[0]
+
 
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = sized_portions(batches, "text", _PART_ROWS, _PART_BYTES)
-        for number, part in enumerate(parts, TaskContext.get().partitionId() << 32):
-            for columns in _split_part(part):
-                n_rows = len(next(iter(columns.values())))
-                blank = {field.name: pa.nulls(n_rows, field.type) for field in _SPLIT}
-                filled = blank | columns | {"part": np.full(n_rows, number)}
-                yield pa.record_batch(filled, schema=_SPLIT)
+def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
+    """Each document's ``n_words``, summed ``log_likelihood`` and ``pseudo_perplexity``.
 
-    texts = docs.selectExpr(f"{key} AS key", f"{TEXT} AS text")
-    return texts.mapInArrow(split, from_arrow_schema(_SPLIT))
+    The lower the perplexity, the more the text is like those that the model was trained on. A text
+    without words has a likelihood of 0 and no perplexity.
+    """
+    n_lanes = 1 + _estimate_words(docs) // _LANE_WORDS
+    encoded = _encode(_split_words(docs, n_lanes), n_lanes, model)
+    return _score(as_compact_table(encoded), n_lanes, model)
 
 
-def _add_counts(split: DataFrame) -> DataFrame:
-    return as_compact_table(aggregate(split.where("word IS NOT NULL"), ["word"], n="sum(n)"))
+def score_corpus(docs: DataFrame, **training) -> DataFrame:
+    """``score_documents`` under a model of those same documents, which are encoded only once."""
+    model, encoded, n_lanes = _train(docs, Training(**training))
+    return _score(encoded, n_lanes, model)
 
 
 def count_words(docs: DataFrame) -> DataFrame:
     """Each distinct ``word`` of all documents, and its exact count ``n``."""
-    return _add_counts(_split_words(docs, key="0L"))
+    return _add_counts(_split_words(docs, 1 + _estimate_words(docs) // _LANE_WORDS))
 
 
 def frequency_model(counts: DataFrame, seed: int = 0, min_count: int = _MIN_COUNT) -> MaskedModel:
     """The untrained model, which gives a word its frequency, after adding a half to every count.
 
-    The network is made large enough to give a symbol to every word seen ``min_count`` times, and
-    symbols to spare go to the next most frequent. Unseen words join the band of those seen once.
+    A word is a symbol of its own if it has its own class or was seen ``min_count`` times. Unseen
+    words join the band of those seen once.
     """
-    n_frequent = counts.where(f"n >= {min_count}").count()
-    n_symbols = max(network.N_SYMBOLS, math.ceil(math.sqrt(n_frequent + _BANDS)) ** 2)
-    ranking = [("n", "descending"), ("word", "ascending")]
-    own = counts.orderBy(counts["n"].desc(), "word").limit(n_symbols - _BANDS).toArrow()
-    own = own.sort_by(ranking).append_column("rank", pa.array(np.arange(len(own))))
-    width = math.log((pc.min(own["n"]).as_py() or 1) + 1) / _BANDS
-    symbol = f"int(coalesce(rank, {n_symbols - 1} - floor(ln(n) / {width}D))) AS symbol"
-    ranks = counts.sparkSession.createDataFrame(own.drop_columns("n")).hint("broadcast")
-    vocabulary = counts.join(ranks, "word", "left").selectExpr("word", "n", symbol)
-
-    sums = aggregate(vocabulary, ["symbol"], total=f"sum(n + {_PRIOR_COUNT}D)").toArrow()
-    totals = np.full(n_symbols, _PRIOR_COUNT)
-    totals[sums["symbol"].to_numpy()] = sums["total"].to_numpy()
-    totals[-1] += _PRIOR_COUNT * _UNSEEN_WORDS
-    return MaskedModel(vocabulary, totals, network.initial_weights(totals, seed))
-
-
-def _encode(split: DataFrame, vocabulary: DataFrame, totals: np.ndarray) -> DataFrame:
-    """Each text's ``symbols``, and the summed ``log_share`` that its words have of them."""
-
-    def encode(texts: pa.Table, words: pa.Table) -> pa.Table:
-        words = words.sort_by("code")
-        symbols = words["symbol"].fill_null(len(totals) - 1).to_numpy()
-        log_shares = np.log((words["n"].fill_null(0).to_numpy() + _PRIOR_COUNT) / totals[symbols])
-        coded = [np.frombuffer(codes, np.int32) for codes in texts["codes"].to_pylist()]
-        return pa.table(
-            {
-                "key": texts["key"],
-                "symbols": [symbols[codes].tobytes() for codes in coded],
-                "log_share": [log_shares[codes].sum() for codes in coded],
-            }
-        )
+    spark, n_classes = counts.sparkSession, network.N_CLASSES
+    own = most_frequent(counts, n_classes - _BANDS)
+    width = math.log(1 + (own[-1].n if own else 1)) / _BANDS
+    ranks = small_table(spark, enumerate(row.word for row in own), "rank int, word binary")
+    classed = extend(
+        counts.join(ranks.hint("broadcast"), "word", "left"),
+        word_class=f"smallint(coalesce(rank, {n_classes - 1} - floor(ln(n) / {width}D)))",
+    )
+    symbol = f"if(rank IS NULL AND n < {min_count}, word_class, xxhash64(word)) AS symbol"
+    vocabulary = classed.selectExpr("word", "n", symbol, "word_class")
 
-    words = split.where("word IS NOT NULL").select("part", "code", "word")
-    found = words.join(vocabulary, "word", "left").drop("word")
-    texts = split.where("codes IS NOT NULL").selectExpr("part AS text_part", "key", "codes")
-    return texts.groupBy("text_part").cogroup(found.groupBy("part")).applyInArrow(encode, _ENCODED)
+    sums = aggregate(vocabulary, ["word_class"], total=f"sum(n + {_PRIOR_COUNT}D)").toArrow()
+    totals = np.full(n_classes, _PRIOR_COUNT)
+    totals[sums["word_class"].to_numpy()] = sums["total"].to_numpy()
+    totals[-1] += _PRIOR_COUNT * _UNSEEN_WORDS
+    return MaskedModel(vocabulary, totals, seed, ParameterTable.empty(spark))
 
 
 def merges_for(n_words: int, lane_words: int) -> int:
@@ -163,105 +180,167 @@ def merges_for(n_words: int, lane_words: int) -> int:
     return max(3, (n_words // lane_words).bit_length())
 
 
-def train_model(
-    docs: DataFrame,
-    epochs: int = 1,
-    merges: int | None = None,
-    lane_words: int = 500_000,
-    learning_rate: float = 0.02,
-    seed: int = 0,
-    min_count: int = _MIN_COUNT,
-) -> MaskedModel:
-    """Count all words, and then train on every word of every document once per epoch.
-
-    An epoch deals the documents by hash into ``merges`` shares, and each share into lanes of about
-    ``lane_words``. All lanes of a share train in parallel from the same weights, which are then
-    averaged (McDonald et al., "Distributed Training Strategies for the Structured Perceptron",
-    2010). The model depends on the rows and the seed, and not on how they are partitioned.
+def _estimate_words(docs: DataFrame) -> int:
+    n_bytes = aggregate(docs, [], n="coalesce(sum(octet_length(text)), 0)").first().n
+    return n_bytes // _BYTES_PER_WORD
 
-    ``merges`` follows the corpus's size unless it is given. Each word seen ``min_count`` times has
-    48 weights of its own, which every lane holds and updates, so a word costs more to train on the
-    larger the corpus is. The model's vocabulary is a table in the session's shared folder.
-    """
-    if epochs < 0 or min(1 if merges is None else merges, lane_words, min_count) < 1:
-        raise ValueError("Epochs must not be negative, and sizes must be positive.")
-    split = as_compact_table(_split_words(docs, key="xxhash64(doc_id, text)"))
-    counts = _add_counts(split)
-    model = frequency_model(counts, seed, min_count)
-    encoded = as_compact_table(_encode(split, model.vocabulary, model.totals))
-    n_words = aggregate(counts, [], n="coalesce(sum(n), 0)").first().n
-    merges = merges or merges_for(n_words, lane_words)
-    n_lanes = max(1, math.ceil(n_words / merges / lane_words))
-
-    for step in range(epochs * merges):
-        epoch, share = divmod(step, merges)
-        drawn = encoded.selectExpr(f"xxhash64({seed}L, {epoch}, key) AS draw", "symbols")
-        lanes = extend(
-            drawn.where(f"pmod(draw, {merges}) = {share}"), lane=f"pmod(xxhash64(draw), {n_lanes})"
-        )
-        rate = learning_rate * (1 - step / (epochs * merges))
-        model = replace(model, weights=_train_lanes(lanes, model.weights, rate))
-    return model
 
+def _buckets_for(spark: SparkSession, n_lanes: int) -> int:
+    return max(shuffle_partitions(spark), n_lanes // _LANES_PER_BUCKET)
 
-def _train_lanes(lanes: DataFrame, weights: np.ndarray, learning_rate: float) -> np.ndarray:
-    """The mean of the lanes' weights. A last element of 1 in each vector counts the lanes."""
 
-    def train(lane: pa.Table) -> pa.Table:
-        coded = lane.sort_by("draw")["symbols"].to_pylist()
-        stream = network.as_stream(np.frombuffer(symbols, np.int32) for symbols in coded)
-        change = np.rint((network.train(weights, stream, learning_rate) - weights) * _FIXED_POINT)
-        return pa.table(_in_chunks(np.append(change.astype(np.int64), 1), lane["lane"][0].as_py()))
+def _stacked(schema: pa.Schema, *tables: pa.Table) -> pa.Table:
+    """The rows of tables that each have some of the schema's columns."""
+    stacked = pa.concat_tables(tables, promote_options="default")
+    return stacked.select(schema.names).cast(schema)
 
-    totals = _sum_vectors(lanes.groupBy("lane").applyInArrow(train, _VECTOR), len(weights) + 1)
-    return weights + (totals[:-1] / max(1, totals[-1]) / _FIXED_POINT).astype(np.float32)
 
+def _split_words(docs: DataFrame, n_lanes: int) -> DataFrame:
+    """Each lane's distinct words with a ``code`` and a count, and its texts as such ``codes``."""
+    n_buckets = _buckets_for(docs.sparkSession, n_lanes)
 
-def _in_chunks(vector: np.ndarray, number: int) -> pa.RecordBatch:
-    return pa.record_batch(
-        {
-            "chunk": range(_CHUNKS),
-            "part": [number // _VECTORS_PER_SUM] * _CHUNKS,
-            "values": [chunk.tobytes() for chunk in np.array_split(vector, _CHUNKS)],
+    def split(lane: pa.Table) -> pa.Table:
+        pieces = pc.ascii_split_whitespace(lane["text"].combine_chunks())
+        words = pieces.flatten().cast(pa.binary())
+        is_word = pc.binary_length(words).to_numpy() > 0
+        sizes = np.bincount(pieces.value_parent_indices().to_numpy()[is_word], minlength=len(lane))
+        coded = words.filter(is_word).dictionary_encode()
+        codes, distinct = coded.indices.to_numpy(), coded.dictionary
+        checks = np.fromiter(map(crc32, distinct.to_numpy(zero_copy_only=False)), np.int64)
+        entries = {
+            "bucket": checks % n_buckets,
+            "word": distinct,
+            "code": np.arange(len(distinct)),
+            "n": np.bincount(codes),
         }
-    )
+        texts = [text.tobytes() for text in np.split(codes, np.cumsum(sizes)[:-1])]
+        return _stacked(
+            _SPLIT,
+            lane.drop_columns("text").append_column("codes", [texts]),
+            bundled(pa.table(entries), "bucket", lane=lane["lane"][0].as_py()),
+        )
 
+    texts = docs.selectExpr("bigint(doc_id) AS doc_id", f"{TEXT} AS text")
+    dealt = extend(extend(texts, draw="xxhash64(doc_id, text)"), lane=f"pmod(draw, {n_lanes})")
+    return as_compact_table(dealt.groupBy("lane").applyInArrow(split, from_arrow_schema(_SPLIT)))
 
-def _add_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = 0
-    for batch in batches:
-        total += sum(np.frombuffer(chunk.as_buffer(), np.int64) for chunk in batch["values"])
-    yield pa.record_batch({"chunk": batch["chunk"][:1], "part": [0], "values": [total.tobytes()]})
 
+def _add_counts(split: DataFrame) -> DataFrame:
+    def add(bucket: pa.Table) -> pa.Table:
+        coded = pc.list_flatten(bucket["word"]).combine_chunks().dictionary_encode()
+        counts = np.bincount(coded.indices.to_numpy(), pc.list_flatten(bucket["n"]).to_numpy())
+        return pa.table({"word": coded.dictionary, "n": counts.astype(np.int64)})
 
-def _sum_vectors(chunks: DataFrame, length: int) -> np.ndarray:
-    """Add integer vectors chunk by chunk in two levels; only the one sum is collected."""
-    for _ in range(2):
-        chunks = chunks.groupBy("chunk", "part").applyInArrow(_add_chunks, _VECTOR)
-    summed = b"".join(row["values"] for row in sorted(chunks.collect()))
-    return np.frombuffer(summed, np.int64) if summed else np.zeros(length, np.int64)
+    bundles = split.where("bucket IS NOT NULL").select("bucket", "word", "n")
+    return as_compact_table(bundles.groupBy("bucket").applyInArrow(add, "word binary, n long"))
 
 
-def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
-    """Each document's ``n_words``, summed ``log_likelihood`` and ``pseudo_perplexity``.
+def _encode(split: DataFrame, n_lanes: int, model: MaskedModel) -> DataFrame:
+    """Each lane's rising ``symbols`` and their ``classes``, and its texts as places among those.
 
-    The lower the perplexity, the more the text is like those that the model was trained on. A text
-    without words has a likelihood of 0 and no perplexity.
+    A text's ``log_share`` is what its words have of their classes' probabilities.
     """
-    weights = docs.sparkSession.sparkContext.broadcast(model.weights)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in portions(batches):
-            coded = [np.frombuffer(symbols, np.int32) for symbols in batch["symbols"].to_pylist()]
-            n_words, stream = np.array([*map(len, coded)]), network.as_stream(coded)
-            scores = network.log_probabilities(weights.value, stream)[stream != network.EDGE]
-            owners = np.repeat(np.arange(len(coded)), n_words)
-            sums = np.bincount(owners, scores, len(coded)) + batch["log_share"].to_numpy()
-            columns = {"doc_id": batch["key"], "n_words": n_words, "log_likelihood": sums}
-            yield pa.record_batch(columns)
-
-    split = as_compact_table(_split_words(docs, key="bigint(doc_id)"))
-    scored = _encode(split, model.vocabulary, model.totals).mapInArrow(
-        score, "doc_id long, n_words long, log_likelihood double"
-    )
-    return extend(scored, pseudo_perplexity="exp(try_divide(-log_likelihood, n_words))")
+    totals = model.totals
+
+    def look_up(bundles: pa.Table, vocabulary: pa.Table) -> pa.Table:
+        asked = unbundled(bundles)
+        places = pc.index_in(asked["word"], vocabulary["word"].combine_chunks())
+        unseen = {"symbol": len(totals) - 1, "word_class": len(totals) - 1, "n": 0}
+        found = {name: vocabulary[name].take(places).fill_null(unseen[name]) for name in unseen}
+        return bundled(pa.table({"lane": asked["lane"], "code": asked["code"], **found}), "lane")
+
+    def encode(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        words = unbundled(answers).sort_by("code")
+        symbol, word_class, n = (words[name].to_numpy() for name in ("symbol", "word_class", "n"))
+        log_shares = np.log((n + _PRIOR_COUNT) / totals[word_class])
+        symbols, firsts, places, _ = np.unique_all(np.append(symbol, _EDGE_SYMBOL))
+        places = places.astype(np.min_scalar_type(len(symbols)))
+        coded = [np.frombuffer(codes, np.int32) for codes in texts["codes"].to_pylist()]
+        recoded = {
+            "codes": [places[codes].tobytes() for codes in coded],
+            "log_share": [log_shares[codes].sum() for codes in coded],
+        }
+        kept = {name: texts[name] for name in ("lane", "doc_id", "draw")}
+        lexicon = {"symbols": [symbols], "classes": [np.append(word_class, 0)[firsts]]}
+        tables = kept | recoded, {"lane": texts["lane"][:1], **lexicon}
+        return _stacked(_ENCODED, *map(pa.table, tables))
+
+    bucket = f"crc32(word) % {_buckets_for(split.sparkSession, n_lanes)}"
+    asked = split.where("bucket IS NOT NULL").select("bucket", "lane", "word", "code")
+    known = extend(model.vocabulary, bucket=bucket).groupBy("bucket")
+    answers = asked.groupBy("bucket").cogroup(known).applyInArrow(look_up, _FOUND)
+    texts = split.where("bucket IS NULL").select("lane", "doc_id", "draw", "codes").groupBy("lane")
+    return texts.cogroup(answers.groupBy("lane")).applyInArrow(encode, from_arrow_schema(_ENCODED))
+
+
+class _Lane:
+    """An encoded lane's ``texts`` as one ``stream``, and the ``network`` of its own symbols."""
+
+    def __init__(self, rows: pa.Table, answers: pa.Table, totals: np.ndarray, seed: int):
+        own, classes = (pc.list_flatten(rows[name]).to_numpy() for name in ("symbols", "classes"))
+        layers = network.initial_weights(totals, seed).reshape(-1, parameters.WIDTH)
+        self.symbols = np.append(_FIRST_LAYER_SYMBOL + np.arange(len(layers)), own)
+        self.vectors = np.vstack([layers, network.initial_embeddings(own, seed)])
+        self.vectors += parameters.fetched_vectors(self.symbols, answers)
+        layers, embeddings = np.split(self.vectors, [len(layers)])
+        self.network = network.Network(layers.ravel(), embeddings, classes)
+
+        self.texts = rows.filter(rows["draw"].is_valid()).sort_by("draw")
+        code_type = np.min_scalar_type(len(own))
+        coded = [np.frombuffer(codes, code_type) for codes in self.texts["codes"].to_pylist()]
+        self.n_words, self.stream = np.array([*map(len, coded)]), network.as_stream(coded)
+
+
+def _with_weights(lanes: DataFrame, n_buckets: int, model: MaskedModel) -> PandasCogroupedOps:
+    """Each lane's rows beside the learned rows of the shared layers and of its symbols."""
+    n_layer_rows = len(network.initial_weights(model.totals, model.seed)) // parameters.WIDTH
+    layers = f"sequence({_FIRST_LAYER_SYMBOL}L, {_FIRST_LAYER_SYMBOL + n_layer_rows - 1}L)"
+    wanted = lanes.where("draw IS NULL").selectExpr("lane", f"{layers} || symbols AS symbols")
+    return lanes.groupBy("lane").cogroup(model.learned.fetch(wanted, n_buckets).groupBy("lane"))
+
+
+def _train(docs: DataFrame, training: Training) -> tuple[MaskedModel, DataFrame, int]:
+    """The model, the encoded documents and their number of lanes."""
+    n_words = _estimate_words(docs)
+    merges = training.merges or merges_for(n_words, training.lane_words)
+    n_parallel = 1 + n_words // (merges * training.lane_words)
+    n_lanes, n_steps = merges * n_parallel, training.epochs * merges
+
+    split = _split_words(docs, n_lanes)
+    model = frequency_model(_add_counts(split), training.seed, training.min_count)
+    shared_out = extend(_encode(split, n_lanes, model), share=f"lane % {merges}")
+    encoded = as_compact_table(shared_out, folders_by=["share"])
+    for step in range(n_steps):
+        lanes = encoded.where(f"share = {step % merges}")
+        rate = training.learning_rate * (1 - step / n_steps)
+        model = _train_lanes(lanes, _buckets_for(docs.sparkSession, n_parallel), model, rate)
+    return model, encoded, n_lanes
+
+
+def _train_lanes(lanes: DataFrame, n_buckets: int, model: MaskedModel, rate: float) -> MaskedModel:
+    totals, seed = model.totals, model.seed
+
+    def train(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        lane = _Lane(rows, answers, totals, seed)
+        before = lane.vectors.copy()
+        lane.network.train(lane.stream, rate)
+        return parameters.as_changes(lane.symbols, lane.vectors - before, n_buckets)
+
+    changes = _with_weights(lanes, n_buckets, model).applyInArrow(train, parameters.CHANGES)
+    return replace(model, learned=model.learned.updated(changes, n_buckets))
+
+
+def _score(encoded: DataFrame, n_lanes: int, model: MaskedModel) -> DataFrame:
+    totals, seed = model.totals, model.seed
+
+    def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        lane = _Lane(rows, answers, totals, seed)
+        scores = lane.network.log_probabilities(lane.stream)[lane.stream != network.EDGE]
+        owners = np.repeat(np.arange(len(lane.texts)), lane.n_words)
+        sums = np.bincount(owners, scores, len(lane.texts)) + lane.texts["log_share"].to_numpy()
+        columns = {"doc_id": lane.texts["doc_id"], "n_words": lane.n_words, "log_likelihood": sums}
+        return pa.table(columns)
+
+    lanes = _with_weights(encoded, _buckets_for(encoded.sparkSession, n_lanes), model)
+    perplexity = "exp(try_divide(-log_likelihood, n_words))"
+    return extend(lanes.applyInArrow(score, _SCORES), pseudo_perplexity=perplexity)

@@ -1,23 +1,24 @@
-"""A small network that predicts a symbol from its neighbours on both sides.
+"""A small network that predicts a symbol's class from its neighbours on both sides.
 
 The embeddings of the neighbours feed one tanh layer; the symbol itself is masked. The output is a
-softmax in two steps, first the symbol's group and then its place in the group, so that a prediction
-among 4,096 symbols costs 128 logits. There are as many groups as places in a group, so any square
-number of symbols will do. All weights are one flat vector, which is easy to ship and average.
+softmax in two steps, first the class's group and then its place in the group, so that a prediction
+among 4,096 classes costs 128 logits. There are as many groups as places in a group, so any square
+number of classes will do. A training step touches only the embeddings of its own symbols.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from itertools import accumulate, pairwise
 
 import numpy as np
 
-RADIUS = 2
+from cytotally.llm.corpus import scramble
 
-# The symbols of the smallest network.
-N_SYMBOLS = 64 * 64
+RADIUS = 2
+N_CLASSES = 64 * 64
 
 # Stands between documents. It is context, with the last embedding, and is never predicted.
 EDGE = -1
@@ -25,42 +26,45 @@ EDGE = -1
 _EMBEDDING, _HIDDEN = 16, 32
 _NEIGHBOURS = np.delete(np.arange(-RADIUS, RADIUS + 1), RADIUS)
 
+# The standard deviation of the first weights.
+_SPREAD = 0.2
+
 # The symbols of one training step, and of the tiles of it whose arrays fit the processor's cache.
 _BATCH, _TILE = 4096, 464
 
 
 def _shapes(n_groups: int) -> list[tuple[int, ...]]:
-    return [
-        (n_groups**2 + 1, _EMBEDDING),
-        (len(_NEIGHBOURS) * _EMBEDDING, _HIDDEN),
-        (n_groups, _HIDDEN),
-        (n_groups, n_groups, _HIDDEN),
-    ]
+    mixing = (len(_NEIGHBOURS) * _EMBEDDING, _HIDDEN)
+    return [mixing, (n_groups, _HIDDEN), (n_groups, n_groups, _HIDDEN)]
 
 
 def _layers(weights: np.ndarray) -> list[np.ndarray]:
-    mixing = len(_NEIGHBOURS) * _EMBEDDING * _HIDDEN
-    shapes = _shapes(math.isqrt((len(weights) - mixing) // (_EMBEDDING + _HIDDEN)))
+    shapes = _shapes(math.isqrt(len(weights) // _HIDDEN - len(_NEIGHBOURS) * _EMBEDDING))
     ends = pairwise([0, *accumulate(map(math.prod, shapes))])
     return [weights[slice(*own)].reshape(shape) for own, shape in zip(ends, shapes, strict=True)]
 
 
 def initial_weights(frequencies: np.ndarray, seed: int) -> np.ndarray:
-    """Weights that ignore the context and predict each symbol by its frequency.
+    """Shared layers, as one vector, that ignore the context and predict each class's frequency.
 
     The last hidden unit is always 1, so its outgoing weights are the biases.
     """
     n_groups = math.isqrt(len(frequencies))
     weights = np.zeros(sum(map(math.prod, _shapes(n_groups))), np.float32)
-    embedding, mixing, to_group, to_member = _layers(weights)
-    random = np.random.default_rng(seed)
-    embedding[:] = random.normal(0, 0.2, embedding.shape)
-    mixing[:] = random.normal(0, 0.2, mixing.shape)
+    mixing, to_group, to_member = _layers(weights)
+    mixing[:] = np.random.default_rng(seed).normal(0, _SPREAD, mixing.shape)
     by_group = frequencies.reshape(n_groups, n_groups) / frequencies.sum()
     to_group[:, -1], to_member[:, :, -1] = np.log(by_group.sum(axis=1)), np.log(by_group)
     return weights
 
 
+def initial_embeddings(symbols: np.ndarray, seed: int) -> np.ndarray:
+    """Uniform draws that depend only on each 64-bit symbol and the seed."""
+    keys = np.random.default_rng(seed).integers(2**64, size=_EMBEDDING // 4, dtype=np.uint64)
+    draws = scramble(symbols.view(np.uint64)[:, None] ^ keys).view(np.int16)
+    return draws * np.float32(_SPREAD * math.sqrt(3) / 2**15)
+
+
 def as_stream(documents: Iterable[np.ndarray]) -> np.ndarray:
     """Documents end to end, with enough edges around each that no window sees two."""
     edge = np.full(RADIUS, EDGE, np.int32)
@@ -68,19 +72,19 @@ def as_stream(documents: Iterable[np.ndarray]) -> np.ndarray:
 
 
 class _Tile:
-    """The forward pass for some ``symbols``, in ascending order, given their ``neighbours``."""
+    """The forward pass for some ``classes``, in ascending order, given their ``neighbours``."""
 
-    def __init__(self, layers: list[np.ndarray], symbols: np.ndarray, neighbours: np.ndarray):
+    def __init__(self, layers: list[np.ndarray], classes: np.ndarray, neighbours: np.ndarray):
         embedding, mixing, to_group, _ = self.layers = layers
-        n, n_groups = len(symbols), len(to_group)
+        n, n_groups = len(classes), len(to_group)
         self.context = embedding.take(neighbours, axis=0).reshape(n, -1)
         self.hidden = np.tanh(self.context @ mixing)
         self.hidden[:, -1] = 1
 
-        group = symbols // n_groups
+        group = classes // n_groups
         bounds = pairwise(group.searchsorted(range(group[0], group[-1] + 2)).tolist())
         self.groups = [(number, slice(*rows)) for number, rows in enumerate(bounds, group[0])]
-        self.targets = np.array([group, symbols - group * n_groups + n_groups]) * n + np.arange(n)
+        self.targets = np.array([group, classes - group * n_groups + n_groups]) * n + np.arange(n)
 
         with np.errstate(over="ignore", invalid="ignore"):
             self._exponentiate(self._logits())
@@ -108,8 +112,8 @@ class _Tile:
         return (self.chosen - np.log(self.totals)).sum(axis=0)
 
     def backward(self, gradients: list[np.ndarray]) -> np.ndarray:
-        """Add to the gradients of the upper layers, and return that of the hidden layer's input."""
-        (to_group, to_member), (of_mixing, of_group, of_member) = self.layers[2:], gradients[1:]
+        """Add to the gradients of shared layers, and return that of the hidden layer's input."""
+        (to_group, to_member), (of_mixing, of_group, of_member) = self.layers[2:], gradients
         errors = np.multiply(self.odds, 1 / self.totals[:, None], out=self.odds)
         errors.ravel()[self.targets] -= 1
         of_group += errors[0] @ self.hidden
@@ -124,63 +128,81 @@ class _Tile:
         return of_hidden
 
 
-def _tiles(weights: np.ndarray, stretch: np.ndarray) -> Iterator[tuple[np.ndarray, _Tile]]:
-    inner, layers, wide = stretch[RADIUS:-RADIUS], _layers(weights), stretch.astype(np.intp)
-    places = RADIUS + np.argsort(inner, kind="stable")[np.count_nonzero(inner == EDGE) :]
-    symbols, neighbours = wide.take(places), wide.take(_NEIGHBOURS[:, None] + places).T.copy()
-    for first in range(0, len(places), _TILE):
-        own = slice(first, first + _TILE)
-        yield places[own], _Tile(layers, symbols[own], neighbours[own])
+@dataclass(frozen=True)
+class Network:
+    """The shared ``weights``, and the embedding and class of each symbol that its streams hold."""
+
+    weights: np.ndarray
+    embeddings: np.ndarray
+    classes: np.ndarray
+
+    def log_probabilities(self, stream: np.ndarray) -> np.ndarray:
+        """The log-probability of every symbol's class given its neighbours; 0 for edges."""
+        found = np.zeros(len(stream))
+        for stretch in _stretches(stream, 8 * _BATCH):
+            for places, tile in self._tiles(stream[stretch]):
+                found[stretch][places] = tile.log_probabilities()
+        return found
+
+    def loss_gradients(self, stretch: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The gradients of minus the summed ``log_probabilities``.
+
+        Returns that of the weights, the distinct symbols of the stretch, and those of their
+        embeddings.
+        """
+        # An unpickled array has a copy of its dtype, with which np.add.at is many times slower.
+        of_weights = np.zeros(len(self.weights), self.weights.dtype.type)
+        of_layers = _layers(of_weights)
+        of_hidden = np.zeros((len(stretch) + 2 * RADIUS, _HIDDEN), of_weights.dtype)
+        for places, tile in self._tiles(stretch):
+            of_hidden[RADIUS + places] = tile.backward(of_layers)
+        backwards = _layers(self.weights)[0].reshape(-1, _EMBEDDING, _HIDDEN).mT.copy()
+        of_places = sum(
+            of_hidden[RADIUS - offset :][: len(stretch)] @ mixing
+            for offset, mixing in zip(_NEIGHBOURS, backwards, strict=True)
+        )
+        symbols, rows = np.unique(stretch, return_inverse=True)
+        of_symbols = np.zeros((len(symbols), _EMBEDDING), of_weights.dtype)
+        cells = rows[:, None] * _EMBEDDING + np.arange(_EMBEDDING)
+        np.add.at(of_symbols.ravel(), cells.ravel(), of_places.ravel().view(of_weights.dtype))
+        return of_weights, symbols, of_symbols
+
+    def train(self, stream: np.ndarray, learning_rate: float) -> None:
+        """Change the weights and embeddings in place by one pass of Adam over a stream.
+
+        Its two averages are kept as decaying sums, 10 and 100 times as large. An embedding is left
+        alone in steps without its symbol, and so takes at once what momentum would spread out.
+        """
+        sums, squares = np.zeros_like(self.weights), np.zeros_like(self.weights)
+        own_squares = np.zeros_like(self.embeddings)
+        for step, stretch in enumerate(_stretches(stream, _BATCH), start=1):
+            work, symbols, of_symbols = self.loss_gradients(stream[stretch])
+            rate = learning_rate * (1 - 0.99**step) ** 0.5
+            sums *= 0.9
+            sums += work
+            squares *= 0.99
+            squares += np.square(work, out=work)
+            np.sqrt(squares, out=work)
+            work += 0.1
+            np.divide(sums, work, out=work)
+            work *= rate / (1 - 0.9**step)
+            np.subtract(self.weights, work, out=self.weights)
+
+            own_squares[symbols] = seen = 0.99 * own_squares[symbols] + np.square(of_symbols)
+            self.embeddings[symbols] -= 10 * rate * of_symbols / (np.sqrt(seen) + 0.1)
+
+    def _tiles(self, stretch: np.ndarray) -> Iterator[tuple[np.ndarray, _Tile]]:
+        inner, layers = stretch[RADIUS:-RADIUS], [self.embeddings, *_layers(self.weights)]
+        classes = np.where(inner == EDGE, EDGE, self.classes.take(inner))
+        order = np.argsort(classes, kind="stable")[np.count_nonzero(inner == EDGE) :]
+        places, classes = RADIUS + order, classes.take(order).astype(np.intp)
+        neighbours = stretch.astype(np.intp).take(_NEIGHBOURS[:, None] + places).T.copy()
+        for first in range(0, len(places), _TILE):
+            own = slice(first, first + _TILE)
+            yield places[own], _Tile(layers, classes[own], neighbours[own])
 
 
 def _stretches(stream: np.ndarray, length: int) -> Iterator[slice]:
     """Pieces that overlap by their context, so that each symbol is predicted in exactly one."""
     for first in range(0, len(stream) - 2 * RADIUS, length):
         yield slice(first, first + length + 2 * RADIUS)
-
-
-def log_probabilities(weights: np.ndarray, stream: np.ndarray) -> np.ndarray:
-    """The log-probability of every symbol of a stream given its neighbours; 0 for edges."""
-    found = np.zeros(len(stream))
-    for stretch in _stretches(stream, 8 * _BATCH):
-        for places, tile in _tiles(weights, stream[stretch]):
-            found[stretch][places] = tile.log_probabilities()
-    return found
-
-
-def loss_gradient(weights: np.ndarray, stretch: np.ndarray) -> np.ndarray:
-    """The gradient of minus the sum of ``log_probabilities``."""
-    # An unpickled array has a copy of its dtype, with which np.add.at is many times slower.
-    gradient = np.zeros(len(weights), weights.dtype.type)
-    gradients = _layers(gradient)
-    of_hidden = np.zeros((len(stretch) + 2 * RADIUS, _HIDDEN), gradient.dtype)
-    for places, tile in _tiles(weights, stretch):
-        of_hidden[RADIUS + places] = tile.backward(gradients)
-    backwards = _layers(weights)[1].reshape(-1, _EMBEDDING, _HIDDEN).mT.copy()
-    of_symbols = sum(
-        of_hidden[RADIUS - offset :][: len(stretch)] @ mixing
-        for offset, mixing in zip(_NEIGHBOURS, backwards, strict=True)
-    )
-    cells = stretch.astype(np.intp)[:, None] * _EMBEDDING + np.arange(_EMBEDDING)
-    np.add.at(gradients[0].ravel(), cells.ravel(), of_symbols.ravel().view(gradient.dtype))
-    return gradient
-
-
-def train(weights: np.ndarray, stream: np.ndarray, learning_rate: float) -> np.ndarray:
-    """New weights after one pass of Adam over a stream.
-
-    Its two averages are kept as decaying sums, 10 and 100 times as large, and updated in place.
-    """
-    weights, sums, squares = weights.copy(), np.zeros_like(weights), np.zeros_like(weights)
-    for step, stretch in enumerate(_stretches(stream, _BATCH), start=1):
-        work = loss_gradient(weights, stream[stretch])
-        sums *= 0.9
-        sums += work
-        squares *= 0.99
-        squares += np.square(work, out=work)
-        np.sqrt(squares, out=work)
-        work += 0.1
-        np.divide(sums, work, out=work)
-        work *= learning_rate * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
-        weights -= work
-    return weights

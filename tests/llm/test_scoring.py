@@ -1,6 +1,7 @@
 """The window network against its definition, and the trained model on held-out texts."""
 
 import random
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ from cytotally.llm.scoring import (
     count_words,
     frequency_model,
     merges_for,
+    score_corpus,
     score_documents,
     train_model,
 )
@@ -17,10 +19,11 @@ from tests.llm.corpora import documents
 from tests.support import rows_of
 
 
-@pytest.fixture(scope="module")
-def weights():
-    size = len(network.initial_weights(np.ones(network.N_SYMBOLS), seed=0))
-    return np.random.default_rng(0).normal(0, 0.3, size)
+def random_network(n_classes=network.N_CLASSES, scale=0.3, seed=0):
+    """A network in which every symbol is a class of its own."""
+    rng, symbols = np.random.default_rng(seed), np.arange(n_classes + 1)
+    firsts = network.initial_weights(np.ones(n_classes), 0), network.initial_embeddings(symbols, 0)
+    return network.Network(*(rng.normal(0, scale, first.shape) for first in firsts), symbols)
 
 
 def chained(rng, n_words):
@@ -30,29 +33,73 @@ def chained(rng, n_words):
 
 
 @pytest.mark.parametrize("scale", [1, 300])
-def test_predictions_for_one_context_add_up_to_one(weights, scale):
-    windows = [np.array([5, 900, symbol, 77, 4000]) for symbol in range(network.N_SYMBOLS)]
+def test_predictions_for_one_context_add_up_to_one(scale):
+    windows = [np.array([5, 900, symbol, 77, 4000]) for symbol in range(network.N_CLASSES)]
     stream = network.as_stream(windows)
-    scores = network.log_probabilities(scale * weights, stream)[stream != network.EDGE]
+    scores = random_network(scale=0.3 * scale).log_probabilities(stream)[stream != network.EDGE]
     assert np.exp(scores.reshape(-1, 5)[:, 2]).sum() == pytest.approx(1)
 
 
-def test_a_symbol_sees_both_sides_but_not_other_documents(weights):
+def test_a_symbol_sees_both_sides_but_not_other_documents():
     def scores(symbols):
         stream = network.as_stream([np.array(symbols), np.array([1, 2])])
-        return network.log_probabilities(weights, stream)[stream != network.EDGE]
+        return random_network().log_probabilities(stream)[stream != network.EDGE]
 
     changed = ~np.isclose(scores([1, 2, 3, 4, 5]), scores([1, 2, 3, 99, 5]))
     assert changed.tolist() == [False, True, True, True, True, False, False]
 
 
-def test_the_gradient_equals_finite_differences(weights):
-    rng = np.random.default_rng(1)
-    stream = network.as_stream(rng.integers(network.N_SYMBOLS, size=(3, 40)))
-    gradient = network.loss_gradient(weights, stream)
-    for step in rng.normal(0, 1e-6, (4, len(weights))):
-        lower, upper = (network.log_probabilities(weights + s, stream).sum() for s in (step, -step))
-        assert gradient @ step == pytest.approx((upper - lower) / 2, rel=1e-4)
+def test_the_gradient_equals_finite_differences():
+    net, rng = random_network(), np.random.default_rng(1)
+    stream = network.as_stream(rng.integers(network.N_CLASSES, size=(3, 40)))
+    of_weights, symbols, of_symbols = net.loss_gradients(stream)
+    for step in (random_network(scale=1e-6, seed=seed) for seed in range(1, 5)):
+        moved = (replace(net, weights=net.weights + way * step.weights) for way in (1, -1))
+        lower, upper = (own.log_probabilities(stream).sum() for own in moved)
+        assert of_weights @ step.weights == pytest.approx((upper - lower) / 2, rel=1e-4)
+        moved = (replace(net, embeddings=net.embeddings + way * step.embeddings) for way in (1, -1))
+        lower, upper = (own.log_probabilities(stream).sum() for own in moved)
+        expected = pytest.approx((upper - lower) / 2, rel=1e-4)
+        assert (of_symbols * step.embeddings[symbols]).sum() == expected
+
+
+def test_training_touches_only_the_embeddings_of_its_own_symbols():
+    net = random_network()
+    net.train(network.as_stream([np.array([3, 900, 3, 77])]), learning_rate=0.02)
+    changed = (net.embeddings != random_network().embeddings).any(axis=1)
+    assert np.flatnonzero(changed).tolist() == [3, 77, 900, network.N_CLASSES]
+
+
+def scored_word_by_word(model, text):
+    """The definition: a full softmax over groups and members for each word, from whole tables."""
+    words = {row.word.decode(): row[1:] for row in model.vocabulary.collect()}
+    rows = model.learned.rows.collect()
+    learned = {row.symbol: np.frombuffer(row.vector, "<i2") / 1024 for row in rows}
+    weights = network.initial_weights(model.totals, model.seed).reshape(-1, 16)
+    weights = np.ravel([row + learned[n - 2**63] for n, row in enumerate(weights)]).reshape(-1, 32)
+    entries = [words.get(word, (0, 4095, 4095)) for word in text.split()]
+    symbols = np.array([2**63 - 1] * 2 + [symbol for _, symbol, _ in entries] + [2**63 - 1] * 2)
+    changes = [learned.get(symbol, np.zeros(16)) for symbol in symbols]
+    vectors, total = network.initial_embeddings(symbols, model.seed) + changes, 0
+    for at, (n, _, word_class) in enumerate(entries):
+        hidden = np.tanh(vectors[[at, at + 1, at + 3, at + 4]].ravel() @ weights[:64])
+        hidden[-1], (group, member) = 1, divmod(word_class, 64)
+        for first, choice in ((64, group), (128 + 64 * group, member)):
+            odds = np.exp(weights[first : first + 64] @ hidden)
+            total += np.log(odds[choice] / odds.sum())
+        total += np.log((n + 0.5) / model.totals[word_class])
+    return total
+
+
+def test_scores_equal_the_definition_word_by_word(spark, as_if_large):
+    rng = random.Random(2)
+    rare = [" ".join(f"r{n}-{place}" for place in range(500)) for n in range(10)]
+    texts = rare + [" ".join(chained(rng, 300)) for _ in range(20)]
+    docs, options = documents(spark, enumerate(texts)), {"merges": 2, "lane_words": 2_000}
+    model = train_model(docs, **options)
+    found = dict(rows_of(score_corpus(docs, **options), "doc_id", "log_likelihood"))
+    for doc_id in (0, 15):
+        assert found[doc_id] == pytest.approx(scored_word_by_word(model, texts[doc_id]), rel=1e-5)
 
 
 def test_held_out_text_outscores_its_own_words_shuffled(spark):
@@ -75,7 +122,7 @@ def test_odd_rows_are_scored_whole_and_partitions_do_not_matter(spark):
     docs = documents(spark, rows)
     model = train_model(docs, merges=1)
     again = train_model(documents(spark, rows[::-1]).repartition(2), merges=1)
-    assert np.array_equal(model.weights, again.weights)
+    assert rows_of(model.learned.rows) == rows_of(again.learned.rows)
     found = rows_of(score_documents(docs, model))
     assert [row[:2] for row in found] == [(None, 1), (1, 0), (2, 0), (3, 3), (3, 3), (4, 30_000)]
     assert found[1][2:] == found[2][2:] == (0, None)
@@ -93,12 +140,11 @@ def test_no_word_takes_the_count_of_another(spark):
 def test_every_frequent_word_is_a_symbol_and_merges_follow_the_corpus(spark):
     text = " ".join(f"w{n}" for n in range(5_000))
     model = train_model(documents(spark, [(n, text) for n in range(3)]), merges=1, min_count=3)
-    assert model.vocabulary.select("symbol").distinct().count() == 5_000
+    assert model.learned.rows.join(model.vocabulary, "symbol", "left_semi").count() == 5_000
     assert [merges_for(n_words, 500_000) for n_words in (0, 10**6, 10**8, 10**10)] == [3, 3, 8, 15]
 
 
 def test_predictions_of_a_larger_network_add_up_to_one():
-    size = len(network.initial_weights(np.ones(71**2), seed=0))
     stream = network.as_stream(np.array([5_000, symbol]) for symbol in range(71**2))
-    scores = network.log_probabilities(np.random.default_rng(0).normal(0, 0.3, size), stream)
+    scores = random_network(71**2).log_probabilities(stream)
     assert np.exp(scores[stream != network.EDGE][1::2]).sum() == pytest.approx(1)
