@@ -29,6 +29,8 @@ from cytotally.sources.scratch import as_compact_table
 # Fingerprints have so many values for each byte of text that about 3% come twice by chance.
 _VALUES_PER_BYTE = 5
 
+_LOW_BYTES = np.array([256**n - 1 for n in range(9)], np.uint64)
+
 _PRINTS = "part long, prints binary"
 _COUNTS = "prefix array<long>, n_pages array<long>"
 
@@ -72,6 +74,22 @@ def most_around(counts: np.ndarray, depth: int) -> np.ndarray:
     return most
 
 
+def word_codes(text: bytes) -> np.ndarray:
+    """A 64-bit hash of each word that a space ends; 0 for an empty one.
+
+    A word of up to 16 bytes is read as two numbers, so only the rare longer ones need a call each.
+    """
+    data = np.frombuffer(text + bytes(16), np.uint8)
+    stops = np.flatnonzero(data == ord(" "))
+    sizes = np.diff(stops, prepend=-1) - 1
+    starts, numbers = stops - sizes, np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    head, tail = (numbers[starts + at] & _LOW_BYTES[(sizes - at).clip(0, 8)] for at in (0, 8))
+    codes = scramble(scramble(head) + tail) + sizes.view(np.uint64)
+    long = sizes > 16
+    codes[long] = word_hashes([text[own] for own in map(slice, starts[long], stops[long])])
+    return codes
+
+
 class _Stream:
     """Pages end to end, with a boundary before each block and a token of its own after each page.
 
@@ -80,11 +98,10 @@ class _Stream:
 
     def __init__(self, pages: pa.Table):
         hosts, contents = (pages[name].to_numpy().view(np.uint64) for name in ("host", "content"))
-        # Splitting at single spaces makes an empty word of each boundary, and of the page's end.
-        texts = (b" %b " % text.replace(b"\n", b"  ") for text in utf8_texts(pages["text"]))
-        streams = [word_hashes(text.split(b" ")) for text in texts]
-        words, self.sizes = np.concatenate(streams), np.array([len(own) for own in streams])
-        self.is_word = words != word_hashes([b""])
+        # Ending every word by one space makes an empty word of each boundary and page end.
+        texts = [b" %b  " % text.replace(b"\n", b"  ") for text in utf8_texts(pages["text"])]
+        words, self.sizes = word_codes(b"".join(texts)), np.array([t.count(b" ") for t in texts])
+        self.is_word = words != 0
         self.tokens = words ^ np.repeat(hosts, self.sizes)
         self.tokens[np.cumsum(self.sizes) - 1] = contents
 

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 from itertools import accumulate, chain
 from zlib import crc32
 
@@ -45,7 +45,23 @@ _LAYOUT_WORDS = frozenset(
     user wrap wrapper""".split()
 )
 
-_MARKUP = re.compile("<[A-Za-z/!?]")
+# Text, or else markup. What the end of the page cuts short runs up to it, so the work is linear.
+_IN_TAG = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
+_TOKEN = re.compile(
+    rf"""(?P<text>(?:[^<]++|<(?![A-Za-z/!?]))++)
+    | <!--(?:-?>|.*?(?:-->|\Z))
+    | <(?i:(?P<raw>script|style)(?=[\s>]){_IN_TAG}(?<!/)>.*?(?:</(?P=raw)[^>]*+>?|\Z))
+    | <(?P<end>/?)(?P<tag>[A-Za-z][^\s/>]*+)(?P<attributes>{_IN_TAG})>?
+    | <[^>]*+>?""",
+    re.VERBOSE | re.DOTALL,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+_TELLING_ATTRIBUTE = re.compile(r"\b(?:class|hidden|id|role|style)\b", re.IGNORECASE)
+_SELF_CLOSING = ('"/', "'/", " /")
+
+# Eight digits are beyond Unicode already, and Python refuses to read a number of thousands.
+_LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
 _MODIFIER = re.compile(r"(?<!\S)(?:has|with|without|no|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -72,16 +88,27 @@ class _Element:
         return self.first <= other.first and other.stop <= self.stop
 
 
-class _BlockReader(HTMLParser):
+class _BlockReader:
     """Collects blocks and the elements around them. Stray and missing end tags do no harm."""
 
-    def __init__(self) -> None:
-        super().__init__()
+    def __init__(self, html: str):
         self.texts, self.paths, self.linked, self.elements = [], [], [], []
-        self._open, self._n_open = [_Element("")], Counter()
+        self._open, self._n_open = [_Element("")], defaultdict(int)
         self._pieces, self._n_sure, self._linked = [], 0, 0
+        for text, _, is_end, tag, attributes in map(re.Match.groups, _TOKEN.finditer(html)):
+            if text:
+                self._add_text(text)
+            elif is_end:
+                self._end_tag(tag.lower())
+            elif tag:
+                self._start_tag(tag.lower(), attributes)
+                if attributes == "/" or attributes.endswith(_SELF_CLOSING):
+                    self._end_tag(tag.lower())
+        self._end_block()
+        while len(self._open) > 1:
+            self._close(self._open[-1].tag)
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def _start_tag(self, tag: str, attributes: str) -> None:
         is_block = tag in _BLOCK_TAGS
         if is_block:
             self._end_block()
@@ -90,7 +117,7 @@ class _BlockReader(HTMLParser):
                 self._close(self._open[-1].tag)
         if tag in _VOID_TAGS:
             return
-        parent, given = self._open[-1], {} if tag in ("html", "body") else dict(attrs)
+        parent = self._open[-1]
         element = _Element(
             tag,
             crc32(tag.encode(), parent.path) if is_block else parent.path,
@@ -99,19 +126,20 @@ class _BlockReader(HTMLParser):
             in_content=parent.in_content or tag in _CONTENT_WORDS,
             in_label=parent.in_label,
         )
-        if given:
-            self._read_attributes(element, given)
+        if attributes and tag not in ("html", "body") and _TELLING_ATTRIBUTE.search(attributes):
+            pairs = _ATTRIBUTE.findall(attributes)
+            self._read_attributes(element, {name.lower(): "".join(value) for name, *value in pairs})
         if tag in _FURNITURE_TAGS or tag == "header" and not element.in_content:
             element.kind = FURNITURE
         self._open.append(element)
         self._n_open[tag] += 1
 
-    def _read_attributes(self, element: _Element, given: dict[str, str | None]) -> None:
+    def _read_attributes(self, element: _Element, given: dict[str, str]) -> None:
         """A name of only furniture and layout words is a label, and any other with one a hint.
 
         The id of an article's heading or section is at most a hint, being made from its title.
         """
-        classes = _MODIFIER.sub("", given.get("class") or "").split()
+        classes = _MODIFIER.sub("", given.get("class", "")).split()
         others = [name for name in (given.get("id"), given.get("role")) if name]
         names = {name: set(map(str.lower, _NAME_WORD.findall(name))) for name in classes + others}
         element.in_content |= any(words & _CONTENT_WORDS for words in names.values())
@@ -123,40 +151,30 @@ class _BlockReader(HTMLParser):
                 is_hint = is_anchor or words - _FURNITURE_WORDS - _LAYOUT_WORDS
                 element.kind = min(element.kind, SUSPECT if is_hint else FURNITURE)
 
-        element.mute |= "hidden" in given or bool(_HIDING_STYLE.search(given.get("style") or ""))
+        element.mute |= "hidden" in given or bool(_HIDING_STYLE.search(given.get("style", "")))
         if element.tag in _BLOCK_TAGS:
             style = " ".join(_NAME_WORD.findall(" ".join(classes)))
             element.path = crc32(style.encode(), element.path)
         elif element.kind == FURNITURE and not (self._n_open["pre"] or self._n_open["code"]):
             element.in_label = True
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end_tag(self, tag: str) -> None:
         if tag in _BLOCK_TAGS:
             self._end_block()
         self._close(tag)
 
-    def handle_data(self, data: str) -> None:
+    def _add_text(self, data: str) -> None:
         """Text under an inline label counts only between other text of its block."""
         element = self._open[-1]
         if element.mute or element.in_label and not self._n_sure:
             return
+        if "&" in data:
+            data = unescape(_LONG_NUMBER.sub(r"&#\1", data))
         self._pieces.append(data)
         if not (element.in_label or data.isspace()):
             self._n_sure = len(self._pieces)
             self._linked += len(data.strip()) if self._n_open["a"] else 0
 
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Browsers read ``<![...>`` as a comment; some versions of the base class raise."""
-        return self.parse_bogus_comment(i)
-
-    def close(self) -> None:
-        # A tag or comment that the end of the page cuts short would be passed on as text.
-        if not _MARKUP.match(self.rawdata):
-            super().close()
-        self._end_block()
-        while len(self._open) > 1:
-            self._close(self._open[-1].tag)
-
     def _close(self, tag: str) -> None:
         remaining = self._n_open[tag] - 1
         while self._n_open[tag] > remaining >= 0:
@@ -308,9 +326,7 @@ def read_blocks(html: str) -> dict:
     - ``ARTICLE`` and ``HEADLINE``: in the page's one article element, and its title;
     - ``UNMARKED``: all others.
     """
-    page = _BlockReader()
-    page.feed(html)
-    page.close()
+    page = _BlockReader(html)
     layout = _Layout(page)
     text = "\n".join(page.texts)
     return {"text": text, "paths": page.paths, "kinds": layout.kinds, "rings": layout.rings}

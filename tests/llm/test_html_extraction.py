@@ -14,6 +14,7 @@ from cytotally.llm.host_repeats import (
     pack_sorted,
     suffix_array,
     unpack_sorted,
+    word_codes,
 )
 from cytotally.llm.html_blocks import read_blocks
 from cytotally.llm.html_extraction import extract_main_text
@@ -50,6 +51,9 @@ SINGLE_PAGES = {
     "<article><p>a longer story</p><div class=related-reading>see <a>that</a>": "a longer story",
     "<article><h1>t</h1><p>x</p><div class=vendor-comments>a long comment</div>": "t\nx",
     "<div class=cookie-law-info>c</div><h1>t</h1><p>the story": "t\nthe story",
+    "<P Title='a>b' data-x=\"class=ad\">x<BR/>y<script src='s'/><SCRIPT>z</Script >": "x\ny",
+    "<!-->a < b &#0000000065; &#" + "9" * 5_000 + ";": "a < b A \ufffd",
+    "x" + '<a title=">" ' * 50_000: "x",
     "<div>" * 20_000 + "deep": "deep",
     "<p>" + "long " * 200_000: " ".join(["long"] * 200_000),
 }
@@ -71,6 +75,13 @@ def test_suffixes_are_sorted_and_repeats_count_distinct_pages():
     assert [(prefixes[at], n) for at, n in found] == sorted(set(zip(prefixes, shared, strict=True)))
 
 
+@given(st.lists(st.text("aé\0", max_size=20)))
+def test_words_have_equal_codes_only_if_they_are_equal(words):
+    codes = word_codes("".join(f"{word} " for word in ["", *words]).encode()).tolist()
+    assert codes[0] == 0
+    assert len(set(zip(["", *words], codes, strict=True))) == len({"", *words}) == len(set(codes))
+
+
 @given(st.sets(st.integers(0, 2**62)))
 def test_packed_fingerprints_come_back(values):
     assert unpack_sorted(pack_sorted(np.array(sorted(values), np.int64))).tolist() == sorted(values)
