@@ -12,12 +12,13 @@ does not make it singular. Scale the points so that a difference of 1 is of no c
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from functools import reduce
 from itertools import combinations_with_replacement, product
 
 from pyspark.sql import DataFrame
 
-from cytotally.functions.sql import aggregate, extend, extend_once, literal, over, running
+from cytotally.functions.sql import aggregate, extend, extend_once, literal, one_of, over, running
 from cytotally.operators.ordering import first_by
 from cytotally.operators.skew import join_table
 from cytotally.sources.scratch import as_table
@@ -31,8 +32,8 @@ _RINGS = 128
 _FIT = ["scope", "start"]
 
 
-def robust_estimates(points: DataFrame, size: int, support: float, min_points: int) -> DataFrame:
-    """The ``centre`` and inverse covariance, ``precision``, of each ``scope`` with enough points.
+def robust_estimates(points: DataFrame, size: int, support: float) -> DataFrame:
+    """The ``centre`` and ``covariance`` of each ``scope``, and its ``n_points``.
 
     ``points`` has the columns ``scope``, ``point_id`` and ``x``, an array of ``size`` coordinates
     on a coarse grid, which bounds the value counts behind the medians. Each scope is fitted from
@@ -40,15 +41,41 @@ def robust_estimates(points: DataFrame, size: int, support: float, min_points: i
     Every step reads all points of the unsettled fits and shuffles only sums. Steps cannot go on
     for ever, because no determinant is below 1.
     """
-    fits, settled = _starts(points, size, min_points), []
+    fits, settled = _starts(points, size), []
     while not settled or not fits.isEmpty():
         stepped = as_table(_concentrate(points, fits, size, support))
         settled.append(stepped.where("settled"))
         fits = stepped.where("NOT settled")
     best = first_by(reduce(DataFrame.unionByName, settled), ["scope"], "log_det, start")
     widened = f"transform(covariance, value -> value * {literal(_consistency(size, support))})"
-    estimates = best.selectExpr("scope", "centre", f"{widened} AS covariance")
-    return as_table(_with_precision(estimates, size).select("scope", "centre", "precision"))
+    return as_table(best.selectExpr("scope", "n_points", "centre", f"{widened} AS covariance"))
+
+
+def shrunk(
+    estimates: DataFrame, parents: DataFrame, size: int, even_at: float, free: Sequence[int] = ()
+) -> DataFrame:
+    """Draw each estimate towards that of its ``parent`` scope, the more the fewer its points.
+
+    The two centres weigh the same at ``even_at`` points, and the odds go by the square of the
+    points. A scope's covariance gets only the cube of its centre's weight, because among very few
+    points none is trimmed, and an outlier would hide in the variance that it makes.
+
+    In the coordinates ``free`` a scope may truly differ from its parent, so doubt about which of
+    the two centres is right widens the covariance there, as it does that of a mixture.
+    """
+    priors = parents.selectExpr("scope AS parent", "centre AS prior_centre", "covariance AS prior")
+    paired = extend(
+        join_table(estimates, priors, ["parent"], spread_by="scope"),
+        trust=f"1 / (1 + pow({literal(even_at)} / n_points, 2))",
+        gap=f"transform(centre, (own, i) -> if({one_of('i', free)}, own - prior_centre[i], 0))",
+    )
+    doubt = f"trust * (1 - trust) * gap[int(at div {size})] * gap[at % {size}]"
+    return paired.selectExpr(
+        "scope",
+        "zip_with(centre, prior_centre, (own, other) -> other + trust * (own - other)) AS centre",
+        f"""transform(covariance,
+            (own, at) -> prior[at] + pow(trust, 3) * (own - prior[at]) + {doubt}) AS covariance""",
+    )
 
 
 def squared_distance(size: int) -> str:
@@ -98,7 +125,7 @@ def _with_covariance(sums: DataFrame, size: int) -> DataFrame:
     return shaped.drop(*_moments(size))
 
 
-def _with_precision(estimates: DataFrame, size: int) -> DataFrame:
+def with_precision(estimates: DataFrame, size: int) -> DataFrame:
     """Invert ``covariance`` plus the identity by Gauss-Jordan steps, and add its ``log_det``."""
     row, column = f"int(at div {size})", f"at % {size}"
     pivot = f"m.cells[k * {size + 1}]"
@@ -118,16 +145,16 @@ def _with_precision(estimates: DataFrame, size: int) -> DataFrame:
     return extend(inverted, precision="inverse.cells", log_det="inverse.log_det").drop("inverse")
 
 
-def _starts(points: DataFrame, size: int, min_points: int) -> DataFrame:
+def _starts(points: DataFrame, size: int) -> DataFrame:
     medians = ", ".join(f"median(x[{i}])" for i in range(size))
     sums = aggregate(points, ["scope"], middle=f"array({medians})", **_moments(size))
-    plain = _with_covariance(sums.where(f"n >= {min_points}"), size)
+    plain = _with_covariance(sums, size)
     both = extend(
         extend(plain, start="explode(array('mean', 'median'))"),
         centre="if(start = 'mean', centre, middle)",
         covariance=f"if(start = 'mean', covariance, array_repeat(0d, {size**2}))",
     )
-    return as_table(extend(_with_precision(both, size), log_det=literal(math.inf)))
+    return as_table(extend(with_precision(both, size), log_det=literal(math.inf)))
 
 
 def _concentrate(points: DataFrame, fits: DataFrame, size: int, support: float) -> DataFrame:
@@ -141,8 +168,7 @@ def _concentrate(points: DataFrame, fits: DataFrame, size: int, support: float)
     wanted = f"ceil({literal(support)} * sum(n) {over(_FIT)})"
     inside = f"(sum(n) {running(_FIT, 'ring')} - n)"
     weighted = extend(rings, weight=f"greatest(0, least(1, ({wanted} - {inside}) / n))")
-    sums = aggregate(
-        weighted, [*_FIT, "before"], **{name: f"sum(weight * {name})" for name in _moments(size)}
-    )
-    stepped = _with_precision(_with_covariance(sums, size), size)
+    moments = {name: f"sum(weight * {name})" for name in _moments(size)}
+    sums = aggregate(weighted, [*_FIT, "before"], n_points="sum(n)", **moments)
+    stepped = with_precision(_with_covariance(sums, size), size)
     return extend(stepped, settled=f"before - log_det < {_TOLERANCE}").drop("before")

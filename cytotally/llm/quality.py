@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from cytotally.functions.sql import extend, extend_once, literal
+from cytotally.llm import covariance
 from cytotally.llm.corpus import TEXT, WORD, key_within, without, words_of
-from cytotally.llm.covariance import chi_square_quantile, robust_estimates, squared_distance
 from cytotally.operators.skew import join_table
 from cytotally.sources.scratch import as_table
 
@@ -39,6 +39,9 @@ _FEATURES = {
 }
 _GRID = 16
 
+# The statistics in which languages differ by nature: word length, capitals and other characters.
+_BY_LANGUAGE = (0, 2, 3)
+
 # In a text of this many words, chance moves the statistics as much as real differences do.
 _NOISY_WORDS = 50
 
@@ -93,7 +96,7 @@ def _with_repeat_words(hashed: DataFrame) -> DataFrame:
 
 
 def judge_quality(
-    docs: DataFrame, support: float = 0.75, tail: float = 1e-6, min_peers: int = 30
+    docs: DataFrame, support: float = 0.75, tail: float = 1e-6, even_at: float = 5
 ) -> DataFrame:
     """The statistics of every document, with ``base_failed``, its ``distance`` and ``kept``.
 
@@ -103,8 +106,8 @@ def judge_quality(
     them. Short texts are allowed more noise. A document is rejected at a distance that normal
     data exceed with probability ``tail``.
 
-    A source with fewer than ``min_peers`` such documents in a language uses the estimate of the
-    whole language. If that has too few as well, the distance is null and the document is kept.
+    So that a few documents cannot vouch for themselves, a source's estimate is drawn smoothly
+    towards its language's, and that towards the corpus's: half way at ``even_at`` documents.
     Null languages and sources form groups of their own, and repeated rows count each time.
     """
     size = len(_FEATURES)
@@ -118,25 +121,35 @@ def judge_quality(
         extend(
             counted,
             x=f"if(base_failed, NULL, array({point}))",
-            source_scope="to_json(array(lang, source))",
-            language_scope="to_json(array(lang))",
+            labels="array(string(lang), string(source))",
         )
     )
     points = measured.where("NOT base_failed").selectExpr(
-        "doc_id AS point_id", "x", "explode(array(source_scope, language_scope)) AS scope"
+        "doc_id AS point_id",
+        "x",
+        "explode(array(to_json(labels), to_json(slice(labels, 1, 1)), '[]')) AS scope",
     )
-    estimates = robust_estimates(points, size, support, min_peers)
+    peers = _source_estimates(covariance.robust_estimates(points, size, support), even_at)
 
+    scoped = extend(measured, scope="to_json(labels)")
     allowance = f"n_words / (n_words + {_NOISY_WORDS})"
-    distance = f"coalesce(distance, sqrt(abs({squared_distance(size)}) * {allowance}))"
-    judged = extend(measured, distance="double(NULL)")
-    for scope in ("source_scope", "language_scope"):
-        peers = estimates.withColumnRenamed("scope", scope)
-        judged = join_table(judged, peers, [scope], "doc_id", how="left", keys_from=measured)
-        judged = extend(judged, distance=distance).drop("centre", "precision")
-    limit = literal(chi_square_quantile(1 - tail, size) ** 0.5)
-    kept = f"NOT base_failed AND coalesce(distance <= {limit}, true)"
-    return judged.selectExpr(*counted.columns, "distance", f"{kept} AS kept")
+    judged = extend(
+        join_table(scoped, peers, ["scope"], spread_by="doc_id", how="left"),
+        distance=f"sqrt(abs({covariance.squared_distance(size)}) * {allowance})",
+    )
+    limit = literal(covariance.chi_square_quantile(1 - tail, size) ** 0.5)
+    kept = f"NOT base_failed AND distance <= {limit} AS kept"
+    return judged.selectExpr(*counted.columns, "distance", kept)
+
+
+def _source_estimates(estimates: DataFrame, even_at: float) -> DataFrame:
+    """Shrink down the levels of scopes, which are JSON lists of none, one and two labels."""
+    size, labels = len(_FEATURES), "from_json(scope, 'array<string>')"
+    nested = extend(estimates, parent=f"to_json(slice({labels}, 1, int(size({labels}) > 1)))")
+    corpus, languages, sources = (nested.where(f"size({labels}) = {n}") for n in range(3))
+    languages = as_table(covariance.shrunk(languages, corpus, size, even_at, _BY_LANGUAGE))
+    sources = covariance.shrunk(sources, languages, size, even_at)
+    return as_table(covariance.with_precision(sources, size).select("scope", "centre", "precision"))
 
 
 def drop_low_quality(docs: DataFrame, **options: float) -> DataFrame:

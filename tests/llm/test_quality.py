@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from cytotally.llm.covariance import chi_square_quantile, robust_estimates
+from cytotally.llm.covariance import chi_square_quantile, robust_estimates, with_precision
 from cytotally.llm.quality import drop_low_quality, judge_quality, text_statistics
 from cytotally.sources.tables import small_table
 from tests.llm.corpora import documents, in_order, prose, runs_python
@@ -48,7 +48,8 @@ def test_the_estimate_ignores_outliers_and_equals_plain_concentration_steps(spar
     points = np.rint(np.vstack([clean, rng.normal([60, -50], 3, (200, 2))]) * 16) / 16
     rows = [("many", n, list(x)) for n, x in enumerate(points)] + [("few", 0, [1.0, 2.0])]
     table = small_table(spark, rows, "scope string, point_id bigint, x array<double>")
-    (found,) = robust_estimates(table, size=2, support=0.75, min_points=2).collect()
+    few, found = sorted(with_precision(robust_estimates(table, size=2, support=0.75), 2).collect())
+    assert (few.n_points, few.centre, found.n_points) == (1, [1, 2], 1000)
 
     subset = points[:750]
     for _ in range(50):
@@ -78,6 +79,7 @@ def test_documents_are_judged_against_their_own_language_and_source(spark, as_if
         (prose(rng, 200, short).replace(" ", "### "), "en", "tiny source"): False,
         (prose(rng, 200, short), "en", "tiny source"): True,
         (prose(rng, 200, short).upper(), "tiny language", "web"): True,
+        (prose(rng, 200, short).replace(" ", "### "), "other tiny language", "web"): False,
         (prose(rng, 20_000, short), "en", "web"): True,
         (prose(rng, 20, short), "en", "web"): True,
         (prose(rng, 19, short), "en", "web"): False,
@@ -99,3 +101,44 @@ def test_a_document_in_two_sources_goes_only_where_it_is_an_outlier(spark):
     rows += [(n, prose(rng, 200, (4, 5, 6)), "en", "law") for n in range(40, 80)]
     kept = drop_low_quality(documents(spark, [*rows, (*rows[0][:3], "law")]))
     assert rows_of(kept, "doc_id", "text", "lang", "source") == rows
+
+
+def test_junk_goes_and_prose_stays_in_languages_of_any_size(spark):
+    rng, rows = random.Random(4), []
+    for size, syllables in {200: (1, 2), 30: (2, 3), 29: (2, 3), 5: (5, 6), 2: (4, 5)}.items():
+        texts = [prose(rng, 200, syllables) for _ in range(size)]
+        texts[0] = texts[0].replace(" ", "### ") if size > 2 else texts[0]
+        rows += [(len(rows) + n, text, f"language of {size}") for n, text in enumerate(texts)]
+    found = rows_of(judge_quality(documents(spark, rows)), "doc_id", "kept", "distance")
+    assert [kept for _, kept, _ in found] == ["###" not in text for _, text, _ in rows]
+    assert None not in {distance for *_, distance in found}
+
+
+def estimated_directly(points):
+    """Concentration steps with a full sort, from the median."""
+    centre, covariance = np.median(points, axis=0), np.zeros((6, 6))
+    for _ in range(20):
+        gaps = points - centre
+        distances = (gaps @ np.linalg.inv(covariance + np.eye(6)) * gaps).sum(axis=1)
+        subset = points[np.argsort(distances)[: -(-3 * len(points) // 4)]]
+        centre, covariance = subset.mean(axis=0), np.cov(subset.T, bias=True)
+    # The consistency factor of three quarters of a normal distribution in six dimensions.
+    return centre, 1.3616 * covariance
+
+
+def test_distances_and_verdicts_equal_a_direct_computation(spark):
+    rng = random.Random(5)
+    texts = [prose(rng, 300).replace(" ", "# ", n % 7 // 6 * n) for n in range(140)]
+    points = []
+    for text in texts:
+        n_words, n_chars, n_symbols, *_ = counted_directly(text)
+        counts = [n_symbols, sum(map(str.isupper, text)), n_symbols + text.count("."), 0, 0]
+        points.append([np.log(n_chars / n_words), *np.arcsin(np.sqrt(np.divide(counts, n_chars)))])
+    points = np.rint(np.divide(points, [0.05, 0.03, 0.05, 0.05, 0.15, 0.15]) * 16) / 16
+    centre, covariance = estimated_directly(points)
+    gaps = points - centre
+    squares = (gaps @ np.linalg.inv(covariance + np.eye(6)) * gaps).sum(axis=1) * 300 / 350
+
+    found = judge_quality(documents(spark, enumerate(texts))).orderBy("doc_id").toPandas()
+    np.testing.assert_allclose(found["distance"], np.sqrt(squares), atol=0.05)
+    assert found["kept"].tolist() == (squares <= 38.258).tolist() and 0 < sum(~found["kept"]) < 20
