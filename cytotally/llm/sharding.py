@@ -17,7 +17,7 @@ from itertools import product
 
 from pyspark.sql import DataFrame
 
-from cytotally.functions.sql import extend, extend_once, literal, quoted
+from cytotally.functions.sql import extend, extend_once, literal, over, quoted
 from cytotally.llm.corpus import with_offset
 
 _LEVELS = ("region", "rack", "shard")
@@ -92,18 +92,16 @@ def assign_shards(docs: DataFrame, tree: Sequence[Shard], seed: int = 0) -> Data
 
     Only ``doc_id``, the tree and the seed decide the shard, so rows with equal or null ids stay
     together. Slots number a shard's rows from 0 without gaps, in a repeatable shuffled order.
-    Rows that share an id take consecutive slots, ordered by a hash of their plain columns.
+    Rows that share an id or are wholly equal, like a document's epochs, each get a draw of their
+    own, and so are neighbours only by chance.
     """
     carried = docs.drop(*_LEVELS, "slot")
     plain = ", ".join(quoted(name) for name, kind in carried.dtypes if "map<" not in kind)
-    rows = carried.selectExpr(
-        "doc_id",
-        f"xxhash64({seed}L, 'slot', bigint(doc_id)) AS shuffled",
-        f"xxhash64({plain}) AS content",
-        "struct(*) AS row",
-    )
-    placed = extend(locate(rows, tree, "place", seed), shard="place.shard")
-    slotted = with_offset(placed, "shard", ["shuffled", "doc_id", "content"], "1", "slot")
+    rows = carried.selectExpr("doc_id", f"xxhash64({plain}) AS content", "struct(*) AS row")
+    numbered = extend(rows, occurrence=f"row_number() {over(['content'], 'doc_id')}")
+    drawn = extend(numbered, shuffled=f"xxhash64({seed}L, 'slot', content, occurrence)")
+    placed = extend(locate(drawn, tree, "place", seed), shard="place.shard")
+    slotted = with_offset(placed, "shard", ["shuffled", "content", "occurrence"], "1", "slot")
     return slotted.select("row.*", "place.*", "slot")
 
 

@@ -1,9 +1,14 @@
 """Balance, movement and slots of the weighted hash tree."""
 
+import json
+import math
+from collections import Counter
 from dataclasses import replace
+from itertools import pairwise
 
 import pyarrow.parquet as pq
 import pytest
+from xxhash import xxh64_intdigest
 
 from cytotally.llm.sharding import (
     Shard,
@@ -34,6 +39,37 @@ def test_shards_fill_in_proportion_to_their_weights(spark):
     assert set(found.itertuples(index=False)) <= {(s.region, s.rack, s.number) for s in tree}
 
 
+def descended_directly(tree, doc_id):
+    def wait(path, weight):
+        code = 42
+        for value in (bytes(8), json.dumps(path).encode(), doc_id.to_bytes(8, "little")):
+            code = xxh64_intdigest(value, code)
+        return -math.log(((code >> 12) + 0.5) / 2**52) / weight
+
+    chosen = ()
+    for depth in (1, 2, 3):
+        children = Counter()
+        for shard in tree:
+            if (path := (shard.region, shard.rack, shard.number))[: depth - 1] == chosen:
+                children[path[:depth]] += shard.weight
+        chosen, _ = min(children.items(), key=lambda child: wait(*child))
+    return chosen
+
+
+def test_places_equal_a_direct_descent(spark):
+    tree = [replace(shard, weight=1 + shard.number % 5) for shard in TREE]
+    found = places(spark, tree).sort_index()[:2_000].itertuples(index=False)
+    assert list(found) == [descended_directly(tree, doc_id) for doc_id in range(2_000)]
+
+
+def test_the_epochs_of_a_document_are_neighbours_only_by_chance(spark):
+    docs = documents(spark, [(n, f"text {n}") for n in range(1_000)] * 2)
+    found = rows_of(assign_shards(docs, balanced_tree(1, 2, 2)), "shard", "slot", "doc_id")
+    assert len({(shard, doc_id) for shard, _, doc_id in found}) == 1_000
+    # Chance makes one such pair in each of the four shards.
+    assert sum(before[2] == after[2] for before, after in pairwise(found)) < 12
+
+
 def test_each_extra_shard_takes_documents_only_into_itself(spark):
     tree, before = TREE, places(spark, TREE)["shard"]
     for number in (24, 25):
