@@ -14,6 +14,7 @@ import gzip
 import io
 import json
 import posixpath
+import re
 import uuid
 import zlib
 from collections.abc import Iterator, Sequence
@@ -116,7 +117,7 @@ def normalise_archives(spark: SparkSession, source: str, target: str) -> DataFra
     Records keep their exact bytes, and stream through in chunks whatever their size. Files that
     already have several members are accepted. A file appears under its name only when complete,
     and its index last, so a task can be repeated. Returns a row per file; a damaged one has an
-    ``error`` and leaves no output.
+    ``error`` and leaves no output. No two files get the same name.
     """
     if filesystem.exists(spark, target):
         raise FileExistsError(f"{target} exists already.")
@@ -138,7 +139,9 @@ def _resolve(uri: str) -> tuple[FileSystem, str]:
 
 
 def _normalise_file(source: str, folder: str) -> dict:
-    archive = f"{folder}/{posixpath.basename(source).replace('.txt.gz', '.warc.gz')}"
+    # Spark's text files get the usual ending. Names that this could produce get it once more.
+    name = re.sub(r"(\.txt(?:\.warc)*)\.gz$", r"\1.warc.gz", posixpath.basename(source))
+    archive = f"{folder}/{name}"
     (reader, source_path), (writer, path) = _resolve(source), _resolve(archive)
     draft = f"{posixpath.dirname(path)}/_draft-{uuid.uuid4().hex}"
     try:

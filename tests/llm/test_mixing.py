@@ -1,7 +1,7 @@
 """Targets, draws and permutations of a mix, and the words that end up in it."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -99,3 +99,19 @@ def test_a_document_in_two_sources_is_taken_from_each_under_its_own_name(spark):
     expected = [(None, "a b"), ("web", "a b"), ("web", "a b")]
     assert rows_of(mixture.excerpts(docs), "source", "text") == expected
     assert rows_of(mixture.blocks(docs).selectExpr("source", "texts[0]")) == expected
+
+
+def test_blocks_and_usage_equal_plain_slices_of_each_packed_source(spark, mixture, rows):
+    texts, streams = {doc_id: text or "" for doc_id, text, *_ in rows}, defaultdict(list)
+    for source_no, _, doc_id in rows_of(mixture.documents, "source_no", "offset", "doc_key.doc_id"):
+        streams[source_no] += texts[doc_id].split()
+    slots = sorted(set(rows_of(mixture.pieces, "shard", "slot", "source_no", "epoch", "block")))
+    blocks = rows_of(mixture.blocks(documents(spark, rows)), "shard", "slot", "texts")
+    assert len({slot[2:] for slot in slots}) == len(slots)
+
+    taken = Counter()
+    for (_, _, source_no, _, block), (*_, parts) in zip(slots, blocks, strict=True):
+        words = " ".join(parts).split()
+        assert words == streams[source_no][16 * block :][: min(16, len(words))]
+        taken.update(int(word.split(".")[0]) for word in words)
+    assert Counter(dict(rows_of(mixture.usage(), "doc_id", "taken"))) == taken

@@ -55,6 +55,29 @@ def test_sound_files_are_normalised_and_damaged_ones_reported(spark, tmp_path):
         warc.normalise_archives(spark, str(source), str(target))
 
 
+def test_archives_whose_names_differ_only_in_their_endings_all_survive(spark, tmp_path):
+    for name, own in zip(["a.txt.gz", "a.warc.gz", "a.txt.warc.gz"], RECORDS, strict=False):
+        (tmp_path / name).write_bytes(gzip.compress(own))
+    warc.normalise_archives(spark, str(tmp_path / "*.gz"), str(tmp_path / "out"))
+    found = warc.read_records(warc.read_index(spark, str(tmp_path / "out")))
+    assert [payload for _, payload in rows_of(found, "record_id", "payload")] == BLOCKS[:3]
+
+
+def test_written_archives_equal_a_plain_reading_with_a_very_long_page(spark, tmp_path):
+    long = random.Random(1).randbytes(3_000_000).hex()
+    rows = [(1, "a", long), (2, "b", "é"), (3, "c", long)]
+    warc.write_archives(pages(spark, rows), str(tmp_path / "out"))
+    stream = b"".join(gzip.decompress(file.read_bytes()) for file in tmp_path.glob("out/*.gz"))
+    found = []
+    while stream:
+        head, stream = stream.split(b"\r\n\r\n", 1)
+        fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
+        length = int(fields["Content-Length"])
+        payload, stream = stream[:length].partition(b"\r\n\r\n")[2], stream[length + 4 :]
+        found.append((fields["WARC-Target-URI"], fields["WARC-Type"], payload.decode()))
+    assert sorted(found) == [("a", "revisit", ""), ("b", "response", "é"), ("c", "response", long)]
+
+
 def test_pages_come_back_and_large_copies_are_stored_once(spark, as_if_large, tmp_path):
     large, small = "é" * 500, "x" * 999
     rows = [(n, f"http://a.example/{n}", large) for n in (None, *range(40), 39)]
