@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from cytotally.functions.fields import unless_missing
-from cytotally.functions.sql import aggregate, extend, listed, literal, one_of
+from cytotally.functions.sql import aggregate, extend, listed, literal, one_of, over
 from cytotally.operators.changes import shared_panel
 from cytotally.operators.frequencies import wide_frequencies
 from cytotally.operators.normalize import counts_table, declared_panel
@@ -64,11 +64,11 @@ class SheetIngest(StreamJob):
         return rows_and_firsts.writeStream.outputMode("update").foreachBatch(self._take_batch)
 
     def _take_batch(self, rows_and_firsts: DataFrame, batch_id: int) -> None:
-        batch = checkpoint(rows_and_firsts)
-        sheet = batch.where("first_row_id IS NULL").drop("first_row_id")
-        firsts = batch.where("first_row_id IS NOT NULL").selectExpr("first_row_id AS row_id")
-        accepted = checkpoint(valid_rows(sheet.join(firsts, "row_id", "left_semi")))
-        others = with_validity(sheet.join(firsts, "row_id", "left_anti"))
+        keyed = extend(rows_and_firsts, row_id="coalesce(row_id, first_row_id)")
+        flagged = extend(keyed, is_first=f"count(first_row_id) {over(['row_id'])} > 0")
+        sheet = checkpoint(flagged.where("first_row_id IS NULL").drop("first_row_id"))
+        accepted = checkpoint(valid_rows(sheet.where("is_first")))
+        others = with_validity(sheet.where("NOT is_first"))
         outputs = {
             self.samples: accepted,
             self.counts: counts_table(accepted, declared_panel()),

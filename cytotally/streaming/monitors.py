@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cytotally.functions.fields import utc_date
 from cytotally.functions.sql import aggregate, extend, listed, stack
@@ -17,12 +20,14 @@ from cytotally.operators.frequencies import as_shares, total_of
 from cytotally.operators.skew import join_table
 from cytotally.operators.summaries import enrolment_counts
 from cytotally.operators.validation import typed_rows, valid_rows
-from cytotally.schema import POPULATIONS
+from cytotally.schema import POPULATIONS, typed_schema
 from cytotally.session import shuffle_partitions
 from cytotally.sources.scratch import as_table, checkpoint
 from cytotally.streaming.job import ARRIVAL, StreamJob
 from cytotally.streaming.sinks import BatchTable, KeyedTable
 
+_CHANGE = pd.Index(["old", "new"])
+
 
 class DailyIntake(StreamJob):
     """Count sheet rows per project and day of export: all, invalid, and over a day late.
@@ -118,8 +123,8 @@ class LiveComparison(StreamJob):
 
     The test needs only the histogram of shares per arm, whose size is bounded. Each batch adds its
     new versions to that histogram and withdraws the versions that they replace. Those come from
-    Spark's state, which keeps a sample's versions under its id, so no earlier batch is read again.
-    A task passes on only its last version of a sample, however often the sample is repeated.
+    Spark's state, which keeps one version under each sample's id, so no earlier batch is read
+    again. Repeats of a sample are thinned out before the shuffle.
     """
 
     def __init__(self, spark: SparkSession, folder: str, cohort: Cohort = ASSESSED):
@@ -143,17 +148,18 @@ class LiveComparison(StreamJob):
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         arm = f"if({any_of(self.cohort)}, response, NULL) AS arm"
-        offered = as_shares(valid_rows(stream)).selectExpr("sample", "row_id", arm, *POPULATIONS)
-        samples = aggregate(
-            extend(offered.mapInArrow(_last_versions, offered.schema), arrival=ARRIVAL),
-            ["sample"],
-            versions=f"collect_list(struct(row_id, arrival, arm, {listed(POPULATIONS)}))",
-            now="max(arrival)",
-        )
-        changes = samples.selectExpr(
-            "array_max(versions) AS new",
-            "array_max(filter(versions, version -> version.arrival < now)) AS old",
+        version = f"to_json(struct({arm}, {listed(POPULATIONS)})) AS version"
+        offered = as_shares(valid_rows(stream)).selectExpr("sample", "row_id", version)
+        samples = offered.mapInArrow(_last_versions, offered.schema).groupBy("sample")
+        replaced = samples.applyInPandasWithState(
+            _replace_version,
+            outputStructType="old string, new string",
+            stateStructType="row_id bigint, version string",
+            outputMode="update",
+            timeoutConf=GroupStateTimeout.NoTimeout,
         )
+        fields = f"arm string, {typed_schema(POPULATIONS)}"
+        changes = extend(replaced, **{age: f"from_json({age}, '{fields}')" for age in _CHANGE})
         return changes.writeStream.outputMode("update").foreachBatch(self._publish)
 
     def _publish(self, changes: DataFrame, batch_id: int) -> None:
@@ -175,8 +181,18 @@ class LiveComparison(StreamJob):
 
 
 def _last_versions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each sample's row with the highest id in one task's share of a batch."""
-    if batches := list(batches):
-        rows = pa.Table.from_batches(batches)
-        last = rows.group_by("sample").aggregate([("row_id", "max")])["row_id_max"]
-        yield from rows.filter(pc.is_in(rows["row_id"], last)).to_batches()
+    """Each sample's row with the highest id in each Arrow batch."""
+    for batch in batches:
+        last = pa.table(batch).group_by("sample").aggregate([("row_id", "max")])["row_id_max"]
+        yield batch.filter(pc.is_in(batch["row_id"], last))
+
+
+def _replace_version(
+    sample: tuple[str], batches: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """Keep a sample's version with the highest row id, and tell which one it replaces."""
+    newest = max(max(zip(rows["row_id"], rows["version"], strict=True)) for rows in batches)
+    row_id, old = state.get if state.exists else (None, None)
+    if row_id is None or row_id < newest[0]:
+        state.update(newest)
+        yield pd.DataFrame(np.array([[old, newest[1]]], object), columns=_CHANGE)
