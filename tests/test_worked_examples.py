@@ -6,16 +6,18 @@ non-responders' 5, 10 and 20.
 """
 
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 from math import erfc, sqrt
 
 import pytest
 
 from cytotally import POPULATIONS
 from cytotally.plans.catalog import all_queries
-from tests.builders import counted, sheet_row, write_tables
+from tests.builders import START, counted, sheet_row, write_tables
 from tests.support import rows_of
 
 B_CELLS = "population = 'b_cell'"
+AT_BASELINE = ("miraclib", "PBMC", 0)
 
 # Sample, subject, time and B cells of the trial's blood samples.
 TRIAL_SAMPLES = [
@@ -91,6 +93,11 @@ def normal_p(z):
     return round(erfc(z / sqrt(2)), 4)
 
 
+def arrival(row_id):
+    """When a sheet row came, as Spark hands a timestamp to Python."""
+    return (START + timedelta(hours=row_id)).astimezone().replace(tzinfo=None)
+
+
 # In p2, U is 15.5 of 18 pairs, among nine values with ties of two and of three.
 STRATIFIED_Z = (15.5 - 9) / sqrt(18 / 12 * (10 - (6 + 24) / 72))
 
@@ -132,7 +139,45 @@ EXAMPLES = {
         "true",
         [("b_cell", "yes", "b7", 10, "low"), ("cd8_t_cell", "yes", "b7", 60, "high")],
     ),
+    # Subject a has two blood samples at time 0, and b keeps its baseline under another treatment.
+    "change_from_baseline": (
+        f"{B_CELLS} AND subject IN ('a', 'b')",
+        [
+            ("a14", "a", "PBMC", 14, "b_cell", 22, 22, 0, 1),
+            ("a7", "a", "PBMC", 7, "b_cell", 30, 22, 8, 30 / 22),
+            ("b28", "b", "PBMC", 28, "b_cell", 50, 20, 30, 2.5),
+            ("b7", "b", "PBMC", 7, "b_cell", 10, 20, -10, 0.5),
+        ],
+    ),
     "check_duplicate_samples": ("true", [("x", 3, 2, 1, 2, 1, 3)]),
+    "cohort_population_means": (
+        B_CELLS,
+        [("listed", "b_cell", 2, 1, 27.5, 27.5), ("open", "b_cell", 2, 2, 32, 32)],
+    ),
+    "compare_responders_by_cohort": (
+        B_CELLS,
+        [
+            ("listed", "b_cell", 2, 0, 27.5, None, None, False),
+            ("open", "b_cell", 1, 0, 24, None, None, False),
+        ],
+    ),
+    # The subjects' means are 15, 24 and 27.5 against 10 and 12.5: two of ten orders part them so.
+    "compare_responders_per_subject": (B_CELLS, [("b_cell", 3, 2, 24, 11.25, 0.2, False)]),
+    "frequencies_from_sheet": (
+        f"{B_CELLS} AND subject != 'donor'",
+        [
+            ("b0", "b", "p2", "melanoma", "M", "yes", *AT_BASELINE, "b_cell", 21, 101, 20.7921),
+            ("x", "u", "p1", "melanoma", "M", None, *AT_BASELINE, "b_cell", 10, 50, 20),
+        ],
+    ),
+    "treatment_episodes": (
+        "subject_id IN ('b', 'nobody')",
+        [
+            ("b", 1, "miraclib", 0, 7, 2, None),
+            ("b", 2, "none", 28, 28, 1, "miraclib"),
+            ("nobody", 1, "miraclib", 0, 0, 1, None),
+        ],
+    ),
     "check_subject_consistency": ("true", [("u", "age", 2, 4, "61", 4)]),
     "check_value_domains": (
         "field IN ('sex', 'response')",
@@ -330,6 +375,23 @@ def test_a_value_on_a_fence_is_no_outlier_and_ties_keep_the_declared_order(spark
     ]
 
 
+def test_a_late_response_begins_a_new_version_of_its_subject(spark, tmp_path):
+    history = all_queries()["subject_history"](spark, write_tables(tmp_path, tables()))
+    assert rows_of(history.where("subject = 'u'")) == [
+        ("u", 1, "p1", "melanoma", 61, "M", None, 2, 1, arrival(1), arrival(3), False),
+        ("u", 2, "p1", "melanoma", 61, "M", "yes", 1, 3, arrival(3), None, True),
+    ]
+
+
+def test_a_median_is_rounded_as_the_double_that_it_is(spark, tmp_path):
+    # In doubles, the middle of 10.0631 and 10.0669 lies just above 10.065.
+    b_cells = {"c0": 100_631, "c14": 100_669}
+    counts = [(name, *own) for name, n in b_cells.items() for own in ((0, n), (1, 10**6 - n))]
+    data_dir = write_tables(tmp_path, tables() | {"cell_counts": counts})
+    compared = all_queries()["compare_responders_by_cohort"](spark, data_dir).where(B_CELLS)
+    assert rows_of(compared, "cohort_name", "median_responder")[0] == ("listed", 10.07)
+
+
 def test_distinct_subjects_have_an_overall_row_even_if_no_row_qualifies(spark, tmp_path):
     data_dir = write_tables(tmp_path, {"sheet_rows": [sheet_row(1, project="NA")]})
     estimates = all_queries()["approx_distinct_subjects"](spark, data_dir)
