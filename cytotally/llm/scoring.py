@@ -45,8 +45,9 @@ _PRIOR_COUNT, _UNSEEN_WORDS = 0.5, 1 << 20
 # Lanes are sized before any word is counted, and so many of them fill one bucket of an exchange.
 _LANE_WORDS, _BYTES_PER_WORD, _LANES_PER_BUCKET = 500_000, 6, 4
 
-# A word's symbol is its hash, and a band's is its class. The edge between documents sorts last, and
-# the rows that hold the network's shared layers sort first.
+# A symbol is a class followed by so many bits of a word's hash, or for a band by its class again.
+# The edge between documents sorts last, and the rows of the network's shared layers sort first.
+_HASH_BITS = 51
 _EDGE_SYMBOL, _FIRST_LAYER_SYMBOL = 2**63 - 1, -(2**63)
 
 # A lane has a row for each text, and its words in bundles or its symbols in one row.
@@ -57,8 +58,7 @@ _SPLIT = pa.schema(
         "draw": pa.int64(),
         "codes": pa.binary(),
         "bucket": pa.int64(),
-        "word": pa.list_(pa.binary()),
-        "code": pa.list_(pa.int32()),
+        "words": pa.binary(),
         "n": pa.list_(pa.int32()),
     }
 )
@@ -70,10 +70,9 @@ _ENCODED = pa.schema(
         "codes": pa.binary(),
         "log_share": pa.float64(),
         "symbols": pa.list_(pa.int64()),
-        "classes": pa.list_(pa.int16()),
     }
 )
-_FOUND = "lane long, code array<int>, symbol array<long>, word_class array<short>, n array<long>"
+_FOUND = "lane long, bucket long, symbol array<long>, log_share array<float>"
 _SCORES = "doc_id long, n_words long, log_likelihood double"
 
 
@@ -163,9 +162,11 @@ def frequency_model(counts: DataFrame, seed: int = 0, min_count: int = _MIN_COUN
     ranks = small_table(spark, enumerate(row.word for row in own), "rank int, word binary")
     classed = extend(
         counts.join(ranks.hint("broadcast"), "word", "left"),
-        word_class=f"smallint(coalesce(rank, {n_classes - 1} - floor(ln(n) / {width}D)))",
+        word_class=f"coalesce(rank, {n_classes - 1} - floor(ln(n) / {width}D))",
     )
-    symbol = f"if(rank IS NULL AND n < {min_count}, word_class, xxhash64(word)) AS symbol"
+    hashed = f"shiftrightunsigned(xxhash64(word), {64 - _HASH_BITS})"
+    symbol = f"""shiftleft(word_class, {_HASH_BITS})
+        + if(rank IS NULL AND n < {min_count}, word_class, {hashed}) AS symbol"""
     vocabulary = classed.selectExpr("word", "n", symbol, "word_class")
 
     sums = aggregate(vocabulary, ["word_class"], total=f"sum(n + {_PRIOR_COUNT}D)").toArrow()
@@ -196,7 +197,10 @@ def _stacked(schema: pa.Schema, *tables: pa.Table) -> pa.Table:
 
 
 def _split_words(docs: DataFrame, n_lanes: int) -> DataFrame:
-    """Each lane's distinct words with a ``code`` and a count, and its texts as such ``codes``."""
+    """Each lane's distinct ``words`` and their counts, by bucket, and its texts as ``codes``.
+
+    A word's code is its place among the lane's words in that order.
+    """
     n_buckets = _buckets_for(docs.sparkSession, n_lanes)
 
     def split(lane: pa.Table) -> pa.Table:
@@ -213,11 +217,13 @@ def _split_words(docs: DataFrame, n_lanes: int) -> DataFrame:
             "code": np.arange(len(distinct)),
             "n": np.bincount(codes),
         }
-        texts = [text.tobytes() for text in np.split(codes, np.cumsum(sizes)[:-1])]
+        bundles = bundled(pa.table(entries), "bucket", lane=lane["lane"][0].as_py())
+        places = np.argsort(pc.list_flatten(bundles["code"]).to_numpy()).astype(np.int32)
+        texts = [text.tobytes() for text in np.split(places[codes], np.cumsum(sizes)[:-1])]
         return _stacked(
             _SPLIT,
             lane.drop_columns("text").append_column("codes", [texts]),
-            bundled(pa.table(entries), "bucket", lane=lane["lane"][0].as_py()),
+            bundles.append_column("words", pc.binary_join(bundles["word"], b" ")),
         )
 
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", f"{TEXT} AS text")
@@ -225,35 +231,42 @@ def _split_words(docs: DataFrame, n_lanes: int) -> DataFrame:
     return as_compact_table(dealt.groupBy("lane").applyInArrow(split, from_arrow_schema(_SPLIT)))
 
 
+def _words_in(bundles: pa.Table) -> pa.ListArray:
+    return pc.split_pattern(bundles["words"].combine_chunks(), b" ")
+
+
 def _add_counts(split: DataFrame) -> DataFrame:
     def add(bucket: pa.Table) -> pa.Table:
-        coded = pc.list_flatten(bucket["word"]).combine_chunks().dictionary_encode()
+        coded = _words_in(bucket).flatten().dictionary_encode()
         counts = np.bincount(coded.indices.to_numpy(), pc.list_flatten(bucket["n"]).to_numpy())
         return pa.table({"word": coded.dictionary, "n": counts.astype(np.int64)})
 
-    bundles = split.where("bucket IS NOT NULL").select("bucket", "word", "n")
+    bundles = split.where("bucket IS NOT NULL").select("bucket", "words", "n")
     return as_compact_table(bundles.groupBy("bucket").applyInArrow(add, "word binary, n long"))
 
 
 def _encode(split: DataFrame, n_lanes: int, model: MaskedModel) -> DataFrame:
-    """Each lane's rising ``symbols`` and their ``classes``, and its texts as places among those.
+    """Each lane's rising ``symbols``, and its texts as places among those.
 
     A text's ``log_share`` is what its words have of their classes' probabilities.
     """
     totals = model.totals
 
     def look_up(bundles: pa.Table, vocabulary: pa.Table) -> pa.Table:
-        asked = unbundled(bundles)
-        places = pc.index_in(asked["word"], vocabulary["word"].combine_chunks())
-        unseen = {"symbol": len(totals) - 1, "word_class": len(totals) - 1, "n": 0}
-        found = {name: vocabulary[name].take(places).fill_null(unseen[name]) for name in unseen}
-        return bundled(pa.table({"lane": asked["lane"], "code": asked["code"], **found}), "lane")
+        asked, last = _words_in(bundles), len(totals) - 1
+        places = pc.index_in(asked.flatten(), vocabulary["word"].combine_chunks())
+        symbols = vocabulary["symbol"].take(places).fill_null(last << _HASH_BITS | last).to_numpy()
+        counts = vocabulary["n"].take(places).fill_null(0).to_numpy() + _PRIOR_COUNT
+        log_shares = np.log(counts / totals[symbols >> _HASH_BITS]).astype(np.float32)
+        lists = (pa.ListArray.from_arrays(asked.offsets, own) for own in (symbols, log_shares))
+        columns = [bundles["lane"], bundles["bucket"], *lists]
+        return pa.table(columns, ["lane", "bucket", "symbol", "log_share"])
 
     def encode(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        words = unbundled(answers).sort_by("code")
-        symbol, word_class, n = (words[name].to_numpy() for name in ("symbol", "word_class", "n"))
-        log_shares = np.log((n + _PRIOR_COUNT) / totals[word_class])
-        symbols, firsts, places, _ = np.unique_all(np.append(symbol, _EDGE_SYMBOL))
+        words = unbundled(answers.sort_by("bucket"))
+        log_shares = words["log_share"].to_numpy().astype(np.float64)
+        with_edge = np.append(words["symbol"].to_numpy(), _EDGE_SYMBOL)
+        symbols, places = np.unique(with_edge, return_inverse=True)
         places = places.astype(np.min_scalar_type(len(symbols)))
         coded = [np.frombuffer(codes, np.int32) for codes in texts["codes"].to_pylist()]
         recoded = {
@@ -261,13 +274,12 @@ def _encode(split: DataFrame, n_lanes: int, model: MaskedModel) -> DataFrame:
             "log_share": [log_shares[codes].sum() for codes in coded],
         }
         kept = {name: texts[name] for name in ("lane", "doc_id", "draw")}
-        lexicon = {"symbols": [symbols], "classes": [np.append(word_class, 0)[firsts]]}
-        tables = kept | recoded, {"lane": texts["lane"][:1], **lexicon}
-        return _stacked(_ENCODED, *map(pa.table, tables))
+        lexicon = {"lane": texts["lane"][:1], "symbols": [symbols]}
+        return _stacked(_ENCODED, pa.table(kept | recoded), pa.table(lexicon))
 
     bucket = f"crc32(word) % {_buckets_for(split.sparkSession, n_lanes)}"
-    asked = split.where("bucket IS NOT NULL").select("bucket", "lane", "word", "code")
-    known = extend(model.vocabulary, bucket=bucket).groupBy("bucket")
+    asked = split.where("bucket IS NOT NULL").select("bucket", "lane", "words")
+    known = extend(model.vocabulary.drop("word_class"), bucket=bucket).groupBy("bucket")
     answers = asked.groupBy("bucket").cogroup(known).applyInArrow(look_up, _FOUND)
     texts = split.where("bucket IS NULL").select("lane", "doc_id", "draw", "codes").groupBy("lane")
     return texts.cogroup(answers.groupBy("lane")).applyInArrow(encode, from_arrow_schema(_ENCODED))
@@ -277,13 +289,13 @@ class _Lane:
     """An encoded lane's ``texts`` as one ``stream``, and the ``network`` of its own symbols."""
 
     def __init__(self, rows: pa.Table, answers: pa.Table, totals: np.ndarray, seed: int):
-        own, classes = (pc.list_flatten(rows[name]).to_numpy() for name in ("symbols", "classes"))
+        own = pc.list_flatten(rows["symbols"]).to_numpy()
         layers = network.initial_weights(totals, seed).reshape(-1, parameters.WIDTH)
         self.symbols = np.append(_FIRST_LAYER_SYMBOL + np.arange(len(layers)), own)
         self.vectors = np.vstack([layers, network.initial_embeddings(own, seed)])
         self.vectors += parameters.fetched_vectors(self.symbols, answers)
         layers, embeddings = np.split(self.vectors, [len(layers)])
-        self.network = network.Network(layers.ravel(), embeddings, classes)
+        self.network = network.Network(layers.ravel(), embeddings, (own >> _HASH_BITS).astype("i2"))
 
         self.texts = rows.filter(rows["draw"].is_valid()).sort_by("draw")
         code_type = np.min_scalar_type(len(own))

@@ -77,7 +77,7 @@ def scored_word_by_word(model, text):
     learned = {row.symbol: np.frombuffer(row.vector, "<i2") / 1024 for row in rows}
     weights = network.initial_weights(model.totals, model.seed).reshape(-1, 16)
     weights = np.ravel([row + learned[n - 2**63] for n, row in enumerate(weights)]).reshape(-1, 32)
-    entries = [words.get(word, (0, 4095, 4095)) for word in text.split()]
+    entries = [words[word] for word in text.split()]
     symbols = np.array([2**63 - 1] * 2 + [symbol for _, symbol, _ in entries] + [2**63 - 1] * 2)
     changes = [learned.get(symbol, np.zeros(16)) for symbol in symbols]
     vectors, total = network.initial_embeddings(symbols, model.seed) + changes, 0
