@@ -6,6 +6,7 @@ import inspect
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -144,7 +145,8 @@ def _rollback(spark: SparkSession, args: Namespace) -> DataFrame:
 def _expire(spark: SparkSession, args: Namespace) -> DataFrame:
     """Expire old versions and unfinished loads, and list the folders that can then be deleted."""
     cleanup = StudyStore(spark, args.store).expire(args.keep)
-    return small_table(spark, zip(cleanup.left), "expired_folder string")
+    folders = [(folder, state) for state, own in asdict(cleanup).items() for folder in own]
+    return small_table(spark, folders, "expired_folder string, state string")
 
 
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -54,7 +54,7 @@ class BloomFilter:
 
 
 def sift_by_keys(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """All rows of ``table`` whose ``key`` is in ``wanted``, and perhaps a few others.
+    """All rows of ``table`` whose text or integer ``key`` is in ``wanted``, and maybe a few more.
 
     ``table`` is not shuffled. An exact join must follow, and ``wanted`` should be cheap to read
     again. Only if the keys are so many that they fill the largest filter is nothing dropped.
