@@ -6,7 +6,7 @@ import re
 from collections import defaultdict
 from dataclasses import dataclass
 from html import unescape
-from itertools import accumulate, chain
+from itertools import accumulate, chain, filterfalse
 from zlib import crc32
 
 # The elements of HTML that end a block, are headings, have no content, and never hold prose.
@@ -137,7 +137,7 @@ class _BlockReader:
     def _read_attributes(self, element: _Element, given: dict[str, str]) -> None:
         """A name of only furniture and layout words is a label, and any other with one a hint.
 
-        The id of an article's heading or section is at most a hint, being made from its title.
+        An article's own names and the ids of its sections are at most hints, being about topics.
         """
         classes = _MODIFIER.sub("", given.get("class", "")).split()
         others = [name for name in (given.get("id"), given.get("role")) if name]
@@ -150,6 +150,8 @@ class _BlockReader:
                 is_anchor = may_be_anchor and name == given.get("id") and name not in classes
                 is_hint = is_anchor or words - _FURNITURE_WORDS - _LAYOUT_WORDS
                 element.kind = min(element.kind, SUSPECT if is_hint else FURNITURE)
+        if element.tag == "article" and not element.about_comments:
+            element.kind = max(element.kind, SUSPECT)
 
         element.mute |= "hidden" in given or bool(_HIDING_STYLE.search(given.get("style", "")))
         if element.tag in _BLOCK_TAGS:
@@ -205,11 +207,7 @@ class _Layout:
         self._mark_furniture()
 
         headlines = self._visible("h1") or self._visible("h2")
-        article = max(
-            self._visible("article"),
-            key=lambda article: (any(map(article.holds, headlines)), self._size(article)),
-            default=None,
-        )
+        article = self._find_article()
         whole_page = _Element("", stop=len(self.kinds))
         frame = article or max(self._visible("main"), key=self._size, default=whole_page)
         just_before = (headline for headline in headlines if headline.stop == frame.first)
@@ -227,6 +225,15 @@ class _Layout:
         else:
             self._mark_core(is_framed=frame is not whole_page)
 
+    def _find_article(self) -> _Element | None:
+        """The largest with an h1, or else one with a third of the text. Others are teasers."""
+        titles = {edge for title in self._visible("h1") for edge in (title.first, title.stop)}
+        articles = self._visible("article")
+        titled = [own for own in articles if not titles.isdisjoint(range(own.first, own.stop))]
+        least = sum(self._plain_sizes().values()) / 3
+        sizable = [article for article in articles if self._size(article) >= least]
+        return max(titled or sizable, key=self._size, default=None)
+
     def _rings(self) -> list[int]:
         """How many of the elements around the headline each block is outside of."""
         steps = [0] * (len(self.kinds) + 1)
@@ -238,16 +245,21 @@ class _Layout:
         return list(accumulate(steps[:-1]))
 
     def _mark_furniture(self) -> None:
-        """A form or labelled element around the headline and most of the page is only a wrapper."""
-        labelled = [element for element in self._elements if element.kind == FURNITURE]
-        for element in labelled:
-            if not self._is_large(element):
-                self._mark(element, FURNITURE)
+        """What holds the main element, or the headline and most of the page, is only a wrapper."""
+        main = max(self._visible("main"), key=self._size, default=None)
+        labelled = [
+            element
+            for element in self._elements
+            if element.kind == FURNITURE and not (main and element.holds(main))
+        ]
+        titles = self._visible("h1")
+        for element in filterfalse(self._is_large, labelled):
+            self._mark(element, FURNITURE)
+        landmarks = list(titles)
+        if not (main or self._visible("h1")):
+            landmarks += (self._visible("article") or self._visible("h2"))[:1]
         for element in filter(self._is_large, labelled):
-            landmarks = [own for own in self._elements if own.tag in ("h1", "main")]
-            if not (element.about_comments or self._visible("h1") or self._visible("main")):
-                landmarks += (self._visible("article") or self._visible("h2"))[:1]
-            if not any(map(element.holds, landmarks)):
+            if not any(map(element.holds, titles if element.about_comments else landmarks)):
                 self._mark(element, FURNITURE)
 
     def _weigh_hints(self, frame: _Element, is_framed: bool) -> None:
@@ -261,7 +273,7 @@ class _Layout:
         ]
         for element in hinted:
             self._mark(element, SUSPECT)
-        plain = [block for block, kind in enumerate(self.kinds) if kind == UNMARKED]
+        plain = list(self._plain_sizes())
         body = plain[1:] if self._headline else plain
         for element in hinted if body else []:
             before, after = element.stop <= plain[0], element.first > plain[-1]
@@ -272,7 +284,7 @@ class _Layout:
                 self._mark(element, FURNITURE)
 
     def _mark_article(self, article: _Element) -> None:
-        """Articles inside the article, after its own text, are comments on it."""
+        """Articles inside it that follow its own text, and are not most of it, are comments."""
         nested = [
             element
             for element in self._visible("article")
@@ -287,15 +299,14 @@ class _Layout:
             self.kinds[self._headline.first] = HEADLINE
             own = [block for block in own if block >= self._headline.stop]
         for element in nested:
-            if own and own[0] < element.first:
+            if own and own[0] < element.first and 2 * self._size(element) < self._size(article):
                 self._mark(element, FURNITURE)
 
     def _mark_core(self, is_framed: bool) -> None:
         """The headline's own ring, if it has most of the text but not all; or else any frame."""
-        plain = [block for block, kind in enumerate(self.kinds) if kind == UNMARKED]
-        sizes = {block: self._ends[block + 1] - self._ends[block] for block in plain}
-        inner = [block for block in plain if not self.rings[block]]
-        stands_out = sum(sizes.values()) < 2 * sum(map(sizes.get, inner)) and inner != plain
+        plain = self._plain_sizes()
+        inner = {block: size for block, size in plain.items() if not self.rings[block]}
+        stands_out = sum(plain.values()) < 2 * sum(inner.values()) and inner != plain
         for block in inner if stands_out else plain if is_framed else []:
             self.kinds[block] = CORE
 
@@ -307,6 +318,10 @@ class _Layout:
         tagged = (element for element in self._elements if element.tag == tag)
         return [own for own in tagged if UNMARKED in self.kinds[own.first : own.stop]]
 
+    def _plain_sizes(self) -> dict[int, int]:
+        plain = (block for block, kind in enumerate(self.kinds) if kind == UNMARKED)
+        return {block: self._ends[block + 1] - self._ends[block] for block in plain}
+
     def _size(self, element: _Element) -> int:
         return self._ends[element.stop] - self._ends[element.first]
 

@@ -31,8 +31,8 @@ from cytotally.sources.scratch import as_compact_table, as_grouped_table
 
 _HOST = r"^(?:[^/?#]*//)?(?:[^/?#@]*@)?([^/?#:]*)"
 
-# Where no markup shows a page's main run, a word weighs one over its pages, but at least a quarter.
-_WEIGHTS = (12, 6, 4, 3)
+# Where no markup shows a page's main run, what a word weighs if one, two and more pages share it.
+_WEIGHTS = (4, 4, 3, 2, 1)
 
 # A page's vote on its host's template is split among its versions in so many whole parts.
 _VOTE = 1 << 12
@@ -77,9 +77,9 @@ def extract_main_text(
 
     A repeat has at least ``min_tokens`` words and block boundaries, and its pages are counted over
     the whole host. Pages that share their main run are versions of one story and count as one,
-    whatever their titles and however many they are. Two stories make a repeat, but inside an
-    article element ``min_quoting_pages`` are needed, since articles quote each other. The headline
-    and main run of an article element are never removed.
+    whatever their titles and however many they are. Two stories make a repeat. Since stories quote
+    each other, ``min_quoting_pages`` are needed inside an article element, or in a main run that
+    the markup sets apart. The headline and main run of an article element are never removed.
 
     Suffixes are sorted in parts of up to ``part_pages`` pages or about ``part_bytes`` of HTML.
     These sizes bound a task's memory and have no effect on the result. ``n_template_blocks`` counts
@@ -127,12 +127,12 @@ def _parse(pages: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch(keys.columns + blocks.columns, keys.schema.names + _BLOCKS.names)
 
 
-def main_run(blocks: Sequence[Block], min_tokens: int) -> tuple[int, int]:
+def main_run(blocks: Sequence[Block], min_tokens: int, min_quoting_pages: int) -> tuple[int, int]:
     """The path of a page's main run, and how many pages have a version of it.
 
     It is the heaviest path among the page's prose, within the core if the markup shows one. Its
-    level is the weighted median of its blocks' pages. A block on twice as many is no part of it,
-    and the most shared of the others tells the versions.
+    level is the weighted median of its blocks' pages. A block on twice as many, and in a core on
+    ``min_quoting_pages``, is no part of it. The most shared of the others tells the versions.
     """
     core = [block for block in blocks if block.kind >= CORE]
     plain = core or [block for block in blocks if block.kind == UNMARKED]
@@ -150,7 +150,8 @@ def main_run(blocks: Sequence[Block], min_tokens: int) -> tuple[int, int]:
     run = sorted((block for block in prose if block.path == path), key=lambda block: block.n_pages)
     so_far = zip(run, accumulate(map(weight, run)), strict=True)
     level = next(block.n_pages for block, reached in so_far if 2 * reached > total)
-    return path, max(block.n_pages for block in run if block.n_pages < 2 * level)
+    too_many = max(2 * level, min_quoting_pages if core else 0)
+    return path, max(block.n_pages for block in run if block.n_pages < too_many)
 
 
 def _lines(pages: pa.Table) -> tuple[pa.Array, np.ndarray]:
@@ -173,8 +174,8 @@ def _measure_blocks(
     n_pages = np.sort(owners * scale + sharing)[np.cumsum(n_words) - n_words // 2 - 1] % scale
 
     blocks = map(Block, *(column.tolist() for column in (paths, kinds, n_words, n_pages)))
-    sizes = np.bincount(rows, minlength=len(part)).tolist()
-    runs = np.array([main_run(list(islice(blocks, size)), min_tokens) for size in sizes])
+    pages = (list(islice(blocks, size)) for size in np.bincount(rows, minlength=len(part)))
+    runs = np.array([main_run(page, min_tokens, min_quoting_pages) for page in pages])
     main_paths, n_versions = runs[rows].T
     enough = np.where(kinds >= ARTICLE, min_quoting_pages, 2)
     is_covered = sharing >= (enough + n_versions - 1)[owners]

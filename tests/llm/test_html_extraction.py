@@ -46,7 +46,12 @@ SINGLE_PAGES = {
     "<div class=content-sidebar-wrap><h2>t</h2><p>story</p><aside>s</aside></div>": "t\nstory",
     "<nav>n</nav><div class=main-sidebar-wrap><h2>t</h2><p>story</p></div>": "t\nstory",
     "<p>x</p><div class=comments><h2>Comments</h2>a long comment</div>": "x",
-    "<article><h1>t</h1><p>x</p><article>an unlabelled comment</article></article>": "t\nx",
+    "<article><h1>t</h1><p>the story</p><article>a reply</article></article>": "t\nthe story",
+    "<article><h1>t</h1><p>by x</p><article>the story</article></article>": "t\nby x\nthe story",
+    "<div><h1>t</h1><p>the long story</p></div><p>see<article>more</article>": "t\nthe long story",
+    "<article class=social><h1>t</h1>x</article><div class=comments>a long comment</div>": "t\nx",
+    "<div class=sidebar-left><main>x</main></div><div class=comments>a long comment</div>": "x",
+    "<div class=ad>" * 20_000 + "deep": "",
     "<article><h1>t</h1><article>entry</article><article>entry 2</article>": "t\nentry\nentry 2",
     "<article><p>a longer story</p><div class=related-reading>see <a>that</a>": "a longer story",
     "<article><h1>t</h1><p>x</p><div class=vendor-comments>a long comment</div>": "t\nx",
@@ -200,6 +205,9 @@ def versioned_sites(spark):
             add(f"{name}-updated", frame, version)
         for version in (blocks, blocks + extra[:1], blocks[:2] + blocks[3:] + extra):
             add(f"{name}-rewritten", frame, version)
+        # Without any markup, shared text that is less than half of a page is taken for a template.
+        for version in (blocks, [*blocks, ("p", prose(rng, 80 if name == "bare" else 400))]):
+            add(f"{name}-grown", frame, version)
 
     template = f"<div class=t>{prose(rng, 15)}</div>{{story}}<div class=u>{prose(rng, 20)}</div>"
     for blocks in [story()] * 20 + [story() for _ in range(3)]:
@@ -213,7 +221,7 @@ def versioned_sites(spark):
     }
 
 
-@pytest.mark.parametrize("case", ["on-2", "on-7", "on-8", "on-50", "updated", "rewritten"])
+@pytest.mark.parametrize("case", ["on-2", "on-7", "on-8", "on-50", "updated", "rewritten", "grown"])
 @pytest.mark.parametrize("frame", ["article", "main", "div", "bare"])
 def test_all_versions_of_a_story_keep_it(versioned_sites, frame, case):
     expected, found = versioned_sites[f"{frame}-{case}"]
