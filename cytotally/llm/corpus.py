@@ -44,7 +44,8 @@ def key_within(*labels: str) -> str:
 
 def keyed(docs: DataFrame, key: str = DOC_KEY) -> DataFrame:
     """Each document as a ``doc_key`` and a struct ``row``, where no column name can clash."""
-    return docs.selectExpr(f"{key} AS doc_key", "struct(*) AS row")
+    # With the type that a stored key has, a join to such keys keeps the rows' partitioning.
+    return docs.selectExpr(f"cast({key} AS {DOC_KEY_TYPE}) AS doc_key", "struct(*) AS row")
 
 
 def one_per_key(rows: DataFrame) -> DataFrame:

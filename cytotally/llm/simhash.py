@@ -89,5 +89,4 @@ def drop_near_duplicates(docs: DataFrame, **options: int) -> DataFrame:
     Of rows that agree in id and text one stays, and it is the same in every run.
     """
     firsts = near_duplicate_groups(docs, **options).where("is_first").select("doc_key")
-    kept = keyed(docs).join(firsts, "doc_key", "left_semi")
-    return one_per_key(kept).select("row.*")
+    return one_per_key(keyed(docs)).join(firsts, "doc_key", "left_semi").select("row.*")

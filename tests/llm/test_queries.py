@@ -9,20 +9,27 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from xxhash import xxh64_hexdigest
 
 import corpus_pipeline
 from cytotally.llm import queries
 from cytotally.sources.scratch import as_table
 from cytotally.sources.tables import small_table, table_path
 from tests.llm.corpora import documents, prose
-from tests.support import rows_of
+from tests.support import nodes_of, rows_of
 
 QUERIES = [
     queries.page_texts,
     queries.repeated_passages,
+    queries.benchmark_overlap,
     queries.shard_placement,
+    queries.source_mix,
     queries.language_model_scores,
     queries.archived_pages,
+    queries.quality_verdicts,
+    queries.near_duplicates,
+    queries.secret_spans,
+    queries.importance_sample,
     corpus_pipeline.run,
 ]
 
@@ -70,6 +77,34 @@ def test_shard_placement_describes_every_document(spark, data_dir):
     assert found.where("shard NOT BETWEEN 0 AND 23 OR grown_shard NOT IN (shard, 24)").isEmpty()
 
 
+def test_near_duplicates_spell_fingerprints_in_sixteen_hex_digits(spark, tmp_path):
+    texts = [f"word {n}" for n in range(40)]
+    docs = documents(spark, [*enumerate(texts), (40, "WORD 7"), (41, None)])
+    docs.write.parquet(table_path(str(tmp_path), "documents"))
+    expected = [(n, xxh64_hexdigest(text.encode(), 42), n) for n, text in enumerate(texts)]
+    expected += [(40, *expected[7][1:]), (41, "0" * 16, 41)]
+    assert rows_of(queries.near_duplicates(spark, str(tmp_path))) == expected
+
+
+def test_source_mix_and_quality_verdicts_of_a_corpus_worked_out_by_hand(spark, tmp_path):
+    rng, sizes = random.Random(1), {"a": 100, "b": 800, None: 300}
+    rows = [(n, prose(rng, sizes[source]), "en", source) for n, source in enumerate(sizes)]
+    docs = documents(spark, [*rows, (3, None, "en", "b")])
+    docs.write.parquet(table_path(str(tmp_path), "documents"))
+    # Of 1,800 words, a and the null source reach twice their sizes, and b gets the rest.
+    assert [row[:5] for row in rows_of(queries.source_mix(spark, str(tmp_path)))] == [
+        (0, 100, 100, 200, 200),
+        (1, 800, 800, 1000, 1000),
+        (2, 300, 300, 600, 600),
+        (3, 0, 800, 1000, 0),
+    ]
+    verdicts = queries.quality_verdicts(spark, str(tmp_path))
+    assert rows_of(verdicts, "doc_id", "n_words", "base_failed", "kept") == [
+        *((n, size, False, True) for n, size in enumerate(sizes.values())),
+        (3, 0, True, False),
+    ]
+
+
 def test_chat_digests_equal_those_of_the_source(spark, data_dir):
     turns = queries.read(spark, data_dir, "conversations")
     rows, expected = sorted(stored(data_dir, "conversations")), []
@@ -115,6 +150,14 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir):
     assert docs.select("shard", "slot").distinct().count() == ids[4].total()
 
 
+@pytest.mark.parametrize("stage", [corpus_pipeline.deduplicate, corpus_pipeline.mix])
+def test_a_stage_moves_each_text_once(spark, data_dir, as_if_large, stage):
+    result = stage(spark, queries.read(spark, data_dir, "documents"), data_dir)
+    plan = result._jdf.queryExecution().executedPlan().initialPlan()
+    shuffles = (node for node in nodes_of(plan) if node.nodeName() == "Exchange")
+    assert sum("text:string" in node.schema().catalogString() for node in shuffles) == 1
+
+
 @pytest.mark.parametrize("query", QUERIES)
 def test_empty_tables_give_empty_results(spark, data_dir, tmp_path, query):
     for table in ("documents", "pages", "benchmark"):
