@@ -1,13 +1,14 @@
-"""What a model has learned, as a table of short vectors that is joined to the tasks that need them.
+"""What a model has learned, as a table of short vectors that may grow with the corpus.
 
-A lane of training or scoring asks for the rows of its own symbols and sends back changes to those
-alone. The table is never collected or broadcast, so it may grow with the corpus. Vectors are whole
-numbers, whose sums do not depend on the order of their terms; a row that is absent is all zeros.
+A lane of training or scoring needs the rows of its own symbols, and sends back changes to those
+alone. A table that passes a size check is broadcast; a larger one is joined to the lanes, and never
+collected. Vectors are whole numbers, whose sums do not depend on the order of their terms. A row
+that is absent is all zeros.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,16 +18,24 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession
 
 from cytotally.functions.sql import extend
 from cytotally.llm.bundles import bundled, unbundled
-from cytotally.llm.corpus import portions
 from cytotally.sources.scratch import as_compact_table
 from cytotally.sources.tables import small_table
 
 WIDTH = 16
 CHANGES = "bucket long, symbol array<long>, vector array<binary>"
 
+# A table of at most so many bytes is broadcast.
+BROADCAST_SETTING = "spark.cytotally.modelBroadcastBytes"
+_DEFAULT_BROADCAST_BYTES = 32 << 20
+
 _UNIT = np.float32(2.0**-10)
 _ROWS = "symbol long, vector binary"
+_REQUESTS = "bucket long, symbol array<long>, lane long"
+_ANSWERS = "lane long, symbol array<long>, vector array<binary>"
 _PACKED = pa.binary(2 * WIDTH)
+_ROW_BYTES = 12 + _PACKED.byte_width
+
+LaneWork = Callable[[pa.Table, np.ndarray, np.ndarray], pa.Table]
 
 
 @dataclass(frozen=True)
@@ -40,18 +49,37 @@ class ParameterTable:
         """A table in which every vector is zero."""
         return cls(small_table(spark, [], _ROWS))
 
-    def fetch(self, wanted: DataFrame, n_buckets: int) -> DataFrame:
-        """For rows of a ``lane`` and some ``symbols``, what ``fetched_vectors`` needs, by lane."""
-
-        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for lane in portions(batches, n_rows=1):
-                symbols = lane["symbols"].flatten().to_numpy()
-                requests = pa.table({"bucket": symbols % n_buckets, "symbol": symbols})
-                yield from bundled(requests, "bucket", lane=lane["lane"][0].as_py()).to_batches()
-
-        requests = wanted.mapInArrow(ask, "bucket long, symbol array<long>, lane long")
+    def map_lanes(
+        self, lanes: DataFrame, common: np.ndarray, work: LaneWork, schema: str, n_buckets: int
+    ) -> DataFrame:
+        """Call ``work`` with each ``lane``'s rows, its rising symbols, and a vector for each.
+
+        A lane's symbols are the ``common`` ones and those in its lists ``symbol``.
+        """
+
+        def symbols_of(rows: pa.Table) -> np.ndarray:
+            own = pc.list_flatten(rows["symbol"]).unique().to_numpy()
+            return np.sort(np.append(common, own))
+
+        def ask(rows: pa.Table) -> pa.Table:
+            symbols = symbols_of(rows)
+            requests = pa.table({"bucket": symbols % n_buckets, "symbol": symbols})
+            return bundled(requests, "bucket", lane=rows["lane"][0].as_py())
+
+        def run(rows: pa.Table, known: pa.Table) -> pa.Table:
+            symbols = symbols_of(rows)
+            vectors = _look_up(symbols, known).fill_null(bytes(_PACKED.byte_width))
+            return work(rows, symbols, _unpack(vectors) * _UNIT)
+
+        spark, by_lane = lanes.sparkSession, lanes.groupBy("lane")
+        limit = int(spark.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+        if self.rows.count() * _ROW_BYTES <= limit:
+            shared = spark.sparkContext.broadcast(self.rows.toArrow())
+            return by_lane.applyInArrow(lambda rows: run(rows, shared.value), schema)
+        requests = lanes.select("lane", "symbol").groupBy("lane").applyInArrow(ask, _REQUESTS)
         served = requests.groupBy("bucket").cogroup(self._by_bucket(n_buckets))
-        return served.applyInArrow(_answer, "lane long, symbol array<long>, vector array<binary>")
+        joined = by_lane.cogroup(served.applyInArrow(_answer, _ANSWERS).groupBy("lane"))
+        return joined.applyInArrow(lambda rows, answers: run(rows, unbundled(answers)), schema)
 
     def updated(self, changes: DataFrame, n_buckets: int) -> ParameterTable:
         """The table after each row has moved by the mean of the ``changes`` that lanes sent it."""
@@ -62,23 +90,20 @@ class ParameterTable:
         return extend(self.rows, bucket=f"pmod(symbol, {n_buckets})").groupBy("bucket")
 
 
-def fetched_vectors(symbols: np.ndarray, answers: pa.Table) -> np.ndarray:
-    """A row for each of a lane's rising ``symbols``, from its share of ``fetch``."""
-    found, vectors = unbundled(answers), np.zeros((len(symbols), WIDTH), np.float32)
-    vectors[symbols.searchsorted(found["symbol"].to_numpy())] = _unpack(found["vector"]) * _UNIT
-    return vectors
-
-
 def as_changes(symbols: np.ndarray, changes: np.ndarray, n_buckets: int) -> pa.Table:
     """A lane's ``changes`` to the rows of its ``symbols``, as ``updated`` takes them."""
     rows = {"bucket": symbols % n_buckets, "symbol": symbols, "vector": _pack(changes / _UNIT)}
     return bundled(pa.table(rows), "bucket")
 
 
+def _look_up(symbols: np.ndarray | pa.ChunkedArray, rows: pa.Table) -> pa.ChunkedArray:
+    return rows["vector"].take(pc.index_in(symbols, rows["symbol"].combine_chunks()))
+
+
 def _answer(requests: pa.Table, rows: pa.Table) -> pa.Table:
     asked = unbundled(requests.drop_columns("bucket"))
-    places = pc.index_in(asked["symbol"], rows["symbol"].combine_chunks())
-    return bundled(asked.append_column("vector", rows["vector"].take(places)).drop_null(), "lane")
+    answers = asked.append_column("vector", _look_up(asked["symbol"], rows))
+    return bundled(answers.drop_null(), "lane")
 
 
 def _apply_changes(bundles: pa.Table, rows: pa.Table) -> pa.Table:

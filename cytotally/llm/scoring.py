@@ -4,11 +4,10 @@ Every word is predicted from the words on both sides of it, and a document's sco
 those conditional log-probabilities (Besag, 1975; Salazar et al., "Masked Language Model Scoring",
 2020).
 
-The model is two tables that grow with the corpus, and are joined and never collected. One has the
-exact count of every distinct word. The other has the learned weights, among them an embedding for
-each word that is frequent enough to learn from. The network predicts a word's class: the most
-frequent words have one each, and the others share one per band of frequency, whose probability they
-divide by their counts.
+The model is two tables that grow with the corpus. One has the exact count of every distinct word.
+The other has the learned weights, among them an embedding for each word that is frequent enough to
+learn from. The network predicts a word's class: the most frequent words have one each, and the
+others share one per band of frequency, whose probability they divide by their counts.
 
 Documents are dealt into lanes by a hash of their id and text, and are encoded once per lane.
 """
@@ -16,22 +15,22 @@ Documents are dealt into lanes by a hash of their id and text, and are encoded o
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import partial
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from cytotally.functions.sql import aggregate, extend
-from cytotally.llm import parameter_table as parameters
 from cytotally.llm import window_network as network
 from cytotally.llm.bundles import bundled, unbundled
 from cytotally.llm.corpus import TEXT, most_frequent
-from cytotally.llm.parameter_table import ParameterTable
+from cytotally.llm.parameter_table import CHANGES, WIDTH, ParameterTable, as_changes
 from cytotally.session import shuffle_partitions
 from cytotally.sources.scratch import as_compact_table
 from cytotally.sources.tables import small_table
@@ -50,7 +49,6 @@ _LANE_WORDS, _BYTES_PER_WORD, _LANES_PER_BUCKET = 500_000, 6, 4
 _HASH_BITS = 51
 _EDGE_SYMBOL, _FIRST_LAYER_SYMBOL = 2**63 - 1, -(2**63)
 
-# A lane has a row for each text, and its words in bundles or its symbols in one row.
 _SPLIT = pa.schema(
     {
         "lane": pa.int64(),
@@ -62,16 +60,6 @@ _SPLIT = pa.schema(
         "n": pa.list_(pa.int32()),
     }
 )
-_ENCODED = pa.schema(
-    {
-        "lane": pa.int64(),
-        "doc_id": pa.int64(),
-        "draw": pa.int64(),
-        "codes": pa.binary(),
-        "log_share": pa.float64(),
-        "symbols": pa.list_(pa.int64()),
-    }
-)
 _FOUND = "lane long, bucket long, symbol array<long>, log_share array<float>"
 _SCORES = "doc_id long, n_words long, log_likelihood double"
 
@@ -135,8 +123,7 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     without words has a likelihood of 0 and no perplexity.
     """
     n_lanes = 1 + _estimate_words(docs) // _LANE_WORDS
-    encoded = _encode(_split_words(docs, n_lanes), n_lanes, model)
-    return _score(as_compact_table(encoded), n_lanes, model)
+    return _score(_encode(_split_words(docs, n_lanes), n_lanes, model), n_lanes, model)
 
 
 def score_corpus(docs: DataFrame, **training) -> DataFrame:
@@ -190,13 +177,7 @@ def _buckets_for(spark: SparkSession, n_lanes: int) -> int:
     return max(shuffle_partitions(spark), n_lanes // _LANES_PER_BUCKET)
 
 
-def _stacked(schema: pa.Schema, *tables: pa.Table) -> pa.Table:
-    """The rows of tables that each have some of the schema's columns."""
-    stacked = pa.concat_tables(tables, promote_options="default")
-    return stacked.select(schema.names).cast(schema)
-
-
-def _split_words(docs: DataFrame, n_lanes: int) -> DataFrame:
+def _split_words(docs: DataFrame, n_lanes: int, n_shares: int = 1) -> DataFrame:
     """Each lane's distinct ``words`` and their counts, by bucket, and its texts as ``codes``.
 
     A word's code is its place among the lane's words in that order.
@@ -220,15 +201,16 @@ def _split_words(docs: DataFrame, n_lanes: int) -> DataFrame:
         bundles = bundled(pa.table(entries), "bucket", lane=lane["lane"][0].as_py())
         places = np.argsort(pc.list_flatten(bundles["code"]).to_numpy()).astype(np.int32)
         texts = [text.tobytes() for text in np.split(places[codes], np.cumsum(sizes)[:-1])]
-        return _stacked(
-            _SPLIT,
+        both = [
             lane.drop_columns("text").append_column("codes", [texts]),
             bundles.append_column("words", pc.binary_join(bundles["word"], b" ")),
-        )
+        ]
+        return pa.concat_tables(both, promote_options="default").select(_SPLIT.names).cast(_SPLIT)
 
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", f"{TEXT} AS text")
     dealt = extend(extend(texts, draw="xxhash64(doc_id, text)"), lane=f"pmod(draw, {n_lanes})")
-    return as_compact_table(dealt.groupBy("lane").applyInArrow(split, from_arrow_schema(_SPLIT)))
+    lanes = dealt.groupBy("lane").applyInArrow(split, from_arrow_schema(_SPLIT))
+    return _shared_out(lanes, n_shares)
 
 
 def _words_in(bundles: pa.Table) -> pa.ListArray:
@@ -245,10 +227,10 @@ def _add_counts(split: DataFrame) -> DataFrame:
     return as_compact_table(bundles.groupBy("bucket").applyInArrow(add, "word binary, n long"))
 
 
-def _encode(split: DataFrame, n_lanes: int, model: MaskedModel) -> DataFrame:
-    """Each lane's rising ``symbols``, and its texts as places among those.
+def _encode(split: DataFrame, n_lanes: int, model: MaskedModel, n_shares: int = 1) -> DataFrame:
+    """Each lane's texts as codes, and by bucket the ``symbol`` and ``log_share`` of each code.
 
-    A text's ``log_share`` is what its words have of their classes' probabilities.
+    That share is what the word has of its class's probability.
     """
     totals = model.totals
 
@@ -262,53 +244,64 @@ def _encode(split: DataFrame, n_lanes: int, model: MaskedModel) -> DataFrame:
         columns = [bundles["lane"], bundles["bucket"], *lists]
         return pa.table(columns, ["lane", "bucket", "symbol", "log_share"])
 
-    def encode(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        words = unbundled(answers.sort_by("bucket"))
-        log_shares = words["log_share"].to_numpy().astype(np.float64)
-        with_edge = np.append(words["symbol"].to_numpy(), _EDGE_SYMBOL)
-        symbols, places = np.unique(with_edge, return_inverse=True)
-        places = places.astype(np.min_scalar_type(len(symbols)))
-        coded = [np.frombuffer(codes, np.int32) for codes in texts["codes"].to_pylist()]
-        recoded = {
-            "codes": [places[codes].tobytes() for codes in coded],
-            "log_share": [log_shares[codes].sum() for codes in coded],
-        }
-        kept = {name: texts[name] for name in ("lane", "doc_id", "draw")}
-        lexicon = {"lane": texts["lane"][:1], "symbols": [symbols]}
-        return _stacked(_ENCODED, pa.table(kept | recoded), pa.table(lexicon))
-
     bucket = f"crc32(word) % {_buckets_for(split.sparkSession, n_lanes)}"
     asked = split.where("bucket IS NOT NULL").select("bucket", "lane", "words")
     known = extend(model.vocabulary.drop("word_class"), bucket=bucket).groupBy("bucket")
-    answers = asked.groupBy("bucket").cogroup(known).applyInArrow(look_up, _FOUND)
-    texts = split.where("bucket IS NULL").select("lane", "doc_id", "draw", "codes").groupBy("lane")
-    return texts.cogroup(answers.groupBy("lane")).applyInArrow(encode, from_arrow_schema(_ENCODED))
+    found = asked.groupBy("bucket").cogroup(known).applyInArrow(look_up, _FOUND)
+    texts = split.where("bucket IS NULL").drop("words", "n")
+    return texts.unionByName(_shared_out(found, n_shares), allowMissingColumns=True)
+
+
+def _shared_out(lanes: DataFrame, n_shares: int) -> DataFrame:
+    return as_compact_table(extend(lanes, share=f"lane % {n_shares}"), folders_by=["share"])
 
 
 class _Lane:
-    """An encoded lane's ``texts`` as one ``stream``, and the ``network`` of its own symbols."""
-
-    def __init__(self, rows: pa.Table, answers: pa.Table, totals: np.ndarray, seed: int):
-        own = pc.list_flatten(rows["symbols"]).to_numpy()
-        layers = network.initial_weights(totals, seed).reshape(-1, parameters.WIDTH)
-        self.symbols = np.append(_FIRST_LAYER_SYMBOL + np.arange(len(layers)), own)
-        self.vectors = np.vstack([layers, network.initial_embeddings(own, seed)])
-        self.vectors += parameters.fetched_vectors(self.symbols, answers)
-        layers, embeddings = np.split(self.vectors, [len(layers)])
+    """An encoded lane's ``texts`` as one ``stream``, and the ``network`` of its own ``symbols``."""
+
+    def __init__(self, rows: pa.Table, symbols: np.ndarray, vectors: np.ndarray):
+        self.symbols, self.vectors = symbols, vectors
+        own = symbols[symbols >= 0]
+        layers, embeddings = np.split(vectors, [-len(own)])
         self.network = network.Network(layers.ravel(), embeddings, (own >> _HASH_BITS).astype("i2"))
 
+        words = unbundled(rows.select(["bucket", "symbol", "log_share"]).sort_by("bucket"))
+        places = own.searchsorted(words["symbol"].to_numpy()).astype(np.int32)
         self.texts = rows.filter(rows["draw"].is_valid()).sort_by("draw")
-        code_type = np.min_scalar_type(len(own))
-        coded = [np.frombuffer(codes, code_type) for codes in self.texts["codes"].to_pylist()]
-        self.n_words, self.stream = np.array([*map(len, coded)]), network.as_stream(coded)
-
-
-def _with_weights(lanes: DataFrame, n_buckets: int, model: MaskedModel) -> PandasCogroupedOps:
-    """Each lane's rows beside the learned rows of the shared layers and of its symbols."""
-    n_layer_rows = len(network.initial_weights(model.totals, model.seed)) // parameters.WIDTH
-    layers = f"sequence({_FIRST_LAYER_SYMBOL}L, {_FIRST_LAYER_SYMBOL + n_layer_rows - 1}L)"
-    wanted = lanes.where("draw IS NULL").selectExpr("lane", f"{layers} || symbols AS symbols")
-    return lanes.groupBy("lane").cogroup(model.learned.fetch(wanted, n_buckets).groupBy("lane"))
+        self.coded = [np.frombuffer(codes, np.int32) for codes in self.texts["codes"].to_pylist()]
+        self.log_shares = words["log_share"].to_numpy()
+        self.stream = network.as_stream(places[codes] for codes in self.coded)
+
+    def train(self, rate: float, n_buckets: int) -> pa.Table:
+        before = self.vectors.copy()
+        self.network.train(self.stream, rate)
+        return as_changes(self.symbols, self.vectors - before, n_buckets)
+
+    def score(self) -> pa.Table:
+        n_words = np.array([*map(len, self.coded)])
+        scores = self.network.log_probabilities(self.stream)[self.stream != network.EDGE]
+        scores += self.log_shares[np.concatenate(self.coded)]
+        sums = np.bincount(np.repeat(np.arange(len(n_words)), n_words), scores, len(n_words))
+        columns = [self.texts["doc_id"], n_words, sums.astype(np.float64)]
+        return pa.table(columns, ["doc_id", "n_words", "log_likelihood"])
+
+
+def _map_lanes(
+    lanes: DataFrame,
+    model: MaskedModel,
+    work: Callable[[_Lane], pa.Table],
+    schema: str,
+    n_buckets: int,
+) -> DataFrame:
+    """Call ``work`` on each encoded lane, with the model's present weights."""
+    seed, layers = model.seed, network.initial_weights(model.totals, model.seed).reshape(-1, WIDTH)
+
+    def run(rows: pa.Table, symbols: np.ndarray, learned: np.ndarray) -> pa.Table:
+        embeddings = network.initial_embeddings(symbols[len(layers) :], seed)
+        return work(_Lane(rows, symbols, np.vstack([layers, embeddings]) + learned))
+
+    common = np.append(_FIRST_LAYER_SYMBOL + np.arange(len(layers)), _EDGE_SYMBOL)
+    return model.learned.map_lanes(lanes, common, run, schema, n_buckets)
 
 
 def _train(docs: DataFrame, training: Training) -> tuple[MaskedModel, DataFrame, int]:
@@ -317,42 +310,21 @@ def _train(docs: DataFrame, training: Training) -> tuple[MaskedModel, DataFrame,
     merges = training.merges or merges_for(n_words, training.lane_words)
     n_parallel = 1 + n_words // (merges * training.lane_words)
     n_lanes, n_steps = merges * n_parallel, training.epochs * merges
+    n_buckets = _buckets_for(docs.sparkSession, n_parallel)
 
-    split = _split_words(docs, n_lanes)
+    split = _split_words(docs, n_lanes, merges)
     model = frequency_model(_add_counts(split), training.seed, training.min_count)
-    shared_out = extend(_encode(split, n_lanes, model), share=f"lane % {merges}")
-    encoded = as_compact_table(shared_out, folders_by=["share"])
+    encoded = _encode(split, n_lanes, model, merges)
     for step in range(n_steps):
         lanes = encoded.where(f"share = {step % merges}")
         rate = training.learning_rate * (1 - step / n_steps)
-        model = _train_lanes(lanes, _buckets_for(docs.sparkSession, n_parallel), model, rate)
+        train = partial(_Lane.train, rate=rate, n_buckets=n_buckets)
+        changes = _map_lanes(lanes, model, train, CHANGES, n_buckets)
+        model = replace(model, learned=model.learned.updated(changes, n_buckets))
     return model, encoded, n_lanes
 
 
-def _train_lanes(lanes: DataFrame, n_buckets: int, model: MaskedModel, rate: float) -> MaskedModel:
-    totals, seed = model.totals, model.seed
-
-    def train(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        lane = _Lane(rows, answers, totals, seed)
-        before = lane.vectors.copy()
-        lane.network.train(lane.stream, rate)
-        return parameters.as_changes(lane.symbols, lane.vectors - before, n_buckets)
-
-    changes = _with_weights(lanes, n_buckets, model).applyInArrow(train, parameters.CHANGES)
-    return replace(model, learned=model.learned.updated(changes, n_buckets))
-
-
 def _score(encoded: DataFrame, n_lanes: int, model: MaskedModel) -> DataFrame:
-    totals, seed = model.totals, model.seed
-
-    def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        lane = _Lane(rows, answers, totals, seed)
-        scores = lane.network.log_probabilities(lane.stream)[lane.stream != network.EDGE]
-        owners = np.repeat(np.arange(len(lane.texts)), lane.n_words)
-        sums = np.bincount(owners, scores, len(lane.texts)) + lane.texts["log_share"].to_numpy()
-        columns = {"doc_id": lane.texts["doc_id"], "n_words": lane.n_words, "log_likelihood": sums}
-        return pa.table(columns)
-
-    lanes = _with_weights(encoded, _buckets_for(encoded.sparkSession, n_lanes), model)
-    perplexity = "exp(try_divide(-log_likelihood, n_words))"
-    return extend(lanes.applyInArrow(score, _SCORES), pseudo_perplexity=perplexity)
+    n_buckets = _buckets_for(encoded.sparkSession, n_lanes)
+    scores = _map_lanes(encoded, model, _Lane.score, _SCORES, n_buckets)
+    return extend(scores, pseudo_perplexity="exp(try_divide(-log_likelihood, n_words))")

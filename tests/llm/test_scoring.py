@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from cytotally.llm import window_network as network
+from cytotally.llm.parameter_table import BROADCAST_SETTING
 from cytotally.llm.scoring import (
     count_words,
     frequency_model,
@@ -16,7 +17,7 @@ from cytotally.llm.scoring import (
     train_model,
 )
 from tests.llm.corpora import documents
-from tests.support import rows_of
+from tests.support import rows_of, settings
 
 
 def random_network(n_classes=network.N_CLASSES, scale=0.3, seed=0):
@@ -91,13 +92,14 @@ def scored_word_by_word(model, text):
     return total
 
 
-def test_scores_equal_the_definition_word_by_word(spark, as_if_large):
+def test_scores_from_joined_weights_equal_the_definition_word_by_word(spark, as_if_large):
     rng = random.Random(2)
     rare = [" ".join(f"r{n}-{place}" for place in range(500)) for n in range(10)]
     texts = rare + [" ".join(chained(rng, 300)) for _ in range(20)]
     docs, options = documents(spark, enumerate(texts)), {"merges": 2, "lane_words": 2_000}
     model = train_model(docs, **options)
-    found = dict(rows_of(score_corpus(docs, **options), "doc_id", "log_likelihood"))
+    with settings(spark, {BROADCAST_SETTING: "-1"}):
+        found = dict(rows_of(score_corpus(docs, **options), "doc_id", "log_likelihood"))
     for doc_id in (0, 15):
         assert found[doc_id] == pytest.approx(scored_word_by_word(model, texts[doc_id]), rel=1e-5)
 
@@ -130,6 +132,11 @@ def test_odd_rows_are_scored_whole_and_partitions_do_not_matter(spark):
     assert found[5][3] == pytest.approx(np.exp(-found[5][2] / 30_000))
 
 
+def test_a_corpus_without_words_has_likelihoods_of_zero(spark):
+    found = score_corpus(documents(spark, [(1, None), (2, " ")]), merges=1)
+    assert rows_of(found) == [(1, 0, 0, None), (2, 0, 0, None)]
+
+
 def test_no_word_takes_the_count_of_another(spark):
     counts = {f"w{n}": n % 4 for n in range(20_000)}
     docs = documents(spark, [(0, " ".join(f"{word} " * n for word, n in counts.items()))])
