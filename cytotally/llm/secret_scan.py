@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from cytotally.functions.sql import aggregate, extend
-from cytotally.llm.corpus import sized_portions, with_new_text
+from cytotally.llm.corpus import most_frequent, sized_portions, with_new_text
 from cytotally.llm.guess_cost import LONGEST, SHORTEST, Guesser
+from cytotally.sources.scratch import as_table
 
 # Each shape with the least length of its secret, which is the group in the pattern.
 _SHAPES = {
@@ -108,7 +109,7 @@ def common_words(docs: DataFrame, n_words: int = 30_000, min_count: int = 3) ->
 
     counted = docs.select("text").mapInArrow(count, "word string, n long")
     totals = aggregate(counted, ["word"], n="sum(n)").where(f"n >= {min_count}")
-    return [row.word for row in totals.orderBy(F.desc("n"), "word").take(n_words)]
+    return [row.word for row in most_frequent(as_table(totals), n_words)]
 
 
 def _spans(docs: DataFrame, min_guesses: float, words: Sequence[str] | None) -> Column:
