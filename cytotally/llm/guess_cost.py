@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import chain
 from typing import NamedTuple
@@ -76,8 +77,12 @@ class Guesser:
     """An attacker who tries the common passwords first, and then ``words`` in their order."""
 
     def __init__(self, words: Iterable[str] = ()):
-        ranked = enumerate(dict.fromkeys(chain(COMMON_WORDS, words)), start=1)
-        self._word_bits = {word: math.log2(rank) for rank, word in ranked}
+        self._word_bits, self._word_sizes = {}, defaultdict(set)
+        for rank, word in enumerate(dict.fromkeys(chain(COMMON_WORDS, words)), start=1):
+            for backwards, spelling in enumerate((word, word[::-1])):
+                known = self._word_bits.get(spelling, math.inf)
+                self._word_bits[spelling] = min(known, math.log2(rank) + backwards)
+                self._word_sizes[spelling[:SHORTEST]].add(len(spelling))
 
     def bits(self, password: str) -> float:
         """The binary logarithm of the number of guesses; 0 for the empty password."""
@@ -92,7 +97,8 @@ class Guesser:
         for at, character in enumerate(password):
             if costs[at] < costs[forced.start] + forced.bits:
                 forced = Piece(at, at, forced.kind, 0.0)
-            forced = forced._replace(stop=at + 1, bits=forced.bits + character_bits(character))
+            bits = forced.bits + character_bits(character)
+            forced = Piece(forced.start, at + 1, forced.kind, bits)
             patterns = chain(
                 self._words(password, at),
                 _dates(password, at),
@@ -114,17 +120,16 @@ class Guesser:
         typed = password[start : start + LONGEST]
         lower = typed.translate(_LOWER_CASE)
         plain = lower.translate(_LOOK_ALIKES)
-        for size in range(SHORTEST, len(plain) + 1):
-            for backwards, word in enumerate((plain[:size], plain[size - 1 :: -1])):
-                if word in self._word_bits:
-                    capitals = sum(map(str.__ne__, typed[:size], lower))
-                    disguise = min(capitals, 1 + size - capitals)
-                    disguise += sum(map(str.__ne__, lower[:size], plain)) + backwards
-                    yield Piece(start, start + size, "word", self._word_bits[word] + disguise)
+        for size in self._word_sizes.get(plain[:SHORTEST], ()):
+            if SHORTEST <= size <= len(plain) and (word := plain[:size]) in self._word_bits:
+                capitals = sum(map(str.__ne__, typed[:size], lower))
+                disguise = min(capitals, 1 + size - capitals) + sum(map(str.__ne__, lower, word))
+                yield Piece(start, start + size, "word", self._word_bits[word] + disguise)
 
     def _repeats(self, password: str, start: int, ends: list[int]) -> Iterator[Piece]:
         """A repeat costs its unit and its count. ``ends`` remembers how far each period holds."""
-        for period in range(1, min(LONGEST, (len(password) - start) // 2) + 1):
+        ahead, period = password[start : start + LONGEST + 1], 0
+        while (period := ahead.find(ahead[0], period + 1)) > 0:
             end = max(ends[period], start + period)
             while end < len(password) and password[end] == password[end - period]:
                 end += 1
@@ -139,6 +144,8 @@ class Guesser:
 
 def _dates(password: str, start: int) -> Iterator[Piece]:
     """A date costs its year, its day in the year and any separator."""
+    if not password[start].isdigit():
+        return
     for stop in range(start + 4, min(start + 10, len(password)) + 1, 2):
         if date := _DATE.fullmatch(password, start, stop):
             n_days = 1 if stop - start == 4 else 365

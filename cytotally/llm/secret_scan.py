@@ -107,7 +107,8 @@ def common_words(docs: DataFrame, n_words: int = 30_000, min_count: int = 3) ->
             sizes = pc.utf8_length(counts["word"]).to_numpy()
             yield counts.filter((sizes >= SHORTEST) & (sizes <= LONGEST))
 
-    counted = docs.select("text").mapInArrow(count, "word string, n long")
+    texts = docs.select(F.make_valid_utf8("text").alias("text"))
+    counted = texts.mapInArrow(count, "word string, n long")
     totals = aggregate(counted, ["word"], n="sum(n)").where(f"n >= {min_count}")
     return [row.word for row in most_frequent(as_table(totals), n_words)]
 
@@ -129,7 +130,7 @@ def _spans(docs: DataFrame, min_guesses: float, words: Sequence[str] | None) ->
             ]
             yield pa.array(found, _SPANS)
 
-    return F.arrow_udf(scan, from_arrow_type(_SPANS))("text")
+    return F.arrow_udf(scan, from_arrow_type(_SPANS))(F.make_valid_utf8("text"))
 
 
 def scan_text(text: str, guesser: Guesser, min_bits: float) -> list[tuple[str, int, int, float]]:

@@ -135,6 +135,12 @@ def test_the_corpus_teaches_words_but_not_its_passwords(spark):
     assert find_secrets(docs, words=[]).where("doc_id = 9").first().spans
 
 
+def test_a_byte_that_is_not_utf8_counts_as_one_character(spark):
+    # The text is deliberately corrupted.
+    docs = spark.range(1).selectExpr("id AS doc_id", f"string(x'FF') || ' {HEX}' AS text")
+    assert [span[:3] for span in find_secrets(docs).first().spans] == [("hex", 2, 34)]
+
+
 def test_redaction_masks_overlapping_secrets_once_and_leaves_the_rest(spark):
     texts = {
         f"é token='x{HEX}y' and {ACCESS}": "é token='[SECRET]' and [SECRET]",
