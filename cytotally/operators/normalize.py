@@ -16,7 +16,7 @@ from cytotally.functions.fields import is_missing
 from cytotally.functions.sql import aggregate, extend, listed, literal, quoted, stack, varies
 from cytotally.operators.frequencies import sample_totals, with_attributes
 from cytotally.operators.ordering import first_by, mark_first, with_position
-from cytotally.operators.skew import join_summary, join_table, measured
+from cytotally.operators.skew import fits_broadcast, join_summary, join_table, measured
 from cytotally.operators.validation import (
     as_spelled,
     invalid_rows,
@@ -160,17 +160,20 @@ class Screening:
     quarantine: DataFrame
 
 
-def screen(sheet: DataFrame, populations: Sequence[str] = POPULATIONS) -> Screening:
+def screen(
+    sheet: DataFrame, populations: Sequence[str] = POPULATIONS, n_buckets: int = 0
+) -> Screening:
     """Divide a sheet whose ``row_id`` is unique, with one shuffle of its valid rows by sample.
 
-    The invalid rows need no shuffle, and are filtered out while that one runs.
+    The invalid rows need no shuffle, and are filtered out while that one runs. With ``n_buckets``,
+    each partition of the loadable rows holds one bucket's samples, which a checkpoint preserves.
     """
     valid = valid_rows_with_spelling(sheet, populations)
     named = sheet.where(f"NOT {is_missing('sample')}")
     marked, invalid = run_together(
         sheet.sparkSession,
         [
-            lambda: checkpoint(mark_first(valid, ["sample"], "row_id", keys_from=named)),
+            lambda: checkpoint(mark_first(valid, ["sample"], "row_id", named, n_buckets)),
             lambda: checkpoint(invalid_rows(sheet, populations)),
         ],
     )
@@ -180,6 +183,8 @@ def screen(sheet: DataFrame, populations: Sequence[str] = POPULATIONS) -> Screen
     rows, conflicts = (
         join_table(firsts, torn, ["subject"], "sample", how) for how in ("left_anti", "left_semi")
     )
+    if n_buckets and not fits_broadcast(torn):
+        rows = rows.repartition(n_buckets, "sample")
     reasons = {
         "invalid": invalid,
         "duplicate": as_spelled(marked.where("NOT is_first")),

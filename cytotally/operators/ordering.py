@@ -25,21 +25,25 @@ def first_by(rows: DataFrame, keys: Sequence[str], order: str, n: int = 1) -> Da
     return ranked.where(f"turn <= {n}").drop("turn")
 
 
-def mark_first(rows: DataFrame, keys: Sequence[str], order: str, keys_from: DataFrame) -> DataFrame:
+def mark_first(
+    rows: DataFrame, keys: Sequence[str], order: str, keys_from: DataFrame, n_parts: int = 0
+) -> DataFrame:
     """Add ``is_first``: whether a row has the lowest value of the unique ``order`` for its key.
 
-    Rows are shuffled once, except those of hot keys, which stay where they are and are compared
-    with their key's minimum. Hot keys, of which there are at most a thousand, are looked for in
-    ``keys_from``.
+    Rows are shuffled once, into ``n_parts`` partitions if that is given. Those of hot keys stay
+    where they are and are compared with their key's minimum. Hot keys, of which there are at most a
+    thousand, are looked for in ``keys_from``.
     """
     is_hot = hot_key_test(keys_from, keys)
-    ranked = f"row_number() {over(keys, order)} = 1"
+    others = rows if is_hot is None else rows.where(f"NOT {is_hot}")
+    dealt = others.repartition(n_parts, *keys) if n_parts else others
+    ranked = extend(dealt, is_first=f"row_number() {over(keys, order)} = 1")
     if is_hot is None:
-        return extend(rows, is_first=ranked)
+        return ranked
     hot = rows.where(is_hot)
     lowest = F.broadcast(aggregate(hot, keys, lowest=f"min({order})"))
     compared = extend(hot.join(lowest, list(keys)), is_first=f"{order} = lowest").drop("lowest")
-    return extend(rows.where(f"NOT {is_hot}"), is_first=ranked).unionByName(compared)
+    return ranked.unionByName(compared)
 
 
 def in_sorted_blocks(

@@ -182,15 +182,15 @@ class Draft:
         self.figures: Figures = {}
 
     def deal(self, rows: DataFrame, sample: str) -> DataFrame:
-        """Rows in the partitions of this version's buckets, by their column ``sample``.
-
-        Tables that are made of such rows are written without another shuffle.
-        """
+        """Rows in the partitions of this version's buckets, by their column ``sample``."""
         return Buckets(sample, self.n_buckets).deal(rows) if self.n_buckets else rows
 
-    def write(self, tables: Mapping[str, DataFrame]) -> None:
-        """Write tables of the study, or companions such as its quarantine."""
-        writes = [partial(self._write_table, name, rows) for name, rows in tables.items()]
+    def write(self, tables: Mapping[str, DataFrame], dealt: bool = False) -> None:
+        """Write tables of the study, or companions such as its quarantine.
+
+        Samples and counts are shuffled to their buckets, unless their rows are ``dealt`` already.
+        """
+        writes = [partial(self._write_table, name, rows, dealt) for name, rows in tables.items()]
         run_together(self.store.spark, writes)
 
     def set_aside(self, rows: DataFrame) -> None:
@@ -208,12 +208,12 @@ class Draft:
         filesystem.write_text(spark, f"{self.folder}/{_SUMMARY}", json.dumps(summary, indent=2))
         return self.store._publish(self.version)
 
-    def _write_table(self, name: str, rows: DataFrame) -> None:
+    def _write_table(self, name: str, rows: DataFrame, dealt: bool) -> None:
         in_buckets = self.n_buckets and name in _BY_SAMPLE
         observation, path = Observation(), table_path(self.folder, name)
         measures = (F.expr(value).alias(figure) for figure, value in _measures(name, rows).items())
-        dealt = self.deal(rows, "sample_id") if in_buckets else rows
-        writer = dealt.observe(observation, *measures).write.options(**_FILE_SIZES)
+        placed = self.deal(rows, "sample_id") if in_buckets and not dealt else rows
+        writer = placed.observe(observation, *measures).write.options(**_FILE_SIZES)
         if in_buckets:
             Buckets("sample_id", self.n_buckets).save(self.store.spark, writer, path)
         else:

@@ -46,7 +46,7 @@ class Versions:
     def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
         self.spark = spark
         self.root = root
-        self._base = f"{root}/{prefix}"
+        self._base = f"{root.rstrip('/')}/{prefix}"
 
     def begin(self) -> str:
         """The name of a new version, whose folder no reader knows yet."""

@@ -8,11 +8,12 @@ import pytest
 
 from cytotally import StoreNotLoaded, VersionExpired
 from cytotally.cli import main
-from cytotally.jobs.load import ensure_loaded
+from cytotally.jobs.load import ensure_loaded, load_with_quarantine
 from cytotally.operators.audits import orphans
 from cytotally.operators.frequencies import sample_counts, sample_totals
 from cytotally.sources.store import StudyStore, open_study
 from cytotally.sources.versions import Cleanup, Versions
+from tests.builders import sheet_of, sheet_row
 from tests.support import nodes_of, rows_of
 
 
@@ -114,6 +115,16 @@ def test_stored_counts_are_grouped_and_joined_without_a_shuffle(
     assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
 
 
+@pytest.mark.parametrize("large", [False, True])
+def test_a_load_writes_one_file_per_bucket(spark, tmp_path, request, large):
+    if large:
+        request.getfixturevalue("as_if_large")
+    rows = [*map(sheet_row, range(60)), sheet_row(60, subject="subject0", sex="F")]
+    store = StudyStore(spark, str(tmp_path), buckets=3)
+    load_with_quarantine(sheet_of(spark, rows).repartition(5), store)
+    assert [len(parts_of(store, table)) for table in ("samples", "cell_counts")] == [3, 3]
+
+
 def test_a_damaged_summary_costs_only_the_buckets(store, eight_buckets):
     (Path(store.folder_of(store.versions()[-1])) / "summary.json").write_text("{")
     assert rows_of(store.read().cell_counts) == rows_of(eight_buckets.read().cell_counts)
