@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from cytotally.functions.sql import aggregate, quoted
 from cytotally.llm.spectral import EPSILON, eigenpairs
+from cytotally.sources.scratch import as_table
 
 # The covariance of so many dimensions takes 128 MB.
 MAX_DIMENSIONS = 4096
@@ -67,7 +68,7 @@ class Whitener:
 
     def identity_error(self, rows: DataFrame, column: str) -> float:
         """Whiten ``rows``, and measure how far any entry of their covariance is from identity."""
-        whitened = self.apply(rows.select(quoted(column)), column)
+        whitened = as_table(self.apply(rows, column).select("whitened"))
         covariance = measure_moments(whitened, "whitened").covariance
         return float(np.abs(covariance - np.eye(len(covariance))).max(initial=0))
 

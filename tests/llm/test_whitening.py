@@ -95,3 +95,14 @@ def test_unusable_vectors_stay_as_null_and_flat_directions_are_left_out(spark):
 def test_without_two_different_vectors_there_is_no_component(spark, tmp_path, vectors):
     embeddings(spark, enumerate(vectors)).write.parquet(table_path(str(tmp_path), "embeddings"))
     assert queries.whitened_embeddings(spark, str(tmp_path)).collect() == []
+
+
+def test_a_deviation_beyond_a_long_and_a_vector_of_another_length_give_nulls(spark, tmp_path):
+    rows = enumerate([[3e38, 0.0], [-3e38, 0.0], [1.0]])
+    embeddings(spark, rows).write.parquet(table_path(str(tmp_path), "embeddings"))
+    found = queries.whitened_embeddings(spark, str(tmp_path))
+    assert rows_of(found, "vec_id", "deviation", "whitened") == [
+        (0, None, 1),
+        (1, None, -1),
+        (2, None, None),
+    ]
