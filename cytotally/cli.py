@@ -24,6 +24,7 @@ from cytotally.schema import POPULATIONS, Study, sheet_fields
 from cytotally.session import start_session
 from cytotally.sources.csv_files import read_sheet, write_csv
 from cytotally.sources.csv_records import CsvFiles
+from cytotally.sources.lines import require_ascii_superset
 from cytotally.sources.store import StudyStore, open_study
 from cytotally.sources.tables import small_table, stream_table
 from cytotally.streaming.alerts import OutlierAlerts, SubjectConflicts
@@ -57,6 +58,10 @@ _ARGUMENTS = {
     "samples": {"nargs": "*", "help": "sample ids; without any, all samples"},
     "--populations": {"nargs": "+", "default": POPULATIONS, "help": "the columns with counts"},
     "--order-by": {"help": "a column of unique numbers that gives the order of the rows"},
+    "--fallback-encoding": {
+        "type": require_ascii_superset,
+        "help": "how to read files that are not UTF-8, such as cp1252; else they are refused",
+    },
     "--quarantine": {"action": "store_true", "help": "set faulty rows aside and load the rest"},
     "--if-empty": {"action": "store_true", "help": "leave a store that is whole and has counts"},
     "--allow-empty": {"action": "store_true", "help": "let a load without samples replace a study"},
@@ -74,7 +79,7 @@ def _load(spark: SparkSession, args: Namespace) -> DataFrame:
     """Validate CSV sheets and store them as a study, in place of the previous one."""
     store = StudyStore(spark, args.store, buckets=args.buckets)
     limits = Limits(args.max_set_aside, args.max_shrinkage, args.allow_empty)
-    read = partial(CsvFiles, spark, args.sheets)
+    read = partial(CsvFiles, spark, args.sheets, args.fallback_encoding)
 
     def load(files: CsvFiles, into: StudyStore) -> Study:
         study = load_csv(files, into, args.populations, args.quarantine, args.order_by, limits)
@@ -98,7 +103,8 @@ def _load_files(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _merge(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge new and corrected samples into the stored study."""
-    sheet = read_sheet(spark, args.sheets, sheet_fields(args.populations), args.order_by)
+    fields = sheet_fields(args.populations)
+    sheet = read_sheet(spark, args.sheets, fields, args.order_by, args.fallback_encoding)
     actions = merge_sheet(sheet, StudyStore(spark, args.store), args.populations)
     return actions.groupBy("action").count()
 
@@ -167,9 +173,9 @@ def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
     return job.result()
 
 
+_SHEET_OPTIONS = ("--populations", "--order-by", "--fallback-encoding")
 _LOAD_OPTIONS = (
-    "--populations",
-    "--order-by",
+    *_SHEET_OPTIONS,
     "--quarantine",
     "--if-empty",
     "--allow-empty",
@@ -181,7 +187,7 @@ _COMMANDS = {
     "load": (_load, "sheets", "store", *_LOAD_OPTIONS),
     "report": (_report, "store", "output", "--populations"),
     "run": (_run, "sheets", "store", "output", *_LOAD_OPTIONS),
-    "merge": (_merge, "sheets", "store", "--populations", "--order-by"),
+    "merge": (_merge, "sheets", "store", *_SHEET_OPTIONS),
     "load-files": (_load_files, "sheets", "store", "--populations"),
     "frequencies": (_frequencies, "store", "samples"),
     "verify": (_verify, "store", "--lengths-only"),

@@ -1,8 +1,8 @@
 """All lines of all files under a path, with proof that no file was passed over.
 
 Spark's text reader reads what it can. The files that it gave lines for are then held against a
-listing of their own, and the others are read in blocks of bytes: those whose names Spark hides, and
-large ones whose lines end in a bare CR, which it would take for a single line.
+listing of their own, and the others are read in blocks of bytes: those whose names Spark hides,
+large ones whose lines end in a bare CR, which it would take for a single line, and compressed ones.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from cytotally.functions.sql import aggregate, extend, literal, one_of
+from cytotally.operators.skew import join_table
+from cytotally.sources import compressed
 from cytotally.sources.listing import list_files, locate, tasks_reach
 from cytotally.sources.scratch import as_table
 
@@ -30,6 +32,11 @@ _DEFAULT_BLOCK_BYTES = 4 << 20
 _LOOK_AHEAD_BYTES = 64 << 10
 _LINE = r"(?!\z)[^\r\n]*+\r?\n?"
 _PIECE = "uri string, file_size bigint, file_block bigint, piece binary"
+_UNKNOWN_SIZE = -1
+
+_SUFFIX = "lower(substring_index({}, '.', -1))"
+_IS_COMPRESSED = one_of(_SUFFIX.format("file_name"), compressed.SUFFIXES)
+_IS_UNSPLITTABLE = one_of(_SUFFIX.format("uri"), compressed.UNSPLITTABLE)
 
 
 @dataclass(frozen=True)
@@ -46,15 +53,21 @@ class Lines:
     files: DataFrame
 
 
-def read_lines(spark: SparkSession, path: str) -> Lines:
-    """Read a file, folder or glob once, into a table; ``FileNotFoundError`` without files."""
+def read_lines(spark: SparkSession, path: str, fallback_encoding: str | None = None) -> Lines:
+    """Read a file, folder or glob once, into a table; ``FileNotFoundError`` without files.
+
+    Files that are not UTF-8 are read again in any ``fallback_encoding``, which must extend ASCII.
+    One that also has sound UTF-8 lines beyond ASCII is damaged or mixed, and so stays garbled.
+    """
+    if fallback_encoding:
+        require_ascii_superset(fallback_encoding)
     listed = list_files(spark, path)
     if (first := listed.first()) is None:
         raise FileNotFoundError(f"No sheet was found at {path}.")
     reachable = tasks_reach(first.file_name)
     block_bytes = int(spark.conf.get(BLOCK_SETTING, str(_DEFAULT_BLOCK_BYTES)))
 
-    large = listed.where(f"{reachable} AND n_bytes > {block_bytes}")
+    large = listed.where(f"{reachable} AND n_bytes > {block_bytes} AND NOT {_IS_COMPRESSED}")
     left_out = [row.file_name for row in large.mapInArrow(_ending_in_cr, large.schema).collect()]
     scanned = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
         "_metadata.file_path AS uri",
@@ -63,6 +76,8 @@ def read_lines(spark: SparkSession, path: str) -> Lines:
         r"value || '\n' AS piece",
         r"contains(value, '\r') AND value RLIKE '(?s)\r.' AS has_several",
     )
+    if reachable:
+        scanned = scanned.where(f"NOT {_IS_UNSPLITTABLE}")
     if left_out:
         scanned = scanned.where(f"NOT {one_of(FILE_NAME, left_out)}")
     rows = _cut_into_lines(scanned)
@@ -72,9 +87,32 @@ def read_lines(spark: SparkSession, path: str) -> Lines:
     if reachable and not skipped.isEmpty():
         rows = rows.union(_cut_into_lines(_read_in_blocks(skipped, block_bytes)))
         files = _held_against(listed, rows)
+    if reachable and fallback_encoding and not (foreign := _not_utf8(files, rows)).isEmpty():
+        kept = join_table(rows, foreign.select("uri"), ["uri"], "line_no", "left_anti")
+        recoded = _cut_into_lines(_read_in_blocks(foreign, block_bytes, fallback_encoding))
+        rows = as_table(kept).unionByName(recoded)
+        files = _held_against(listed, rows)
     return Lines(rows, files.drop("n_bytes"))
 
 
+def require_ascii_superset(encoding: str) -> str:
+    """Return the name of an encoding that spells ASCII as ASCII does, or raise ``ValueError``."""
+    plain = bytes(range(128))
+    try:
+        if plain.decode(encoding) == plain.decode("ascii"):
+            return encoding
+    except (LookupError, UnicodeError):
+        pass
+    raise ValueError(f"{encoding} is no known encoding that extends ASCII.")
+
+
+def _not_utf8(files: DataFrame, rows: DataFrame) -> DataFrame:
+    """The whole files in which every line beyond ASCII is garbled, and at least one is."""
+    beyond_ascii = rows.where("octet_length(text) > length(text)")
+    judged = aggregate(beyond_ascii, ["uri"], is_foreign="every(garbled)").where("is_foreign")
+    return as_table(files.where("NOT incomplete").join(judged, "uri", "left_semi"))
+
+
 def _cut_into_lines(pieces: DataFrame) -> DataFrame:
     checked = extend(pieces, is_utf8="is_valid_utf8(piece)")
     mended = extend(checked, piece="if(is_utf8, piece, make_valid_utf8(piece))")
@@ -92,7 +130,8 @@ def _cut_into_lines(pieces: DataFrame) -> DataFrame:
 
 
 def _held_against(listed: DataFrame, rows: DataFrame) -> DataFrame:
-    read = extend(aggregate(rows, ["uri"], n_read="max(file_size)"), file_name=FILE_NAME)
+    size = f"if(min(file_size) = max(file_size), max(file_size), {_UNKNOWN_SIZE})"
+    read = extend(aggregate(rows, ["uri"], n_read=size), file_name=FILE_NAME)
     files = listed.join(read, "file_name", "full")
     return as_table(extend(files, incomplete="NOT n_bytes <=> coalesce(n_read, 0)").drop("n_read"))
 
@@ -108,26 +147,47 @@ def _ending_in_cr(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 yield batch.slice(place, 1)
 
 
-def _read_in_blocks(files: DataFrame, block_bytes: int) -> DataFrame:
-    """One ``piece`` per block of each file, with the lines that begin in that block."""
+def _read_in_blocks(files: DataFrame, block_bytes: int, encoding: str | None = None) -> DataFrame:
+    """One ``piece`` per block of each file, with the lines that begin in that block.
+
+    Text in an ``encoding`` becomes UTF-8; bytes that mean nothing in it stay invalid.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (block for batch in batches for block in batch.to_pylist()):
             name, offset = block.values()
-            system, path = locate(name)
-            with system.open_input_file(path) as file:
-                start, stop = (_next_line(file, at) for at in (offset, offset + block_bytes))
-                piece, size = file.read_at(stop - start, start), file.size()
-            piece = piece if start else piece.removeprefix(codecs.BOM_UTF8)
-            row = {"uri": quote(name), "file_size": size, "file_block": offset, "piece": piece}
-            yield pa.RecordBatch.from_pylist([row])
-
-    blocks = files.selectExpr("file_name", f"explode(sequence(0, n_bytes - 1, {block_bytes}))")
+            for size, place, piece in _pieces_of(name, offset, block_bytes):
+                piece = piece if place else piece.removeprefix(codecs.BOM_UTF8)
+                if encoding:
+                    piece = piece.decode(encoding, "surrogateescape").encode(errors="surrogatepass")
+                row = {"uri": quote(name), "file_size": size, "file_block": place, "piece": piece}
+                yield pa.RecordBatch.from_pylist([row])
+
+    offsets = f"if({_IS_COMPRESSED}, NULL, sequence(0, n_bytes - 1, {block_bytes}))"
+    blocks = files.selectExpr("file_name", f"explode_outer({offsets})")
     spread = blocks.repartition(files.sparkSession.sparkContext.defaultParallelism)
     pieces = spread.mapInArrow(read, _PIECE)
     return extend(pieces, has_several="length(piece) > 0", piece="string(piece)")
 
 
+def _pieces_of(name: str, offset: int | None, block_bytes: int) -> Iterator[tuple[int, int, bytes]]:
+    """The file's size, the place and the bytes of one block, or of all of a compressed file."""
+    system, path = locate(name)
+    place, unreadable = offset or 0, compressed.BROKEN if offset is None else FileNotFoundError
+    try:
+        with system.open_input_file(path) as file:
+            size = file.size()
+            if offset is None:
+                for piece in compressed.unpacked_pieces(file, name, block_bytes):
+                    yield size, place, piece
+                    place += len(piece)
+            else:
+                start, stop = (_next_line(file, at) for at in (offset, offset + block_bytes))
+                yield size, place, file.read_at(stop - start, start)
+    except unreadable:
+        yield _UNKNOWN_SIZE, place, b""
+
+
 def _next_line(file: pa.NativeFile, offset: int) -> int:
     """The first place from ``offset`` on that is the file's start or end, or follows a CR or LF."""
     while 0 < offset < file.size():
