@@ -4,7 +4,15 @@ import sys
 
 from pyspark import cloudpickle
 
-from cytotally.errors import LoadRefused, NotConverged, SheetError, StoreNotLoaded, VersionExpired
+from cytotally.errors import (
+    LoadRefused,
+    NotConverged,
+    PublicationConflict,
+    SheetError,
+    StoreDamaged,
+    StoreNotLoaded,
+    VersionExpired,
+)
 from cytotally.operators.cohorts import Cohort
 from cytotally.schema import POPULATIONS, Study
 
@@ -13,7 +21,9 @@ __all__ = [
     "Cohort",
     "LoadRefused",
     "NotConverged",
+    "PublicationConflict",
     "SheetError",
+    "StoreDamaged",
     "StoreNotLoaded",
     "Study",
     "VersionExpired",

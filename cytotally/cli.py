@@ -11,7 +11,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cytotally.errors import SheetError, StoreNotLoaded
+from cytotally.errors import PublicationConflict, SheetError, StoreDamaged
 from cytotally.jobs.audit import Limits
 from cytotally.jobs.load import ensure_loaded, load_csv, merge_sheet, refused_files
 from cytotally.jobs.load_files import load_folder
@@ -97,7 +97,9 @@ def _load(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _load_files(spark: SparkSession, args: Namespace) -> DataFrame:
     """Store each valid CSV file as a study of its own, and tell why the others were refused."""
-    report = load_folder(spark, args.sheets, args.store, args.populations)
+    limits = Limits(max_shrinkage=args.max_shrinkage, allow_empty=args.allow_empty)
+    encoding = args.fallback_encoding
+    report = load_folder(spark, args.sheets, args.store, args.populations, limits, encoding)
     return report.orderBy(report["status"] == "loaded", "file_name")
 
 
@@ -134,7 +136,7 @@ def _verify(spark: SparkSession, args: Namespace) -> DataFrame:
     if faulty := [row.table_name for row in tables.where("status != 'intact'").collect()]:
         files = store.check_files(read_bytes=read_bytes).where("status != 'intact'")
         files.orderBy("table_name", "file").show(args.show, truncate=False)
-        raise StoreNotLoaded(f"{', '.join(faulty)}: not whole. Roll back, or load the study again.")
+        raise StoreDamaged(f"{', '.join(faulty)}: not whole. Recover, or load the study again.")
     return tables
 
 
@@ -148,6 +150,12 @@ def _rollback(spark: SparkSession, args: Namespace) -> DataFrame:
     return row_counts(StudyStore(spark, args.store).switch_to(args.number).tables())
 
 
+def _recover(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Go back to the newest version that is whole, if the current one is not."""
+    StudyStore(spark, args.store).recover()
+    return _versions(spark, args)
+
+
 def _expire(spark: SparkSession, args: Namespace) -> DataFrame:
     """Expire old versions and unfinished loads, and list the folders that can then be deleted."""
     cleanup = StudyStore(spark, args.store).expire(args.keep)
@@ -183,16 +191,18 @@ _LOAD_OPTIONS = (
     "--max-shrinkage",
     "--buckets",
 )
+_FILE_OPTIONS = ("--populations", "--fallback-encoding", "--allow-empty", "--max-shrinkage")
 _COMMANDS = {
     "load": (_load, "sheets", "store", *_LOAD_OPTIONS),
     "report": (_report, "store", "output", "--populations"),
     "run": (_run, "sheets", "store", "output", *_LOAD_OPTIONS),
     "merge": (_merge, "sheets", "store", *_SHEET_OPTIONS),
-    "load-files": (_load_files, "sheets", "store", "--populations"),
+    "load-files": (_load_files, "sheets", "store", *_FILE_OPTIONS),
     "frequencies": (_frequencies, "store", "samples"),
     "verify": (_verify, "store", "--lengths-only"),
     "versions": (_versions, "store"),
     "rollback": (_rollback, "store", "number"),
+    "recover": (_recover, "store"),
     "expire": (_expire, "store", "keep"),
     "query": (_query, "name", "data", "--output"),
     "stream": (_stream, "job", "inbox", "folder", "--store", "--every"),
@@ -216,7 +226,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     try:
         args.action(start_session(), args).show(args.show, truncate=False)
-    except (SheetError, FileNotFoundError) as error:
+    except (SheetError, FileNotFoundError, PublicationConflict) as error:
         print(f"cytotally: {error}", file=sys.stderr)
         return 1
     return 0

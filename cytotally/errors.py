@@ -18,9 +18,17 @@ class NotConverged(RuntimeError):
     """An iterative fit used up its passes. No unfinished estimate is ever returned."""
 
 
+class PublicationConflict(RuntimeError):
+    """Another writer published first, so this one published nothing. It can simply run again."""
+
+
 class StoreNotLoaded(FileNotFoundError):
     """A location holds no complete study."""
 
 
+class StoreDamaged(StoreNotLoaded):
+    """A version's data files are not those that it was published with."""
+
+
 class VersionExpired(StoreNotLoaded):
     """A version was published once but is no longer kept."""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cytotally.functions.fields import whole_number
 from cytotally.functions.sql import aggregate, array_of, extend, literal, one_of, over, quoted
+from cytotally.jobs.audit import NEVER_EMPTIED, Limits, audit_load
 from cytotally.operators.normalize import (
     counts_table,
     declared_panel,
@@ -55,27 +56,40 @@ _REPORTED = (
 )
 
 
-def load_files(files: DataFrame, root: str, populations: Sequence[str] = POPULATIONS) -> DataFrame:
+def load_files(
+    files: DataFrame,
+    root: str,
+    populations: Sequence[str] = POPULATIONS,
+    limits: Limits = NEVER_EMPTIED,
+) -> DataFrame:
     """Store every acceptable file under ``root``, in place of an earlier load.
 
     ``files`` has a ``file_id`` and the text ``content``. Returns each file's ``status``, which is
     ``loaded`` or the reason it was refused, and the sizes of its tables as they were written.
+    A load that would empty the store, or shrink it beyond the ``limits``, raises ``LoadRefused``.
     """
     uploads = Uploads.from_texts(files, sheet_fields(populations))
-    return _store_accepted(uploads, judge_files(uploads, populations), root, populations)
+    return _store_accepted(uploads, judge_files(uploads, populations), root, populations, limits)
 
 
 def load_folder(
-    spark: SparkSession, path: str, root: str, populations: Sequence[str] = POPULATIONS
+    spark: SparkSession,
+    path: str,
+    root: str,
+    populations: Sequence[str] = POPULATIONS,
+    limits: Limits = NEVER_EMPTIED,
+    fallback_encoding: str | None = None,
 ) -> DataFrame:
     """``load_files`` for the CSV files at ``path``, which may be of any size.
 
-    The result is also written under ``root`` as ``load_report``, beside the ``refused_files``.
+    The result is also written under ``root`` as ``load_report``. The ``refused_files`` beside it
+    are written first, and so are there even if the whole load is refused.
     """
-    uploads = Uploads.from_files(CsvFiles(spark, path), sheet_fields(populations))
+    files = CsvFiles(spark, path, fallback_encoding)
+    uploads = Uploads.from_files(files, sheet_fields(populations))
     verdicts = judge_files(uploads, populations)
-    report = _store_accepted(uploads, verdicts, root, populations)
     write_refusals(uploads, verdicts, root, populations)
+    report = _store_accepted(uploads, verdicts, root, populations, limits)
     named = verdicts.select("file_id", "file_name").join(report, "file_id")
     return write_csv(named.orderBy("file_name"), root, "load_report")
 
@@ -88,6 +102,7 @@ def judge_files(uploads: Uploads, populations: Sequence[str] = POPULATIONS) -> D
             "file_id",
             "file_name",
             "absent",
+            "n_rows",
             "coalesce(problem, failed_rule, 'loaded') AS status",
             "if(problem IS NULL, failed_field, NULL) AS failed_field",
         )
@@ -142,15 +157,19 @@ def write_refusals(
 
 
 def _store_accepted(
-    uploads: Uploads, verdicts: DataFrame, root: str, populations: Sequence[str]
+    uploads: Uploads, verdicts: DataFrame, root: str, populations: Sequence[str], limits: Limits
 ) -> DataFrame:
-    accepted = verdicts.where("status = 'loaded'").select("file_id")
+    loaded = verdicts.where("status = 'loaded'")
+    accepted = loaded.select("file_id")
     rows = join_table(uploads.records, accepted, _SCOPE, spread_by="row_id", how="left_semi")
     studies = _studies_by_file(typed_rows(rows, populations), accepted, populations)
     # A sample may be in any number of files, so its id is no key to divide these tables by.
     store = StudyStore(verdicts.sparkSession, root, scope="file_id bigint", buckets=0)
-    stored = store.replace(studies)
-    return _load_report(verdicts.select("file_id", "status"), stored)
+    draft = store.draft()
+    draft.write(studies.tables())
+    n_offered = aggregate(loaded, [], n="coalesce(sum(n_rows), 0)").first().n
+    audit_load(draft, n_offered, limits, len(populations))
+    return _load_report(verdicts.select("file_id", "status"), draft.publish())
 
 
 def _studies_by_file(rows: DataFrame, accepted: DataFrame, populations: Sequence[str]) -> Study:

@@ -93,8 +93,8 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def remove_folder(spark: SparkSession, path: str) -> None:
-    """Remove a folder that the caller has made, with all that it holds."""
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a marker or folder that the caller has made, with all that it holds."""
     system, location = _resolve(spark, path)
     if not system.delete(location, True) and system.exists(location):
         raise OSError(f"{path} could not be removed.")

@@ -8,9 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from cytotally.functions.sql import aggregate, array_of, extend, position_in
+from cytotally.functions.sql import aggregate, array_of, extend, literal, position_in
 from cytotally.sources import filesystem
 from cytotally.sources.listing import list_files
 from cytotally.sources.tables import small_table, table_path
@@ -23,8 +24,8 @@ _FILE = ["table_name", "file"]
 _SCHEMA = "table_name string, file string, n_bytes bigint, checksum bigint, n_rows bigint"
 
 
-def write_manifest(spark: SparkSession, folder: str, tables: Sequence[str]) -> None:
-    """Describe the files of ``tables`` as they are now, beside them in ``folder``."""
+def write_manifest(spark: SparkSession, folder: str, tables: Sequence[str]) -> dict[str, int]:
+    """Describe the files of ``tables``, beside them in ``folder``; return each table's bytes."""
     paths = [table_path(folder, name) for name in tables]
     # Without a column to read, rows are counted from the files' footers.
     rows = spark.read.schema("no_column int").parquet(*paths, recursiveFileLookup=True)
@@ -39,7 +40,21 @@ def write_manifest(spark: SparkSession, folder: str, tables: Sequence[str]) -> N
         checksum="max(checksum)",
         n_rows="coalesce(max(n_rows), 0)",
     )
-    manifest.write.parquet(table_path(folder, _MANIFEST))
+    observation, total = Observation(), "coalesce(sum(if(table_name = {}, n_bytes, 0)), 0)"
+    totals = (F.expr(total.format(literal(name))).alias(name) for name in tables)
+    manifest.observe(observation, *totals).write.parquet(table_path(folder, _MANIFEST))
+    return observation.get
+
+
+def has_manifest(spark: SparkSession, folder: str) -> bool:
+    """Whether ``write_manifest`` has described the tables in ``folder``."""
+    return filesystem.exists(spark, table_path(folder, _MANIFEST))
+
+
+def listed_bytes(table: DataFrame) -> int:
+    """The length of all files that Spark found when it opened a table. This costs no job."""
+    scan = table._jdf.queryExecution().analyzed().collectLeaves().head()
+    return scan.relation().location().sizeInBytes()
 
 
 def check_files(

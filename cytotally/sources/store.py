@@ -5,7 +5,7 @@ Each load writes a new version, whose folder holds:
 - the five tables, with ``samples`` and ``cell_counts`` in the same buckets by ``sample_id``;
 - any ``quarantine``, with the rows that were set aside;
 - the ``manifest``, with the length, checksum and rows of each file of the five tables;
-- ``summary.json``, with the number of buckets and the figures observed while writing.
+- ``summary.json``, with the buckets, each table's bytes and the figures observed while writing.
 
 Earlier versions stay for readers that are still using them, until they are expired.
 """
@@ -20,7 +20,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from cytotally.errors import StoreNotLoaded
+from cytotally.errors import StoreDamaged, StoreNotLoaded
 from cytotally.functions.sql import quoted
 from cytotally.schema import STUDY_SCHEMAS, Study
 from cytotally.session import run_together, shuffle_partitions
@@ -71,6 +71,10 @@ class StudyStore:
         """The published versions that have not expired, oldest first."""
         return self._versions.kept()
 
+    def current(self) -> str:
+        """The version that readers get now; ``StoreNotLoaded`` if there is none."""
+        return self._versions.find()
+
     def history(self) -> DataFrame:
         """Every publication's ``version_no`` and ``version``, and its samples if it is ``kept``."""
         sizes = {version: self.n_samples(version) for version in self.versions()}
@@ -84,17 +88,22 @@ class StudyStore:
     def read(self, version: int | str | None = None) -> Study:
         """The current version, or that of a number or name. Later loads do not affect the result.
 
-        Raises ``VersionExpired`` for a version that is no longer kept.
+        Raises ``VersionExpired`` for a version that is no longer kept, and ``StoreDamaged`` if the
+        files of a table do not add up to the length that was published.
         """
         return _read_folder(self.spark, self._published_folder(version), self.scope)
 
     def n_samples(self, version: int | str | None = None) -> int:
-        """How many samples a version was published with; 0 if the store has no such record."""
+        """How many samples a version was published with, or else has; 0 if neither can be read."""
         try:
-            summary = _read_summary(self.spark, self._published_folder(version))
+            folder = self._published_folder(version)
         except StoreNotLoaded:
             return 0
-        return summary["tables"]["samples"]["n_rows"] if summary else 0
+        if summary := _read_summary(self.spark, folder):
+            return summary["tables"]["samples"]["n_rows"]
+        samples = table_path(folder, "samples")
+        reader = self.spark.read.schema(STUDY_SCHEMAS["samples"]).option("ignoreCorruptFiles", True)
+        return reader.parquet(samples).count() if filesystem.exists(self.spark, samples) else 0
 
     def check_files(self, version: int | str | None = None, read_bytes: bool = True) -> DataFrame:
         """The ``status`` of each data file of a version, as its manifest tells."""
@@ -120,11 +129,20 @@ class StudyStore:
         rows = run_together(self.spark, [partial(describe, name) for name in STUDY_SCHEMAS])
         return small_table(self.spark, rows, "table_name string, status string, n_rows bigint")
 
-    def is_usable(self, read_bytes: bool = True) -> bool:
+    def require_intact(self, version: int | str | None = None) -> None:
+        """Raise ``StoreDamaged`` unless all files are as published, or no manifest can tell."""
+        folder = self._published_folder(version)
+        if not manifest.has_manifest(self.spark, folder):
+            return
+        statuses = sorted(manifest.table_statuses(self.check_files(version)).items())
+        if faults := [f"{name}: {status}" for name, status in statuses if status != "intact"]:
+            raise _damaged(folder, ", ".join(faults))
+
+    def is_usable(self, read_bytes: bool = True, version: int | str | None = None) -> bool:
         """Whether a study is published, all its files are intact, and it has counts."""
         if not self.versions():
             return False
-        sizes = {row.table_name: row.n_rows for row in self.verify(None, read_bytes).collect()}
+        sizes = {row.table_name: row.n_rows for row in self.verify(version, read_bytes).collect()}
         return None not in sizes.values() and sizes["cell_counts"] > 0
 
     def draft(self, n_samples: int = 0) -> Draft:
@@ -133,11 +151,16 @@ class StudyStore:
         n = min(warranted, shuffle_partitions(self.spark)) if self.buckets is None else self.buckets
         return Draft(self, self._versions.begin(), n)
 
-    def replace(self, study: Study, quarantine: DataFrame | None = None) -> Study:
-        """Publish ``study``, with any rows that were set aside, and return it as stored."""
+    def replace(
+        self, study: Study, quarantine: DataFrame | None = None, based_on: str | None = None
+    ) -> Study:
+        """Publish ``study``, with any rows that were set aside, and return it as stored.
+
+        Raises ``PublicationConflict`` if it is ``based_on`` a version that is no longer current.
+        """
         draft = self.draft(study.samples.count() if self.buckets is None else 0)
         draft.write(study.tables() | ({} if quarantine is None else {QUARANTINE: quarantine}))
-        return draft.publish()
+        return draft.publish(based_on)
 
     def quarantine(self) -> DataFrame | None:
         """The rows that the load of the newest version set aside; None if it kept no such table."""
@@ -149,16 +172,30 @@ class StudyStore:
         return self._versions.folder_of(version)
 
     def switch_to(self, version: int | str) -> Study:
-        """Roll back: publish an earlier version again, under a new number."""
+        """Roll back: publish an earlier version again, under a new number, if it is intact."""
+        self.require_intact(version)
         return self._publish(self._versions.find(version))
 
+    def recover(self) -> str:
+        """Return the newest version that is whole and has counts, and roll back to it if need be.
+
+        Raises ``StoreDamaged`` if no kept version is usable; only a new load can help then.
+        """
+        current = self.current()
+        for version in reversed(self.versions()):
+            if self.is_usable(version=version):
+                if version != current:
+                    self._publish(version, based_on=current)
+                return version
+        raise StoreDamaged(f"No version of {self.root} is whole; load the study again.")
+
     def expire(self, keep: int) -> Cleanup:
         """Expire all but the newest ``keep`` versions, and the leftovers of unfinished loads."""
         return self._versions.expire(keep)
 
-    def _publish(self, version: str) -> Study:
+    def _publish(self, version: str, based_on: str | None = None) -> Study:
         study = _read_folder(self.spark, self.folder_of(version), self.scope)
-        self._versions.publish(version)
+        self._versions.publish(version, based_on)
         if self.keep:
             self.expire(self.keep)
         return study
@@ -197,16 +234,16 @@ class Draft:
         """Write the version's quarantine."""
         self.write({QUARANTINE: rows})
 
-    def publish(self) -> Study:
+    def publish(self, based_on: str | None = None) -> Study:
         """Record the files, and switch readers to this version, all five tables at once."""
         unwritten = [name for name in STUDY_SCHEMAS if name not in self.figures]
         if unwritten:
             raise ValueError(f"Cannot publish before these tables are written: {unwritten}")
         spark = self.store.spark
-        manifest.write_manifest(spark, self.folder, list(STUDY_SCHEMAS))
-        summary = {"buckets": self.n_buckets, "tables": self.figures}
+        n_bytes = manifest.write_manifest(spark, self.folder, list(STUDY_SCHEMAS))
+        summary = {"buckets": self.n_buckets, "bytes": n_bytes, "tables": self.figures}
         filesystem.write_text(spark, f"{self.folder}/{_SUMMARY}", json.dumps(summary, indent=2))
-        return self.store._publish(self.version)
+        return self.store._publish(self.version, based_on)
 
     def _write_table(self, name: str, rows: DataFrame, dealt: bool) -> None:
         in_buckets = self.n_buckets and name in _BY_SAMPLE
@@ -265,4 +302,11 @@ def _read_folder(spark: SparkSession, folder: str, scope: str | None = None) ->
             tables[name] = Buckets("sample_id", summary["buckets"]).read(spark, schema, path)
         else:
             tables[name] = spark.read.schema(schema).parquet(path)
+    for name, published in (summary or {}).get("bytes", {}).items():
+        if (found := manifest.listed_bytes(tables[name])) != published:
+            raise _damaged(folder, f"{name} has {found:,} bytes in place of {published:,}")
     return Study(**tables)
+
+
+def _damaged(folder: str, fault: str) -> StoreDamaged:
+    return StoreDamaged(f"{folder} is not whole ({fault}). Recover, or load the study again.")

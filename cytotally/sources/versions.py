@@ -8,7 +8,11 @@ by one empty marker file::
     <root>/expired/<version>
 
 Readers follow the marker with the highest number. A writer that fails or stops leaves no marker, so
-its files are never read. There is one writer at a time, and a clean-up counts as one.
+its files are never read.
+
+Writers need no lock. Each sets its marker and then looks for another with the same number, and one
+that finds any takes its own back. So no two succeed with one number, wherever listings are current.
+A clean-up expires other writers' unfinished versions, which then fail to publish.
 """
 
 from __future__ import annotations
@@ -20,7 +24,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
-from cytotally.errors import StoreNotLoaded, VersionExpired
+from cytotally.errors import PublicationConflict, StoreNotLoaded, VersionExpired
 from cytotally.sources import filesystem
 
 _MARKER = re.compile(r"([0-9]+)-([0-9a-fT-]+)")
@@ -58,17 +62,25 @@ class Versions:
         """Where the files of a version lie."""
         return f"{self._base}versions/{version}"
 
-    def publish(self, version: str) -> int:
-        """Make a version the current one, and return the number that it gets."""
+    def publish(self, version: str, based_on: str | None = None) -> int:
+        """Make a version the current one, and return the number that it gets.
+
+        Raises ``PublicationConflict`` if another writer takes that number, or if the version that
+        this one is ``based_on`` is no longer current, so that a change would be lost.
+        """
         self._require_kept(version, version)
-        number = 1 + max(self.history(), default=0)
-        filesystem.create_marker(self.spark, f"{self._base}published/{number:010d}-{version}")
-        return number
+        latest, current = max(self._markers(), default=(0, None))
+        if based_on in (None, current):
+            marker = f"{self._base}published/{latest + 1:010d}-{version}"
+            filesystem.create_marker(self.spark, marker)
+            if self._numbered(latest + 1) == [version]:
+                return latest + 1
+            filesystem.remove(self.spark, marker)
+        raise PublicationConflict(f"Another writer has published in {self.root}; run this again.")
 
     def history(self) -> dict[int, str]:
         """The version of every publication, expired or not, by its number from 1."""
-        markers = filter(None, map(_MARKER.fullmatch, self._names("published")))
-        return {int(marker[1]): marker[2] for marker in markers}
+        return dict(self._markers())
 
     def kept(self) -> list[str]:
         """The versions that can be read, in the order in which they were last current."""
@@ -101,14 +113,16 @@ class Versions:
         """
         if keep < 1:
             raise ValueError("The current version must be kept.")
-        present = set(self._names("versions"))
-        obsolete = present.union(self.history().values()).difference(self.kept()[-keep:])
+        present, history = set(self._names("versions")), self.history()
+        # Of two writers with one number, either may yet take its marker back.
+        staying = [*self.kept()[-keep:], *self._numbered(max(history, default=0))]
+        obsolete = present.union(history.values()).difference(staying)
         for version in obsolete.difference(self._names("expired")):
             filesystem.create_marker(self.spark, f"{self._base}expired/{version}")
         folders = set(map(self.folder_of, obsolete & present))
         own = sorted(_OWN_FOLDERS & folders)
         for folder in own:
-            filesystem.remove_folder(self.spark, folder)
+            filesystem.remove(self.spark, folder)
             _OWN_FOLDERS.remove(folder)
         return Cleanup(removed=own, left=sorted(folders.difference(own)))
 
@@ -116,5 +130,12 @@ class Versions:
         if filesystem.exists(self.spark, f"{self._base}expired/{version}"):
             raise VersionExpired(f"Version {wanted} of {self.root} has expired.")
 
+    def _markers(self) -> list[tuple[int, str]]:
+        markers = filter(None, map(_MARKER.fullmatch, self._names("published")))
+        return [(int(marker[1]), marker[2]) for marker in markers]
+
+    def _numbered(self, wanted: int) -> list[str]:
+        return [version for number, version in self._markers() if number == wanted]
+
     def _names(self, kind: str) -> list[str]:
         return filesystem.list_names(self.spark, self._base + kind)

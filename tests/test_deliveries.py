@@ -12,6 +12,7 @@ from cytotally import LoadRefused, SheetError
 from cytotally.jobs import load
 from cytotally.jobs.audit import NO_LIMITS, Limits, findings
 from cytotally.jobs.load import load_csv, load_strictly, load_with_quarantine, refused_files
+from cytotally.jobs.load_files import load_folder
 from cytotally.jobs.report import load_and_report
 from cytotally.schema import sheet_fields
 from cytotally.sources import lines, listing
@@ -143,6 +144,16 @@ def test_a_load_without_loadable_rows_does_not_empty_the_study(spark, ten_sample
     assert ten_samples.read().samples.count() == 10
 
 
+def test_files_that_are_all_refused_do_not_empty_a_store_of_files(spark, tmp_path):
+    root = str(tmp_path / "store")
+    load_folder(spark, lay_down(tmp_path / "sound", {"a.csv": csv_text([sheet_row(1)])}), root)
+    with pytest.raises(LoadRefused, match="would empty a study of 1 samples"):
+        load_folder(spark, lay_down(tmp_path / "broken", {"b.csv": "a;b"}), root)
+    assert StudyStore(spark, root).n_samples() == 1
+    refused = spark.read.csv(f"{root}/refused_files", header=True)
+    assert rows_of(refused, "failed_rule") == [("missing_columns",)]
+
+
 def test_rows_that_get_lost_while_they_are_written_are_noticed(spark, ten_samples, monkeypatch):
     whole = load.sample_tables
 

@@ -6,11 +6,14 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from cytotally import StoreNotLoaded, VersionExpired
+from cytotally import LoadRefused, PublicationConflict, StoreDamaged, StoreNotLoaded, VersionExpired
 from cytotally.cli import main
-from cytotally.jobs.load import ensure_loaded, load_with_quarantine
+from cytotally.jobs import load
+from cytotally.jobs.load import ensure_loaded, load_with_quarantine, merge_sheet
+from cytotally.jobs.report import write_report
 from cytotally.operators.audits import orphans
 from cytotally.operators.frequencies import sample_counts, sample_totals
+from cytotally.sources import filesystem
 from cytotally.sources.store import StudyStore, open_study
 from cytotally.sources.versions import Cleanup, Versions
 from tests.builders import sheet_of, sheet_row
@@ -91,6 +94,31 @@ def test_start_up_rebuilds_if_the_smallest_file_is_damaged(store, eight_buckets,
     assert [start_up(), start_up()] == [True, False]
 
 
+@pytest.mark.parametrize("table", ["subjects", "cell_counts"])
+def test_no_report_is_written_from_a_store_that_lost_a_file(spark, store, tmp_path, table):
+    parts_of(store, table)[0].unlink()
+    with pytest.raises(StoreDamaged, match=f"{table} has .* bytes in place of"):
+        write_report(spark, store.root, str(tmp_path / "report"))
+    assert not (tmp_path / "report").exists()
+
+
+def test_damage_is_neither_merged_into_nor_rolled_back_to(spark, store):
+    invert_middle(parts_of(store, "cell_counts")[0])
+    before = snapshot(store)
+    with pytest.raises(StoreDamaged, match="cell_counts: damaged_file"):
+        merge_sheet(sheet_of(spark, [sheet_row(1)]), store)
+    assert main(["rollback", store.root, "1"]) == main(["recover", store.root]) == 1
+    assert snapshot(store) == before
+
+
+def test_recovery_returns_to_the_newest_whole_version_once(store):
+    whole = store.current()
+    store.replace(store.read())
+    parts_of(store, "samples")[0].unlink()
+    assert [store.recover(), store.recover()] == [whole, whole]
+    assert rows_of(store.history(), "version_no", "version")[2:] == [(3, whole)]
+
+
 def shuffled_by(frame):
     plan = frame._jdf.queryExecution().executedPlan().initialPlan()
     shuffles = (node for node in nodes_of(plan) if node.nodeName() == "Exchange")
@@ -130,6 +158,26 @@ def test_a_damaged_summary_costs_only_the_buckets(store, eight_buckets):
     assert rows_of(store.read().cell_counts) == rows_of(eight_buckets.read().cell_counts)
 
 
+def test_a_study_without_its_summary_is_not_emptied_either(spark, store):
+    (Path(store.folder_of(store.current())) / "summary.json").unlink()
+    with pytest.raises(LoadRefused, match="would empty a study"):
+        load_with_quarantine(sheet_of(spark, [sheet_row(1, sex="?")]), store)
+
+
+def test_a_merge_does_not_undo_what_was_published_while_it_ran(spark, store, monkeypatch):
+    merged, published = load.merged, []
+
+    def overtaken(base, *changes):
+        store.replace(base)
+        published.append(store.current())
+        return merged(base, *changes)
+
+    monkeypatch.setattr(load, "merged", overtaken)
+    with pytest.raises(PublicationConflict):
+        merge_sheet(sheet_of(spark, [sheet_row(1)]), store)
+    assert [store.current()] == published
+
+
 def write_version(versions, publish=True):
     version = versions.begin()
     Path(versions.folder_of(version)).mkdir(parents=True)
@@ -139,6 +187,25 @@ def write_version(versions, publish=True):
     return version
 
 
+@pytest.mark.parametrize("order", [1, -1])
+def test_of_two_writers_with_one_number_only_the_first_succeeds(
+    spark, tmp_path, monkeypatch, order
+):
+    versions, create_marker = Versions(spark, str(tmp_path)), filesystem.create_marker
+    quick, slow = sorted(write_version(versions, publish=False) for _ in range(2))[::order]
+
+    def overtaken(*marker):
+        monkeypatch.undo()
+        assert versions.publish(quick) == 1
+        create_marker(*marker)
+        assert versions.expire(keep=1).removed == []
+
+    monkeypatch.setattr(filesystem, "create_marker", overtaken)
+    with pytest.raises(PublicationConflict):
+        versions.publish(slow)
+    assert versions.history() == {1: quick} and versions.publish(slow) == 2
+
+
 def test_disk_stays_bounded_over_twenty_publications(spark, tmp_path):
     versions = Versions(spark, str(tmp_path))
     for _ in range(20):
