@@ -12,7 +12,9 @@ import math
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import chain
+from string import ascii_lowercase, ascii_uppercase, digits
 from typing import NamedTuple
 
 # What each piece costs for being one more piece.
@@ -27,8 +29,8 @@ COMMON_WORDS = """password changeme secret admin example test letmein welcome yo
     required insert enter replace change todo guest master hello iloveyou monkey dragon football
     sunshine princess summer winter spring autumn""".split()
 
-# Characters that stand in for the letters they look like.
-_LOOK_ALIKES = str.maketrans("4@3!10$57", "aaeiiosst")
+# Characters that stand in for the letters they look like. A 1 is read once as i and once as l.
+_LOOK_ALIKES = [str.maketrans("4@3!10$57", letters) for letters in ("aaeiiosst", "aaeilosst")]
 _LOWER_CASE = {code: code + 32 for code in range(ord("A"), ord("Z") + 1)}
 
 # The rows of a US keyboard, plain and shifted, with the indent of each in half keys.
@@ -46,14 +48,27 @@ _KEYS = {
 }
 _DIRECTIONS = {(-2, 0), (2, 0), (-1, -1), (1, -1), (-1, 1), (1, 1)}
 
+# The alphabets and the digits, both ways, and what follows each of their openings.
+_ORDERS = [row[::way] for row in (ascii_lowercase, ascii_uppercase, digits) for way in (1, -1)]
+_RUNS = {
+    order[at : at + SHORTEST]: order[at:]
+    for order in _ORDERS
+    for at in range(len(order) - SHORTEST + 1)
+}
+
 _DAY, _MONTH, _YEAR = "(?:0[1-9]|[12][0-9]|3[01])", "(?:0[1-9]|1[0-2])", "(?:19[0-9]|20[0-4])[0-9]"
 _ANY_YEAR = f"(?:{_YEAR}|[0-9][0-9])"
 _DATE = re.compile(
     rf"{_YEAR}|{_DAY}([-./]?){_MONTH}\1{_ANY_YEAR}|{_MONTH}([-./]?){_DAY}\2{_ANY_YEAR}"
     rf"|{_ANY_YEAR}([-./]?){_MONTH}\3{_DAY}"
 )
+_LONE_DIGIT = re.compile(r"\b(?=[0-9]\b)")
+_DATE_CHARACTERS = re.compile(r"[0-9][-./0-9]{3,9}")
 _N_YEARS = 150
 
+# The prices of so many repeated units are remembered, since a long repeat asks for few, often.
+_REMEMBERED_UNITS = 4096
+
 
 class Piece(NamedTuple):
     """The characters from ``start`` up to ``stop``, guessed as a ``kind`` of pattern."""
@@ -78,6 +93,7 @@ class Guesser:
 
     def __init__(self, words: Iterable[str] = ()):
         self._word_bits, self._word_sizes = {}, defaultdict(set)
+        self._unit_bits = lru_cache(_REMEMBERED_UNITS)(self.bits)
         for rank, word in enumerate(dict.fromkeys(chain(COMMON_WORDS, words)), start=1):
             for backwards, spelling in enumerate((word, word[::-1])):
                 known = self._word_bits.get(spelling, math.inf)
@@ -104,6 +120,7 @@ class Guesser:
                 _dates(password, at),
                 self._repeats(password, at, repeat_ends),
                 _walks(password, at),
+                _runs(password, at),
             )
             for piece in (*patterns, forced):
                 if (cost := costs[piece.start] + piece.bits + PIECE_BITS) < costs[piece.stop]:
@@ -119,12 +136,16 @@ class Guesser:
         """A word costs its rank, and more for capitals, look-alikes and being spelled backwards."""
         typed = password[start : start + LONGEST]
         lower = typed.translate(_LOWER_CASE)
-        plain = lower.translate(_LOOK_ALIKES)
-        for size in self._word_sizes.get(plain[:SHORTEST], ()):
-            if SHORTEST <= size <= len(plain) and (word := plain[:size]) in self._word_bits:
-                capitals = sum(map(str.__ne__, typed[:size], lower))
-                disguise = min(capitals, 1 + size - capitals) + sum(map(str.__ne__, lower, word))
-                yield Piece(start, start + size, "word", self._word_bits[word] + disguise)
+        words = {
+            plain[:size]: size
+            for plain in map(lower.translate, _LOOK_ALIKES)
+            for size in self._word_sizes.get(plain[:SHORTEST], ())
+            if SHORTEST <= size <= len(plain) and plain[:size] in self._word_bits
+        }
+        for word, size in words.items():
+            capitals = sum(map(str.__ne__, typed[:size], lower))
+            disguise = min(capitals, 1 + size - capitals) + sum(map(str.__ne__, lower, word))
+            yield Piece(start, start + size, "word", self._word_bits[word] + disguise)
 
     def _repeats(self, password: str, start: int, ends: list[int]) -> Iterator[Piece]:
         """A repeat costs its unit and its count. ``ends`` remembers how far each period holds."""
@@ -136,23 +157,32 @@ class Guesser:
             ends[period], most = end, (end - start) // period
             unit = password[start : start + period]
             if most > 1 and (unit * 2).index(unit, 1) == period:
-                unit_bits = self.bits(unit) - PIECE_BITS
+                unit_bits = self._unit_bits(unit) - PIECE_BITS
                 for count in (*range(2, min(most, LONGEST)), most):
                     stop = start + count * period
                     yield Piece(start, stop, "repeat", unit_bits + math.log2(count))
 
 
 def _dates(password: str, start: int) -> Iterator[Piece]:
-    """A date costs its year, its day in the year and any separator."""
-    if not password[start].isdigit():
+    """A date costs its year, its day in the year and any separator, which may spare a 0."""
+    if not (ahead := _DATE_CHARACTERS.match(password, start)):
         return
-    for stop in range(start + 4, min(start + 10, len(password)) + 1, 2):
-        if date := _DATE.fullmatch(password, start, stop):
+    for stop in range(start + 4, ahead.end() + 1):
+        if date := _DATE.fullmatch(_LONE_DIGIT.sub("0", password[start:stop])):
             n_days = 1 if stop - start == 4 else 365
             n_separators = 1 if date[0].isdigit() else 3
             yield Piece(start, stop, "date", math.log2(_N_YEARS * n_days * n_separators))
 
 
+def _runs(password: str, start: int) -> Iterator[Piece]:
+    """A straight walk along the alphabet or the digits costs its opening and its length."""
+    run = _RUNS.get(password[start : start + SHORTEST], "")
+    for size in range(SHORTEST, len(run) + 1):
+        if not password.startswith(run[:size], start):
+            return
+        yield Piece(start, start + size, "walk", math.log2(len(_RUNS) * size))
+
+
 def _walks(password: str, start: int) -> Iterator[Piece]:
     """A walk over neighbouring keys costs its first key, its length, its turns and its shifts."""
     if password[start] not in _KEYS:

@@ -37,15 +37,27 @@ _SHAPES = {
 SHAPES = tuple(_SHAPES)
 KINDS = (*SHAPES, "credential")
 
-# Where a credential stands: after its name in code, prose or a command, in a header and in a URL.
-_NAME = "(?i:pass(?:word|wd|phrase|code)|[_-]pass|pwd|secret|token|credentials?|(?:api|[_-])key)"
-_VALUE = r"""(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"',;]*[^\s"',;.:)]))"""
+# What credentials are called, in English, German, Spanish and French.
+_NAME = (
+    "(?i:pass(?:word|wd|phrase|code)|[_-]pass|pwd|secret|token|credentials?"
+    "|(?:api|secret|access|private|auth|[_-])key|passwort|kennwort|contraseña|mot de passe)"
+)
+
+# A value stands in quotes, in the escaped quotes of a string within a string, or bare.
+_QUOTED = r"""(?:"((?:[^"\\\n]|\\.)+)"|'([^'\n]+)'|\\"([^"\\\n]+)\\")"""
+_VALUE = rf"""(?:{_QUOTED}|([^\s"',;]*[^\s"',;.:)]))"""
+
+# Where a credential stands: in code, markup, SQL, prose, a command, a header and a URL.
 _CONTEXT = "|".join(
     [
-        rf"""{_NAME}["']?[ \t]*(?:=>|:=|[:=])[ \t]*{_VALUE}""",
+        rf"""{_NAME}(?:\\?["']\]?)?[ \t]*(?:=>|: *(?i:str|string)? *=|[:=])[ \t]*{_VALUE}""",
+        rf"""{_NAME}["'], *{_QUOTED} *\)""",
+        rf"{_NAME}>([^<>\s]+)</",
+        r"(?i:identified by|with password) +'([^'\n]+)'",
         rf"(?i:pass(?:word|phrase|code) (?:is|was)):? +{_VALUE}",
         rf"--(?i:password|token|secret|api-key) +{_VALUE}",
-        r"(?i:authorization: *(?:bearer|basic)) +([A-Za-z0-9+/_.=~-]+)",
+        rf""" (?:-u|--user) +["']?[\w.@-]+:{_VALUE}""",
+        r"""(?i:authorization["']?: *["']?(?:bearer|basic|token)) +([A-Za-z0-9+/_.=~-]+)""",
         r"://[^\s:/@]*:([^\s/@]+)@",
     ]
 )
@@ -53,6 +65,10 @@ _CONTEXT = "|".join(
 # A variable, a template's blank, a call or a lookup says where the value is, not what it is.
 _REFERENCE = re.compile(r"\$[{(]|\{\{|<.*>$|[$%][A-Z_]+%?$|[A-Za-z_.]+[(\[][A-Za-z_.]*[)\]]?$")
 
+# Keys that identify or are published, and so unlock nothing.
+_OPEN_KEYS = "primary foreign unique sort partition cache row object idempotency public".split()
+_OPEN_KEY = re.compile("|".join(f"(?<={kind})[_-]key" for kind in _OPEN_KEYS), re.IGNORECASE)
+
 _SPANS = pa.list_(
     pa.struct({"kind": pa.string(), "start": pa.int64(), "stop": pa.int64(), "bits": pa.float64()})
 )
@@ -146,7 +162,8 @@ def scan_text(text: str, guesser: Guesser, min_bits: float) -> list[tuple[str, i
         known[start:stop] = b"\1" * (stop - start)
     for found in re.finditer(_CONTEXT, text, re.ASCII):
         value, (start, stop) = found[found.lastindex], found.span(found.lastindex)
-        is_new = 0 in known[start:stop] and not _REFERENCE.match(value)
-        if is_new and (bits := guesser.bits(value)) >= min_bits:
+        if _REFERENCE.match(value) or _OPEN_KEY.match(text, found.start()):
+            continue
+        if 0 in known[start:stop] and (bits := guesser.bits(value)) >= min_bits:
             spans.append(("credential", start, stop, bits))
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))

@@ -31,6 +31,8 @@ HEX, ACCESS = "0123456789abcdef" * 2, "AKIA" + "MADEUP42" * 2
         ("nogard24.12.2003", [("nogard", "word"), ("24.12.2003", "date")]),
         ("zxcvbnhorsehorsehorse", [("zxcvbn", "walk"), ("horsehorsehorse", "repeat")]),
         ("1qazXSW@k8#Pd", [("1qazXSW@", "walk"), ("k8#Pd", "brute_force")]),
+        ("he11o1/2/1990adm1n", [("he11o", "word"), ("1/2/1990", "date"), ("adm1n", "word")]),
+        ("abcdefghZYXWV", [("abcdefgh", "walk"), ("ZYXWV", "walk")]),
     ],
 )
 def test_each_pattern_explains_its_part(password, pieces):
@@ -75,6 +77,37 @@ def test_a_very_long_value_is_priced_whole():
     assert [piece[1:3] for piece in pieces] == [(20_000, "repeat"), (20_008, "brute_force")]
 
 
+def test_the_units_of_a_long_repeat_are_priced_once_each(monkeypatch):
+    priced, segment = [], Guesser.segment
+    monkeypatch.setattr(Guesser, "segment", lambda *call: priced.append(call[1]) or segment(*call))
+    Guesser().bits("abaabaabbabaabaabbaabab" * 100)
+    assert len(priced) == len(set(priced)) > 1
+
+
+@pytest.mark.parametrize(
+    "place",
+    [
+        "<db.password>{}</db.password>",
+        r'log("\"password\": \"{}\"")',
+        "define('DB_PASSWORD', '{}');",
+        "config['SECRET_KEY'] = '{}'",
+        'password: str = "{}"',
+        'secretKey = "{}"',
+        "CREATE USER app IDENTIFIED BY '{}';",
+        "curl -u app:{} localhost",
+        '"Authorization": "Token {}"',
+        "Kennwort: {}",
+        "Contraseña: {}",
+        "mot de passe : {}",
+    ],
+)
+def test_in_every_place_the_guess_cost_decides(place):
+    for value, expected in [("Zq7~wk2Lm", ["Zq7~wk2Lm"]), ("he11o~1990", [])]:
+        text = place.format(value)
+        found = scan_text(text, Guesser(), math.log2(1e8))
+        assert [text[start:stop] for _, start, stop, _ in found] == expected
+
+
 @pytest.mark.parametrize(
     ("text", "secrets"),
     [
@@ -85,6 +118,8 @@ def test_a_very_long_value_is_priced_whole():
         ("pwd=changeme DB_PASS=qwertyuiop passcode: 24121999 pwd: ************", []),
         ("The password is required. pwd: your_password_here", []),
         ("pwd=${DB_PWD_2X9} pwd: <fill zq7 in> pwd = getpass(prompt) pwd=os.environ['X']", []),
+        (r'pwd: "r8\"Kq!z2" and more', [r'r8\"Kq!z2']),
+        ("PRIMARY_KEY=zq7_wk2_id sort-key: xKq93jdL SHOP_KEY=h4Tz9qLw2", ["h4Tz9qLw2"]),
         ("Zq7$wk2Lm stands in no such place", []),
     ],
 )
