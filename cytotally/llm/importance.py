@@ -5,7 +5,8 @@ n-grams' probabilities under the target's and the corpus's bucket counts, and th
 after adding Gumbel noise are a sample without replacement (Xie et al., "Data Selection for Language
 Models via Importance Resampling", 2023). Logarithms are whole thousandths, so sums are exact.
 
-Each text is scanned once, and no text is shuffled: later steps read its counts per bucket.
+Each text is scanned once, and no text is shuffled: later steps read its counts per bucket. A
+histogram of the scores tells which rows can be drawn at all, and only those are sorted.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import accumulate
 from string import ascii_letters, digits
 from zlib import crc32
 
@@ -109,11 +111,25 @@ def rank_documents(
     score = f"weight + floor(-1000 * ln(-ln({uniform})))"
     scored = as_table(extend(_with_weights(histograms, gains), score=score))
 
-    eligible = extend(scored.where(f"n_words >= {min_words}"), shortfall="-score")
-    n_drawn = eligible.count() * Fraction(str(percent)) // 100
-    ranked = with_position(eligible, ["shortfall", "doc_key"], "rank").drop("shortfall")
-    too_short = extend(scored.where(f"n_words < {min_words}"), rank="bigint(NULL)")
-    return extend(ranked, rank=f"if(rank <= {n_drawn}, rank, NULL)").unionByName(too_short)
+    n_drawn, least = draw_bounds(scored.where(f"n_words >= {min_words}"), percent)
+    contends = f"(n_words >= {min_words} AND score >= {least})"
+    contenders = extend(scored.where(contends), shortfall="-score")
+    ranked = with_position(contenders, ["shortfall", "doc_key"], "rank").drop("shortfall")
+    others = extend(scored.where(f"NOT {contends}"), rank="bigint(NULL)")
+    return extend(ranked, rank=f"if(rank <= {n_drawn}, rank, NULL)").unionByName(others)
+
+
+def draw_bounds(rows: DataFrame, percent: float) -> tuple[int, int]:
+    """How many ``rows`` make ``percent`` of them, and a ``score`` that at least so many reach.
+
+    Scores are counted in steps of a thousandth of their size; all longs fill under 90,000 steps.
+    """
+    stepped = extend(rows, step="int(1000 * signum(score) * log1p(abs(double(score))))")
+    histogram = aggregate(stepped, ["step"], size="count(*)", least="min(score)")
+    steps = sorted(histogram.collect(), reverse=True)
+    n_drawn = sum(step.size for step in steps) * Fraction(str(percent)) // 100
+    reached = zip(steps, accumulate(step.size for step in steps), strict=True)
+    return n_drawn, next((step.least for step, total in reached if total >= n_drawn), 0)
 
 
 def resample(docs: DataFrame, target: DataFrame, **options) -> DataFrame:

@@ -12,7 +12,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from cytotally.llm import queries
-from cytotally.llm.importance import Features, rank_documents, resample, single_spaced
+from cytotally.llm.importance import Features, draw_bounds, rank_documents, resample, single_spaced
 from cytotally.sources.tables import table_path
 from tests.llm.corpora import documents, in_order, prose
 from tests.support import rows_of
@@ -80,6 +80,14 @@ def test_longer_runs_and_an_empty_target_in_many_partitions(spark, as_if_large,
     assert rows_of(found, *columns) == ranked_directly(odd_rows, [], 3, 97, 29, 7)
 
 
+@pytest.mark.parametrize("percent", [0, 0.5, 10, 75, 100])
+def test_all_drawn_rows_and_few_others_reach_the_bound(spark, percent):
+    scores = spark.range(-10_000, 10_000).selectExpr("id * id * id AS score")
+    n_drawn, least = draw_bounds(scores, percent)
+    assert n_drawn == 200 * percent
+    assert n_drawn <= scores.where(f"score >= {least}").count() <= n_drawn + 5
+
+
 def test_the_sample_is_made_of_the_texts_that_are_like_the_target(spark):
     rng = random.Random(2)
     rows = [(n, prose(rng, 60, (1, 2) if n % 5 == 0 else (2, 3))) for n in range(200)]
