@@ -79,7 +79,10 @@ _COUNTED_ROWS, _COUNTED_BYTES = 10_000, 16_000_000
 
 
 def find_secrets(
-    docs: DataFrame, min_guesses: float = 1e8, words: Sequence[str] | None = None
+    docs: DataFrame,
+    min_guesses: float = 1e8,
+    words: Sequence[str] | None = None,
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Each row's ``doc_id`` and its ``spans``, ordered by start and then as in ``KINDS``.
 
@@ -87,8 +90,9 @@ def find_secrets(
     the ``bits`` needed to guess it. Spans of different kinds may overlap. A ``credential`` takes
     at least ``min_guesses`` and lies within no span of a fixed shape. ``words`` is the guesser's
     dictionary, by default the ``common_words`` of ``docs``. Null and empty texts have no spans.
+    With ``whole_matches``, an ``assign`` span starts at the name that its secret is assigned to.
     """
-    return docs.select("doc_id", _spans(docs, min_guesses, words).alias("spans"))
+    return docs.select("doc_id", _spans(docs, min_guesses, words, whole_matches).alias("spans"))
 
 
 def redact_secrets(
@@ -129,7 +133,9 @@ def common_words(docs: DataFrame, n_words: int = 30_000, min_count: int = 3) ->
     return [row.word for row in most_frequent(as_table(totals), n_words)]
 
 
-def _spans(docs: DataFrame, min_guesses: float, words: Sequence[str] | None) -> Column:
+def _spans(
+    docs: DataFrame, min_guesses: float, words: Sequence[str] | None, whole_matches: bool = False
+) -> Column:
     """The spans of the column ``text``. One vectorised search tells which texts can have any."""
     dictionary = common_words(docs) if words is None else words
     shared = docs.sparkSession.sparkContext.broadcast(list(dictionary))
@@ -141,7 +147,7 @@ def _spans(docs: DataFrame, min_guesses: float, words: Sequence[str] | None) ->
         for texts in batches:
             suspect = pc.match_substring_regex(texts, anything).to_pylist()
             found = [
-                scan_text(text.as_py(), guesser, min_bits) if is_suspect else []
+                scan_text(text.as_py(), guesser, min_bits, whole_matches) if is_suspect else []
                 for text, is_suspect in zip(texts, suspect, strict=True)
             ]
             yield pa.array(found, _SPANS)
@@ -149,17 +155,16 @@ def _spans(docs: DataFrame, min_guesses: float, words: Sequence[str] | None) ->
     return F.arrow_udf(scan, from_arrow_type(_SPANS))(F.make_valid_utf8("text"))
 
 
-def scan_text(text: str, guesser: Guesser, min_bits: float) -> list[tuple[str, int, int, float]]:
+def scan_text(
+    text: str, guesser: Guesser, min_bits: float, whole_matches: bool = False
+) -> list[tuple[str, int, int, float]]:
     """The kind, start, stop and bits of each secret in one text."""
-    spans = [
-        (kind, *found.span(1), guesser.bits(found[1]))
-        for kind, (pattern, shortest) in _SHAPES.items()
-        for found in re.finditer(pattern, text, re.ASCII)
-        if len(found[1]) >= shortest
-    ]
-    known = bytearray(len(text))
-    for _, start, stop, _ in spans:
-        known[start:stop] = b"\1" * (stop - start)
+    spans, known = [], bytearray(len(text))
+    for kind, (pattern, shortest) in _SHAPES.items():
+        for found in re.finditer(pattern, text, re.ASCII):
+            if len(value := found[1]) >= shortest:
+                spans.append((kind, *found.span(0 if whole_matches else 1), guesser.bits(value)))
+                known[found.start(1) : found.end(1)] = b"\1" * len(value)
     for found in re.finditer(_CONTEXT, text, re.ASCII):
         value, (start, stop) = found[found.lastindex], found.span(found.lastindex)
         if _REFERENCE.match(value) or _OPEN_KEY.match(text, found.start()):

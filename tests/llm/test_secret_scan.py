@@ -132,7 +132,8 @@ def test_values_are_secrets_if_they_are_hard_to_guess(text, secrets):
 
 def shaped_spans(text):
     assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    found = [(m.start(2), 0, m.end(2), 8) for m in re.finditer(assign, text, re.I | re.A)]
+    assigned = [m for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 8]
+    found = [(m.start(), 0, m.end(), 8) for m in assigned]
     found += [(m.start(), 1, m.end(), 16) for m in re.finditer("AKIA[A-Z0-9]+", text)]
     found += [(m.start(), 2, m.end(), 32) for m in re.finditer("[0-9a-f]+", text)]
     kinds = ["assign", "access", "hex"]
@@ -161,6 +162,13 @@ def test_fixed_shapes_equal_plain_patterns_on_odd_rows(spark, tmp_path):
     assert all(any(row[kind] for row in found) for kind in (1, 2, 3))
 
 
+def test_an_assignment_is_reported_from_its_name_on(spark, tmp_path):
+    docs = documents(spark, [(1, f"😀 api_key = '{HEX}' password=short")])
+    docs.write.parquet(table_path(str(tmp_path), "documents"))
+    found, spans = queries.secret_spans(spark, str(tmp_path)).first(), "assign:2:45,hex:13:45"
+    assert found[1:6] == (1, 0, 1, hashlib.sha256(spans.encode()).hexdigest(), spans)
+
+
 def test_the_corpus_teaches_words_but_not_its_passwords(spark):
     rows = [(n, "Das ist Unbekanntes, pwd: zqxwkvjmbh") for n in range(5)]
     docs = documents(spark, [*rows, (9, "pwd: unbekanntes"), (10, None)])
