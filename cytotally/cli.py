@@ -71,6 +71,11 @@ _ARGUMENTS = {
     "--lengths-only": {"action": "store_true", "help": "compare lengths, and read no data file"},
     "--output": {"help": "a folder for the result as CSV, and for what the query writes"},
     "--store": {"help": "the folder of the stored study, for the jobs that need one"},
+    "--shards": {
+        "type": int,
+        "default": 0,
+        "help": "for a comparison of large batches: about a thousandth of the expected samples",
+    },
     "--every": {"help": 'keep running at this interval, such as "1 minute"'},
 }
 
@@ -176,6 +181,8 @@ def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
     make_job, table, needs = _STREAMS[args.job]
     if needs and not args.store:
         raise FileNotFoundError(f"The {args.job} job needs a stored study; give --store.")
+    if make_job is LiveComparison:
+        make_job = partial(make_job, n_shards=args.shards)
     job = make_job(spark, args.folder, *(needs(open_study(spark, args.store)) if needs else []))
     job.start(stream_table(spark, args.inbox, table), args.every).awaitTermination()
     return job.result()
@@ -205,7 +212,7 @@ _COMMANDS = {
     "recover": (_recover, "store"),
     "expire": (_expire, "store", "keep"),
     "query": (_query, "name", "data", "--output"),
-    "stream": (_stream, "job", "inbox", "folder", "--store", "--every"),
+    "stream": (_stream, "job", "inbox", "folder", "--store", "--every", "--shards"),
 }
 
 

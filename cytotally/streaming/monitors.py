@@ -22,11 +22,13 @@ from cytotally.operators.summaries import enrolment_counts
 from cytotally.operators.validation import typed_rows, valid_rows
 from cytotally.schema import POPULATIONS, typed_schema
 from cytotally.session import shuffle_partitions
+from cytotally.sources import filesystem
 from cytotally.sources.scratch import as_table, checkpoint
 from cytotally.streaming.job import ARRIVAL, StreamJob
 from cytotally.streaming.sinks import BatchTable, KeyedTable
 
 _CHANGE = pd.Index(["old", "new"])
+_VERSIONS = pa.schema({"sample": pa.string(), "row_id": pa.int64(), "version": pa.string()})
 
 
 class DailyIntake(StreamJob):
@@ -125,11 +127,18 @@ class LiveComparison(StreamJob):
     new versions to that histogram and withdraws the versions that they replace. Those come from
     Spark's state, which keeps one version under each sample's id, so no earlier batch is read
     again. Repeats of a sample are thinned out before the shuffle.
+
+    Each entry of the state that a batch touches costs one Python call, which suits a trickle. For
+    large batches, let the samples share ``n_shards`` entries, of about a thousand samples each. A
+    job keeps the number that it was first started with.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, cohort: Cohort = ASSESSED):
+    def __init__(
+        self, spark: SparkSession, folder: str, cohort: Cohort = ASSESSED, n_shards: int = 0
+    ):
         super().__init__(spark, folder)
         self.cohort = cohort
+        self.n_shards = n_shards
         self.histogram = BatchTable(
             spark,
             f"{folder}/histogram",
@@ -147,14 +156,20 @@ class LiveComparison(StreamJob):
         return self.comparison.read()
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        arm = f"if({any_of(self.cohort)}, response, NULL) AS arm"
-        version = f"to_json(struct({arm}, {listed(POPULATIONS)})) AS version"
+        shares = f"to_json(struct(response AS arm, {listed(POPULATIONS)}))"
+        version = f"if({any_of(self.cohort)}, {shares}, '{{}}') AS version"
         offered = as_shares(valid_rows(stream)).selectExpr("sample", "row_id", version)
-        samples = offered.mapInArrow(_last_versions, offered.schema).groupBy("sample")
-        replaced = samples.applyInPandasWithState(
-            _replace_version,
+        thinned = offered.mapInArrow(_last_versions, offered.schema)
+        if n_shards := self._first_n_shards():
+            entries = extend(thinned, shard=f"pmod(xxhash64(sample), {n_shards})").groupBy("shard")
+            update, state = _replace_versions, "versions binary"
+        else:
+            entries = thinned.groupBy("sample")
+            update, state = _replace_version, "row_id bigint, version string"
+        replaced = entries.applyInPandasWithState(
+            update,
             outputStructType="old string, new string",
-            stateStructType="row_id bigint, version string",
+            stateStructType=state,
             outputMode="update",
             timeoutConf=GroupStateTimeout.NoTimeout,
         )
@@ -162,6 +177,16 @@ class LiveComparison(StreamJob):
         changes = extend(replaced, **{age: f"from_json({age}, '{fields}')" for age in _CHANGE})
         return changes.writeStream.outputMode("update").foreachBatch(self._publish)
 
+    def _first_n_shards(self) -> int:
+        """With any other number, a sample's earlier version would be sought in the wrong shard."""
+        path = f"{self.folder}/n_shards"
+        if not any(filesystem.exists(self.spark, own) for own in (path, f"{self.folder}/progress")):
+            filesystem.write_text(self.spark, path, str(self.n_shards))
+        try:
+            return int(filesystem.read_text(self.spark, path))
+        except FileNotFoundError:
+            return 0
+
     def _publish(self, changes: DataFrame, batch_id: int) -> None:
         versions = changes.selectExpr("stack(2, 1L, new, -1L, old) AS (step, version)")
         steps = versions.where("version.arm IS NOT NULL").selectExpr(
@@ -196,3 +221,25 @@ def _replace_version(
     if row_id is None or row_id < newest[0]:
         state.update(newest)
         yield pd.DataFrame(np.array([[old, newest[1]]], object), columns=_CHANGE)
+
+
+def _replace_versions(
+    shard: tuple[int], batches: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """``_replace_version`` for all samples of a shard, whose state is one Arrow batch."""
+    kept = [pa.ipc.read_record_batch(pa.py_buffer(state.get[0]), _VERSIONS)] if state.exists else []
+    offered = [
+        pa.record_batch([rows[name].to_numpy() for name in _VERSIONS.names], schema=_VERSIONS)
+        for rows in batches
+    ]
+    rows, n_kept = pa.concat_batches(kept + offered), sum(map(len, kept))
+    # Samples are numbered as they appear, so the number of a kept one is also its place.
+    numbers = rows["sample"].dictionary_encode().indices.to_numpy()
+    order = np.lexsort((~rows["row_id"].to_numpy(), numbers))
+    newest = order[np.diff(numbers[order], prepend=-1) > 0]
+    if len(changed := np.flatnonzero(newest >= n_kept)):
+        state.update((rows.take(newest).serialize().to_pybytes(),))
+        versions = rows["version"].to_numpy(zero_copy_only=False)
+        old = np.where(changed < n_kept, versions[changed], "{}")
+        new = versions[newest[changed]]
+        yield pd.DataFrame(np.column_stack([old, new])[old != new], columns=_CHANGE)
