@@ -1,0 +1,15 @@
+"""Large loads keep their tasks small and move each row as seldom as they can."""
+
+import pytest
+
+from cytotally.sources.store import StudyStore
+
+
+@pytest.fixture
+def store(spark, tmp_path):
+    return StudyStore(spark, str(tmp_path / "store"))
+
+
+def test_buckets_multiply_instead_of_growing_with_the_study(store):
+    sizes = [0, 60_000, 1_000_000, 30_000_000, 180_000_000]
+    assert [store.draft(n_samples).n_buckets for n_samples in sizes] == [1, 3, 4, 120, 720]
