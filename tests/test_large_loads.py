@@ -2,7 +2,9 @@
 
 import pytest
 
+from cytotally.jobs.load import load_with_quarantine
 from cytotally.sources.store import StudyStore
+from tests.builders import sheet_of, sheet_row
 
 
 @pytest.fixture
@@ -13,3 +15,16 @@ def store(spark, tmp_path):
 def test_buckets_multiply_instead_of_growing_with_the_study(store):
     sizes = [0, 60_000, 1_000_000, 30_000_000, 180_000_000]
     assert [store.draft(n_samples).n_buckets for n_samples in sizes] == [1, 3, 4, 120, 720]
+
+
+def test_each_kept_version_has_the_buckets_of_its_own_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("cytotally.sources.store._MOST_SAMPLES_PER_BUCKET", 20)
+    store = StudyStore(spark, str(tmp_path), keep=2)
+    for n_samples in (40, 120):
+        load_with_quarantine(sheet_of(spark, [sheet_row(n) for n in range(n_samples)]), store)
+    counts = [store.read(number).cell_counts for number in (1, 2)]
+    assert [(len(table.inputFiles()), table.count()) for table in counts] == [(2, 200), (6, 600)]
+
+
+def test_a_draft_of_unknown_size_is_not_written_by_one_task(store):
+    assert store.draft().n_buckets == 4
