@@ -19,10 +19,11 @@ from cytotally.functions.sql import (
     stack,
     varies,
 )
+from cytotally.operators.narrowing import sift_by_keys
 from cytotally.operators.skew import join_summary
 from cytotally.operators.validation import CODES
 from cytotally.schema import RESPONSES, SEXES, SUBJECT_FIELDS, Study, sheet_fields
-from cytotally.sources.scratch import checkpoint
+from cytotally.sources.scratch import as_table, checkpoint
 
 UNIQUE_KEYS = (
     ("projects", ("project_id",)),
@@ -73,12 +74,13 @@ def value_domains(
 def duplicate_samples(sheet: DataFrame, fields: Sequence[str] = sheet_fields()) -> DataFrame:
     """Sample ids in several rows; ``n_versions`` is 1 if those rows are plain repeats.
 
-    Repeated ids are found from the id column alone, so only their rows are compared in full.
+    Repeated ids are found from the id column alone, so only their rows are compared in full. Other
+    rows are dropped as they are scanned, but for a few that the last count takes out.
     """
     named = sheet.where(f"NOT {is_missing('sample')}")
     repeated = aggregate(named, ["sample"], n="count(*)").where("n > 1").select("sample")
     rows = extend(
-        join_summary(named, repeated, ["sample"], spread_by="row_id", how="left_semi"),
+        sift_by_keys(named, as_table(repeated), "sample"),
         **{field: unless_missing(quoted(field)) for field in fields},
     )
     return aggregate(
@@ -90,7 +92,7 @@ def duplicate_samples(sheet: DataFrame, fields: Sequence[str] = sheet_fields())
         n_versions=f"count(DISTINCT struct({listed(fields)}))",
         first_row_id="min(row_id)",
         last_row_id="max(row_id)",
-    )
+    ).where("n_rows > 1")
 
 
 def subject_conflicts(sheet: DataFrame) -> DataFrame:

@@ -3,8 +3,10 @@
 import pytest
 
 from cytotally.jobs.load import load_with_quarantine
+from cytotally.operators.audits import duplicate_samples
 from cytotally.sources.store import StudyStore
 from tests.builders import sheet_of, sheet_row
+from tests.support import nodes_of, rows_of
 
 
 @pytest.fixture
@@ -12,6 +14,13 @@ def store(spark, tmp_path):
     return StudyStore(spark, str(tmp_path / "store"))
 
 
+def most_shuffled(frame):
+    """The rows of the largest shuffle in the plan of a frame that has been collected."""
+    nodes = nodes_of(frame._jdf.queryExecution().executedPlan().executedPlan())
+    shuffles = [node.metrics() for node in nodes if node.nodeName() == "Exchange"]
+    return max((own.apply("shuffleRecordsWritten").value() for own in shuffles), default=0)
+
+
 def test_buckets_multiply_instead_of_growing_with_the_study(store):
     sizes = [0, 60_000, 1_000_000, 30_000_000, 180_000_000]
     assert [store.draft(n_samples).n_buckets for n_samples in sizes] == [1, 3, 4, 120, 720]
@@ -28,3 +37,10 @@ def test_each_kept_version_has_the_buckets_of_its_own_size(spark, tmp_path, monk
 
 def test_a_draft_of_unknown_size_is_not_written_by_one_task(store):
     assert store.draft().n_buckets == 4
+
+
+def test_rows_of_unrepeated_samples_are_not_shuffled(spark, as_if_large):
+    sheet = sheet_of(spark, [sheet_row(n, sample=f"s{n % 20_000}") for n in range(21_100)])
+    found = duplicate_samples(sheet)
+    assert rows_of(found) == sorted((f"s{n}", 2, 1, 2, 2, n, n + 20_000) for n in range(1_100))
+    assert most_shuffled(found) < sheet.count() / 2
