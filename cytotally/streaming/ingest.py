@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from cytotally.functions.fields import unless_missing
-from cytotally.functions.sql import aggregate, extend, listed, literal, one_of, over
+from cytotally.functions.sql import aggregate, extend, literal, one_of, over
 from cytotally.operators.changes import shared_panel
 from cytotally.operators.frequencies import wide_frequencies
 from cytotally.operators.normalize import counts_table, declared_panel
@@ -24,7 +24,7 @@ from cytotally.schema import (
 from cytotally.session import run_together
 from cytotally.sources.scratch import checkpoint
 from cytotally.streaming.job import ARRIVAL, StreamJob
-from cytotally.streaming.sinks import BatchTable, KeyedTable
+from cytotally.streaming.sinks import BatchTable, LatestTable
 
 
 class SheetIngest(StreamJob):
@@ -86,21 +86,13 @@ class LatestSamples(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = f"sample string, row_id bigint, n_versions bigint, {typed_schema(self._FIELDS)}"
-        self.samples = KeyedTable(spark, f"{folder}/samples", schema, ["sample"])
+        self.samples = LatestTable(spark, f"{folder}/samples", schema, ["sample"])
 
     def result(self) -> DataFrame:
         return self.samples.read()
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        latest = aggregate(
-            valid_rows(stream),
-            ["sample"],
-            row_id="max(row_id)",
-            n_versions="count(*)",
-            fields=f"max_by(struct({listed(self._FIELDS)}), row_id)",
-        )
-        changes = latest.select("*", "fields.*").drop("fields")
-        return changes.writeStream.outputMode("update").foreachBatch(self.samples.upsert)
+        return valid_rows(stream).writeStream.foreachBatch(self.samples.upsert)
 
 
 class SampleFrequencies(StreamJob):

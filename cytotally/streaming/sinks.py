@@ -18,8 +18,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from cytotally.functions.sql import quoted
+from cytotally.functions.sql import aggregate, extend, listed, over, quoted
 from cytotally.operators.ordering import first_by
+from cytotally.session import shuffle_partitions
 from cytotally.sources import filesystem
 from cytotally.sources.tables import small_table
 
@@ -28,6 +29,8 @@ _MARKER = re.compile(r"([0-9]+)-from-([0-9]+)-[0-9a-f]+")
 # Markers are filed in folders for this many batches each, so that no listing has them all.
 _MARKERS_PER_PAGE = 1_000
 
+_MERGED_ROWS_PER_TASK = 250_000
+
 
 class _Batch(NamedTuple):
     """A folder with all that counts of the batches from ``first_id`` to ``batch_id``."""
@@ -138,3 +141,34 @@ class KeyedTable(BatchTable):
 
     def _compacted(self, stamped: DataFrame) -> DataFrame:
         return first_by(stamped, self.keys, "batch DESC")
+
+
+class LatestTable(KeyedTable):
+    """A table with each key's row of the highest ``row_id``, whichever batch brought it.
+
+    ``n_versions`` counts all rows that were offered for the key. A batch stores its own count, and
+    readers and compaction add those up, so no batch has to look anything up.
+    """
+
+    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        """Offer ``rows``, which may hold a key any number of times."""
+        values = [name for name in self.columns if name not in (*self.keys, "n_versions")]
+        latest = aggregate(
+            rows, self.keys, n_versions="count(*)", row=f"max_by(struct({listed(values)}), row_id)"
+        )
+        self.append(latest.select("*", "row.*"), batch_id)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        stamped = self._scan(self._live_batches(before))
+        n_tasks = max(shuffle_partitions(self.spark), stamped.count() // _MERGED_ROWS_PER_TASK)
+        return self._compacted(stamped.repartition(n_tasks, *self.keys)).drop("batch")
+
+    def _compacted(self, stamped: DataFrame) -> DataFrame:
+        # A key has at most one row in each folder, so no window is large.
+        order, whole = "row_id DESC", "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+        ranked = extend(
+            stamped,
+            turn=f"row_number() {over(self.keys, order)}",
+            n_versions=f"sum(n_versions) {over(self.keys, order, whole)}",
+        )
+        return ranked.where("turn = 1").drop("turn")
