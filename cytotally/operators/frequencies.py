@@ -165,18 +165,24 @@ def sample_counts(study: Study) -> SampleCounts:
     return SampleCounts(rows.where("n_listed > 0"), columns)
 
 
-def described_samples(study: Study, cohort: Cohort = EVERYONE, how: str = "inner") -> DataFrame:
+def described_samples(
+    study: Study, cohort: Cohort = EVERYONE, how: str = "inner", extras: Sequence[DataFrame] = ()
+) -> DataFrame:
     """The cohort's samples with the attributes of their subject and project, but no counts.
 
     Each of the cohort's criteria is applied to its own table first, so it reaches the scan. With
-    ``how="left"`` every stored sample is kept, with nulls for whatever it lacks.
+    ``how="left"`` every stored sample is kept, with nulls for whatever it lacks. Any ``extras``
+    are joined by ``sample`` first, while stored samples are still in their buckets.
     """
     samples = cohort.preselect(
         study.samples.withColumnsRenamed({"sample_id": "sample", "subject_id": "subject"})
     )
     subjects = cohort.preselect(study.subjects.withColumnRenamed("subject_id", "subject"))
     projects = cohort.preselect(study.projects.withColumnRenamed("project_name", "project"))
-    joined = join_table(samples, subjects, ["subject"], "sample", how)
+    joined = samples
+    for extra in extras:
+        joined = joined.join(extra, "sample", how)
+    joined = join_table(joined, subjects, ["subject"], "sample", how, keys_from=samples)
     return join_table(joined, projects, ["project_id"], "sample", how)
 
 

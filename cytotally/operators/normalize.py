@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cytotally.functions.fields import is_missing
 from cytotally.functions.sql import aggregate, extend, listed, literal, quoted, stack, varies
-from cytotally.operators.frequencies import sample_totals, with_attributes
+from cytotally.operators.frequencies import described_samples, sample_totals
+from cytotally.operators.narrowing import look_up_few
 from cytotally.operators.ordering import first_by, mark_first, with_position
-from cytotally.operators.skew import fits_broadcast, join_summary, join_table, measured
+from cytotally.operators.skew import join_summary, join_table, measured
 from cytotally.operators.validation import (
     as_spelled,
     invalid_rows,
@@ -179,12 +180,9 @@ def screen(
     )
     firsts = marked.where("is_first")
     subjects = as_table(_judge_subjects(firsts))
-    torn = measured(subjects.where("contradicts").select("subject"))
-    rows, conflicts = (
-        join_table(firsts, torn, ["subject"], "sample", how) for how in ("left_anti", "left_semi")
-    )
-    if n_buckets and not fits_broadcast(torn):
-        rows = rows.repartition(n_buckets, "sample")
+    torn = measured(subjects.where("contradicts").selectExpr("subject", "true AS is_torn"))
+    judged = look_up_few(firsts, torn, "subject", "sample", n_buckets)
+    rows, conflicts = judged.where("is_torn IS NULL").drop("is_torn"), judged.where("is_torn")
     reasons = {
         "invalid": invalid,
         "duplicate": as_spelled(marked.where("NOT is_first")),
@@ -210,7 +208,7 @@ def _judge_subjects(rows: DataFrame) -> DataFrame:
 def sample_overview(study: Study) -> DataFrame:
     """Every stored sample with its subject, project and count totals, null where absent."""
     totals = sample_totals(study.cell_counts).withColumnRenamed("sample_id", "sample")
-    return with_attributes(totals, study).selectExpr(
+    return described_samples(study, how="left", extras=[totals]).selectExpr(
         "sample AS sample_id",
         "subject AS subject_id",
         "project_id",

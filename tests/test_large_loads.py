@@ -4,9 +4,11 @@ import pytest
 
 from cytotally.jobs.load import load_with_quarantine
 from cytotally.operators.audits import duplicate_samples
+from cytotally.operators.narrowing import BLOOM_SETTING, look_up_few
+from cytotally.operators.normalize import screen
 from cytotally.sources.store import StudyStore
 from tests.builders import sheet_of, sheet_row
-from tests.support import nodes_of, rows_of
+from tests.support import nodes_of, rows_of, settings
 
 
 @pytest.fixture
@@ -44,3 +46,21 @@ def test_rows_of_unrepeated_samples_are_not_shuffled(spark, as_if_large):
     found = duplicate_samples(sheet)
     assert rows_of(found) == sorted((f"s{n}", 2, 1, 2, 2, n, n + 20_000) for n in range(1_100))
     assert most_shuffled(found) < sheet.count() / 2
+
+
+@pytest.mark.parametrize("bloom_bytes", ["32", "512", "65536"])
+def test_a_lookup_is_exact_however_full_its_filter(spark, as_if_large, bloom_bytes):
+    rows = spark.range(9_000).selectExpr("id", "if(id % 3 = 0, 0, nullif(id, 7)) AS key")
+    table = spark.range(0, 9_000, 7).selectExpr("id AS key", "-id AS value")
+    with settings(spark, {BLOOM_SETTING: bloom_bytes}):
+        found = look_up_few(rows, table, "key", "id")
+    assert rows_of(found) == rows_of(rows.join(table, "key", "left"))
+
+
+def test_rows_of_consistent_subjects_stay_in_their_buckets(spark, as_if_large):
+    torn = [sheet_row(-1 - n, subject=f"subject{n}", age="51") for n in range(1_100)]
+    screening = screen(sheet_of(spark, [*map(sheet_row, range(5_000)), *torn]), n_buckets=3)
+    assert sorted(row.row_id for row in screening.rows.collect()) == list(range(1_100, 5_000))
+    assert most_shuffled(screening.rows) < 400
+    set_aside = rows_of(screening.quarantine, "row_id", "reason")
+    assert set_aside == [(n, "conflict") for n in range(-1_100, 1_100)]
