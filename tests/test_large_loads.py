@@ -5,7 +5,8 @@ import pytest
 from cytotally.jobs.load import load_with_quarantine
 from cytotally.operators.audits import duplicate_samples
 from cytotally.operators.narrowing import BLOOM_SETTING, look_up_few
-from cytotally.operators.normalize import screen
+from cytotally.operators.normalize import sample_overview, screen, to_study
+from cytotally.sources.buckets import Buckets
 from cytotally.sources.store import StudyStore
 from tests.builders import sheet_of, sheet_row
 from tests.support import nodes_of, rows_of, settings
@@ -64,3 +65,23 @@ def test_rows_of_consistent_subjects_stay_in_their_buckets(spark, as_if_large):
     assert most_shuffled(screening.rows) < 400
     set_aside = rows_of(screening.quarantine, "row_id", "reason")
     assert set_aside == [(n, "conflict") for n in range(-1_100, 1_100)]
+
+
+def test_a_screened_study_is_stored_without_another_shuffle(spark, store, monkeypatch):
+    screening = screen(sheet_of(spark, [sheet_row(n) for n in range(40)]), n_buckets=3)
+    monkeypatch.delattr(Buckets, "deal")
+    stored = store.replace(to_study(screening.rows, screening.subjects), dealt_to=3)
+    assert len(stored.cell_counts.inputFiles()) == 3
+    assert rows_of(sample_overview(stored), "n_counts", "total_count") == [(5, 50)] * 40
+
+
+def test_frequent_and_missing_sample_ids_are_screened_like_any_other(spark, as_if_large):
+    unnamed = [sheet_row(n, sample=None, age="old") for n in range(60)]
+    resent = [sheet_row(n, sample="a", age="-1" if n < 70 else "07") for n in range(60, 120)]
+    screening = screen(sheet_of(spark, [*unnamed, *resent]), n_buckets=3)
+    assert rows_of(screening.rows, "row_id", "age") == [(70, 7)]
+    assert rows_of(screening.quarantine, "row_id", "age", "reason") == [
+        *((n, "old", "invalid") for n in range(60)),
+        *((n, "-1", "invalid") for n in range(60, 70)),
+        *((n, "07", "duplicate") for n in range(71, 120)),
+    ]
