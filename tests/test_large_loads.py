@@ -2,7 +2,7 @@
 
 import pytest
 
-from cytotally.jobs.load import load_with_quarantine
+from cytotally.jobs.load import load_with_quarantine, merge_sheet
 from cytotally.operators.audits import duplicate_samples
 from cytotally.operators.narrowing import BLOOM_SETTING, look_up_few
 from cytotally.operators.normalize import sample_overview, screen, to_study
@@ -85,3 +85,14 @@ def test_frequent_and_missing_sample_ids_are_screened_like_any_other(spark, as_i
         *((n, "-1", "invalid") for n in range(60, 70)),
         *((n, "07", "duplicate") for n in range(71, 120)),
     ]
+
+
+def test_a_merge_deals_only_the_kept_rows_again(spark, store, as_if_large, monkeypatch):
+    load_with_quarantine(sheet_of(spark, [sheet_row(1), sheet_row(2)]), store)
+    dealt, deal = [], Buckets.deal
+    monkeypatch.setattr(Buckets, "deal", lambda *call: dealt.append(call[1].count()) or deal(*call))
+    resent = [sheet_row(n, sample="s2", b_cell=str(n)) for n in range(100, 160)]
+    merge_sheet(sheet_of(spark, [*resent, sheet_row(3)]), store)
+    totals = rows_of(sample_overview(store.read()), "sample_id", "total_count")
+    assert totals == [("s1", 50), ("s2", 199), ("s3", 50)]
+    assert sorted(dealt) == [1, 5]
