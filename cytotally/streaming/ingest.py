@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from cytotally.functions.fields import unless_missing
-from cytotally.functions.sql import aggregate, extend, literal, one_of, over
+from cytotally.functions.sql import aggregate, extend, literal, one_of
 from cytotally.operators.changes import shared_panel
 from cytotally.operators.frequencies import wide_frequencies
+from cytotally.operators.narrowing import look_up_few
 from cytotally.operators.normalize import counts_table, declared_panel
-from cytotally.operators.validation import valid_rows, with_validity
+from cytotally.operators.validation import as_spelled, rows_with_spelling, valid_rows
 from cytotally.schema import (
     INPUT_SCHEMAS,
     LABEL_FIELDS,
@@ -22,7 +23,7 @@ from cytotally.schema import (
     typed_schema,
 )
 from cytotally.session import run_together
-from cytotally.sources.scratch import checkpoint
+from cytotally.sources.scratch import as_table, checkpoint
 from cytotally.streaming.job import ARRIVAL, StreamJob
 from cytotally.streaming.sinks import BatchTable, LatestTable
 
@@ -31,7 +32,8 @@ class SheetIngest(StreamJob):
     """Accept each sample's first valid sheet row, and quarantine every other row with the reason.
 
     "First" is by batch, and within a batch by ``row_id``. Spark's state remembers the sample ids,
-    so a batch costs the same however many came before it.
+    so a batch costs the same however many came before it. It reports the repeated samples, and only
+    their rows are shuffled in full.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -56,23 +58,26 @@ class SheetIngest(StreamJob):
         samples = aggregate(
             extend(valid_rows(stream), arrival=ARRIVAL),
             ["sample"],
-            first_row_id="min(row_id)",
-            is_new="min(arrival) = max(arrival)",
+            n_valid="count(*)",
+            first_row_id="if(min(arrival) = max(arrival), min(row_id), NULL)",
         )
-        firsts = samples.where("is_new").select("first_row_id")
-        rows_and_firsts = stream.unionByName(firsts, allowMissingColumns=True)
-        return rows_and_firsts.writeStream.outputMode("update").foreachBatch(self._take_batch)
-
-    def _take_batch(self, rows_and_firsts: DataFrame, batch_id: int) -> None:
-        keyed = extend(rows_and_firsts, row_id="coalesce(row_id, first_row_id)")
-        flagged = extend(keyed, is_first=f"count(first_row_id) {over(['row_id'])} > 0")
-        sheet = checkpoint(flagged.where("first_row_id IS NULL").drop("first_row_id"))
-        accepted = checkpoint(valid_rows(sheet.where("is_first")))
-        others = with_validity(sheet.where("NOT is_first"))
+        repeats = samples.where("n_valid > 1")
+        both = rows_with_spelling(stream).unionByName(repeats, allowMissingColumns=True)
+        return both.writeStream.outputMode("update").foreachBatch(self._take_batch)
+
+    def _take_batch(self, rows_and_repeats: DataFrame, batch_id: int) -> None:
+        """A repeated sample has a ``first_row_id`` only if its first row is in this batch."""
+        stored, about_repeats = checkpoint(rows_and_repeats), ("n_valid", "first_row_id")
+        repeats = as_table(stored.where("n_valid IS NOT NULL").select("sample", *about_repeats))
+        sheet = stored.drop(*about_repeats)
+        valid = look_up_few(sheet.where("is_valid_row"), repeats, "sample", spread_by="row_id")
+        is_first = "(n_valid IS NULL OR coalesce(row_id = first_row_id, false))"
+        accepted, later = valid.where(is_first), valid.where(f"NOT {is_first}")
+        others = as_spelled(sheet.where("NOT is_valid_row").unionByName(later.drop(*about_repeats)))
         outputs = {
             self.samples: accepted,
             self.counts: counts_table(accepted, declared_panel()),
-            self.quarantine: extend(others, reason="if(valid, 'duplicate', 'invalid')"),
+            self.quarantine: extend(others, reason="if(is_valid_row, 'duplicate', 'invalid')"),
         }
         writes = [partial(table.append, rows, batch_id) for table, rows in outputs.items()]
         run_together(sheet.sparkSession, writes)
