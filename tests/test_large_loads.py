@@ -1,12 +1,14 @@
 """Large loads keep their tasks small and move each row as seldom as they can."""
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from cytotally.jobs.load import load_with_quarantine, merge_sheet
 from cytotally.operators.audits import duplicate_samples
 from cytotally.operators.narrowing import BLOOM_SETTING, look_up_few
 from cytotally.operators.normalize import sample_overview, screen, to_study
 from cytotally.sources.buckets import Buckets
+from cytotally.sources.csv_records import CsvFiles
 from cytotally.sources.store import StudyStore
 from tests.builders import sheet_of, sheet_row
 from tests.support import nodes_of, rows_of, settings
@@ -96,3 +98,22 @@ def test_a_merge_deals_only_the_kept_rows_again(spark, store, as_if_large, monke
     totals = rows_of(sample_overview(store.read()), "sample_id", "total_count")
     assert totals == [("s1", 50), ("s2", 199), ("s3", 50)]
     assert sorted(dealt) == [1, 5]
+
+
+def test_very_many_files_are_read_alike_by_tasks_alone(spark, tmp_path, monkeypatch):
+    # The corrupted texts are made up for the test.
+    odd = [b"\xef\xbb\xbfa,b\r\n1,2", b'a\n"x\ny"\n', b'a\n1,"', b"a\n\xef\xbf\xbd\n\xe9\n", b""]
+    for number, content in enumerate(odd):
+        (tmp_path / f"odd +{number}.csv").write_bytes(content)
+
+    def odd_ones(csv):
+        tables = (csv.files(), csv.records().select("file_name", "cells"))
+        return [rows_of(table.where("contains(file_name, 'odd +')")) for table in tables]
+
+    alone = odd_ones(CsvFiles(spark, str(tmp_path)))
+    for number in range(1_000):
+        (tmp_path / f"{number}.csv").write_text(f"a\n{number}\n")
+    monkeypatch.delattr(DataFrameReader, "text")
+    many = CsvFiles(spark, str(tmp_path))
+    assert odd_ones(many) == alone
+    assert many.records().count() == 1_000 + len(alone[1])
