@@ -1,5 +1,6 @@
 """Large loads keep their tasks small and move each row as seldom as they can."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameReader
 
@@ -9,6 +10,7 @@ from cytotally.operators.narrowing import BLOOM_SETTING, look_up_few
 from cytotally.operators.normalize import sample_overview, screen, to_study
 from cytotally.sources.buckets import Buckets
 from cytotally.sources.csv_records import CsvFiles
+from cytotally.sources.lines import read_lines
 from cytotally.sources.store import StudyStore
 from tests.builders import sheet_of, sheet_row
 from tests.support import nodes_of, rows_of, settings
@@ -117,3 +119,9 @@ def test_very_many_files_are_read_alike_by_tasks_alone(spark, tmp_path, monkeypa
     many = CsvFiles(spark, str(tmp_path))
     assert odd_ones(many) == alone
     assert many.records().count() == 1_000 + len(alone[1])
+
+
+def test_the_copy_of_a_sheets_lines_is_tightly_compressed(spark, tmp_path):
+    (tmp_path / "sheet.csv").write_text("a,b\n1,2\n")
+    (copy,) = read_lines(spark, str(tmp_path)).rows.inputFiles()
+    assert pq.read_metadata(copy).row_group(0).column(0).compression == "ZSTD"
