@@ -4,13 +4,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameReader
 
-from cytotally.jobs.load import load_with_quarantine, merge_sheet
+from cytotally.jobs.load import ensure_loaded, load_with_quarantine, merge_sheet
 from cytotally.operators.audits import duplicate_samples
 from cytotally.operators.narrowing import BLOOM_SETTING, look_up_few
-from cytotally.operators.normalize import sample_overview, screen, to_study
+from cytotally.operators.normalize import loadable_rows, sample_overview, screen, to_study
+from cytotally.operators.skew import summarize_in_parts
 from cytotally.sources.buckets import Buckets
 from cytotally.sources.csv_records import CsvFiles
 from cytotally.sources.lines import read_lines
+from cytotally.sources.scratch import as_table
 from cytotally.sources.store import StudyStore
 from tests.builders import sheet_of, sheet_row
 from tests.support import nodes_of, rows_of, settings
@@ -21,6 +23,21 @@ def store(spark, tmp_path):
     return StudyStore(spark, str(tmp_path / "store"))
 
 
+@pytest.fixture
+def task_sizes(monkeypatch):
+    """How many rows each task gave to the verdicts on subjects, or to a lookup's tables."""
+    sizes = []
+
+    def recorded(frame):
+        table = as_table(frame)
+        sizes.extend(pq.read_metadata(file).num_rows for file in table.inputFiles())
+        return table
+
+    for module in ("normalize", "narrowing"):
+        monkeypatch.setattr(f"cytotally.operators.{module}.as_table", recorded)
+    return sizes
+
+
 def most_shuffled(frame):
     """The rows of the largest shuffle in the plan of a frame that has been collected."""
     nodes = nodes_of(frame._jdf.queryExecution().executedPlan().executedPlan())
@@ -71,6 +88,52 @@ def test_rows_of_consistent_subjects_stay_in_their_buckets(spark, as_if_large):
     assert set_aside == [(n, "conflict") for n in range(-1_100, 1_100)]
 
 
+def sheet_with_donors(spark):
+    """1,600 subjects with a row each, and two donors with 200, one of whom changes age."""
+    steady = [sheet_row(n, subject="steady") for n in range(1_600, 1_800)]
+    torn = [sheet_row(n, subject="torn", age=str(n // 1_999)) for n in range(1_800, 2_000)]
+    return sheet_of(spark, [*map(sheet_row, range(1_600)), *steady, *torn])
+
+
+def test_a_rebuild_judges_subjects_in_tasks_no_larger_than_its_buckets(
+    spark, store, as_if_large, task_sizes, monkeypatch
+):
+    monkeypatch.setattr("cytotally.sources.store._MOST_SAMPLES_PER_BUCKET", 200)
+    assert ensure_loaded(store, lambda: sheet_with_donors(spark))
+    assert max(task_sizes) <= 200
+    subjects = ["steady", *(f"subject{n}" for n in range(1_600))]
+    assert rows_of(store.read().subjects, "subject_id") == sorted(zip(subjects))
+    set_aside = rows_of(store.quarantine(), "row_id", "reason")
+    assert set_aside == [(n, "conflict") for n in range(1_800, 2_000)]
+
+
+def test_loadable_rows_are_judged_in_as_many_tasks_as_they_need(
+    spark, as_if_large, task_sizes, monkeypatch
+):
+    monkeypatch.setattr("cytotally.operators.skew._ROWS_PER_PART", 200, raising=False)
+    early = [sheet_row(n, response=None) for n in range(1_000)]
+    assessed = [sheet_row(1_000 + n, subject=f"subject{n}", response="no") for n in range(1_000)]
+    loadable = loadable_rows(sheet_of(spark, [*early, *assessed]))
+    assert rows_of(loadable, "row_id", "response") == [(n, None) for n in range(2_000)]
+    assert max(task_sizes) <= 150
+
+
+@pytest.mark.parametrize("n_hot", [0, 1_000])
+def test_a_lookup_joins_in_as_many_tasks_as_it_has_parts(spark, as_if_large, task_sizes, n_hot):
+    rows = spark.range(20_000, numPartitions=40).selectExpr("id", f"greatest(id, {n_hot}) AS key")
+    table = spark.range(20_000).selectExpr("id AS key", "-id AS value")
+    found = look_up_few(rows, table, "key", "id", n_parts=40)
+    assert rows_of(found) == rows_of(rows.join(table, "key", "left"))
+    assert max(task_sizes) < 700
+
+
+def test_a_frequent_key_is_combined_before_it_is_shuffled(spark, as_if_large):
+    rows = spark.range(4_000, numPartitions=2).selectExpr("nullif(greatest(id, 199), 199) AS key")
+    sizes = summarize_in_parts(rows, ["key"], lambda own: own.groupBy("key").count(), rows, 40)
+    assert rows_of(sizes) == [(None, 200), *((key, 1) for key in range(200, 4_000))]
+    assert most_shuffled(sizes) == 3_800
+
+
 def test_a_screened_study_is_stored_without_another_shuffle(spark, store, monkeypatch):
     screening = screen(sheet_of(spark, [sheet_row(n) for n in range(40)]), n_buckets=3)
     monkeypatch.delattr(Buckets, "deal")
